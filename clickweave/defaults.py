@@ -7,3 +7,9 @@ from datetime import date
 
 START_DATE = date(2021, 1, 1)
 TODAY = date(2021, 5, 1)
+
+# Where history ends and the last month begins: models learn before it and are tested after it.
+CUTOFF = date(2021, 4, 1)
+
+# The day that the backfill queries rebuild.
+BACKFILL_DATE = date(2021, 3, 15)

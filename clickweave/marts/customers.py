@@ -65,8 +65,7 @@ def total_measures() -> dict[str, Column]:
         "engagement_time_avg": F.try_divide(F.sum("session_engagement_time"), engaged),
         "newsletter_subscription": F.max("newsletter_subscription"),
         "newsletter_subscription_at": F.max(F.when(F.col("newsletter_subscription") == 1, start)),
-        "total_transactions": F.sum("transactions"),
-        "total_transaction_value": F.zeroifnull(F.sum("transaction_value")),
+        **purchase_measures(),
         "devices": F.count_distinct("device"),
         # There are only 18 channels, so a set is safe, and it spares the expansion of a second distinct.
         "channels": F.array_size(F.collect_set("session_channel_grouping")).cast("bigint"),
@@ -75,6 +74,14 @@ def total_measures() -> dict[str, Column]:
     }
 
 
+def purchase_measures() -> dict[str, Column]:
+    """The number and the value of all purchases."""
+    return {
+        "total_transactions": F.sum("transactions"),
+        "total_transaction_value": F.zeroifnull(F.sum("transaction_value")),
+    }
+
+
 def recency_measures(today: date) -> dict[str, Column]:
     """Sessions per age bucket, and calendar days since the last session and the last purchase."""
 

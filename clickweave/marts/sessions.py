@@ -106,7 +106,7 @@ def classify(grouped: DataFrame) -> DataFrame:
 
 def first_channels(staged: DataFrame, keys: Sequence[str] = SESSION_KEY) -> DataFrame:
     """Source, medium and campaign of each group's earliest hit whose referrer is not to be ignored."""
-    first = staged.groupBy(*keys).agg(F.min(_channel_hit()).alias("hit"))
+    first = staged.groupBy(*keys).agg(F.min(channel_hit()).alias("hit"))
     fields = (f"hit.{field}" for field in _CHANNEL_FIELDS)
     return first.select(*keys, *fields, F.isnotnull("hit").alias("has_candidate"))
 
@@ -135,6 +135,13 @@ def ranked_interactions(staged: DataFrame, cap: int = LIST_CAP) -> DataFrame:
     return ranked.select(*SESSION_KEY, "position", *_INTERACTION_FIELDS)
 
 
+def channel_hit() -> Column:
+    """The event as a candidate for its session's channel. The least candidate wins, tagged or not."""
+    eligible = F.col("event_name").isin(*CHANNEL_EVENTS) & param_int("ignore_referrer").isNull()
+    tags = (F.lower(param_string(field)).alias(field) for field in _CHANNEL_FIELDS)
+    return F.when(eligible, F.struct("event_timestamp", *tags))
+
+
 def newest_id(id_list: str) -> Column:
     """The newest id in one of a session's id lists, or null."""
     return F.get(id_list, 0)["id"]
@@ -153,7 +160,7 @@ def _single_values() -> dict[str, Column]:
     engaged_number = F.when(engaged.rlike(r"^\s*[+-]?[0-9]+\s*$"), engaged.try_cast("bigint"))
     return {
         "session_start_at": F.timestamp_micros("event_timestamp"),
-        "first_hit": _channel_hit(),
+        "first_hit": channel_hit(),
         "session_engaged": F.coalesce(engaged_number, F.lit(0)),
         "session_engagement_time": param_int("engagement_time_msec") / 1000,
         "user_first_touch_at": F.timestamp_micros("user_first_touch_timestamp"),
@@ -165,13 +172,6 @@ def _single_values() -> dict[str, Column]:
     }
 
 
-def _channel_hit() -> Column:
-    """The event as a candidate for its session's channel. The least candidate wins, tagged or not."""
-    eligible = F.col("event_name").isin(*CHANNEL_EVENTS) & param_int("ignore_referrer").isNull()
-    tags = (F.lower(param_string(field)).alias(field) for field in _CHANNEL_FIELDS)
-    return F.when(eligible, F.struct("event_timestamp", *tags))
-
-
 def _interaction() -> Column:
     item = (first_item(field).alias(field) for field in ("item_id", "item_category"))
     return F.struct("event_timestamp", "event_name", *item)

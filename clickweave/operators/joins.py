@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def look_up(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -16,9 +17,8 @@ def look_up(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: st
     return facts.join(table.hint("rebalance"), [on] if isinstance(on, str) else list(on), how)
 
 
-def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti equi-join in which null keys match each other."""
-    aliases = {key: f"_right_{key}" for key in keys}
-    other = right.withColumnsRenamed(aliases)
-    matches = [left[key].eqNullSafe(other[alias]) for key, alias in aliases.items()]
-    return left.join(other, matches, how).drop(*aliases.values())
+def join_matching_nulls(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Like ``look_up``, but null keys match each other. ``how`` is an inner, left, semi or anti join."""
+    aliases = {key: f"_other_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return facts.join(table.withColumnsRenamed(aliases).hint("rebalance"), matches, how).drop(*aliases.values())

@@ -62,12 +62,14 @@ def along(
     latest: Mapping[str, Column] = _NONE,
     previous: Mapping[str, Column] = _NONE,
     following: Mapping[str, Column] = _NONE,
+    slice_as: str | None = None,
 ) -> DataFrame:
     """Add columns that look along each key's rows. Every argument maps new column names to values.
 
     ``totals``: the sum up to and including the row, null as 0.
     ``latest``: the last non-null value up to and including the row.
     ``previous``, ``following``: the value in the neighbouring row, null at the key's ends.
+    ``slice_as``: a name under which to keep the slice number, for aggregating slice by slice afterwards.
     """
     keys, order = ordering.keys, ordering.order
     opens, closes = F.col("_opens"), F.col("_closes")
@@ -94,6 +96,7 @@ def along(
         handed_over[f"_before_{name}"] = at_close.over(earlier_edges)
         completed[name] = F.coalesce(name, F.first(f"_before_{name}").over(so_far))
 
+    kept_slice = [F.col("_slice").alias(slice_as)] if slice_as else []
     # Without the explicit shuffle, Spark would keep input that is already partitioned by the keys alone.
     return (
         rows.withColumn("_slice", ordering.slice)
@@ -102,5 +105,5 @@ def along(
         .withColumn("_inner_slice", F.when(~(opens | closes), F.col("_slice")))
         .withColumns(handed_over)
         .withColumns(completed)
-        .select(*rows.columns, *totals, *latest, *previous, *following)
+        .select(*rows.columns, *totals, *latest, *previous, *following, *kept_slice)
     )

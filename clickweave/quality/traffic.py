@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickweave.functions.money import cents
 from clickweave.functions.params import is_real_transaction_id
 from clickweave.functions.times import MINUTE, ONE_DAY, period_start
 from clickweave.marts.channels import daily_sessions
@@ -89,14 +90,12 @@ def suspicious_devices(
 
 def reconcile_transactions(staged: DataFrame, orders: DataFrame) -> DataFrame:
     """Tracked purchases beside current back-office orders, one row per transaction id on either side."""
-    # Going through a decimal rounds the amount as it is written, not its binary approximation.
-    cents = F.round(F.max("purchase_revenue").try_cast("decimal(30,9)") * 100).try_cast("bigint")
     tracked = (
         staged.where("event_name = 'purchase'")
         .select("ecommerce.*")
         .where(is_real_transaction_id("transaction_id"))
         .groupBy("transaction_id")
-        .agg(F.count("*").alias("tracked_events"), cents.alias("tracked_cents"))
+        .agg(F.count("*").alias("tracked_events"), cents(F.max("purchase_revenue")).alias("tracked_cents"))
     )
     booked = (
         orders.where(is_real_transaction_id("transaction_id"))

@@ -1,14 +1,15 @@
 """Plain Parquet tables, replaced whole or one partition at a time."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickweave.spark import configured
-from clickweave.storage.folders import Folder, TemporaryFolder
+from clickweave.storage.folders import Folder, TemporaryFolder, materialize
 
 # Spark's folder name for a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -122,3 +123,36 @@ class PartitionedTable(Table):
         writer = rows.hint("rebalance", self.partition).write.options(**options)
         with configured(rows.sparkSession, _WRITE_SETTINGS):
             writer.parquet(self.folder.path, mode, partitionBy=self.partition)
+
+
+class BucketedTable(PartitionedTable):
+    """A table cut into folders by the hash of one column, so that an upsert rewrites only some of them.
+
+    The number of ``buckets`` must stay the same for the life of the table. It does not limit parallelism,
+    as a large bucket is written and read as many files.
+    """
+
+    def __init__(self, folder: Folder, columns: Mapping[str, str], by: str, buckets: int = 16):
+        super().__init__(folder, ddl({**columns, "bucket": "int"}), "bucket")
+        self._bucket = F.pmod(F.xxhash64(by), F.lit(buckets)).cast("int")
+
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", self._bucket)
+
+    def upsert(
+        self,
+        change: str,
+        arrivals: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> list[str]:
+        """Replace the stored rows that share ``keys`` with arrivals by ``combine(those rows, arrivals)``."""
+
+        def new_buckets() -> tuple[DataFrame, list[str]]:
+            arrived = materialize(arrivals)
+            buckets = self.partitions_of(self.with_bucket(arrived))
+            stored = self.read_partitions(lambda bucket: bucket in buckets).drop("bucket")
+            matched, kept = (stored.join(arrived, list(keys), how) for how in ("left_semi", "left_anti"))
+            return self.with_bucket(kept.unionByName(combine(matched, arrived))), buckets
+
+        return self.apply_once(change, new_buckets)

@@ -30,7 +30,7 @@ class Expected:
         assert_same_rows(result, wanted.to_pylist())
 
     def _evaluate(self, name):
-        return self.connection.execute(definition(name)).to_arrow_table()
+        return self.connection.sql(definition(name)).to_arrow_table()
 
 
 def rows_of(result):
