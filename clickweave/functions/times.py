@@ -39,6 +39,11 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def interval(micros: int) -> str:
+    """A length of time as Spark's windows and watermarks take it."""
+    return f"{micros} microseconds"
+
+
 def period_start(micros: Column, length: int) -> Column:
     """The start of the fixed-length period that holds a time, both in microseconds."""
     return micros - F.pmod(micros, F.lit(length))

@@ -42,9 +42,14 @@ def tag_channels(staged: DataFrame) -> DataFrame:
 
 
 def daily_sessions(sessions: DataFrame, first: date, last: date) -> DataFrame:
-    """Sessions per ``channel`` and ``date`` from ``first`` through ``last``, with 0 on days without any."""
+    """Sessions per ``channel`` and ``date`` from ``first`` through ``last``, with 0 on days without any.
+
+    ``first_date`` is the day of the channel's first session ever.
+    """
     channel = F.col("session_channel_grouping").alias("channel")
     counts = sessions.groupBy(channel, utc_date("session_start_at").alias("date")).count()
-    calendars = counts.groupBy("channel").agg(F.expr("map_from_entries(collect_list((date, count))) AS counts"))
-    days = calendars.select("channel", "counts", each_day(first, last).alias("date"))
-    return days.selectExpr("channel", "date", "zeroifnull(counts[date]) AS sessions")
+    calendars = counts.groupBy("channel").agg(
+        F.expr("map_from_entries(collect_list((date, count))) AS counts"), F.min("date").alias("first_date")
+    )
+    days = calendars.withColumn("date", each_day(first, last))
+    return days.selectExpr("channel", "date", "zeroifnull(counts[date]) AS sessions", "first_date")

@@ -1,16 +1,15 @@
 """The core model as ready-made queries over a data folder. Each starts from the raw events."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweave.defaults import START_DATE, TODAY
+from clickweave.defaults import TODAY
 from clickweave.marts import channels, customers, identity, sessions, staging
+from clickweave.marts.loading import OUTCOME_COLUMNS, load_attributed, load_sessions, load_staged
 from clickweave.marts.warehouse import Warehouse, with_session_date
 from clickweave.quality import assertions
-from clickweave.sources.inputs import read_input
-from clickweave.storage.folders import materialize, output_folder
+from clickweave.storage.folders import output_folder
 
 STAGED_COLUMNS = (
     "table_suffix",
@@ -22,35 +21,6 @@ STAGED_COLUMNS = (
     "user_id",
 )
 
-# The session columns that nearly every customer report reads.
-_OUTCOME_COLUMNS = ("session_channel_grouping", "transactions", "transaction_value")
-
-
-def load_staged(spark: SparkSession, data_dir: str, table: str = "web_events", today: date = TODAY) -> DataFrame:
-    """The staged events of one of the folder's event tables, with all source columns."""
-    return staging.stage(read_input(spark, data_dir, table), START_DATE, today)
-
-
-def load_sessions(
-    spark: SparkSession, data_dir: str, whole_lists: Sequence[str] = (), today: date = TODAY
-) -> DataFrame:
-    """Session facts in which only ``whole_lists`` are built in full; see ``sessions.summarize``."""
-    return sessions.session_facts(sessions.group_sessions(load_staged(spark, data_dir, today=today), whole_lists))
-
-
-def load_attributed(
-    spark: SparkSession, data_dir: str, *columns: str, keep_unowned: bool = False, today: date = TODAY
-) -> DataFrame:
-    """Sessions credited to customers, with their ids, start, channel and purchases, and ``columns``.
-
-    The sessions serve twice, to find the owners and to be credited, so they are built once and stored.
-    """
-    whole_lists = [name for name in columns if name in sessions.LISTS]
-    built = load_sessions(spark, data_dir, whole_lists, today)
-    stored = materialize(built.select("customer_id", *identity.SESSION_ORDER, *_OUTCOME_COLUMNS, *columns))
-    owners = identity.device_owners(identity.links_from_sessions(stored))
-    return identity.attribute_sessions(stored, owners, keep_unowned=keep_unowned)
-
 
 def stage_events(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Events of the daily shards with device id, session id and traffic type, without staff traffic."""
@@ -114,7 +84,7 @@ def sessions_with_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session on a known device, anonymous ones too, credited to its customer and numbered."""
     numbered = identity.number_sessions(load_attributed(spark, data_dir))
     return numbered.select(
-        *sessions.SESSION_KEY, "customer_id", "session_number", "signed_in", "session_start_at", *_OUTCOME_COLUMNS
+        *sessions.SESSION_KEY, "customer_id", "session_number", "signed_in", "session_start_at", *OUTCOME_COLUMNS
     )
 
 

@@ -93,9 +93,11 @@ class IdentityStore(BucketedTable):
 
         def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
             merged = identity.merge_identities(stored.select(*arrived.columns).union(arrived))
-            return _stamped(merged.join(stored.select("customer_id", "created_by"), "customer_id", "left"), delivery)
+            creators = stored.select("customer_id", "created_by")
+            return self.with_bucket(_stamped(merged.join(creators, "customer_id", "left"), delivery))
 
-        self.upsert(delivery, identity.customer_identities(facts), ["customer_id"], combine)
+        arrivals = materialize(self.with_bucket(identity.customer_identities(facts)))
+        self.upsert(delivery, arrivals, ["customer_id"], combine)
 
 
 def _not_yet_stored(rows: DataFrame) -> DataFrame:

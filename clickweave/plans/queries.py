@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from clickweave.defaults import BACKFILL_DATE, CUTOFF, TODAY
 from clickweave.functions.times import ONE_DAY, midnight
 from clickweave.marts import channels, schemas, sessions
-from clickweave.marts.queries import device_customer_mapping, load_sessions, load_staged
+from clickweave.marts.loading import load_sessions, load_staged
+from clickweave.marts.queries import device_customer_mapping
 from clickweave.marts.warehouse import Warehouse, with_session_date
 from clickweave.plans.daily import Commit, DailyLoad, Mode, Run, run_daily
 from clickweave.plans.erasure import erase

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickweave.defaults import START_DATE, TODAY
 from clickweave.functions.times import ONE_DAY
 from clickweave.marts import channels, customers, identity, sessions
-from clickweave.marts.queries import load_sessions, load_staged
+from clickweave.marts.loading import load_sessions, load_staged
 from clickweave.quality import assertions, documentation, export, traffic
 from clickweave.quality.freshness import freshness
 from clickweave.sources.inputs import current_orders, read_input

@@ -124,6 +124,7 @@ def unusual_days(sessions: DataFrame, first: date, last: date) -> DataFrame:
     unusual = excess * excess * (n - 1) > spread * (n * ANOMALY_DEVIATIONS**2)
     return (
         daily_sessions(sessions, first - n * ONE_DAY, last)
+        .drop("first_date")
         .withColumns(
             {
                 "baseline_mean": total.cast("double") / n,

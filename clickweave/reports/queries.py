@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clickweave.defaults import CUTOFF, START_DATE, TODAY
 from clickweave.functions.times import ONE_DAY
 from clickweave.marts import customers, identity
-from clickweave.marts.queries import device_customer_mapping, load_attributed, load_sessions, load_staged
+from clickweave.marts.loading import load_attributed, load_sessions, load_staged
+from clickweave.marts.queries import device_customer_mapping
 from clickweave.marts.sessions import INTERACTIONS
 from clickweave.reports import attribution, campaigns, channels, devices, estimates, lifecycle, pages, products
 from clickweave.sources.inputs import current_orders, distinct_clicks, read_input

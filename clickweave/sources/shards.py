@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.times import each_day, shard_suffix
-from clickweave.sources.schemas import SHARD_EVENT
+from clickweave.sources.schemas import EVENT, SHARD_EVENT
 from clickweave.storage.folders import Folder
 from clickweave.storage.tables import PartitionedTable
 
@@ -29,6 +29,12 @@ class Shards(PartitionedTable):
         lowest, highest = shard_suffix(first), shard_suffix(last)
         return self.read_partitions(lambda suffix: lowest <= suffix <= highest)
 
+    def stream(self, max_files: int | None = None) -> DataFrame:
+        """The events of every shard file as it arrives, at most ``max_files`` files to a batch."""
+        # Spark puts a partition column last, and must find it there even if no shard has arrived yet.
+        reader = self.folder.spark.readStream.schema(f"{EVENT}, table_suffix string")
+        return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(self.folder.path)
+
 
 def daily_volumes(shards: Shards, first: date, last: date) -> DataFrame:
     """Events, devices and time span of each day's shard. A missing shard shows as a day without events."""

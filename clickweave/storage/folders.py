@@ -3,6 +3,9 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -10,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -83,12 +88,23 @@ class TemporaryFolder:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new folder that every executor can reach. It is removed when the application ends."""
+    """A new folder that every executor can reach. It lasts as long as the application or ``scratch_scope``."""
     scratch = TemporaryFolder(Folder(spark, _shared_root(spark)), purpose)
-    scratch.remove_at_exit()
+    if scope := _scope.get():
+        scope.callback(scratch.remove)
+    else:
+        scratch.remove_at_exit()
     return scratch.folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, so that an endless job leaves none behind."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
     """The folder in which a query stores its tables: the given one, or else a scratch folder."""
     return Folder(spark, output_dir) if output_dir else scratch_folder(spark, "output")

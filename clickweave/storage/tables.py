@@ -1,6 +1,6 @@
 """Plain Parquet tables, replaced whole or one partition at a time."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickweave.operators.joins import join_matching_nulls
 from clickweave.spark import configured
-from clickweave.storage.folders import Folder, TemporaryFolder, materialize
+from clickweave.storage.folders import Folder, TemporaryFolder
 
 # Spark's folder name for a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -74,11 +75,15 @@ class PartitionedTable(Table):
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "append")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace exactly the partitions that occur in ``rows``."""
+    def replace(self, rows: DataFrame, covering: Collection[str] = ()) -> None:
+        """Replace exactly the partitions that occur in ``rows``, and empty those of ``covering`` that do not."""
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        emptied = set(covering).difference(self.partitions_of(rows)) if covering else ()
+        for value, folder in self._folders().items() if emptied else ():
+            if value in emptied:
+                rows.drop(self.partition).limit(0).write.mode("overwrite").parquet(folder.path)
 
-    def apply_once(self, change: str, compute: Callable[[], tuple[DataFrame, Iterable[str]]]) -> list[str]:
+    def apply_once(self, change: str, compute: Callable[[], tuple[DataFrame, Collection[str]]]) -> list[str]:
         """Apply a named change that depends on the table's own rows, and return the partitions it covers.
 
         ``compute`` returns the new rows of some partitions, and those partitions; one without new rows is
@@ -91,21 +96,39 @@ class PartitionedTable(Table):
         if log.note(f"{change}.applied") is None:
             rows, partitions = compute()
             draft = TemporaryFolder(log, "draft")
-            rows.write.parquet((draft.folder / "rows").path)
+            if partitions:
+                rows.write.parquet((draft.folder / "rows").path)
             log.record(f"{change}.prepared", {"draft": draft.name, "partitions": sorted(partitions)})
             self._finish(log, change)
             draft.remove()
         return log.note(f"{change}.prepared")["partitions"]
 
+    def upsert(
+        self,
+        change: str,
+        arrived: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> list[str]:
+        """Replace, once, the stored rows that share ``keys`` with ``arrived`` by ``combine(those rows, arrived)``.
+
+        The keys must determine the partition. ``arrived`` is read several times, so it should be stored.
+        """
+
+        def new_rows() -> tuple[DataFrame, set[str]]:
+            touched = set(self.partitions_of(arrived))
+            stored = self.read_partitions(lambda value: value in touched)
+            matched, kept = (
+                join_matching_nulls(stored, arrived.select(*keys), keys, how) for how in ("left_semi", "left_anti")
+            )
+            return kept.unionByName(combine(matched, arrived)), touched
+
+        return self.apply_once(change, new_rows)
+
     def _finish(self, log: Folder, change: str) -> None:
         prepared = log.note(f"{change}.prepared")
         if prepared["partitions"]:
-            rows = Table(log / prepared["draft"] / "rows", self.schema).read()
-            self.replace(rows)
-            emptied = set(prepared["partitions"]) - set(self.partitions_of(rows))
-            for value, folder in self._folders().items() if emptied else ():
-                if value in emptied:
-                    rows.drop(self.partition).limit(0).write.mode("overwrite").parquet(folder.path)
+            self.replace(Table(log / prepared["draft"] / "rows", self.schema).read(), prepared["partitions"])
         log.record(f"{change}.applied", True)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
@@ -138,21 +161,3 @@ class BucketedTable(PartitionedTable):
 
     def with_bucket(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("bucket", self._bucket)
-
-    def upsert(
-        self,
-        change: str,
-        arrivals: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> list[str]:
-        """Replace the stored rows that share ``keys`` with arrivals by ``combine(those rows, arrivals)``."""
-
-        def new_buckets() -> tuple[DataFrame, list[str]]:
-            arrived = materialize(arrivals)
-            buckets = self.partitions_of(self.with_bucket(arrived))
-            stored = self.read_partitions(lambda bucket: bucket in buckets).drop("bucket")
-            matched, kept = (stored.join(arrived, list(keys), how) for how in ("left_semi", "left_anti"))
-            return self.with_bucket(kept.unionByName(combine(matched, arrived))), buckets
-
-        return self.apply_once(change, new_buckets)
