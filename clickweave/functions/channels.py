@@ -1,14 +1,17 @@
 """Marketing channel of a (source, medium, campaign) triple.
 
-The rules are data: an ordered table of conditions over named word lists, of which the first match wins.
-They are rendered as one SQL ``CASE``, which serves both the DataFrame function and the SQL function.
+The rules are data: one ordered table of conditions for paid traffic and one for the rest, in which the first
+match wins. They are rendered as one SQL expression, which serves both the DataFrame and the SQL function.
 Matching is literal and case-sensitive, so callers lower-case their input first.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DIRECT = "direct"
+OTHER_PAID = "other_paid"
 OTHER = "(other)"
 
 # The source and medium names that the channel rules recognise.
@@ -33,16 +36,24 @@ SEARCH_SOURCES = ("google", "bing", "yahoo", "baidu", "duckduckgo", "yandex", "a
 EMAIL_NAMES = ("email", "mail", "e-mail", "e_mail", "e mail")
 WEBMAIL_SOURCES = ("mail.google.com",)
 AFFILIATE_MEDIUMS = ("affiliate", "affiliates")
-PUSH_MEDIUM_PARTS = ("mobile", "notification")
+
+# Patterns that mark a medium as paid, and as a push message.
+PAID_MEDIUM = r"cp|^ppc\z|^paid"
+PUSH_MEDIUM = r"push\z|mobile|notification"
 
 
 def _one_of(text: str, *words: str) -> str:
     listed = ", ".join(f"'{word}'" for word in words)
-    return f"{text} IN ({listed})"
+    # Spark unrolls IN word by word, and the rules would then outgrow what the JVM compiles in one method.
+    return f"array_contains(array({listed}), {text})" if len(words) > 1 else f"{text} = {listed}"
 
 
 def _has(text: str, *parts: str) -> str:
-    return _any(*(f"contains({text}, '{part}')" for part in parts))
+    return _matches(text, "|".join(map(re.escape, parts))) if len(parts) > 1 else f"contains({text}, '{parts[0]}')"
+
+
+def _matches(text: str, pattern: str) -> str:
+    return f"{text} RLIKE r'{pattern}'"
 
 
 def _any(*conditions: str) -> str:
@@ -53,18 +64,22 @@ def _all(*conditions: str) -> str:
     return f"({' AND '.join(conditions)})"
 
 
-def _rules(source: str, medium: str, campaign: str) -> dict[str, str]:
-    paid = _any(_has(medium, "cp"), _one_of(medium, "ppc"), f"startswith({medium}, 'paid')")
-    no_source = _any(f"{source} IS NULL", _one_of(source, "direct"))
-    no_medium = _any(f"{medium} IS NULL", _one_of(medium, *UNSET_MEDIUMS))
+def _paid_rules(source: str, medium: str, campaign: str) -> dict[str, str]:
     return {
-        DIRECT: _all(no_source, no_medium),
-        "shopping_paid": _all(paid, _has(campaign, "shop")),
-        "search_paid": _all(paid, _one_of(source, *PAID_SEARCH_SOURCES)),
-        "social_paid": _all(_any(paid, _one_of(medium, "social_paid")), _one_of(source, *PAID_SOCIAL_SOURCES)),
-        "video_paid": _all(paid, _one_of(source, "youtube")),
+        "shopping_paid": _has(campaign, "shop"),
+        "search_paid": _one_of(source, *PAID_SEARCH_SOURCES),
+        "social_paid": _one_of(source, *PAID_SOCIAL_SOURCES),
+        "video_paid": _one_of(source, "youtube"),
+        "display": _one_of(medium, *DISPLAY_MEDIUMS),
+    }
+
+
+def _unpaid_rules(source: str, medium: str) -> dict[str, str]:
+    return {
+        # Here alone, a missing source or medium counts as a match.
+        DIRECT: _all(_one_of(source, "direct"), _one_of(medium, *UNSET_MEDIUMS)) + " IS NOT FALSE",
+        "social_paid": _all(_one_of(medium, "social_paid"), _one_of(source, *PAID_SOCIAL_SOURCES)),
         "display": _one_of(medium, *DISPLAY_MEDIUMS),
-        "other_paid": paid,
         "shopping_organic": _has(medium, "shop"),
         "social_organic": _any(_has(source, *SOCIAL_SOURCE_PARTS), _one_of(medium, *SOCIAL_MEDIUMS)),
         "video_organic": _has(medium, "video"),
@@ -74,18 +89,23 @@ def _rules(source: str, medium: str, campaign: str) -> dict[str, str]:
         "referral": _one_of(medium, "referral"),
         "audio": _one_of(medium, "audio"),
         "sms": _one_of(medium, "sms"),
-        "mobile_push": _any(f"endswith({medium}, 'push')", _has(medium, *PUSH_MEDIUM_PARTS)),
+        "mobile_push": _matches(medium, PUSH_MEDIUM),
     }
 
 
-CHANNELS = (*_rules("source", "medium", "campaign"), OTHER)
+def _first_match(rules: dict[str, str], otherwise: str) -> str:
+    branches = " ".join(f"WHEN {condition} THEN '{channel}'" for channel, condition in rules.items())
+    return f"CASE {branches} ELSE '{otherwise}' END"
+
+
+CHANNELS = tuple(sorted({*_paid_rules("", "", ""), OTHER_PAID, *_unpaid_rules("", ""), OTHER}))
 
 
 def channel_grouping_sql(source: str, medium: str, campaign: str) -> str:
     """The channel rules as Spark SQL over three column names or SQL expressions."""
-    rules = _rules(f"({source})", f"({medium})", f"({campaign})")
-    branches = " ".join(f"WHEN {condition} THEN '{channel}'" for channel, condition in rules.items())
-    return f"CASE {branches} ELSE '{OTHER}' END"
+    source, medium, campaign = f"({source})", f"({medium})", f"({campaign})"
+    paid = _first_match(_paid_rules(source, medium, campaign), OTHER_PAID)
+    return f"if({_matches(medium, PAID_MEDIUM)}, {paid}, {_first_match(_unpaid_rules(source, medium), OTHER)})"
 
 
 def channel_grouping(source: str, medium: str, campaign: str) -> Column:

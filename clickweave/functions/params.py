@@ -26,7 +26,9 @@ def param_int(key: str, *, strict: bool = False, params: str = PARAMS) -> Column
 def repeats_key(key: str, *, params: str = PARAMS) -> Column:
     """Whether an event carries the key more than once; never null."""
     keys = F.col(f"{params}.key")
-    return F.coalesce(F.array_size(keys) - F.array_size(F.array_remove(keys, key)) > 1, F.lit(False))
+    # Counted from both ends, the places of a key that occurs once add up to the length plus one.
+    places = F.array_position(keys, key) + F.array_position(F.reverse(keys), key)
+    return places.between(1, F.array_size(keys)).eqNullSafe(True)
 
 
 def page() -> Column:
@@ -46,7 +48,7 @@ def is_real_transaction_id(transaction_id: str) -> Column:
 
 def _param(key: str, member: str, strict: bool, params: str) -> Column:
     index = F.array_position(f"{params}.key", key).cast("int") - 1
-    value = F.get(f"{params}.value.{member}", index)
+    value = F.get(params, index)["value"][member]
     if not strict:
         return value
     failure = F.raise_error(f"event parameter '{key}' occurs more than once in an event")

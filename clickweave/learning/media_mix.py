@@ -53,14 +53,16 @@ def daily_revenue(staged: DataFrame, first: date, last: date) -> DataFrame:
         )
     )
     orders = parts.where("order IS NOT NULL").groupBy("order").agg(F.min("date"), F.max("once")).drop("order")
+    delivered = parts.select(shard_date("table_suffix").alias("date"), F.lit(0.0)).distinct()
     return (
         parts.where("order IS NULL")
         .select("date", "revenue")
         .union(orders)
+        .union(delivered)
         .where(F.col("date").between(first, last))
         .groupBy("date")
-        .agg(F.zeroifnull(F.sum("revenue")).alias("revenue"))
-        .join(parts.select(shard_date("table_suffix").alias("date")).distinct(), "date", "left_semi")
+        .agg(F.sum("revenue").alias("revenue"))
+        .join(delivered, "date", "left_semi")
     )
 
 

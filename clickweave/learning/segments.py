@@ -19,10 +19,10 @@ def assign_segments(profiles: DataFrame, segments: int = SEGMENTS, starts: int =
     fills the most segments wins, and then the tightest. Segments are numbered from the lowest spenders up.
     """
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
-    customers, *moments = profiles.agg(F.count("*"), *(F.array(F.avg(x), F.stddev_pop(x)) for x in logs)).first()
+    moments = profiles.agg(*(F.array(F.avg(x), F.stddev_pop(x)) for x in logs)).first()
     scaled = ((x - mean) / deviation if deviation else F.lit(0.0) for x, (mean, deviation) in zip(logs, moments))
     placed = profiles.withColumn("point", array_to_vector(F.array(*scaled)))
-    if not customers:
+    if not any(deviation for _, deviation in moments):
         return placed.withColumn("segment", F.lit(0))
 
     # Customers who never bought fall on few distinct points, so each point is given once, with a weight.

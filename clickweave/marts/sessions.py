@@ -7,7 +7,7 @@ minimum, maximum or sum, lists by keeping their newest entries. Spark merges ins
 shuffles, and stored summaries can absorb later events without the earlier ones being read again.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,25 +39,30 @@ LOWER_CASED_FIELDS = {
 }
 
 _CHANNEL_FIELDS = ("source", "medium", "campaign")
-_INTERACTION_FIELDS = ("event_timestamp", "event_name", "item_id", "item_category")
+_ITEM_FIELDS = ("item_id", "item_category")
+_INTERACTION_FIELDS = ("event_timestamp", "event_name", *_ITEM_FIELDS)
+
+# On its way through the shuffles a session is cut into parts: one per list entry, and one for the rest.
+_PART_FIELDS = ("time", "id", *_ITEM_FIELDS)
+_SINGLES = "singles"
 
 # How the single values of several summaries of one session combine.
 _MERGE_BY = {
-    **dict.fromkeys(("session_start_at", "first_hit"), F.min),
-    **dict.fromkeys(("session_engaged", "session_engagement_time", "user_first_touch_at", "device"), F.max),
-    **dict.fromkeys(LOWER_CASED_FIELDS, F.max),
-    **dict.fromkeys(("newsletter_subscription", "transactions", "transaction_value"), F.sum),
+    **dict.fromkeys(("session_start_at", "first_hit"), "min"),
+    **dict.fromkeys(("session_engaged", "session_engagement_time", "user_first_touch_at", "device"), "max"),
+    **dict.fromkeys((*LOWER_CASED_FIELDS, *LISTS), "max"),
+    **dict.fromkeys(("newsletter_subscription", "transactions", "transaction_value"), "sum"),
 }
 
 
 def group_sessions(staged: DataFrame, whole_lists: Sequence[str] = LISTS) -> DataFrame:
     """The ``sessions_grouped`` table of staged events. See ``summarize`` for ``whole_lists``."""
-    return describe(summarize(staged, whole_lists)).select(*schemas.SESSIONS_GROUPED)
+    return describe(summarize(staged, whole_lists)).selectExpr(*schemas.SESSIONS_GROUPED)
 
 
 def session_facts(grouped: DataFrame) -> DataFrame:
     """The ``fct_sessions`` table: grouped sessions with their first channel spelled out and classified."""
-    return classify(grouped).select(*schemas.FCT_SESSIONS)
+    return classify(grouped).selectExpr(*schemas.FCT_SESSIONS)
 
 
 def summarize(
@@ -69,23 +74,20 @@ def summarize(
     newest entry, which is all that most reports read, and which needs no ranking and no extra shuffle.
     ``least`` adds columns: the least value that each given expression takes over the session's events.
     """
-    least = least or {}
-    lists = {name: F.when(entry.isNotNull(), F.array(entry)) for name, entry in _list_entries().items()}
-    columns = {**_single_values(), **least, **lists}
-    one_event_each = staged.select(*SESSION_KEY, *(value.alias(name) for name, value in columns.items()))
-    return merge_summaries(one_event_each, whole_lists)
+    entries = {name: _list_entry(name) for name in LISTS if name not in whole_lists}
+    newest_only = {name: F.when(entry.isNotNull(), F.array(entry)) for name, entry in entries.items()}
+    singles = {**_single_values(), **newest_only, **(least or {})}
+    if whole_lists:
+        merged = _merge_parts(_event_parts(staged, singles, whole_lists), list(singles), whole_lists)
+    else:
+        merged = staged.withColumns(singles).groupBy(*SESSION_KEY).agg(*map(_merge, singles))
+    return merged.withColumns({name: F.coalesce(name, F.array()) for name in newest_only})
 
 
-def merge_summaries(summaries: DataFrame, whole_lists: Sequence[str] = LISTS) -> DataFrame:
+def merge_summaries(summaries: DataFrame) -> DataFrame:
     """Combine all summaries of each session into one. Columns of the caller's own keep their least value."""
-    singles = [name for name in summaries.columns if name not in (*SESSION_KEY, *whole_lists)]
-    merges = [(F.max if name in LISTS else _MERGE_BY.get(name, F.min))(name).alias(name) for name in singles]
-    if whole_lists:
-        parts = _newest_parts(summaries, singles, merges, whole_lists)
-        merged = parts.groupBy(*SESSION_KEY).agg(*merges, *map(_assemble, whole_lists))
-    else:
-        merged = summaries.groupBy(*SESSION_KEY).agg(*merges)
-    return merged.withColumns({name: F.coalesce(name, F.array()) for name in LISTS})
+    singles = [name for name in summaries.columns if name not in (*SESSION_KEY, *LISTS)]
+    return _merge_parts(_summary_parts(summaries), singles, LISTS)
 
 
 def describe(summaries: DataFrame) -> DataFrame:
@@ -113,9 +115,8 @@ def first_channels(staged: DataFrame, keys: Sequence[str] = SESSION_KEY) -> Data
 
 def ranked_identifiers(staged: DataFrame, cap: int = LIST_CAP) -> DataFrame:
     """Each session's newest customer, ad click and transaction ids, one row per id."""
-    entries = _list_entries()
     sightings = (
-        staged.select(*SESSION_KEY, *(entries[name].alias(name) for name in ID_LISTS))
+        staged.select(*SESSION_KEY, *(_list_entry(name).alias(name) for name in ID_LISTS))
         .unpivot(list(SESSION_KEY), list(ID_LISTS), "id_type", "entry")
         .where(F.isnotnull("entry"))
         .select(*SESSION_KEY, "id_type", "entry.*")
@@ -128,7 +129,7 @@ def ranked_interactions(staged: DataFrame, cap: int = LIST_CAP) -> DataFrame:
     """Each session's newest item views and cart additions, one row per event."""
     interactions = (
         staged.where(F.col("event_name").isin(*INTERACTION_EVENTS))
-        .select(*SESSION_KEY, _interaction().alias("entry"))
+        .select(*SESSION_KEY, _list_entry(INTERACTIONS).alias("entry"))
         .select(*SESSION_KEY, "entry.*")
     )
     ranked = top_per_group(interactions, SESSION_KEY, list(map(F.desc, _INTERACTION_FIELDS)), cap)
@@ -172,67 +173,91 @@ def _single_values() -> dict[str, Column]:
     }
 
 
-def _interaction() -> Column:
-    item = (first_item(field).alias(field) for field in ("item_id", "item_category"))
-    return F.struct("event_timestamp", "event_name", *item)
+def _entry_id(list_name: str) -> Column:
+    """The id that an event adds to a list, or null if it adds nothing. An interaction goes by its event name."""
+    name = F.col("event_name")
+    match list_name:
+        case "customer_id":
+            return F.col("user_id")
+        case "gclid":
+            return F.when(name == "page_view", param_string("gclid"))
+        case "transaction_id":
+            return F.col("ecommerce.transaction_id")
+        case "item_interactions":
+            return F.when(name.isin(*INTERACTION_EVENTS), name)
+    raise ValueError(f"unknown list '{list_name}': choose from {', '.join(LISTS)}")
+
 
+def _list_entry(name: str) -> Column:
+    """What an event adds to one of its session's lists, or null. The greatest entry is the newest."""
+    entry_id = _entry_id(name)
+    return F.when(entry_id.isNotNull(), _as_entry(name, F.col("event_timestamp"), entry_id, first_item))
 
-def _list_entries() -> dict[str, Column]:
-    """What an event adds to each of its session's lists, or null. The greatest entries are the newest."""
-    name = F.col("event_name")
-    time = F.timestamp_micros("event_timestamp").alias("timestamp")
-    ids = {
-        "customer_id": F.col("user_id"),
-        "gclid": F.when(name == "page_view", param_string("gclid")),
-        "transaction_id": F.col("ecommerce.transaction_id"),
-    }
-    entries = {kind: F.when(seen.isNotNull(), F.struct(time, seen.alias("id"))) for kind, seen in ids.items()}
-    return {**entries, INTERACTIONS: F.when(name.isin(*INTERACTION_EVENTS), _interaction())}
 
+def _as_entry(name: str, time: Column, entry_id: Column, item: Callable[[str], Column]) -> Column:
+    if name in ID_LISTS:
+        return F.struct(F.timestamp_micros(time).alias("timestamp"), entry_id.alias("id"))
+    item_fields = (item(field).alias(field) for field in _ITEM_FIELDS)
+    return F.struct(time.alias("event_timestamp"), entry_id.alias("event_name"), *item_fields)
 
-def _newest_parts(
-    summaries: DataFrame, singles: Sequence[str], merges: Sequence[Column], lists: Sequence[str]
-) -> DataFrame:
-    """Reduce each session to one row of single values and at most ``LIST_CAP`` rows per list.
 
-    Every list entry becomes a row of its own, so the first shuffle spreads even a huge session over all
-    tasks, and the rank limit lets only a few rows per task through to the second.
+def _event_parts(staged: DataFrame, singles: Mapping[str, Column], lists: Sequence[str]) -> DataFrame:
+    """Each event once for its ``singles``, and once more for each entry that it adds to ``lists``.
+
+    Spark generates one method for the work before the explosion and one for the work after it. The single
+    values go before and the entries after, because the JVM does not compile a method as long as both.
     """
-    # An id counts once, at its latest time. Interactions all count, so equal ones carry their number.
-    ids = [name for name in lists if name in ID_LISTS]
-    slots = F.concat(
-        F.array(F.lit(None).cast("string")),
-        *(F.array_repeat(F.lit(name), _length(name)) for name in lists),
-    )
-    entries, offset = {}, F.lit(1)
-    for name in lists:
-        entries[name] = F.get(name, F.col("slot") - offset)
-        offset += _length(name)
-    no_id = F.lit(None).cast("struct<timestamp:timestamp,id:string>")
-    parts = summaries.select("*", F.posexplode(slots).alias("slot", "list")).select(
-        *SESSION_KEY,
-        "list",
-        F.coalesce(no_id, *(entries[name] for name in ids)).alias("sighting"),
-        entries.get(INTERACTIONS, F.lit(0)).alias("interaction"),
-        *(F.when(F.isnull("list"), F.col(name)).alias(name) for name in singles),
-    )
-    distinct = parts.groupBy(*SESSION_KEY, "list", "sighting.id", "interaction").agg(
-        F.max("sighting.timestamp").alias("timestamp"), F.count("*").alias("copies"), *merges
+    part = F.col("part")
+    fields = {
+        "time": F.col("event_timestamp"),
+        "id": F.coalesce(*(F.when(part == name, _entry_id(name)) for name in lists)),
+        **{field: F.when(part == INTERACTIONS, first_item(field)) for field in _ITEM_FIELDS},
+    }
+    parts = staged.withColumns(singles).withColumn("part", F.explode(F.lit([_SINGLES, *lists])))
+    return parts.withColumns(fields).where((part == _SINGLES) | F.isnotnull("id"))
+
+
+def _summary_parts(summaries: DataFrame) -> DataFrame:
+    """Each summary once for its single values, and once more for each entry of its lists."""
+    interaction = ", ".join(f"e.{field}" for field in _INTERACTION_FIELDS)
+    parts = (
+        f"array(('{_SINGLES}', 0L, '', '', ''))",
+        *(f"transform({name}, e -> ('{name}', unix_micros(e.timestamp), e.id, '', ''))" for name in ID_LISTS),
+        f"transform({INTERACTIONS}, e -> ('{INTERACTIONS}', {interaction}))",
     )
-    newest_first = [F.desc("timestamp"), F.desc("id"), F.desc("interaction")]
-    return top_per_group(distinct, [*SESSION_KEY, "list"], newest_first, LIST_CAP)
+    layout = "array<struct<part: string, time: bigint, id: string, item_id: string, item_category: string>>"
+    return summaries.select("*", F.inline(F.concat(*(F.expr(some).cast(layout) for some in parts))))
 
 
-def _length(name: str) -> Column:
-    return F.coalesce(F.array_size(name), F.lit(0))
+def _merge(name: str) -> Column:
+    return F.expr(f"{_MERGE_BY.get(name, 'min')}({name}) AS {name}")
+
+
+def _merge_parts(parts: DataFrame, singles: Sequence[str], lists: Sequence[str]) -> DataFrame:
+    """Reduce each session's parts to one row of ``singles`` and at most ``LIST_CAP`` per list, then to one in all.
+
+    Every list entry is a row of its own, so the first shuffle spreads even a huge session over all tasks,
+    and the rank limit lets only a few rows per task through to the second.
+    """
+    values = (f"if(part = '{_SINGLES}', {name}, NULL) AS {name}" for name in singles)
+    merges = [_merge(name) for name in singles]
+    # An id counts once, at its latest time. Interactions all count, so equal ones carry their number.
+    own_time = F.when(F.col("part") == INTERACTIONS, F.col("time")).alias("own_time")
+    distinct = (
+        parts.selectExpr(*SESSION_KEY, "part", *_PART_FIELDS, *values)
+        .groupBy(*SESSION_KEY, "part", own_time, "id", *_ITEM_FIELDS)
+        .agg(F.max("time").alias("time"), F.count("*").alias("copies"), *merges)
+    )
+    newest = top_per_group(distinct, [*SESSION_KEY, "part"], list(map(F.desc, _PART_FIELDS)), LIST_CAP)
+    return newest.groupBy(*SESSION_KEY).agg(*merges, *map(_assemble, lists))
 
 
 def _assemble(name: str) -> Column:
-    """Aggregate the rows that ``_newest_parts`` keeps for one list into an array, newest first."""
-    belongs = F.col("list") == name
+    """Aggregate the parts that are kept of one list into an array, newest first."""
+    belongs, entry = F.col("part") == name, _as_entry(name, F.col("time"), F.col("id"), F.col)
     if name in ID_LISTS:
-        entries = F.collect_list(F.when(belongs, F.struct("timestamp", "id")))
+        entries = F.collect_list(F.when(belongs, entry))
     else:
-        copies = F.array_repeat("interaction", F.least("copies", F.lit(LIST_CAP)).cast("int"))
+        copies = F.array_repeat(entry, F.least("copies", F.lit(LIST_CAP)).cast("int"))
         entries = F.flatten(F.collect_list(F.when(belongs, copies)))
     return F.slice(F.sort_array(entries, asc=False), 1, LIST_CAP).alias(name)

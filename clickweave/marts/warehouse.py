@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.times import utc_date
-from clickweave.marts import schemas
+from clickweave.marts import identity, schemas
 from clickweave.storage.folders import Folder
 from clickweave.storage.tables import PartitionedTable, Table, ddl
 
@@ -67,7 +67,17 @@ class Warehouse:
         """A stored table with its declared columns in their declared order."""
         return self.table(name).read().selectExpr(*schemas.TABLES[name])
 
+    def device_owners(self) -> DataFrame:
+        """The customer that each device belongs to, by the stored identities."""
+        return identity.device_owners(identity.links_from_identities(self.dim_customer_identity.read()))
+
+    def attributed_sessions(self, *, keep_unowned: bool = False) -> DataFrame:
+        """The stored sessions credited to customers: the input of the customer reports and models."""
+        return identity.attribute_sessions(self.fct_sessions.read(), self.device_owners(), keep_unowned=keep_unowned)
+
     def create_views(self) -> None:
-        """Offer every table to SQL users as a temporary view of its name, partition column included."""
+        """Offer SQL users every table, partition column included, and the two steps between them, as views."""
         for name in schemas.TABLES:
             self.table(name).read().createOrReplaceTempView(name)
+        self.device_owners().createOrReplaceTempView("device_customer_mapping")
+        self.attributed_sessions().createOrReplaceTempView("sessions_with_customer")

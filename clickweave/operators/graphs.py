@@ -1,5 +1,8 @@
 """Iterative graph algorithms as joins and aggregations. No node's neighbours are ever gathered in a row."""
 
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from clickweave.operators.joins import look_up
 from clickweave.storage.folders import materialize
 
 # How many steps of the random walk are planned as one job before the lineage is cut.
-_STEPS_PER_JOB = 6
+_STEPS_PER_JOB = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,47 +29,55 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """Weighted PageRank ``score`` of each ``node`` (text), for edges with ``source``, ``target``, ``weight``.
+    """Weighted PageRank ``score`` of each ``node``, for edges with ``source``, ``target`` and ``weight``.
 
-    The walk goes on until the scores are provably within ``tolerance`` of their limit, summed over all nodes.
-    """
-    size = nodes.count()
-    if not size:
-        return nodes.withColumn("score", F.lit(0.0))
-    moves = materialize(_moves_through_hub(nodes, edges, damping, size))
-    shares = nodes.select(F.concat(F.lit(":"), "node").alias("state"), F.lit(1 / size).alias("share"))
-    # Every step shrinks the error by the damping factor at least, so one job's change bounds what remains.
-    shrinkage = damping**_STEPS_PER_JOB
-    error = 1.0
-    while error > tolerance:
-        before = shares
-        for _ in range(_STEPS_PER_JOB):
-            arriving = look_up(moves, shares, "state").groupBy(F.col("next_state").alias("state"))
-            shares = arriving.agg(F.expr("sum(share * chance) AS share"))
-        shares = materialize(shares)
-        changes = shares.union(before.selectExpr("state", "-share")).groupBy("state").agg(F.sum("share").alias("by"))
-        error = changes.selectExpr("sum(abs(by))").first()[0] * shrinkage / (1 - shrinkage)
-    on_nodes = shares.where("state <> 'hub'")
-    score = F.col("share") / on_nodes.agg(F.sum("share")).scalar()
-    return on_nodes.select(F.expr("substr(state, 2) AS node"), score.alias("score"))
-
-
-def _moves_through_hub(nodes: DataFrame, edges: DataFrame, damping: float, size: int) -> DataFrame:
-    """The walker's moves, with every random jump passing through one extra state.
-
-    That leaves the nodes' relative shares as they are, and makes a step a single join and sum, with no
-    total of stranded walkers to fetch in between. Node states start with a colon to tell them from the hub.
+    Scores are in proportion to the visits of walkers of whom one starts at every node, and who stop instead of
+    jumping. That makes a step a single join and sum. Every few steps the limit is extrapolated from them, until
+    the scores are provably within ``tolerance`` of it, summed over all nodes.
     """
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    links = look_up(edges, outgoing, "source").selectExpr(
-        "':' || source AS state", "':' || target AS next_state", f"{damping}D * weight / outgoing AS chance"
-    )
-    jumps = nodes.join(outgoing.withColumnRenamed("source", "node"), "node", "left").selectExpr(
-        "':' || node", "'hub'", f"if(outgoing IS NULL, 1, 1 - {damping}D)"
-    )
-    landings = nodes.selectExpr("'hub'", "':' || node", f"{damping}D / {size}")
-    waiting = nodes.sparkSession.range(1).selectExpr("'hub'", "'hub'", f"1 - {damping}D")
-    return links.union(jumps).union(landings).union(waiting)
+    links = look_up(edges, outgoing, "source").selectExpr("source AS node", "target", f"{damping}D * weight / outgoing")
+    # A move without a chance leads from each node to itself, and carries its earlier values along.
+    moves = materialize(links.union(nodes.selectExpr("node", "node", "NULL")).toDF("node", "target", "chance"))
+    visits, error, total = nodes.selectExpr("node", "1D AS visits"), math.inf, 0.0
+    while error > tolerance * total:
+        visits, change, total = _extrapolate(materialize(_walk(visits, moves)))
+        # Each step shrinks the change by the damping factor, and dividing by the total can double an error.
+        error = 2 * change * damping / (1 - damping)
+    return visits.select("node", (F.col("visits") / total).alias("score"))
+
+
+def _walk(visits: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each node's visits now and after each further step, as columns ``visits_0``, ``visits_1`` and so on."""
+    walked = visits.toDF("node", "visits_0")
+    for step in range(_STEPS_PER_JOB):
+        kept = (F.expr(f"max(visits_{n}) FILTER (WHERE chance IS NULL) AS visits_{n}") for n in range(step + 1))
+        arrived = F.expr(f"1 + zeroifnull(sum(visits_{step} * chance)) AS visits_{step + 1}")
+        walked = look_up(moves, walked, "node").groupBy(F.col("target").alias("node")).agg(*kept, arrived)
+    return walked
+
+
+def _extrapolate(walked: DataFrame) -> tuple[DataFrame, float, float]:
+    """The blend of a walk's steps that changes least, with the size of that change and its total of visits.
+
+    This is reduced rank extrapolation (Sidi, 2008). The last step alone competes, so it never does harm.
+    """
+    steps = range(1, _STEPS_PER_JOB + 1)
+    values, changes = [f"visits_{n}" for n in steps], [f"(visits_{n} - visits_{n - 1})" for n in steps]
+    sums = (f"array({', '.join(f'sum({a} * {b})' for b in changes)})" for a in changes)
+    products = np.nan_to_num(np.array(walked.selectExpr(*sums).first(), dtype=float))
+    # Least squares over the blends whose weights add up to 1: the last step, shifted towards the others.
+    *others, last = np.eye(len(steps))
+    shifts = np.array(others) - last
+    best = last + np.linalg.lstsq(shifts @ products @ shifts.T, -shifts @ products @ last)[0] @ shifts
+
+    def blend(terms: list[str], weights: np.ndarray) -> str:
+        return " + ".join(f"{weight}D * {term}" for term, weight in zip(terms, weights.tolist()))
+
+    measures = (f"array(sum(abs({blend(changes, w)})), sum({blend(values, w)}))" for w in (best, last))
+    outcomes = np.nan_to_num(np.array(walked.selectExpr(*measures).first(), dtype=float)).tolist()
+    (change, total), weights = min(zip(outcomes, (best, last)), key=lambda outcome: outcome[0])
+    return walked.selectExpr("node", f"{blend(values, weights)} AS visits"), change, total
 
 
 def _least_neighbours(links: DataFrame, node: str) -> DataFrame:

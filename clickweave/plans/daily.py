@@ -17,12 +17,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 
 from clickweave.defaults import START_DATE
+from clickweave.functions.registry import register_functions
 from clickweave.functions.times import ONE_DAY
 from clickweave.marts import channels, customers, identity, schemas, sessions
 from clickweave.marts.staging import stage
 from clickweave.marts.warehouse import SESSION_DATE, DailyTable, Days, Warehouse, with_session_date
 from clickweave.quality import assertions
-from clickweave.quality.freshness import freshness
+from clickweave.quality.freshness import ERROR_AFTER_HOURS, WARN_AFTER_HOURS, freshness
 from clickweave.sources.shards import Shards
 from clickweave.storage.folders import materialize
 
@@ -90,20 +91,34 @@ class RunReport(NamedTuple):
 
 
 def run_daily(shards: Shards | None, warehouse: Warehouse, run: Run) -> RunReport:
-    """Check the source, load the selected tables and test them. Only ``sessions_grouped`` needs ``shards``."""
+    """Register the SQL functions, check the source, load the selected tables and test them.
+
+    Only ``sessions_grouped`` needs ``shards``.
+    """
+    register_functions(warehouse.root.spark)
     source = check_source(shards, run.checked_at or datetime.combine(run.today, time.min, UTC)) if shards else None
     for commit in DailyLoad(shards, warehouse, run).commits():
         log.info("run %s stored %s %s", run.name, "table" if commit.finished else "some days of", commit.table)
-    return RunReport(source, assertions.report({name: warehouse.read(name) for name in SELECTIONS[run.select]}))
+    return RunReport(source, check_tables(warehouse, run.select))
+
+
+def check_tables(warehouse: Warehouse, select: str = "all") -> list[Row]:
+    """The outcomes of the declared tests on a selection of the stored tables."""
+    return assertions.report({name: warehouse.read(name) for name in SELECTIONS[select]})
 
 
-def check_source(shards: Shards, checked_at: datetime) -> Row:
+def check_source(
+    shards: Shards,
+    checked_at: datetime,
+    warn_after_hours: float = WARN_AFTER_HOURS,
+    error_after_hours: float = ERROR_AFTER_HOURS,
+) -> Row:
     """The freshness of the shards, judged by their folder names alone."""
     names = shards.folder.spark.sql(
         "SELECT explode(from_json(:names, 'array<string>')) AS table_suffix",
         {"names": json.dumps(shards.partitions())},
     )
-    outcome = freshness(names, [checked_at]).first()
+    outcome = freshness(names, [checked_at], warn_after_hours, error_after_hours).first()
     if outcome.status != "pass":
         log.warning("source freshness is '%s': the newest shard is %s hours old", outcome.status, outcome.age_hours)
     return outcome
@@ -183,9 +198,7 @@ class DailyLoad:
             case "dim_customer_identity":
                 return identity.customer_identities(stored.fct_sessions.read())
             case "dim_customer":
-                owners = identity.device_owners(identity.links_from_identities(stored.dim_customer_identity.read()))
-                attributed = identity.attribute_sessions(stored.fct_sessions.read(), owners)
-                return customers.customer_profiles(attributed, self.run.today)
+                return customers.customer_profiles(stored.attributed_sessions(), self.run.today)
 
     def _group_sessions(self, days: Days) -> DataFrame:
         run, needed = self.run, self._shard_days(days)

@@ -5,6 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.marts import identity, sessions
+from clickweave.marts.staging import stage
 from clickweave.marts.warehouse import Warehouse
 from clickweave.plans.daily import Mode, Run, run_daily
 from clickweave.sources.shards import Shards
@@ -15,17 +17,18 @@ class IncompleteErasure(RuntimeError):
     """A requested id is still stored after the erasure."""
 
 
-def erase(shards: Shards, warehouse: Warehouse, requests: DataFrame, owners: DataFrame, rebuild: Run) -> DataFrame:
+def erase(shards: Shards, warehouse: Warehouse, requests: DataFrame, rebuild: Run) -> DataFrame:
     """Erase the requested ids, rebuild the tables, verify, and return each shard's rows before and after.
 
-    An event goes if its customer or its device is requested, or if it is anonymous and ``owners``, the
-    device mapping from before the erasure, gives its device to a requested customer. Only shards that lose
-    rows are rewritten.
+    An event goes if its customer or its device is requested, or if it is anonymous and its device belonged to
+    a requested customer before the erasure. Only shards that lose rows are rewritten.
     """
     if (rebuild.mode, rebuild.select) != (Mode.FULL, "all"):
         raise ValueError("erased ids can be in any day of any table, so the rebuild must be a full run of all")
     requested = materialize(_requested_ids(requests))
     customers = requested.where("id_type = 'customer'").selectExpr("id_value AS user_id", "true AS by_customer")
+    staged = stage(shards.read_days(rebuild.start_date, rebuild.today), rebuild.start_date, rebuild.today)
+    owners = identity.device_owners(identity.links_from_sessions(sessions.summarize(staged, whole_lists=())))
     devices = materialize(_devices_to_clear(requested, owners))
 
     def marked(events: DataFrame) -> DataFrame:

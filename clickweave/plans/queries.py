@@ -14,7 +14,6 @@ from clickweave.defaults import BACKFILL_DATE, CUTOFF, TODAY
 from clickweave.functions.times import ONE_DAY, midnight
 from clickweave.marts import channels, schemas, sessions
 from clickweave.marts.loading import load_sessions, load_staged
-from clickweave.marts.queries import device_customer_mapping
 from clickweave.marts.warehouse import Warehouse, with_session_date
 from clickweave.plans.daily import Commit, DailyLoad, Mode, Run, run_daily
 from clickweave.plans.erasure import erase
@@ -150,7 +149,7 @@ def customer_erasure(spark: SparkSession, data_dir: str, output_dir: str | None
     """Erase the requested customers and devices from a copy of the shards; returns the counts per shard."""
     shards, warehouse = _set_up(spark, data_dir, output_dir)
     requests = read_input(spark, data_dir, "erasure_requests")
-    return erase(shards, warehouse, requests, device_customer_mapping(spark, data_dir), Run(TODAY, Mode.FULL))
+    return erase(shards, warehouse, requests, Run(TODAY, Mode.FULL))
 
 
 def _set_up(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Shards, Warehouse]:

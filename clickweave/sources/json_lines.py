@@ -1,6 +1,6 @@
 """Load an export that arrives as JSON lines into the shard layout, setting bad lines aside."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.sources.schemas import EVENT
@@ -13,6 +13,11 @@ LOADED, INVALID, MALFORMED = "loaded", "invalid", "malformed"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line`` of the text files at a path, with its ``file_name``."""
+    return spark.read.text(path).selectExpr("_metadata.file_name", "value AS line")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``table_suffix``, ``status`` and the typed ``event`` to rows with a ``file_name`` and a ``line``.
 

@@ -14,14 +14,16 @@ class Expected:
     """DuckDB over the input tables of a data folder."""
 
     def __init__(self, data_dir):
-        self.connection = duckdb.connect()
+        self.data_dir, self.connection, self._results = data_dir, duckdb.connect(), {}
         self.connection.execute("SET TimeZone = 'UTC'")
         for table in INPUT_TABLES:
             self.connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{data_dir}/{table}.parquet')")
 
     def rows(self, name):
         """The rows of a definition, as dictionaries."""
-        return self._evaluate(name).to_pylist()
+        if name not in self._results:
+            self._results[name] = self._evaluate(name).to_pylist()
+        return self._results[name]
 
     def check(self, result: DataFrame, name):
         """Assert that a result has the columns and, in any order, the rows of a definition."""
@@ -38,6 +40,11 @@ def rows_of(result):
     return _zoneless(result.toArrow().to_pylist())
 
 
+def values_of(result):
+    """The rows of a DataFrame as tuples, with structs and arrays as tuples too."""
+    return list(map(_as_tuple, rows_of(result)))
+
+
 def assert_same_rows(actual, wanted):
     """Compare two DataFrames or lists of rows in any order, allowing for floating-point summation order."""
     actual, wanted = _sorted_tuples(actual), _sorted_tuples(wanted)

@@ -1,33 +1,69 @@
 import os
+from functools import cache
 
 import pytest
 
 from clickweave.spark import local_session
-from clickweave.storage.folders import Folder
+from clickweave.storage.folders import Folder, scratch_scope
+from tests.awkward import write_awkward
+from tests.builders import write_data_dir
 from tests.comparison import Expected
 
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR to run the queries on")
+    parser.addoption(
+        "--tables",
+        default="sf0.01,awkward",
+        help="what the queries run on, comma-separated: folders under TEST_DATA_DIR, or the generated awkward or empty",
+    )
+
+
+def pytest_generate_tests(metafunc):
+    if "case" in metafunc.fixturenames:
+        metafunc.parametrize("case", metafunc.config.getoption("--tables").split(","), indirect=True, scope="module")
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(min(8, os.cpu_count()), {"spark.driver.memory": "4g"})
-    session.sparkContext.setLogLevel("ERROR")
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "3",
+        # Many short queries finish sooner without the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+        # Times are handled in UTC whatever the session's zone, so the tests run in one that is far from it.
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }
+    session = local_session(min(8, os.cpu_count()), settings)
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
-def data_dir(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
+def tables(spark, tmp_path_factory):
+    """The path of a data folder, by its name."""
+    generated = {"awkward": write_awkward, "empty": write_data_dir}
 
+    @cache
+    def locate(name):
+        if name in generated:
+            return generated[name](tmp_path_factory.mktemp(name))
+        return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+    return locate
 
-@pytest.fixture(scope="session")
-def expected(data_dir):
-    return Expected(data_dir)
+
+@pytest.fixture(scope="module")
+def case(request, tables):
+    """A data folder with its exact answers: each of ``--tables`` in turn."""
+    return Expected(tables(request.param))
 
 
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path))
+
+
+@pytest.fixture(autouse=True)
+def scratch_space():
+    with scratch_scope():
+        yield
