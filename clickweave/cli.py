@@ -131,7 +131,8 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
 
 def _print_tests(outcomes: Sequence[Row]) -> None:
     for outcome in outcomes:
-        print("{status}  {table_name}.{column_name} {test_name}: {failures} in {rows_checked}".format(**outcome.asDict()))
+        test = f"{outcome.table_name}.{outcome.column_name} {outcome.test_name}"
+        print(f"{outcome.status}  {test}: {outcome.failures} in {outcome.rows_checked}")
 
 
 def _instant(text: str) -> datetime:

@@ -39,24 +39,30 @@ def forecast_sessions(sessions: DataFrame, last_known: date, days: int = FORECAS
         counts.where(F.col("first_date") <= last_known)
         .withColumn("ahead", F.datediff("date", F.lit(last_known)))
         .withColumn("site_sessions", F.sum("sessions").over(Window.partitionBy("date")))
-    ).withColumn("features", _features())
+    )
+    last_week = F.max(F.when(F.col("ahead").between(-6, 0), F.col("sessions")))
+    with_naive = panel.withColumn("naive", last_week.over(Window.partitionBy("channel", F.weekday("date"))))
+    predicted = _predict(_history(panel), with_naive.where("ahead > 0"))
+    return predicted.selectExpr("channel", "date", "sessions AS actual", "naive", "prediction AS forecast")
+
 
+def _history(panel: DataFrame) -> DataFrame:
+    """The known days without outages, each with its ``weight``."""
     known = panel.where("ahead <= 0 AND site_sessions > 0")
     usual = known.agg(F.zeroifnull(F.median("site_sessions"))).first()[0]
-    history = known.where(F.col("site_sessions") >= OUTAGE_SHARE * usual)
-    history = history.withColumn("weight", F.pow(2.0, F.col("ahead") / HALF_LIFE_DAYS))
-    weight, varies, mean = history.selectExpr("sum(weight)", "min(sessions) < max(sessions)", "avg(sessions)").first()
+    normal = known.where(F.col("site_sessions") >= OUTAGE_SHARE * usual)
+    return normal.withColumn("weight", F.pow(2.0, F.col("ahead") / HALF_LIFE_DAYS))
 
-    last_week = F.max(F.when(F.col("ahead").between(-6, 0), F.col("sessions")))
-    future = panel.withColumn("naive", last_week.over(Window.partitionBy("channel", F.weekday("date")))).where("ahead > 0")
-    if varies:
-        regression = GeneralizedLinearRegression(
-            family="poisson", labelCol="sessions", weightCol="weight", regParam=PRIOR_SESSIONS / (weight * mean), tol=0.01
-        )
-        future = regression.fit(history).transform(future)
-    else:
-        future = future.withColumn("prediction", F.lit(mean or 0.0))
-    return future.selectExpr("channel", "date", "sessions AS actual", "naive", "prediction AS forecast")
+
+def _predict(history: DataFrame, future: DataFrame) -> DataFrame:
+    weight, varies, mean = history.selectExpr("sum(weight)", "min(sessions) < max(sessions)", "avg(sessions)").first()
+    if not varies:
+        return future.withColumn("prediction", F.lit(mean or 0.0))
+    regression = GeneralizedLinearRegression(
+        family="poisson", labelCol="sessions", weightCol="weight", regParam=PRIOR_SESSIONS / (weight * mean), tol=0.01
+    )
+    features = _features()
+    return regression.fit(history.withColumn("features", features)).transform(future.withColumn("features", features))
 
 
 def _features() -> Column:

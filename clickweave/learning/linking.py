@@ -71,7 +71,7 @@ def _device_roles(sessions: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.expr("max((first_seen, fpc_id)).fpc_id AS fpc_id"), F.expr("count(*) > 1 AS on_trial"))
     )
-    return devices.join(newest.drop("customer_id"), "fpc_id", "left").selectExpr("fpc_id", "on_trial IS TRUE AS on_trial")
+    return devices.select("fpc_id").join(newest.drop("customer_id"), "fpc_id", "left").fillna(False)
 
 
 def _sightings(sessions: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickweave.defaults import START_DATE, TODAY
 from clickweave.marts import identity, sessions, staging
 from clickweave.sources.inputs import read_input
+from clickweave.sources.schemas import SESSION_EVENT
 from clickweave.storage.folders import materialize
 
 # The session columns that nearly every customer report reads.
@@ -23,7 +24,8 @@ def load_sessions(
     spark: SparkSession, data_dir: str, whole_lists: Sequence[str] = (), today: date = TODAY
 ) -> DataFrame:
     """Session facts in which only ``whole_lists`` are built in full; see ``sessions.summarize``."""
-    return sessions.session_facts(sessions.group_sessions(load_staged(spark, data_dir, today=today), whole_lists))
+    staged = staging.stage(read_input(spark, data_dir, "web_events", SESSION_EVENT), START_DATE, today)
+    return sessions.session_facts(sessions.group_sessions(staged, whole_lists))
 
 
 def load_attributed(

@@ -5,20 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Coalescing to more partitions than any table has moves no row.
+_ALL_PARTITIONS = 2**24
+
 
 def look_up(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, in which one key may be very frequent, to a ``table`` with few rows per key.
 
     Nothing is broadcast by force: Spark does so only if ``table`` is under its size threshold, and
-    otherwise splits the hot partitions of ``facts``. It can split them only when both sides come straight
-    from a shuffle. That is not so when ``table`` was just grouped by the join key, so the rebalance
-    detaches it from that partitioning.
+    otherwise splits the hot partitions of ``facts``.
     """
-    return facts.join(table.hint("rebalance"), [on] if isinstance(on, str) else list(on), how)
+    return facts.join(_detached(table), [on] if isinstance(on, str) else list(on), how)
 
 
 def join_matching_nulls(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Like ``look_up``, but null keys match each other. ``how`` is an inner, left, semi or anti join."""
     aliases = {key: f"_other_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return facts.join(table.withColumnsRenamed(aliases).hint("rebalance"), matches, how).drop(*aliases.values())
+    return facts.join(_detached(table.withColumnsRenamed(aliases)), matches, how).drop(*aliases.values())
+
+
+def _detached(table: DataFrame) -> DataFrame:
+    """The same rows in the same partitions, with Spark no longer knowing how they are partitioned.
+
+    Spark splits a hot key only if both sides of a join come straight from a shuffle. It would skip that shuffle
+    for a table that has just been grouped by the join key.
+    """
+    return table.coalesce(_ALL_PARTITIONS)

@@ -24,6 +24,7 @@ from clickweave.marts.staging import stage
 from clickweave.marts.warehouse import SESSION_DATE, DailyTable, Days, Warehouse, with_session_date
 from clickweave.quality import assertions
 from clickweave.quality.freshness import ERROR_AFTER_HOURS, WARN_AFTER_HOURS, freshness
+from clickweave.sources.schemas import SESSION_EVENT
 from clickweave.sources.shards import Shards
 from clickweave.storage.folders import materialize
 
@@ -202,7 +203,8 @@ class DailyLoad:
 
     def _group_sessions(self, days: Days) -> DataFrame:
         run, needed = self.run, self._shard_days(days)
-        events = self.shards.read_days(max(needed.first, run.start_date), min(needed.last, run.today))
+        shards = Shards(self.shards.folder, SESSION_EVENT)
+        events = shards.read_days(max(needed.first, run.start_date), min(needed.last, run.today))
         grouped = with_session_date(sessions.group_sessions(stage(events, run.start_date, run.today)))
         return grouped.where(days.holds(SESSION_DATE)) if run.look_back else grouped
 

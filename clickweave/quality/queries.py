@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clickweave.defaults import START_DATE, TODAY
 from clickweave.functions.times import ONE_DAY
 from clickweave.marts import channels, customers, identity, sessions
-from clickweave.marts.loading import load_sessions, load_staged
-from clickweave.quality import assertions, documentation, export, traffic
+from clickweave.marts.loading import load_attributed, load_sessions, load_staged
+from clickweave.quality import assertions, documentation, export, tables, traffic
 from clickweave.quality.freshness import freshness
 from clickweave.sources.inputs import current_orders, read_input
 from clickweave.storage.folders import materialize, output_folder
@@ -82,6 +82,22 @@ def channel_anomalies(spark: SparkSession, data_dir: str, today: date = TODAY) -
     return traffic.unusual_days(load_sessions(spark, data_dir, today=today), first, today - ONE_DAY)
 
 
+def backfill_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored session days that late events have made stale, and by how much, to choose which to backfill."""
+    return tables.stale_days(load_staged(spark, data_dir), load_staged(spark, data_dir, "late_events"))
+
+
+def identity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's traffic and revenue reaches a customer profile, and why the rest does not."""
+    return tables.stitching_coverage(load_attributed(spark, data_dir, keep_unowned=True))
+
+
+def identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices, ad clicks and transactions that the identity table gives to more than one customer."""
+    facts = load_sessions(spark, data_dir, ["gclid", "transaction_id"])
+    return tables.contested_ids(identity.customer_identities(facts))
+
+
 def _published_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     facts = materialize(load_sessions(spark, data_dir, sessions.LISTS))
     identities = materialize(identity.customer_identities(facts))

@@ -166,7 +166,8 @@ def rfm_scores(profiles: DataFrame) -> DataFrame:
 
 def weekly_snapshots(attributed: DataFrame, first: date, last: date) -> DataFrame:
     """The main profile measures as they stood at the start of each Monday from ``first`` through ``last``."""
-    mondays = [day for day in map(date.fromordinal, range(first.toordinal(), last.toordinal() + 1)) if not day.weekday()]
+    days = map(date.fromordinal, range(first.toordinal(), last.toordinal() + 1))
+    mondays = [day for day in days if day.weekday() == 0]
     customer_days = attributed.groupBy("customer_id", utc_date("session_start_at").alias("day")).agg(
         F.count("*").alias("visits"),
         F.count("session_id").alias("sessions"),

@@ -1,12 +1,12 @@
-"""Where sessions land and how they move through the site."""
+"""Where sessions land, how they move through the site, and what they search for."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.functions.params import page
+from clickweave.functions.params import page, param_string
 from clickweave.marts import sessions
 from clickweave.operators.graphs import page_rank
-from clickweave.operators.joins import join_matching_nulls
+from clickweave.operators.joins import join_matching_nulls, look_up
 from clickweave.operators.sequences import along, by_time
 from clickweave.storage.folders import materialize
 
@@ -75,5 +75,32 @@ def ranked_pages(moves: DataFrame) -> DataFrame:
     return scores.join(traffic, "node").withColumnRenamed("node", "page")
 
 
+def search_terms(staged: DataFrame) -> DataFrame:
+    """Per term typed into the site's search: its sessions, and how many then view an item or buy."""
+    term = F.nullif(F.lower(F.trim(param_string("search_term"))), F.lit(""))
+    activity = materialize(
+        staged.withColumn("search_term", term)
+        .where("session_id IS NOT NULL AND (search_term IS NOT NULL OR event_name IN ('view_item', 'purchase'))")
+        .groupBy("session_id", "search_term")
+        .agg(
+            F.count("*").alias("searches"),
+            F.min("event_timestamp").alias("searched"),
+            F.expr("max(event_timestamp) FILTER (WHERE event_name = 'view_item') AS viewed"),
+            F.expr("max(event_timestamp) FILTER (WHERE event_name = 'purchase') AS bought"),
+        )
+    )
+    outcomes = activity.groupBy("session_id").agg(F.max("viewed").alias("last_view"), F.max("bought").alias("last_buy"))
+    return (
+        look_up(activity.where("search_term IS NOT NULL"), outcomes, "session_id")
+        .groupBy("search_term")
+        .agg(
+            F.sum("searches").alias("searches"),
+            F.count("*").alias("sessions"),
+            F.expr("count_if(last_view >= searched) AS viewing_sessions"),
+            F.expr("count_if(last_buy >= searched) AS converting_sessions"),
+        )
+    )
+
+
 def _is_page_view() -> Column:
     return (F.col("event_name") == "page_view") & page().isNotNull()

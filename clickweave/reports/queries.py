@@ -141,6 +141,11 @@ def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.ranked_pages(pages.page_moves(load_staged(spark, data_dir)))
 
 
+def site_search_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terms that visitors search the site for, and how often an item view or a purchase follows."""
+    return pages.search_terms(load_staged(spark, data_dir))
+
+
 def item_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions, views, cart additions and sales per item, ranked within its catalog category."""
     return products.item_report(load_staged(spark, data_dir), read_input(spark, data_dir, "product_catalog"))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from clickweave.sources.schemas import INPUT_TABLES
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``INPUT_TABLES``, read with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_input(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
+    """One of ``INPUT_TABLES``, read with its declared schema or with the given part of it."""
+    return spark.read.schema(schema or INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def current_orders(order_log: DataFrame) -> DataFrame:

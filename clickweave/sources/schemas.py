@@ -17,6 +17,10 @@ EVENT = """
 
 SHARD_EVENT = f"table_suffix string, {EVENT}"
 
+# What sessions are built from. Spark cannot prune fields inside a list from which an entry is picked, so the
+# fields that no session needs are left out of the schema.
+SESSION_EVENT = SHARD_EVENT.replace(", double_value: double", "").replace(", price: double, quantity: bigint", "")
+
 LIVE_EVENT = f"arrived_at timestamp, {EVENT}"
 
 INPUT_TABLES = {

@@ -14,8 +14,8 @@ from clickweave.storage.tables import PartitionedTable
 class Shards(PartitionedTable):
     """Events in ``table_suffix=yyyyMMdd`` folders, read with the declared schema."""
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder, SHARD_EVENT, "table_suffix")
+    def __init__(self, folder: Folder, schema: str = SHARD_EVENT):
+        super().__init__(folder, schema, "table_suffix")
 
     @classmethod
     def lay_out(cls, events: DataFrame, folder: Folder) -> "Shards":

@@ -3,6 +3,7 @@
 import json
 import tempfile
 import uuid
+from bisect import bisect
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -60,6 +61,13 @@ class Folder:
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(f"{self.path} already records '{name}': is another run at work?")
 
+    def last_number(self) -> int:
+        """The last of the notes named 1, 2, 3 and so on, or 0. A long log is searched rather than listed."""
+        beyond = 1
+        while (self / f"{beyond}.json").exists():
+            beyond *= 2
+        return bisect(range(1, beyond), False, key=lambda number: not (self / f"{number}.json").exists())
+
     def unfinished(self, begun: str, finished: str) -> list[str]:
         """The names that have a note ``<name>.<begun>`` but no note ``<name>.<finished>``."""
         notes = set(self.names())

@@ -88,20 +88,23 @@ class PartitionedTable(Table):
 
         ``compute`` returns the new rows of some partitions, and those partitions; one without new rows is
         emptied. The new rows are stored aside before any partition is touched. An interrupted change is
-        finished from that copy, and a change whose name is already on record is not applied again.
+        finished from that copy, and a change whose name is already on record is not applied again. Changes are
+        numbered, so of two writers that start from the same state, the second fails rather than undo the first.
         """
         log = self.folder / "_changes"
-        for interrupted in log.unfinished("prepared", "applied"):
-            self._finish(log, interrupted)
+        latest = log.last_number()
+        if latest:
+            self._finish(log, log.note(str(latest)))
         if log.note(f"{change}.applied") is None:
             rows, partitions = compute()
             draft = TemporaryFolder(log, "draft")
             if partitions:
                 rows.write.parquet((draft.folder / "rows").path)
-            log.record(f"{change}.prepared", {"draft": draft.name, "partitions": sorted(partitions)})
-            self._finish(log, change)
+            prepared = {"change": change, "draft": draft.name, "partitions": sorted(partitions)}
+            log.record(str(latest + 1), prepared)
+            self._finish(log, prepared)
             draft.remove()
-        return log.note(f"{change}.prepared")["partitions"]
+        return log.note(f"{change}.applied")
 
     def upsert(
         self,
@@ -125,11 +128,13 @@ class PartitionedTable(Table):
 
         return self.apply_once(change, new_rows)
 
-    def _finish(self, log: Folder, change: str) -> None:
-        prepared = log.note(f"{change}.prepared")
-        if prepared["partitions"]:
-            self.replace(Table(log / prepared["draft"] / "rows", self.schema).read(), prepared["partitions"])
-        log.record(f"{change}.applied", True)
+    def _finish(self, log: Folder, prepared: dict) -> None:
+        applied, partitions = f"{prepared['change']}.applied", prepared["partitions"]
+        if log.note(applied) is None:
+            if partitions:
+                draft = log / prepared["draft"] / "rows"
+                self.replace(self.folder.spark.read.schema(self.schema).parquet(draft.path), partitions)
+            log.record(applied, partitions)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to: one value per folder, however many rows there are."""

@@ -20,6 +20,7 @@ OFFSETS = (0 * SECOND, 0 * SECOND, 0 * SECOND, MICROSECOND, -MICROSECOND, MINUTE
 NAMES = ("page_view",) * 4 + ("view_item",) * 5 + ("add_to_cart", "purchase") * 2
 RARE_NAMES = ("begin_checkout", "view_item_list", "newsletter_subscribe", "scroll", "user_engagement", "Page_View")
 ITEMS = (None, "", "a", "A", "a|b", "é", "～", "\U0001f600", *(f"i{number}" for number in range(10)))
+CATEGORIES = (None, "", "x", "X", "y|z")
 CLICKS = ("", *(f"g{number}" for number in range(12)))
 ORDERS = (None, "", "(not set)", *(f"t{number}" for number in range(60)))
 DEVICES = (None, "", "c1", "D1", *(f"d{number}" for number in range(60)))
@@ -35,6 +36,7 @@ PARAMS = {
     "ignore_referrer": (None, None, 0, 1, "true"),
     "page_location": ("/", "/a", "/a?x#y", "/a#y?x", "/A", "/b", "?q", ""),
     "traffic_type": (None, None, "Internal", "production", "internal", "development"),
+    "search_term": (None, " ", "Lamp", " lamp ", "rug"),
     "value": (1.5, None),
     None: ("no key",),
 }
@@ -73,7 +75,9 @@ def _some(random, **fields):
 def _session(random):
     start, place = _time(random), random.randrange(len(DEVICES))
     number = random.choice((None, -1, 1, *[start.toordinal() * 24 + start.hour] * 9))
-    neighbours = [CUSTOMERS[(place // 2 + step) % len(CUSTOMERS)] for step in (0, 0, 0, 0, 1, *range(place % 9 // 8 * 6))]
+    # Most devices have one or two customers. Every ninth is a kiosk, and nobody signs in on the last few.
+    steps = range(6) if place % 9 == 8 else (0, 0, 0, 0, 1)
+    neighbours = [CUSTOMERS[(place // 2 + step) % len(CUSTOMERS)] for step in steps]
     users = (None, random.choice((None, *neighbours)), random.choice((None, None, None, *neighbours)))
     users = (None,) if place > 54 else users
     return [
@@ -88,7 +92,7 @@ def _event(random, at, device, session, user):
     params = [*row["event_params"], *(param(key, random.choice(PARAMS[key])) for key in keys), None]
     random.shuffle(params)
     items = [
-        _some(random, item_id=ITEMS, item_category=(None, "", "x", "X", "y|z"), price=(None, 2.5), quantity=(None, 0, 3))
+        _some(random, item_id=ITEMS, item_category=CATEGORIES, price=(None, 2.5), quantity=(None, 0, 3))
         for _ in range(random.choice((0, 1, 1, 2, 6)))
     ]
     shard = (at + random.choice((HOUR,) * 9 + (DAY, 3 * DAY))).strftime("%Y%m%d")
@@ -122,8 +126,8 @@ def _robot():
 def _regular():
     """One customer with more sessions and devices than a profile looks at."""
     return [
-        event(NEW_YEAR + step // 2 * 18 * HOUR, "view_item", on=f"e{step % 103}", session=step, user="regular", items=[item])
-        for step, item in enumerate(["old"] * 25 + [f"i{number % 11}" for number in range(215)])
+        event(NEW_YEAR + n // 2 * 18 * HOUR, "view_item", on=f"e{n % 103}", session=n, user="regular", items=[item])
+        for n, item in enumerate(["old"] * 25 + [f"i{number % 11}" for number in range(215)])
     ]
 
 
@@ -161,7 +165,7 @@ def _order(random, order, revision):
 
 
 def _requests():
-    ids = [("customer", "c2"), ("customer", "c2"), ("customer", None), ("customer", ""), ("device", "d7"), ("Device", "d8")]
+    ids = [*(("customer", customer) for customer in ("c2", "c2", None, "")), ("device", "d7"), ("Device", "d8")]
     return [
         {"request_id": number, "requested_at": NEW_YEAR.replace(tzinfo=UTC), "id_type": kind, "id_value": value}
         for number, (kind, value) in enumerate(ids)

@@ -27,7 +27,7 @@ def test_from_json_lines_to_sql(spark, tmp_path, capsys):
     assert "fail  fct_sessions.fpc_id not_null: 1 in 2" in capsys.readouterr().out
     assert (main(["test", warehouse]), main(["test", warehouse, "--select=marketing"])) == (1, 0)
 
-    statement = "SELECT customer_id, channel_grouping(session_source, session_medium, 'shop') FROM sessions_with_customer"
+    statement = "SELECT customer_id, channel_grouping('x', session_medium, 'shop') FROM sessions_with_customer"
     assert main(["sql", warehouse, statement, f"--save={tmp_path}/answer"]) == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/answer"), [("a", "shopping_paid")])
 

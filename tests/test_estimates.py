@@ -42,8 +42,8 @@ def test_audience_overlap(spark, case):
 
 def test_sketches_hold_their_bounds_on_audiences_far_larger_than_themselves(spark):
     audiences = {"direct": range(200_000), "email": range(150_000, 300_000), "sms": range(199_990, 200_010)}
-    spans = " UNION ALL ".join(f"SELECT '{name}', id FROM range({ids.start}, {ids.stop})" for name, ids in audiences.items())
-    sessions = spark.sql(spans).toDF("session_channel_grouping", "id")
+    spans = (f"SELECT '{name}', id FROM range({ids.start}, {ids.stop})" for name, ids in audiences.items())
+    sessions = spark.sql(" UNION ALL ".join(spans)).toDF("session_channel_grouping", "id")
     sessions = sessions.selectExpr("*", "string(id) AS fpc_id", "timestamp_seconds(id) AS session_start_at")
     check_overlap(values_of(estimates.audience_overlap(sessions)), {name: set(ids) for name, ids in audiences.items()})
     month = estimates.users_per_period(estimates.daily_user_sketches(sessions)).where("grain = 'month'")
@@ -57,7 +57,8 @@ def test_engagement_quantiles_are_within_half_a_percent_by_rank(spark, case):
         if session["session_engagement_time"] is not None:
             groups[session["session_channel_grouping"], session["device"]].append(session["session_engagement_time"])
     found = values_of(queries.approx_engagement_quantiles(spark, case.data_dir))
-    assert_same_rows([(*row[:3], row[-1]) for row in found], [(*key, len(all_), max(all_)) for key, all_ in groups.items()])
+    exact = [(*key, len(times), max(times)) for key, times in groups.items()]
+    assert_same_rows([(*row[:3], row[-1]) for row in found], exact)
     for channel, device, n, *quantiles, _ in found:
         times = groups[channel, device]
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):

@@ -131,6 +131,7 @@ def test_first_channel_of_an_array_skips_ignored_referrers_but_not_untagged_hits
     register_functions(spark)
     hit = "struct<event_timestamp: bigint, source: string, medium: string, campaign: string, ignore_referrer: bigint>"
     ignored, untagged, tagged = (1, "bank", "referral", None, 0), (2, None, None, None, None), (3, "a", "b", "c", None)
-    rows = table(spark, f"hits array<{hit}>", [([tagged, None, ignored],), ([tagged, untagged],), ([ignored],), (None,)])
+    arrays = ([tagged, None, ignored], [tagged, untagged], [ignored], None)
+    rows = table(spark, f"hits array<{hit}>", [(hits,) for hits in arrays])
     for rule in (lists.first_channel_session("hits"), F.expr("first_channel_session(hits)")):
         assert values_of(rows.select(rule)) == [(("a", "b", "c"),), ((None, None, None),), (None,), (None,)]

@@ -53,8 +53,9 @@ def check_chances(found, facts, is_large):
 
 
 def test_purchase_propensity_beats_counting_recent_sessions(spark, shop, large):
+    recent = APRIL - 30 * DAY
     facts = [
-        (customer, sum(s["session_start_at"] >= APRIL - 30 * DAY for s in before), any(s["transactions"] for s in after))
+        (customer, sum(s["session_start_at"] >= recent for s in before), any(s["transactions"] for s in after))
         for customer, before, after in before_and_in_april(shop)
     ]
     check_chances(values_of(queries.purchase_propensity(spark, shop.data_dir)), facts, shop is large)
@@ -133,12 +134,13 @@ def test_recommendations_are_new_complete_and_beat_the_best_sellers(spark, shop,
 
 
 def test_session_forecast_beats_repeating_last_week(spark, shop, large):
-    counts = Counter((row["session_channel_grouping"], row["session_start_at"].date()) for row in shop.rows("session_facts"))
-    first = date(2021, 4, 17)
+    sessions, first = shop.rows("session_facts"), date(2021, 4, 17)
+    counts = Counter((row["session_channel_grouping"], row["session_start_at"].date()) for row in sessions)
+    days = {first + ahead * DAY: first + (ahead % 7 - 7) * DAY for ahead in range(14)}
     facts = [
-        (channel, first + ahead * DAY, counts[channel, first + ahead * DAY], counts[channel, first + (ahead % 7 - 7) * DAY])
+        (channel, day, counts[channel, day], counts[channel, last_known])
         for channel in {channel for channel, day in counts if day < first}
-        for ahead in range(14)
+        for day, last_known in days.items()
     ]
     found = values_of(queries.channel_sessions_forecast(spark, shop.data_dir))
     assert_same_rows([row[:4] for row in found], facts)
@@ -186,7 +188,8 @@ def test_media_mix_recovers_a_planted_effect(spark):
     spend = random.exponential(100, (2, len(days))) * (random.random((2, len(days))) < 0.5)
     pressure = np.convolve(spend[0] / spend[0][spend[0] > 0].mean(), 0.5 ** np.arange(1, 30))[: len(days)]
     effect = 900 * pressure / (pressure + 1)
-    revenue = effect + [2000 + 3 * n + 400 * (day.weekday() == 6) for n, day in enumerate(days)] + random.normal(0, 10, 150)
+    baseline = [2000 + 3 * n + 400 * (day.weekday() == 6) for n, day in enumerate(days)]
+    revenue = effect + random.normal(baseline, 10)
     costs = [(campaign, day, cost) for campaign in (0, 1) for day, cost in zip(days, spend[campaign])]
     result = media_mix.campaign_effects(
         table(spark, "campaign_id bigint, date date, spend double", costs),

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from clickweave.marts import schemas
+from clickweave.marts.sessions import group_sessions
 from clickweave.marts.warehouse import Warehouse
 from clickweave.plans.daily import DailyLoad, Mode, Run, run_daily
 from clickweave.plans.erasure import erase
@@ -51,17 +52,17 @@ def load_sessions(shards, warehouse, today, **details):
     return run_daily(shards, warehouse, Run(today, select="sessions_grouped", **details))
 
 
-def session_starts(sessions):
-    return sessions.select("session_id", "session_start_at", "customer_id")
+def assert_holds_sessions_of(warehouse, events):
+    assert_same_rows(warehouse.read("sessions_grouped"), group_sessions(staged_of(warehouse.root.spark, events)))
 
 
-def test_daily_runs_with_look_back_equal_a_full_build_and_leave_old_days_alone(spark, shards, warehouse):
+def test_daily_runs_with_look_back_equal_a_full_build_and_leave_old_days_alone(shards, warehouse):
     load_sessions(shards, warehouse, DAYS[3])
     spoil(shards, DAYS[0])
     before = files_of(warehouse.sessions_grouped)
     for today in DAYS[4:]:
         load_sessions(shards, warehouse, today)
-    assert_same_rows(session_starts(warehouse.sessions_grouped.read()), session_starts(facts_of(spark, EVENTS)))
+    assert_holds_sessions_of(warehouse, EVENTS)
     assert rewritten(warehouse.sessions_grouped, before) == set(map(str, DAYS[2:5]))
 
 
@@ -80,11 +81,11 @@ def test_a_backfill_reads_three_shards_and_replaces_one_day(spark, shards, wareh
     before = files_of(warehouse.sessions_grouped)
     load_sessions(shards, warehouse, DAYS[5], mode=Mode.BACKFILL, execution_date=DAYS[2])
     assert rewritten(warehouse.sessions_grouped, before) == {str(DAYS[2])}
-    assert_same_rows(session_starts(warehouse.sessions_grouped.read()), session_starts(facts_of(spark, EVENTS + late[1:])))
+    assert_holds_sessions_of(warehouse, EVENTS + late[1:])
 
 
 @pytest.mark.parametrize("next_run", ["stopped", "another"])
-def test_a_gap_left_by_a_stopped_run_is_filled_by_the_next(spark, shards, warehouse, monkeypatch, next_run):
+def test_a_gap_left_by_a_stopped_run_is_filled_by_the_next(shards, warehouse, monkeypatch, next_run):
     load_sessions(shards, warehouse, DAYS[1])
     replace = type(warehouse.sessions_grouped).replace
 
@@ -96,7 +97,7 @@ def test_a_gap_left_by_a_stopped_run_is_filled_by_the_next(spark, shards, wareho
         patch.setattr(type(warehouse.sessions_grouped), "replace", store_newest_day_only)
         load_sessions(shards, warehouse, DAYS[5], name="stopped")
     load_sessions(shards, warehouse, DAYS[5], name=next_run)
-    assert_same_rows(session_starts(warehouse.sessions_grouped.read()), session_starts(facts_of(spark, EVENTS)))
+    assert_holds_sessions_of(warehouse, EVENTS)
 
 
 def test_a_resumed_run_redoes_no_finished_table(shards, warehouse):
@@ -131,10 +132,12 @@ def test_a_late_event_moves_its_session_to_an_earlier_day_once(spark, folder):
 
 
 def test_erasure_takes_anonymous_events_of_owned_devices_and_rewrites_no_other_shard(spark, folder, warehouse):
-    rows = [event(user="guest"), event(session=2), event(NOON + DAY, session=3, user="gone"), event(NOON + 2 * DAY, on="d2")]
+    rows = [event(user="guest"), event(session=2), event(NOON + DAY, session=3, user="gone")]
+    rows += [event(NOON + 2 * DAY, on="d2")]
     shards = Shards.lay_out(events_of(spark, rows), folder / "shards")
     before = files_of(shards)
-    requests = table(spark, "id_type string, id_value string", [("customer", "gone"), ("customer", "d2"), ("device", None)])
+    ids = [("customer", "gone"), ("customer", "d2"), ("device", None)]
+    requests = table(spark, "id_type string, id_value string", ids)
     counts = erase(shards, warehouse, requests, Run(DAYS[5], Mode.FULL))
     assert_same_rows(counts, [("20210310", 2, 1, 1), ("20210311", 1, 1, 0), ("20210312", 1, 0, 1)])
     assert rewritten(shards, before) == {"20210310", "20210311"}

@@ -5,7 +5,7 @@ from datetime import datetime, time
 from clickweave.defaults import START_DATE, TODAY
 from clickweave.marts import channels, customers, identity, schemas, sessions, staging
 from clickweave.storage.folders import materialize
-from tests.builders import DAY, MINUTE, NOON, SECOND, attributed_of, event, events_of, facts_of, purchase, staged_of
+from tests.builders import DAY, MINUTE, NOON, SECOND, attributed_of, event, events_of, facts_of, purchase
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -58,7 +58,8 @@ def test_only_whole_numbers_count_as_engagement_flags(spark):
 def test_lists_keep_their_newest_hundred_and_totals_keep_everything(spark):
     rows = [purchase(NOON + step * SECOND, 1.0, f"t{step:03}") for step in range(101)]
     rows += [purchase(NOON + DAY, 1.0, "t000")]
-    rows += [event(NOON, "add_to_cart", items=["old"])] * 70 + [event(NOON + SECOND, "view_item", items=["new", "x"])] * 70
+    rows += [event(NOON, "add_to_cart", items=["old"])] * 70
+    rows += [event(NOON + SECOND, "view_item", items=["new", "x"])] * 70
     (session,) = rows_of(facts_of(spark, rows))
     assert [entry["id"] for entry in session["transaction_id"]] == ["t000", *(f"t{n:03}" for n in range(100, 1, -1))]
     assert [entry["item_id"] for entry in session["item_interactions"]] == ["new"] * 70 + ["old"] * 30
@@ -103,7 +104,8 @@ def test_profile_measures_at_their_edges(spark):
     assert measures("recent", "engagement_time_avg", "total_transaction_value", "last_viewed_items") == [None, 0.0, ""]
     assert measures("unknown", "device_first", "device_last", "device_most_freq") == ["mobile", "tablet", None]
     assert measures("eager", "newsletter_subscription", "newsletter_subscription_at") == [2, None]
-    assert measures("browser", "last_viewed_items", "most_viewed_items") == ["newest|often|oldest", "often|newest|oldest"]
+    assert measures("browser", "last_viewed_items") == ["newest|often|oldest"]
+    assert measures("browser", "most_viewed_items") == ["often|newest|oldest"]
 
 
 def test_channel_days_count_distinct_devices_and_keep_unknown_revenue_null(spark):

@@ -22,10 +22,8 @@ from tests.comparison import assert_same_rows, values_of
 @pytest.mark.parametrize("newest_first", [False, True])
 def test_sliced_windows_equal_a_plain_window(spark, newest_first):
     random = Random(1)
-    rows = [
-        (random.choice(["hot"] * 6 + [None, *"abc"]), NOON + random.randrange(90) * MINUTE, tie, random.choice([None, tie]))
-        for tie in range(200)
-    ]
+    keys, times = ["hot"] * 6 + [None, *"abc"], [NOON + minutes * MINUTE for minutes in range(90)]
+    rows = [(random.choice(keys), random.choice(times), n, random.choice([None, n])) for n in range(200)]
     rows = table(spark, "key string, time timestamp, tie int, value bigint", rows)
     ordering, value = by_time(["key"], "time", "tie", newest_first=newest_first), F.col("value")
     whole_key = Window.partitionBy("key").orderBy(*ordering.order)
@@ -52,7 +50,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
 
 def test_page_rank_with_dead_ends_a_trap_and_a_lone_node(spark):
     nodes = ["", "hub", "end", "ping", "pong", "alone"]
-    edges = [("", "hub", 5), ("hub", "", 1), ("hub", "end", 3), ("hub", "ping", 1), ("ping", "pong", 2), ("pong", "ping", 7)]
+    edges = [("", "hub", 5), ("hub", "", 1), ("hub", "end", 3), ("hub", "ping", 1)]
+    edges += [("ping", "pong", 2), ("pong", "ping", 7)]
     scores = page_rank(
         table(spark, "node string", [(node,) for node in nodes]),
         table(spark, "source string, target string, weight bigint", edges),
@@ -64,7 +63,8 @@ def test_frequent_itemsets(spark):
     random = Random(4)
     baskets = [random.sample(["", *"abcdefghi"], random.randint(1, 7)) for _ in range(40)]
     counts = Counter(items for basket in baskets for size in (1, 2, 3) for items in combinations(sorted(basket), size))
-    contents = table(spark, "basket int, item string", [(n, item) for n, basket in enumerate(baskets) for item in basket])
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    contents = table(spark, "basket int, item string", rows)
     assert_same_rows(frequent_itemsets(contents, 5, 3), [found for found in counts.items() if found[1] >= 5])
 
 

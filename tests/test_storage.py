@@ -55,6 +55,22 @@ def test_a_change_that_was_cut_short_is_finished_before_the_next(stored, monkeyp
     assert_same_rows(stored.read(), [(4, "007"), (8, "a/b c")])
 
 
+def test_a_writer_that_was_overtaken_fails_and_changes_nothing(stored):
+    def overtaken():
+        stored.apply_once("faster", doubling(stored))
+        return doubling(stored)()
+
+    with pytest.raises(FileExistsError):
+        stored.apply_once("slower", overtaken)
+    assert_same_rows(stored.read(), [(2, "007"), (4, "a/b c")])
+
+
+def test_the_last_numbered_note_is_found(folder):
+    for number in range(10):
+        assert folder.last_number() == number
+        folder.record(str(number + 1), None)
+
+
 def test_a_note_cannot_be_recorded_twice(folder):
     folder.record("day", {"newest": None})
     with pytest.raises(FileExistsError):
