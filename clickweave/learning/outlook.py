@@ -7,7 +7,7 @@ latest of those dates lies a whole horizon before the cutoff, so nothing from af
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -24,7 +24,9 @@ EXAMPLE_AGES = (HORIZON_DAYS, HORIZON_DAYS + 10, HORIZON_DAYS + 20)
 # With fewer examples than this of something happening, or of it not happening, everyone gets the average.
 MIN_EXAMPLES = 10
 
+# The ridge penalty has a fixed part, and one that weighs like this many examples and so fades with more data.
 PENALTY = 0.01
+PRIOR_EXAMPLES = 30
 
 # Measures over a customer's days; ``age`` is 1 on the day before the date of the example. Older days fade
 # out rather than add up, so that a measure means the same with two months of history as with twenty.
@@ -112,13 +114,20 @@ def _adding(*columns: str) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
 
 
-def _regression(examples: DataFrame, outcome: str, family: str, prediction: str) -> list:
-    """The stages of a fitted linear model. Logarithms keep a huge shared account from steering the fit."""
+def _regression(examples: DataFrame, outcome: str, family: str, prediction: str) -> list[Transformer]:
+    """The stages of a fitted linear model.
+
+    Logarithms keep a huge shared account from steering the fit, and no measure counts for more than the greatest
+    among the examples, so the model never extrapolates.
+    """
+    count, *greatest = examples.agg(F.count("*"), *map(F.max, _FEATURES)).first()
     inputs = [
-        _adding(*(f"log1p({name}) AS log_{name}" for name in _FEATURES)),
+        _adding(*(f"log1p(least({name}, {top}D)) AS log_{name}" for name, top in zip(_FEATURES, greatest))),
         VectorAssembler(inputCols=[f"log_{name}" for name in _FEATURES], outputCol="features"),
     ]
     # Reweighted least squares needs a handful of passes over the examples, where gradient descent needs dozens.
-    regression = GeneralizedLinearRegression(family=family, regParam=PENALTY, tol=1e-4, predictionCol=prediction)
+    regression = GeneralizedLinearRegression(
+        family=family, regParam=PENALTY + PRIOR_EXAMPLES / count, tol=1e-4, predictionCol=prediction
+    )
     labelled = PipelineModel(inputs).transform(examples).withColumn("label", F.col(outcome).cast("double"))
     return [*inputs, regression.fit(labelled)]

@@ -1,6 +1,8 @@
 """Comparing Spark results with the SQL definitions, which DuckDB evaluates."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 import duckdb
@@ -8,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from clickweave.definitions import definition
 from clickweave.sources.schemas import INPUT_TABLES
+from clickweave.storage.folders import scratch_scope
 
 
 class Expected:
@@ -35,6 +38,21 @@ class Expected:
         return self.connection.sql(definition(name)).to_arrow_table()
 
 
+@contextmanager
+def running_together(work, queries):
+    """Start ``work(query)`` for each query, a few at a time, and give the futures. One alone leaves cores idle."""
+
+    def in_own_scratch(query):
+        with scratch_scope():
+            return work(query)
+
+    pool = ThreadPoolExecutor(5)
+    try:
+        yield {query: pool.submit(in_own_scratch, query) for query in queries}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def rows_of(result):
     """The rows of a DataFrame as dictionaries, with instants as zoneless UTC times."""
     return _zoneless(result.toArrow().to_pylist())

@@ -8,17 +8,31 @@ import pytest
 from clickweave.reports import estimates, queries
 from tests import brute_force
 from tests.builders import DAY
-from tests.comparison import assert_same_rows, values_of
+from tests.comparison import assert_same_rows, running_together, values_of
+
+
+@pytest.fixture(scope="module")
+def answers(spark, case):
+    tested = (
+        queries.page_rank,
+        queries.approx_channel_users,
+        queries.approx_audience_overlap,
+        queries.approx_engagement_quantiles,
+        queries.approx_top_pages,
+        queries.markov_attribution,
+    )
+    with running_together(lambda query: values_of(query(spark.newSession(), case.data_dir)), tested) as futures:
+        yield futures
 
 
-def test_users_per_period_are_within_five_percent(spark, case):
+def test_users_per_period_are_within_five_percent(answers, case):
     devices = defaultdict(list)
     for session in case.rows("session_facts"):
         day = session["session_start_at"].date()
         for period in (("day", day), ("week", day - day.weekday() * DAY), ("month", day.replace(day=1))):
             for channel in (session["session_channel_grouping"], "(all)"):
                 devices[*period, channel].append(session["fpc_id"])
-    found = values_of(queries.approx_channel_users(spark, case.data_dir))
+    found = answers[queries.approx_channel_users].result()
     assert_same_rows([row[:4] for row in found], [(*key, len(seen)) for key, seen in devices.items()])
     for *key, _, users in found:
         assert users == pytest.approx(len(set(devices[*key]) - {None}), rel=0.05, abs=2)
@@ -32,12 +46,12 @@ def check_overlap(found, audiences):
         assert 0 <= both <= min(users_a, users_b)
 
 
-def test_audience_overlap(spark, case):
+def test_audience_overlap(answers, case):
     audiences = defaultdict(set)
     for session in case.rows("session_facts"):
         if session["fpc_id"] is not None:
             audiences[session["session_channel_grouping"]].add(session["fpc_id"])
-    check_overlap(values_of(queries.approx_audience_overlap(spark, case.data_dir)), audiences)
+    check_overlap(answers[queries.approx_audience_overlap].result(), audiences)
 
 
 def test_sketches_hold_their_bounds_on_audiences_far_larger_than_themselves(spark):
@@ -51,12 +65,12 @@ def test_sketches_hold_their_bounds_on_audiences_far_larger_than_themselves(spar
     assert dict(values_of(month.select("channel", "users"))) == pytest.approx(wanted, rel=0.05)
 
 
-def test_engagement_quantiles_are_within_half_a_percent_by_rank(spark, case):
+def test_engagement_quantiles_are_within_half_a_percent_by_rank(answers, case):
     groups = defaultdict(list)
     for session in case.rows("session_facts"):
         if session["session_engagement_time"] is not None:
             groups[session["session_channel_grouping"], session["device"]].append(session["session_engagement_time"])
-    found = values_of(queries.approx_engagement_quantiles(spark, case.data_dir))
+    found = answers[queries.approx_engagement_quantiles].result()
     exact = [(*key, len(times), max(times)) for key, times in groups.items()]
     assert_same_rows([(*row[:3], row[-1]) for row in found], exact)
     for channel, device, n, *quantiles, _ in found:
@@ -78,10 +92,10 @@ def check_top_pages(found, views):
         assert abs(estimate - pages[month, page]) <= month_views // 1000
 
 
-def test_top_pages(spark, case):
+def test_top_pages(answers, case):
     events = (row for row in case.rows("staged_events") if row["event_name"] == "page_view" and row["page"] is not None)
     views = [(row["event_time"].date().replace(day=1), row["page"]) for row in events]
-    check_top_pages(values_of(queries.approx_top_pages(spark, case.data_dir)), views)
+    check_top_pages(answers[queries.approx_top_pages].result(), views)
 
 
 def test_top_pages_among_more_addresses_than_counters(spark):
@@ -91,7 +105,7 @@ def test_top_pages_among_more_addresses_than_counters(spark):
     check_top_pages(values_of(estimates.heavy_pages(views)), exact)
 
 
-def test_markov_attribution_matches_a_walk_of_the_chain(spark, case):
+def test_markov_attribution_matches_a_walk_of_the_chain(answers, case):
     rows = case.rows("conversion_journeys")
     journeys = [(row["path"].split(">"), row["converted"]) for row in rows]
     touches = Counter(channel for channels, _ in journeys for channel in channels)
@@ -99,7 +113,7 @@ def test_markov_attribution_matches_a_walk_of_the_chain(spark, case):
     effects = {channel: 1 - brute_force.chance_of_converting(journeys, channel) / whole for channel in touches}
     totals = [sum(row[name] for row in rows) for name in ("converted", "revenue")]
     assert_same_rows(
-        queries.markov_attribution(spark, case.data_dir),
+        answers[queries.markov_attribution].result(),
         [
             (channel, touches[channel], effect, *(total * effect / sum(effects.values()) for total in totals))
             for channel, effect in effects.items()
@@ -107,7 +121,7 @@ def test_markov_attribution_matches_a_walk_of_the_chain(spark, case):
     )
 
 
-def test_page_rank_matches_the_solved_walk(spark, case):
+def test_page_rank_matches_the_solved_walk(answers, case):
     moves = [(row["from_page"], row["to_page"], row["moves"]) for row in case.rows("page_flow")]
     edges = [move for move in moves if None not in move and move[0] != move[1]]
     scores = brute_force.page_rank(sorted({page for move in moves for page in move[:2]} - {None}), edges)
@@ -116,4 +130,4 @@ def test_page_rank_matches_the_solved_walk(spark, case):
         arriving[target] += weight
         leaving[source] += weight
     wanted = [(page, float(score), arriving[page], leaving[page]) for page, score in scores.items()]
-    assert_same_rows(queries.page_rank(spark, case.data_dir), wanted)
+    assert_same_rows(answers[queries.page_rank].result(), wanted)

@@ -13,7 +13,7 @@ from clickweave.learning import linking, media_mix, outlook, queries, segments
 from clickweave.marts.loading import load_attributed
 from tests import brute_force
 from tests.builders import DAY, MINUTE, NOON, attributed_of, event, purchase, staged_of, table, write_data_dir
-from tests.comparison import Expected, assert_same_rows, rows_of, values_of
+from tests.comparison import Expected, assert_same_rows, rows_of, running_together, values_of
 
 APRIL, MAY = datetime(2021, 4, 1), datetime(2021, 5, 1)
 
@@ -29,6 +29,20 @@ def shop(request, tables, large):
     return large if request.param == "sf0.1" else Expected(tables(request.param))
 
 
+@pytest.fixture(scope="module")
+def answers(spark, shop):
+    tested = (
+        queries.purchase_propensity,
+        queries.customer_churn_risk,
+        queries.customer_value_forecast,
+        queries.similar_customers,
+        queries.item_recommendations,
+        queries.channel_sessions_forecast,
+    )
+    with running_together(lambda query: values_of(query(spark.newSession(), shop.data_dir)), tested) as futures:
+        yield futures
+
+
 def before_and_in_april(shop):
     """Each customer with an earlier session, their earlier sessions, and those of April."""
     sessions = defaultdict(lambda: ([], []))
@@ -52,25 +66,25 @@ def check_chances(found, facts, is_large):
         assert sum(chances) == pytest.approx(sum(outcomes), rel=0.25)
 
 
-def test_purchase_propensity_beats_counting_recent_sessions(spark, shop, large):
+def test_purchase_propensity_beats_counting_recent_sessions(answers, shop, large):
     recent = APRIL - 30 * DAY
     facts = [
         (customer, sum(s["session_start_at"] >= recent for s in before), any(s["transactions"] for s in after))
         for customer, before, after in before_and_in_april(shop)
     ]
-    check_chances(values_of(queries.purchase_propensity(spark, shop.data_dir)), facts, shop is large)
+    check_chances(answers[queries.purchase_propensity].result(), facts, shop is large)
 
 
-def test_churn_risk_beats_counting_idle_days(spark, shop, large):
+def test_churn_risk_beats_counting_idle_days(answers, shop, large):
     facts = [
         (customer, (CUTOFF - max(s["session_start_at"] for s in before).date()).days, not after)
         for customer, before, after in before_and_in_april(shop)
     ]
-    check_chances(values_of(queries.customer_churn_risk(spark, shop.data_dir)), facts, shop is large)
+    check_chances(answers[queries.customer_churn_risk].result(), facts, shop is large)
 
 
-def test_value_forecast_finds_the_big_spenders(spark, shop, large):
-    found = values_of(queries.customer_value_forecast(spark, shop.data_dir))
+def test_value_forecast_finds_the_big_spenders(answers, shop, large):
+    found = answers[queries.customer_value_forecast].result()
     facts = [
         (customer, *(math.fsum(s["transaction_value"] or 0 for s in sessions) for sessions in periods))
         for customer, *periods in before_and_in_april(shop)
@@ -104,21 +118,21 @@ def test_segments_are_tight_and_their_centres_are_stored(spark, shop, tmp_path):
     assert np.allclose([row[2] for row in stored], centres)
 
 
-def test_similar_customers(spark, shop):
+def test_similar_customers(answers, shop):
     sets = defaultdict(set)
     for session in shop.rows("attributed_sessions"):
         sets[session["customer_id"]] |= viewed([session])
-    found = values_of(queries.similar_customers(spark, shop.data_dir))
+    found = answers[queries.similar_customers].result()
     brute_force.check_similar(found, {owner: items for owner, items in sets.items() if len(items) >= 3}, 0.25, 5, 0.95)
 
 
-def test_recommendations_are_new_complete_and_beat_the_best_sellers(spark, shop, large):
+def test_recommendations_are_new_complete_and_beat_the_best_sellers(answers, shop, large):
     customers = {name: (viewed(before), viewed(after)) for name, before, after in before_and_in_april(shop)}
     customers = {name: items for name, items in customers.items() if items[0]}
     viewers = Counter(item for history, _ in customers.values() for item in history)
     popular = sorted(viewers, key=lambda item: (-viewers[item], item))
     lists = defaultdict(list)
-    for customer, *entry in sorted(values_of(queries.item_recommendations(spark, shop.data_dir))):
+    for customer, *entry in sorted(answers[queries.item_recommendations].result()):
         lists[customer].append(entry)
     assert lists.keys() == customers.keys()
     hits = popular_hits = 0
@@ -133,7 +147,7 @@ def test_recommendations_are_new_complete_and_beat_the_best_sellers(spark, shop,
     assert hits > popular_hits or shop is not large
 
 
-def test_session_forecast_beats_repeating_last_week(spark, shop, large):
+def test_session_forecast_beats_repeating_last_week(answers, shop, large):
     sessions, first = shop.rows("session_facts"), date(2021, 4, 17)
     counts = Counter((row["session_channel_grouping"], row["session_start_at"].date()) for row in sessions)
     days = {first + ahead * DAY: first + (ahead % 7 - 7) * DAY for ahead in range(14)}
@@ -142,7 +156,7 @@ def test_session_forecast_beats_repeating_last_week(spark, shop, large):
         for channel in {channel for channel, day in counts if day < first}
         for day, last_known in days.items()
     ]
-    found = values_of(queries.channel_sessions_forecast(spark, shop.data_dir))
+    found = answers[queries.channel_sessions_forecast].result()
     assert_same_rows([row[:4] for row in found], facts)
     actual, naive, forecast = np.array([row[2:] for row in found]).T
     assert np.isfinite(forecast).all() and (forecast >= 0).all()
