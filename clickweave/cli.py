@@ -38,12 +38,16 @@ STREAM_JOBS = {
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.action is _list:
         return _list()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("clickweave").setLevel(logging.INFO)
-    return options.action(_session(options.local_cores), options)
+    try:
+        return options.action(_session(options.local_cores), options)
+    except (ValueError, FileNotFoundError, FileExistsError) as refusal:
+        parser.exit(2, f"clickweave: {refusal}\n")
 
 
 def _session(local_cores: int | None) -> SparkSession:
@@ -61,7 +65,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _test(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the uniqueness and not-null tests on the stored tables. Exits with 1 if any fails."""
-    outcomes = check_tables(Warehouse(Folder(spark, options.warehouse)), options.select)
+    outcomes = check_tables(Warehouse(_existing(spark, options.warehouse)), options.select)
     _print_tests(outcomes)
     return int(any(outcome.failures for outcome in outcomes))
 
@@ -84,7 +88,7 @@ def _load_json(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _erase(spark: SparkSession, options: argparse.Namespace) -> int:
     """Erase the requested customers and devices from the shards for good, and rebuild the core tables."""
-    shards, warehouse = Shards(Folder(spark, options.shards)), Warehouse(Folder(spark, options.warehouse))
+    shards, warehouse = Shards(_existing(spark, options.shards)), Warehouse(_existing(spark, options.warehouse))
     requests = spark.read.schema(INPUT_TABLES["erasure_requests"]).parquet(options.requests)
     rebuild = Run(options.today, Mode.FULL, options.start_date)
     return _deliver(erase(shards, warehouse, requests, rebuild).where("rows_erased > 0"), options)
@@ -93,7 +97,7 @@ def _erase(spark: SparkSession, options: argparse.Namespace) -> int:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a streaming job from where it last stopped."""
     job, source = STREAM_JOBS[options.job]
-    arriving = source(Folder(spark, options.source)).stream(options.max_files)
+    arriving = source(_existing(spark, options.source)).stream(options.max_files)
     job(Folder(spark, options.output_dir)).start(arriving, options.every).awaitTermination()
     return 0
 
@@ -101,7 +105,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a Spark SQL statement over the stored tables, with the reusable rules as functions."""
     register_functions(spark)
-    Warehouse(Folder(spark, options.warehouse)).create_views()
+    Warehouse(_existing(spark, options.warehouse)).create_views()
     return _deliver(spark.sql(options.statement), options)
 
 
@@ -110,7 +114,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     query = QUERIES[options.name]
     given = {name: value for name in ("output_dir", "today", "cutoff") if (value := getattr(options, name))}
     if unknown := given.keys() - inspect.signature(query).parameters.keys():
-        raise SystemExit(f"{options.name} does not take {', '.join(sorted(unknown))}")
+        raise ValueError(f"{options.name} does not take {', '.join(sorted(unknown))}")
     return _deliver(query(spark, options.data_dir, **given), options)
 
 
@@ -121,6 +125,13 @@ def _list() -> int:
     return 0
 
 
+def _existing(spark: SparkSession, path: str) -> Folder:
+    folder = Folder(spark, path)
+    if not folder.exists():
+        raise FileNotFoundError(f"{path} does not exist")
+    return folder
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
     if options.save:
         result.write.parquet(options.save)

@@ -37,6 +37,14 @@ SELECTIONS = {
     **{table: (table,) for table in schemas.TABLES},
 }
 
+# The stored tables that each later table reads.
+BUILT_FROM = {
+    "fct_sessions": ("sessions_grouped",),
+    "dim_customer_identity": ("fct_sessions",),
+    "dim_customer": ("fct_sessions", "dim_customer_identity"),
+    "fct_channel_performance": ("fct_sessions",),
+}
+
 
 class Mode(StrEnum):
     FULL = "full"
@@ -129,10 +137,9 @@ class DailyLoad:
     """One run of the load, as a sequence of commits after any of which it can be stopped."""
 
     def __init__(self, shards: Shards | None, warehouse: Warehouse, run: Run):
-        if shards is None and "sessions_grouped" in SELECTIONS[run.select]:
-            raise ValueError("sessions_grouped is built from shards, but none are given")
         self.shards, self.warehouse, self.run = shards, warehouse, run
         self.journal = warehouse.root / ("_backfills" if run.mode == Mode.BACKFILL else "_runs")
+        self._require_inputs()
 
     def commits(self) -> Iterator[Commit]:
         """Load the selected tables in order, reporting after each write."""
@@ -143,6 +150,19 @@ class DailyLoad:
                 self._finish(name)
                 yield Commit(name, finished=True)
 
+    def _require_inputs(self) -> None:
+        """Refuse to start from a missing input, which would read as empty and so wipe the tables built from it."""
+        selected = SELECTIONS[self.run.select]
+        if "sessions_grouped" in selected:
+            if self.shards is None:
+                raise ValueError("sessions_grouped is built from shards, but none are given")
+            if not self.shards.partitions() and (self.warehouse.sessions_grouped.newest() or not self.shards.exists()):
+                raise FileNotFoundError(f"there are no shards in {self.shards.folder.path}")
+        for name in selected:
+            for source in BUILT_FROM.get(name, ()):
+                if source not in selected and not self.warehouse.table(source).exists():
+                    raise FileNotFoundError(f"{name} is built from {source}, which has not been loaded")
+
     def _begin(self, name: str) -> date | None:
         """Record, or recall, the newest day of a table that this run takes as stored."""
         journal, table = self.journal / name, self.warehouse.table(name)

@@ -39,6 +39,9 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     local = {
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
+        # Small tasks would otherwise spend their time clearing 64 MB pages, and small files would not be split.
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.files.openCostInBytes": "512k",
         # Listing a few hundred local folders is faster than starting a job to list them.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     }

@@ -38,8 +38,11 @@ class Table:
     folder: Folder
     schema: str | StructType
 
+    def exists(self) -> bool:
+        return self.folder.exists()
+
     def read(self) -> DataFrame:
-        return self._scan([self.folder.path] if self.folder.exists() else [])
+        return self._scan([self.folder.path] if self.exists() else [])
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace everything that is stored."""

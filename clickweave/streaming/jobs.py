@@ -19,10 +19,12 @@ class StreamJob(ABC):
 
     def __init__(self, folder: Folder, table: Table):
         self.folder, self.table = folder, table
-        self._checkpoint = folder / "checkpoint"
+        self._checkpoint = folder / "checkpoints" / type(self).__name__
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``"5 minutes"``; without one, stop once the source is drained."""
+        if self.table.exists() and not self.has_run():
+            raise FileExistsError(f"{self.table.folder.path} holds a table that this job has no checkpoint for")
         writer = self._writer(source).option("checkpointLocation", self._checkpoint.path)
         with configured(self.folder.spark, _STREAM_SETTINGS):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

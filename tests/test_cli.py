@@ -41,5 +41,17 @@ def test_ready_made_queries_are_listed_and_run_by_name(spark, tmp_path, capsys):
     data_dir = f"--data-dir={write_data_dir(tmp_path, web_events=[event()])}"
     assert main(["query", "stage_events", data_dir, "--today=2021-03-10"]) == 0
     assert "d1.1" in capsys.readouterr().out
-    with pytest.raises(SystemExit, match="does not take cutoff"):
-        main(["query", "stage_events", data_dir, "--cutoff=2021-03-10"])
+
+
+@pytest.mark.parametrize(
+    ("command", "reason"),
+    [
+        ("query stage_events --data-dir={} --cutoff=2021-03-10", "does not take cutoff"),
+        ("test --warehouse={}", "does not exist"),
+        ("run --warehouse={} --mode=backfill", "needs an execution date"),
+    ],
+)
+def test_a_mistake_is_refused_with_its_reason(spark, tmp_path, capsys, command, reason):
+    with pytest.raises(SystemExit, match="2"):
+        main([word.format(tmp_path / "missing") for word in command.split()])
+    assert reason in capsys.readouterr().err

@@ -120,6 +120,16 @@ def test_a_contradictory_run_is_refused(details):
         Run(DAYS[5], **details)
 
 
+def test_a_missing_input_stops_the_run_before_it_empties_a_table(shards, warehouse, folder):
+    load_sessions(shards, warehouse, DAYS[5])
+    for wrong_folder in (folder / "mistyped", folder):
+        with pytest.raises(FileNotFoundError, match="no shards"):
+            load_sessions(Shards(wrong_folder), warehouse, DAYS[5], mode=Mode.FULL)
+    with pytest.raises(FileNotFoundError, match="built from fct_sessions"):
+        run_daily(None, warehouse, Run(DAYS[5], select="marketing"))
+    assert_holds_sessions_of(warehouse, EVENTS)
+
+
 def test_a_late_event_moves_its_session_to_an_earlier_day_once(spark, folder):
     daily, late = [event(NOON + DAY), event(NOON + 3 * DAY, on=None)], [event(NOON, source="bing", medium="cpc")]
     store = SessionStore(folder / "sessions")

@@ -97,6 +97,12 @@ def test_a_published_day_disappears_when_its_only_session_moves_away(spark, fold
         replay_shards(job, deliveries)
 
 
+def test_a_job_refuses_a_table_whose_checkpoint_is_missing(folder, deliver, tmp_path):
+    (tmp_path / "device_owners").mkdir()
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        deliver(live_jobs.DeviceOwners(folder), arriving(event(user="a")))
+
+
 def test_a_running_job_picks_up_shards_that_did_not_exist_when_it_started(spark, folder, tmp_path):
     (tmp_path / "shards").mkdir()
     shards, job = Shards(folder / "shards"), shard_jobs.StagedEvents(folder / "job")
