@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from clickweave.catalog import QUERIES
 from clickweave.functions.registry import register_functions
+from clickweave.marts.staging import create_staged_view
 from clickweave.marts.warehouse import Warehouse
 from clickweave.plans.daily import SELECTIONS, Mode, Run, check_source, check_tables, run_daily
 from clickweave.plans.erasure import erase
@@ -106,6 +107,8 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a Spark SQL statement over the stored tables, with the reusable rules as functions."""
     register_functions(spark)
     Warehouse(_existing(spark, options.warehouse)).create_views()
+    if options.shards:
+        create_staged_view(Shards(_existing(spark, options.shards)).read(), options.start_date, options.today)
     return _deliver(spark.sql(options.statement), options)
 
 
@@ -200,7 +203,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="an interval such as '5 minutes'; without one, catch up and stop")
     stream.add_argument("--max-files", type=int, help="the most files to read in one batch")
 
-    command("sql", _sql, warehouse, result).add_argument("statement")
+    sql = command("sql", _sql, warehouse, span, result)
+    sql.add_argument("statement")
+    sql.add_argument("--shards", help="also offer the events of these shards, as the view staged_events")
 
     query = command("query", _query, result)
     query.add_argument("name", choices=QUERIES, metavar="name")

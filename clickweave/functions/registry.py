@@ -5,8 +5,10 @@ from pyspark.sql import SparkSession
 from clickweave.functions import lists
 from clickweave.functions.channels import channel_grouping_sql
 from clickweave.operators.ranking import LIST_CAP
+from clickweave.sources.schemas import PARAM_LIST
 
 _HIT = "struct<event_timestamp: bigint, source: string, medium: string, campaign: string, ignore_referrer: bigint>"
+_PARAM_VALUE = "get(params, int(array_position(params.key, name)) - 1).value"
 
 # Each function's parameters and body.
 SQL_FUNCTIONS = {
@@ -20,6 +22,8 @@ SQL_FUNCTIONS = {
     ),
     "first_channel_session": (f"hits array<{_HIT}>", lists.FIRST_CHANNEL.format("hits")),
     "most_freq_value": ("texts array<string>", lists.MOST_FREQUENT.format("texts")),
+    "param_string": (f"params {PARAM_LIST}, name string", f"{_PARAM_VALUE}.string_value"),
+    "param_int": (f"params {PARAM_LIST}, name string", f"{_PARAM_VALUE}.int_value"),
 }
 
 

@@ -18,11 +18,11 @@ from types import MappingProxyType
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweave.functions.times import MINUTE, period_start
+from clickweave.functions.times import HOUR, period_start
 from clickweave.storage.folders import materialize
 
-# A year has about 53,000 such slices, which bounds the rows of one key that meet in the second window.
-SLICE_LENGTH = 10 * MINUTE
+# A key with ten billion rows a year has about a million in a slice, and under 18,000 in the second window.
+SLICE_LENGTH = HOUR
 
 _NONE: Mapping[str, Column] = MappingProxyType({})
 

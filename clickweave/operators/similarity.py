@@ -67,6 +67,7 @@ def _candidates(seekers: DataFrame, sets: DataFrame, cells: int, threshold: floa
     def prefixes(rows: DataFrame) -> DataFrame:
         cell = F.pmod(F.xxhash64("owner"), F.lit(cells)).alias("cell")
         entries = rows.select(cell, "owner", "size", F.posexplode("items").alias("place", "item"))
+        # The most that a set can share with another if this item is the first or second that they have in common.
         room = entries.selectExpr("cell", "item", "owner", "size", "least(size - place + 1, size) AS room")
         return room.where(F.col("room") >= _round_up(F.col("size") * threshold))
 

@@ -195,10 +195,13 @@ class DailyLoad:
     def _store(self, name: str, days: Days) -> Iterator[Commit]:
         table, rows = self.warehouse.table(name), self._build(name, days)
         size = self.run.days_per_commit
-        if days == Days() or not isinstance(table, DailyTable):
+        row_by_row = name == "fct_sessions"
+        if not isinstance(table, DailyTable):
             table.rewrite(rows)
+        elif days == Days():
+            table.rewrite(rows, clustered=row_by_row)
         elif size is None:
-            table.replace(rows)
+            table.replace(rows, clustered=row_by_row)
         else:
             rows = materialize(rows)
             new_days = [date.fromisoformat(day) for day in table.partitions_of(rows)]

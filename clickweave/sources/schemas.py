@@ -1,12 +1,13 @@
 """Declared input schemas. Declaring them saves an inference pass and keeps shard names as text."""
 
-EVENT = """
+PARAM_LIST = "array<struct<key: string, value: struct<string_value: string, int_value: bigint, double_value: double>>>"
+
+EVENT = f"""
     user_pseudo_id string,
     user_id string,
     event_timestamp bigint,
     event_name string,
-    event_params array<struct<
-        key: string, value: struct<string_value: string, int_value: bigint, double_value: double>>>,
+    event_params {PARAM_LIST},
     user_first_touch_timestamp bigint,
     traffic_source struct<source: string, medium: string, name: string>,
     device struct<category: string, operating_system: string, web_info: struct<browser: string>>,

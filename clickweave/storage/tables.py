@@ -55,7 +55,10 @@ class Table:
 
 @dataclass(frozen=True)
 class PartitionedTable(Table):
-    """A table with one folder per value of column ``partition``. Values are given and returned as text."""
+    """A table with one folder per value of column ``partition``. Values are given and returned as text.
+
+    A write shuffles its rows by partition, unless they are ``clustered``: read straight from a table laid out alike.
+    """
 
     partition: str
 
@@ -72,15 +75,15 @@ class PartitionedTable(Table):
         descending = sorted(self._folders().items(), reverse=True)
         return next((value for value, folder in descending if not self._scan([folder.path]).isEmpty()), None)
 
-    def rewrite(self, rows: DataFrame) -> None:
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
+    def rewrite(self, rows: DataFrame, *, clustered: bool = False) -> None:
+        self._write(rows, "overwrite", clustered, partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "append")
 
-    def replace(self, rows: DataFrame, covering: Collection[str] = ()) -> None:
+    def replace(self, rows: DataFrame, covering: Collection[str] = (), *, clustered: bool = False) -> None:
         """Replace exactly the partitions that occur in ``rows``, and empty those of ``covering`` that do not."""
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        self._write(rows, "overwrite", clustered, partitionOverwriteMode="dynamic")
         emptied = set(covering).difference(self.partitions_of(rows)) if covering else ()
         for value, folder in self._folders().items() if emptied else ():
             if value in emptied:
@@ -149,9 +152,9 @@ class PartitionedTable(Table):
         names = (name for name in self.folder.names() if name.startswith(prefix))
         return {unquote(name.removeprefix(prefix).replace(_NO_VALUE, "")): self.folder / name for name in names}
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, clustered: bool = False, **options: str) -> None:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        writer = rows.hint("rebalance", self.partition).write.options(**options)
+        writer = (rows if clustered else rows.hint("rebalance", self.partition)).write.options(**options)
         with configured(rows.sparkSession, _WRITE_SETTINGS):
             writer.parquet(self.folder.path, mode, partitionBy=self.partition)
 

@@ -8,7 +8,6 @@ from clickweave.functions.times import HOUR, MINUTE, interval, micros_between, u
 from clickweave.marts.identity import MAX_CUSTOMERS_PER_DEVICE
 from clickweave.marts.staging import visitor_events
 from clickweave.marts.warehouse import DailyTable
-from clickweave.operators.sequences import SLICE_LENGTH
 from clickweave.quality.traffic import VISIT_GAP
 from clickweave.sources.schemas import LIVE_EVENT
 from clickweave.storage.folders import Folder, materialize
@@ -27,6 +26,9 @@ ACTIVE_STEP = 5 * MINUTE
 # An item that is not bought this long after it was put in the cart is abandoned.
 PURCHASE_WAIT = HOUR
 
+# The cart additions of a time slice this long are decided together.
+CART_SLICE = 10 * MINUTE
+
 
 class DistinctEvents(StreamJob):
     """Store each event once, however often the feed sends it. Rows that come too late get a folder of their own.
@@ -205,12 +207,12 @@ class CartOutcomes(StreamJob):
         """Per device, item and slice: the sorted times of ``additions`` and ``purchases``, and the first ``later``."""
         bought, time = F.col("event_name") == "purchase", F.timestamp_micros("event_timestamp")
         item_ids = F.when(bought, F.col("items.item_id")).otherwise(F.slice("items.item_id", 1, 1))
-        in_slice = micros_between("window.start", time) < SLICE_LENGTH
+        in_slice = micros_between("window.start", time) < CART_SLICE
         return (
             _timely_events(source, self.lateness)
             .where("fpc_id IS NOT NULL AND event_name IN ('add_to_cart', 'purchase')")
             .withColumn("item_id", F.explode(F.array_compact(item_ids)))
-            .withColumn("window", F.window("event_time", interval(SLICE_LENGTH + self.wait), interval(SLICE_LENGTH)))
+            .withColumn("window", F.window("event_time", interval(CART_SLICE + self.wait), interval(CART_SLICE)))
             .where(bought | in_slice)
             .groupBy("window", "fpc_id", "item_id")
             .agg(

@@ -1,6 +1,8 @@
 """The command line, from JSON files to SQL over the stored tables."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -31,6 +33,10 @@ def test_from_json_lines_to_sql(spark, tmp_path, capsys):
     assert main(["sql", warehouse, statement, f"--save={tmp_path}/answer"]) == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/answer"), [("a", "shopping_paid")])
 
+    statement = "SELECT param_string(event_params, 'source') AS source FROM staged_events WHERE fpc_id = 'd1'"
+    assert main(["sql", warehouse, shards, statement]) == 0
+    assert "Bing" in capsys.readouterr().out
+
     assert main(["stream", "staged-events", f"--source={tmp_path}/shards", f"--output-dir={tmp_path}/job"]) == 0
     assert spark.read.parquet(f"{tmp_path}/job/staged_events").count() == 2
 
@@ -43,6 +49,11 @@ def test_ready_made_queries_are_listed_and_run_by_name(spark, tmp_path, capsys):
     assert "d1.1" in capsys.readouterr().out
 
 
+def test_the_documentation_lists_every_query():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", text, re.MULTILINE) == list(QUERIES)
+
+
 @pytest.mark.parametrize(
     ("command", "reason"),
     [

@@ -1,21 +1,23 @@
 """Channel rules, parameter lookups and the list rules, as columns and from SQL."""
 
+from itertools import chain, product
 from random import Random
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from clickweave.functions import lists
+from clickweave.functions import channels, lists
 from clickweave.functions.channels import CHANNELS, channel_grouping
 from clickweave.functions.money import cents
 from clickweave.functions.params import page, param_int, param_string, repeats_key
 from clickweave.functions.registry import register_functions
 from clickweave.functions.times import shard_date
+from clickweave.marts import queries
 from clickweave.marts.schemas import ID_LIST
 from clickweave.operators.ranking import merge_id_lists, most_frequent
-from tests.builders import MINUTE, NOON, event, events_of, param, table
-from tests.comparison import assert_same_rows, values_of
+from tests.builders import MINUTE, NOON, event, events_of, param, table, write_data_dir
+from tests.comparison import Expected, assert_same_rows, values_of
 
 TAGGINGS = [
     (None, None, None, "direct"),
@@ -56,6 +58,15 @@ def test_the_first_matching_rule_names_the_channel(spark):
         assert_same_rows(tagged.select("a", "b", "c", channel), TAGGINGS)
 
 
+def test_every_combination_of_known_and_nearly_known_tags_follows_the_definition(spark, tmp_path):
+    word_lists = (words for name, words in vars(channels).items() if isinstance(words, tuple) and name != "CHANNELS")
+    words = {*chain(*word_lists), *(tag for tagging in TAGGINGS for tag in tagging[:2]), "ppc\n", "push\n", "x\npaid"}
+    taggings = product(words, words, (None, "shop"))
+    rows = [event(source=source, medium=medium, campaign=campaign) for source, medium, campaign in taggings]
+    data_dir = write_data_dir(tmp_path, web_events=rows)
+    Expected(data_dir).check(queries.channel_grouping(spark, data_dir), "tag_channels")
+
+
 def with_params(spark, *lists_of_params):
     return events_of(spark, [event(fields={"event_params": params}) for params in lists_of_params])
 
@@ -78,6 +89,11 @@ def test_a_parameter_is_the_first_entry_with_its_key_and_has_no_fallback(spark):
         (None, None, True),
         ("a", None, True),
     ]
+    register_functions(spark)
+    assert_same_rows(
+        events.selectExpr("param_string(event_params, 'k')", "param_int(event_params, 'k')"),
+        events.select(param_string("k"), param_int("k")),
+    )
 
 
 def test_strict_lookup_fails_on_its_own_repeated_key_only(spark):

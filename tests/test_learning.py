@@ -38,6 +38,8 @@ def answers(spark, shop):
         queries.similar_customers,
         queries.item_recommendations,
         queries.channel_sessions_forecast,
+        queries.anonymous_device_linking,
+        queries.media_mix_model,
     )
     with running_together(lambda query: values_of(query(spark.newSession(), shop.data_dir)), tested) as futures:
         yield futures
@@ -163,6 +165,15 @@ def test_session_forecast_beats_repeating_last_week(answers, shop, large):
     assert abs(forecast - actual).sum() < abs(naive - actual).sum() or shop is not large
 
 
+def test_links_lead_from_devices_without_a_sign_in_to_known_customers(answers, shop):
+    devices, customers, chances, *_ = zip(*answers[queries.anonymous_device_linking].result())
+    sessions = shop.rows("session_facts")
+    anonymous = {row["fpc_id"] for row in sessions} - {row["fpc_id"] for row in sessions if row["customer_id"]}
+    assert len(set(devices)) == len(devices) and set(devices) <= anonymous - {None}
+    assert set(customers) <= {row["customer_id"] for row in shop.rows("attributed_sessions")}
+    assert all(0 < chance < 1 for chance in chances)
+
+
 def test_linking_recovers_hidden_devices_better_than_guessing_by_city(spark, large):
     devices, cities = defaultdict(set), defaultdict(Counter)
     for session in large.rows("attributed_sessions"):
@@ -197,6 +208,14 @@ def test_linking_without_enough_trials_follows_the_clues_and_skips_public_device
     assert_same_rows(links.select("fpc_id", "customer_id", "click_pointers"), [("phone", "a", 1)])
 
 
+def test_media_mix_claims_no_effect_that_predicts_worse_than_none(answers):
+    campaigns = answers[queries.media_mix_model].result()
+    assert len({row[0] for row in campaigns}) == len(campaigns) > 0
+    for _, spend, revenue, *_, holdout_error, baseline_error in campaigns:
+        assert spend >= 0 and 0 <= revenue < math.inf
+        assert holdout_error <= baseline_error
+
+
 def test_media_mix_recovers_a_planted_effect(spark):
     random, days = np.random.default_rng(7), [date(2021, 1, 1) + n * DAY for n in range(150)]
     spend = random.exponential(100, (2, len(days))) * (random.random((2, len(days))) < 0.5)

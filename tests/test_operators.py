@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 from clickweave.operators.graphs import connected_components, page_rank
 from clickweave.operators.itemsets import frequent_itemsets
 from clickweave.operators.quantiles import exact_median
-from clickweave.operators.sequences import along, by_time
+from clickweave.operators.sequences import SLICE_LENGTH, along, by_time
 from clickweave.operators.similarity import similar_sets
 from tests import brute_force
-from tests.builders import MINUTE, NOON, table
+from tests.builders import MICROSECOND, NOON, table
 from tests.comparison import assert_same_rows, values_of
 
 
 @pytest.mark.parametrize("newest_first", [False, True])
 def test_sliced_windows_equal_a_plain_window(spark, newest_first):
     random = Random(1)
-    keys, times = ["hot"] * 6 + [None, *"abc"], [NOON + minutes * MINUTE for minutes in range(90)]
+    keys = ["hot"] * 6 + [None, *"abc"]
+    times = [NOON + tenths * SLICE_LENGTH // 10 * MICROSECOND for tenths in range(90)]
     rows = [(random.choice(keys), random.choice(times), n, random.choice([None, n])) for n in range(200)]
     rows = table(spark, "key string, time timestamp, tie int, value bigint", rows)
     ordering, value = by_time(["key"], "time", "tie", newest_first=newest_first), F.col("value")
