@@ -89,8 +89,8 @@ def test_a_gap_left_by_a_stopped_run_is_filled_by_the_next(shards, warehouse, mo
     load_sessions(shards, warehouse, DAYS[1])
     replace = type(warehouse.sessions_grouped).replace
 
-    def store_newest_day_only(self, rows):
-        replace(self, rows.where(f"session_date = '{DAYS[4]}'"))
+    def store_newest_day_only(self, rows, **options):
+        replace(self, rows.where(f"session_date = '{DAYS[4]}'"), **options)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
