@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.operators.joins import look_up
-from clickweave.storage.folders import materialize
+from clickweave.storage.folders import LoopState, materialize
 
 # How many steps of the random walk are planned as one job before the lineage is cut.
 _STEPS_PER_JOB = 8
@@ -22,9 +22,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = materialize(links.where("high <> low").distinct())
+    state = LoopState()
+    links = state.store(links.where("high <> low").distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = state.store(_small_star(_large_star(links)))
     return links.toDF("node", "component")
 
 
@@ -40,8 +41,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     # A move without a chance leads from each node to itself, and carries its earlier values along.
     moves = materialize(links.union(nodes.selectExpr("node", "node", "NULL")).toDF("node", "target", "chance"))
     visits, error, total = nodes.selectExpr("node", "1D AS visits"), math.inf, 0.0
+    state = LoopState()
     while error > tolerance * total:
-        visits, change, total = _extrapolate(materialize(_walk(visits, moves)))
+        visits, change, total = _extrapolate(state.store(_walk(visits, moves)))
         # Each step shrinks the change by the damping factor, and dividing by the total can double an error.
         error = 2 * change * damping / (1 - damping)
     return visits.select("node", (F.col("visits") / total).alias("score"))

@@ -4,10 +4,11 @@ import json
 import tempfile
 import uuid
 from bisect import bisect
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cache, wraps
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,12 +98,7 @@ class TemporaryFolder:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new folder that every executor can reach. It lasts as long as the application or ``scratch_scope``."""
-    scratch = TemporaryFolder(Folder(spark, _shared_root(spark)), purpose)
-    if scope := _scope.get():
-        scope.callback(scratch.remove)
-    else:
-        scratch.remove_at_exit()
-    return scratch.folder
+    return _scratch(spark, purpose).folder
 
 
 @contextmanager
@@ -124,7 +120,46 @@ def materialize(rows: DataFrame) -> DataFrame:
     This is how a result with several readers is computed once, and how loops cut their lineage. Unlike
     a cache, the table survives the loss of any executor, and Spark knows its size when it plans a join.
     """
-    path = (scratch_folder(rows.sparkSession, "step") / "rows").path
+    return _stored(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+def materialized(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame return a scratch table, and remove the scratch tables that led to it."""
+
+    @wraps(job)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        result = scratch_folder(rows.sparkSession, "step")
+        with scratch_scope():
+            return _stored(job(rows, *arguments, **options), result)
+
+    return run
+
+
+class LoopState:
+    """The state of a loop as a scratch table. Storing the next state removes the one before it."""
+
+    def __init__(self):
+        self._current: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        previous, self._current = self._current, _scratch(rows.sparkSession, "pass")
+        stored = _stored(rows, self._current.folder)
+        if previous:
+            previous.remove()
+        return stored
+
+
+def _scratch(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    scratch = TemporaryFolder(Folder(spark, _shared_root(spark)), purpose)
+    if scope := _scope.get():
+        scope.callback(scratch.remove)
+    else:
+        scratch.remove_at_exit()
+    return scratch
+
+
+def _stored(rows: DataFrame, folder: Folder) -> DataFrame:
+    path = (folder / "rows").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -132,9 +167,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master.partition("[")[0] != "local":
+    if not root and context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="clickweave-"))
-    return context.getCheckpointDir()
+    return root or _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="clickweave-")
