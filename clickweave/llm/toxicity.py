@@ -82,7 +82,7 @@ def train(
             for label in (0, 1)
         )
         sample = one_per_id(texts, "id", "text").join(F.broadcast(clean.union(toxic)), "id")
-        examples = materialize(sample.mapInArrow(_all_terms, "label int, terms array<long>").distinct())
+        examples = materialize(sample.drop("id").distinct().mapInArrow(_all_terms, "label int, terms array<long>"))
         terms, evidence = _telling_terms(examples, max_terms)
         features, outcomes = _collect_examples(examples, terms)
 
