@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from clickweave.llm.arrays import changes, gathered, over_runs, text_batches, to_numpy
 from clickweave.llm.frames import parts_needed, release_shuffles, total
+from clickweave.operators.joins import look_up
 from clickweave.storage.folders import materialize
 
 Postings = Mapping[str, np.ndarray]
@@ -22,6 +23,8 @@ Postings = Mapping[str, np.ndarray]
 # Keys are cut to 48 bits. A collision only makes a posting look shared.
 _KEY_MASK = (1 << 48) - 1
 _POSTINGS_PER_DISPATCH = 1 << 19
+# Beyond this many postings of one key in a dispatch, one of them speaks for all.
+_POSTINGS_PER_KEY = 4
 # The postings of about this much text meet in one group.
 _TEXT_BYTES_PER_ROUTE = 4 << 20
 
@@ -29,14 +32,16 @@ _TEXT_BYTES_PER_ROUTE = 4 << 20
 def shared_postings(
     texts: DataFrame, postings_of: Callable[[pa.RecordBatch], Postings], payload: Mapping[str, type]
 ) -> DataFrame:
-    """A scratch table of the postings whose key more than one document has.
+    """The postings whose key more than one document has, and possibly some whose key only repeats within one.
 
     ``postings_of`` makes the postings of a batch of ``texts``, with the further columns that ``payload`` declares.
-    However frequent a key is, only one document of each dispatch sends it to the key's own group.
+    Each result also has its key's ``count`` of postings, and as ``first_doc`` and so on the columns of one posting of
+    the key's least document. However frequent a key is, each dispatch sends only a few postings to the key's group.
     """
     fields = {"key": np.int64, "doc": np.int64, **payload}
     schema = pa.schema({name: pa.from_numpy_dtype(kind) for name, kind in fields.items()})
-    record = np.dtype([*fields.items(), ("shared", bool)])
+    record = np.dtype([*fields.items(), ("weight", np.int32)])
+    of_key = ["count", *(f"first_{name}" for name in ("doc", *payload))]
     routes = parts_needed(total(texts, F.octet_length("text")), _TEXT_BYTES_PER_ROUTE)
 
     def posted(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -50,37 +55,58 @@ def shared_postings(
 
     def receive(packets: pa.Table) -> pa.Table:
         planes = [np.frombuffer(data, np.uint8).reshape(record.itemsize, -1) for data in packets["packet"].to_pylist()]
-        records = np.ascontiguousarray(np.hstack(planes).T).view(record).ravel()
-        shared = records[records["shared"] | _compare_holders(records)[0]]
-        return pa.table([shared[name] for name in fields], schema=schema)
+        return _shared(np.ascontiguousarray(np.hstack(planes).T).view(record).ravel())
 
-    packets = texts.mapInArrow(send, "route long, packet binary")
-    found = materialize(packets.groupBy("route").applyInArrow(receive, from_arrow_schema(schema)))
+    packets = texts.mapInArrow(send, "route long, packet binary").groupBy("route")
+    found = materialize(packets.applyInArrow(receive, from_arrow_schema(_shared(np.empty(0, record)).schema)))
     release_shuffles(texts.sparkSession)
-    return found
+    spoken_for = found.where("weight = 0").drop(*of_key)
+    answered = look_up(spoken_for, found.where("weight > 1").select("key", *of_key).distinct(), "key")
+    return found.where("weight > 0").unionByName(answered).drop("weight")
 
 
-def _compare_holders(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each posting, whether another document among these has its key, and whether a lesser one has."""
-    keys = np.ascontiguousarray(records["key"])
+def _repeated(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the keys that weigh more than 1 in all, in runs of equal keys, and where those runs begin."""
     order = np.argsort(keys)
     first = changes(keys[order])
-    repeated = ~(first & np.append(first[1:], True))
-    order, first = order[repeated], first[repeated]
-    docs = records["doc"][order]
-    least = over_runs(np.minimum, docs, first)
-    shared, later = np.zeros((2, len(records)), bool)
-    shared[order], later[order] = least < over_runs(np.maximum, docs, first), least < docs
-    return shared, later
+    repeated = ~(first & np.roll(first, -1)) | (weights > 1)[order]
+    return order[repeated], first[repeated]
+
+
+def _leaders(docs: np.ndarray, rows: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each of the ``rows``, one row of its run that has the run's least document."""
+    is_least = docs[rows] == over_runs(np.minimum, docs[rows], first)
+    return over_runs(np.minimum, np.where(is_least, rows, len(docs)), first)
+
+
+def _shared(records: np.ndarray) -> pa.Table:
+    """The postings of one group that are shared, with what is known of their keys, and those without weight."""
+    spoken_for, records = records[records["weight"] == 0], records[records["weight"] > 0]
+    rows, first = _repeated(np.ascontiguousarray(records["key"]), records["weight"])
+    leaders, records = records[_leaders(records["doc"], rows, first)], records[rows]
+    counts = over_runs(np.add, records["weight"].astype(np.int64), first)
+    shared = over_runs(np.logical_or, (records["doc"] != leaders["doc"]) | (records["weight"] > 1), first)
+    records, leaders = (np.concatenate((some[shared], spoken_for)) for some in (records, leaders))
+    return pa.table(
+        {
+            **{name: records[name] for name in records.dtype.names},
+            "count": np.pad(counts[shared], (0, len(spoken_for))),
+            **{f"first_{name}": leaders[name] for name in records.dtype.names[1:-1]},
+        }
+    )
 
 
 def _packets(postings: pa.RecordBatch, record: np.dtype, routes: int) -> pa.RecordBatch:
     records, positions = np.empty(len(postings), record), np.arange(len(postings))
     for name in postings.schema.names:
         records[name] = to_numpy(postings[name])
-    records["shared"], later = _compare_holders(records)
-    # A later holder is already known to share its key, so any route will do for it.
-    routed = np.sort((records["key"] + later * positions) % routes << 32 | positions)
+    weights = np.ones_like(positions)
+    rows, first = _repeated(to_numpy(postings["key"]), weights)
+    counts = over_runs(np.add, weights[rows], first)
+    weights[rows] = np.where(counts > _POSTINGS_PER_KEY, counts * (rows == _leaders(records["doc"], rows, first)), 1)
+    records["weight"] = weights
+    # A posting that another speaks for needs only to be stored, so any route will do for it.
+    routed = np.sort((records["key"] + (weights == 0) * positions) % routes << 32 | positions)
     route = routed >> 32
     # Byte planes put the many equal high bytes side by side, where the shuffle's compression removes them.
     planes = records.view(np.uint8).reshape(len(records), -1).take(routed & 0xFFFFFFFF, axis=0).T

@@ -2,8 +2,9 @@
 
 A *window* is a string of the least length that counts as a repeat. Its *anchor* is the least hash among its
 substrings of about half that length, so equal windows have equal anchors. Neighbouring windows with one anchor form a
-*segment*. Segments whose anchor no other document has cannot repeat. The others are dealt out by anchor, which puts
-equal windows into the same shard of the suffix array, where bucket-pointer refinement makes them neighbours.
+*segment*. Segments whose anchor no other document has cannot repeat. The others are dealt out by where their anchor
+first occurs. That keeps a copied passage in one piece and puts equal windows into the same shard of the suffix array,
+where bucket-pointer refinement makes them neighbours.
 """
 
 from collections.abc import Iterator
@@ -18,6 +19,7 @@ from clickweave.llm.arrays import (
     Lists,
     changes,
     gathered,
+    group_starts,
     list_lengths,
     mix,
     portions,
@@ -30,13 +32,14 @@ from clickweave.llm.arrays import (
 from clickweave.llm.frames import one_per_id, release_shuffles, unused_name
 from clickweave.llm.postings import Postings, shared_postings
 from clickweave.llm.suffix_sort import leading_words, least_holders
-from clickweave.operators.joins import look_up
-from clickweave.storage.folders import materialize, materialized
+from clickweave.storage.folders import materialized
 
 _WINDOWS_PER_SEGMENT = 64
 # Anchors are found for this many windows at a time, so that the arrays stay in the processor's cache.
 _WINDOWS_PER_STEP = 1 << 15
 _SEGMENTS_PER_DISPATCH = 200_000
+# About how much text is suffix-sorted at a time.
+_SHARD_BYTES = 1 << 19
 
 # A segment without ``content`` is settled: all of it is known to occur in a lesser document.
 _SEGMENTS = "route long, doc long, start int, stop int, content binary"
@@ -47,7 +50,7 @@ def repeated_spans(
     docs: DataFrame,
     *,
     min_bytes: int = 50,
-    crowd: int = 2_000,
+    crowd: int = 4096,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -67,10 +70,11 @@ def repeated_spans(
     texts = one_per_id(texts, "doc", "text").where(F.octet_length("text") >= min_bytes)
 
     shared = shared_postings(texts, lambda batch: _anchors(batch, min_bytes), {"start": np.int32, "windows": np.int8})
-    crowded = materialize(shared.groupBy("key").count().where(F.col("count") > crowd))
-    place = F.struct("key", "start", "windows", F.col("count").isNotNull().alias("crowded"))
-    places = look_up(shared, crowded, "key", "left").repartition("doc").groupBy("doc")
-    suspects = texts.join(places.agg(F.collect_list(place).alias("places")), "doc")
+    # The more segments an anchor has, in powers of 16, the shorter the stretch of first occurrences in one route.
+    stretch = F.ceil(_SHARD_BYTES / F.pow(16, F.length(F.hex("count"))))
+    route = F.when(F.col("count") <= crowd, F.xxhash64("first_doc", stretch, F.floor(F.col("first_start") / stretch)))
+    places = shared.select("doc", "start", "windows", route.alias("route")).repartition("doc").groupBy("doc")
+    suspects = texts.join(places.agg(F.collect_list(F.struct("start", "windows", "route")).alias("places")), "doc")
     segments = suspects.mapInArrow(lambda batches: _dispatch(batches, min_bytes), _SEGMENTS)
     shards = segments.repartition("route").sortWithinPartitions("route")
     runs = shards.mapInArrow(lambda batches: _repeated_runs(batches, min_bytes), "doc long, start int, stop int")
@@ -171,36 +175,45 @@ def _anchors(batch: pa.RecordBatch, window: int) -> Postings:
 
 
 def _dispatch(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Cut out the shared segments. Of equal ones that a task sees, only those of the least document travel whole."""
-    cut = (_cut_segments(batch, window) for batch in text_batches(batches))
-    for segments in gathered(cut, _SEGMENTS_PER_DISPATCH):
-        firsts, copies = _without_copies(segments)
+    """Cut out the shared segments. Those of crowded anchors wait, so that a task sends each of their windows once."""
+    crowded = []
+    for batch in text_batches(batches):
+        segments, copies = _without_copies(_cut_segments(batch, window))
+        yield from (segments.filter(segments["route"].is_valid()), _settled(copies))
+        crowded.append(segments.filter(segments["route"].is_null()))
+        if sum(map(len, crowded)) >= _SEGMENTS_PER_DISPATCH:
+            yield from _window_by_window(crowded, window)
+            crowded = []
+    yield from _window_by_window(crowded, window)
+
+
+def _window_by_window(crowded: list[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    for segments, copies in map(_without_copies, gathered(crowded, _SEGMENTS_PER_DISPATCH)):
         yield _settled(copies)
-        is_crowded = to_numpy(firsts["crowded"])
-        yield firsts.filter(~is_crowded).drop_columns("crowded")
-        crowded = firsts.filter(is_crowded)
-        for rows in portions(Lists.of_binary(crowded["content"]).lengths - window + 1, _SEGMENTS_PER_DISPATCH):
-            windows, copies = _without_copies(_single_windows(crowded[rows], window))
+        for rows in portions(Lists.of_binary(segments["content"]).lengths - window + 1, _SEGMENTS_PER_DISPATCH):
+            windows, copies = _without_copies(_single_windows(segments[rows], window))
             yield from (windows, _settled(copies))
 
 
-def _segments(routes: np.ndarray, docs: np.ndarray, starts: np.ndarray, contents: Lists) -> pa.RecordBatch:
-    spans = {"start": starts.astype(np.int32), "stop": (starts + contents.lengths).astype(np.int32)}
-    return pa.record_batch({"route": routes.view(np.int64), "doc": docs, **spans, "content": contents.to_binary()})
-
-
-def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Lists:
-    width = lengths.max()
-    rows = sliding_window_view(np.concatenate((data, np.zeros(width, np.uint8))), width)[starts]
-    return Lists.of_lengths(rows[np.arange(width) < lengths[:, None]], lengths)
+def _segments(routes: pa.Array, docs: np.ndarray, starts: np.ndarray, contents: pa.Array) -> pa.RecordBatch:
+    spans = {"start": starts.astype(np.int32), "stop": (starts + Lists.of_binary(contents).lengths).astype(np.int32)}
+    return pa.record_batch({"route": routes, "doc": docs, **spans, "content": contents})
 
 
 def _cut_segments(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """The text of each place, with neighbours on one route joined. A crowded anchor's segment has no route."""
+    places, owners = batch["places"].flatten(), np.repeat(np.arange(len(batch)), list_lengths(batch["places"]))
     texts = Lists.of_binary(batch["text"])
-    owners = np.repeat(np.arange(len(batch)), list_lengths(batch["places"]))
-    keys, starts, windows, crowded = map(to_numpy, batch["places"].flatten().flatten())
-    contents = _slices(texts.values, texts.offsets[owners] + starts, windows.astype(np.int64) + window - 1)
-    return _segments(keys, to_numpy(batch["doc"])[owners], starts, contents).append_column("crowded", pa.array(crowded))
+    positions = texts.offsets[owners] + to_numpy(places.field("start"))
+    order = np.argsort(positions)
+    positions, routes = positions[order], places.field("route").take(order)
+    ends = positions + to_numpy(places.field("windows"))[order]
+    first = changes(owners, to_numpy(routes.fill_null(0))) | to_numpy(routes.is_null())
+    first[1:] |= positions[1:] != ends[:-1]
+    data, owners, positions = texts.values.tobytes(), owners[first], positions[first]
+    contents = [data[start : end + window - 1] for start, end in zip(positions, ends[np.roll(first, -1)])]
+    starts = positions - texts.offsets[owners]
+    return _segments(routes.filter(first), to_numpy(batch["doc"])[owners], starts, pa.array(contents, pa.binary()))
 
 
 def _windows(segments: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -213,8 +226,9 @@ def _windows(segments: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndar
 
 def _single_windows(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
     data, positions, docs, starts = _windows(segments, window)
-    contents = _slices(data, positions, np.full(len(positions), window))
-    return _segments(_string_hashes(data, window)[positions], docs, starts, contents)
+    contents = Lists(sliding_window_view(data, window)[positions].ravel(), np.arange(len(positions) + 1) * window)
+    routes = pa.array(_string_hashes(data, window)[positions].view(np.int64))
+    return _segments(routes, docs, starts, contents.to_binary())
 
 
 def _without_copies(segments: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
@@ -248,10 +262,12 @@ def _repeated_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
         settled.extend((copies, batch.filter(batch["content"].is_null()).select(copies.schema.names)))
         return segments
 
-    for shard in whole_groups(map(unsettled, batches), "route"):
-        data, positions, docs, starts = _windows(shard, window)
-        repeated = least_holders(data, positions, docs, window) < docs
-        yield _runs(docs[repeated], starts[repeated], starts[repeated] + window)
+    for segments in whole_groups(map(unsettled, batches), "route"):
+        edges = np.append(group_starts(segments, "route"), len(segments))
+        for shard in portions(np.diff(Lists.of_binary(segments["content"]).offsets[edges]), _SHARD_BYTES):
+            data, positions, docs, starts = _windows(segments[edges[shard.start] : edges[shard.stop]], window)
+            repeated = least_holders(data, positions, docs, window) < docs
+            yield _runs(docs[repeated], starts[repeated], starts[repeated] + window)
         yield from settled
         settled.clear()
     yield from settled
