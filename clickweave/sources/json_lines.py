@@ -1,7 +1,11 @@
 """Load an export that arrives as JSON lines into the shard layout, setting bad lines aside."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from clickweave.sources.schemas import EVENT
 from clickweave.sources.shards import Shards
@@ -11,6 +15,7 @@ from clickweave.storage.tables import PartitionedTable
 LOADED, INVALID, MALFORMED = "loaded", "invalid", "malformed"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARKING_FAULTS = {**_STRICT_JSON, "columnNameOfCorruptRecord": "unreadable"}
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
@@ -22,17 +27,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``table_suffix``, ``status`` and the typed ``event`` to rows with a ``file_name`` and a ``line``.
 
     A line is malformed unless it is exactly one JSON object. It is invalid if it lacks a time or a name, or
-    if a known field cannot be read as its type. Unknown fields are ignored. Only loaded lines get an event.
+    if a known field cannot be read as its type; an object or an array is no text. Unknown fields are ignored. Only
+    loaded lines get an event.
     """
-    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "unreadable"}
     event = F.col("event")
     unusable = event.unreadable.isNotNull() | event.event_timestamp.isNull() | event.event_name.isNull()
+    unusable |= _has_nested_value_for_text("line")
     suffix = F.regexp_extract("file_name", "^events_([0-9]{8})", 1)
     return (
         lines.withColumns(
             {
                 "table_suffix": F.nullif(suffix, F.lit("")),
-                "event": F.from_json("line", f"{EVENT}, unreadable string", options),
+                "event": F.from_json("line", f"{EVENT}, unreadable string", _MARKING_FAULTS),
             }
         )
         .withColumn("status", F.when(~_is_one_object("line"), MALFORMED).when(unusable, INVALID).otherwise(LOADED))
@@ -43,14 +49,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def load_lines(lines: DataFrame, shards: Shards, quarantine: Folder) -> DataFrame:
     """Replace the shards that the lines belong to, and keep rejected lines with their file and reason.
 
-    Returns the rows of ``parse_lines``. Each line is parsed once, and loading the same files again
-    stores the same rows.
+    Returns the rows of ``parse_lines``. Loading the same files again stores the same rows, and loading corrected ones
+    takes their days' old lines out of the quarantine.
     """
     parsed = materialize(parse_lines(lines))
     loaded = F.col("status") == LOADED
     shards.replace(parsed.where(loaded).select("table_suffix", "event.*"))
     rejected = parsed.where(~loaded).drop("event").withColumnRenamed("status", "reason")
-    PartitionedTable(quarantine, rejected.schema, "table_suffix").replace(rejected)
+    set_aside = PartitionedTable(quarantine, rejected.schema, "table_suffix")
+    set_aside.replace(rejected, covering=shards.partitions_of(parsed) if set_aside.exists() else ())
     return parsed
 
 
@@ -74,6 +81,21 @@ def load_report(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _has_nested_value_for_text(line: str) -> Column:
+    """Whether a text field holds an object or an array. Spark would hand that over as its JSON, but a variant tells."""
+
+    def is_nested(value: Column, kind: DataType) -> Column:
+        if isinstance(kind, StructType):
+            return reduce(or_, (is_nested(value[field.name], field.dataType) for field in kind))
+        if isinstance(kind, ArrayType):
+            return F.exists(value, lambda entry: is_nested(entry, kind.elementType))
+        return F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)") if kind == VariantType() else F.lit(False)
+
+    untyped = StructType.fromDDL(f"{EVENT.replace(' string', ' variant')}, unreadable string")
+    parsed = F.array(F.from_json(line, untyped, _MARKING_FAULTS))
+    return F.exists(parsed, lambda event: event.unreadable.isNotNull() | is_nested(event, untyped))
+
+
 def _is_one_object(line: str) -> Column:
     """Whether the text is one JSON object and nothing more.
 

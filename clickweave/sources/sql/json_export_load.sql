@@ -23,6 +23,15 @@ judged AS (
                     || json_type(object, '$.event_params[*]')
                     || json_type(object, '$.event_params[*].value')
                     || json_type(object, '$.items[*]'))
+                AND NOT list_has_any(['OBJECT', 'ARRAY'],
+                    json_type(object, ['$.user_pseudo_id', '$.user_id', '$.event_name', '$.traffic_source.source',
+                        '$.traffic_source.medium', '$.traffic_source.name', '$.device.category',
+                        '$.device.operating_system', '$.device.web_info.browser', '$.geo.country', '$.geo.city',
+                        '$.ecommerce.transaction_id'])
+                    || json_type(object, '$.event_params[*].key')
+                    || json_type(object, '$.event_params[*].value.string_value')
+                    || json_type(object, '$.items[*].item_id')
+                    || json_type(object, '$.items[*].item_category'))
                 THEN 'loaded'
             ELSE 'invalid'
         END AS status,
