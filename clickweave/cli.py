@@ -15,8 +15,11 @@ from clickweave.marts.staging import create_staged_view
 from clickweave.marts.warehouse import Warehouse
 from clickweave.plans.daily import SELECTIONS, Mode, Run, check_source, check_tables, run_daily
 from clickweave.plans.erasure import erase
+from clickweave.quality.dictionary import load_dictionary
+from clickweave.quality.fields import create_documented_views
 from clickweave.quality.freshness import ERROR_AFTER_HOURS, WARN_AFTER_HOURS
 from clickweave.sources import json_lines
+from clickweave.sources.inputs import Dataset
 from clickweave.sources.schemas import INPUT_TABLES
 from clickweave.sources.shards import Shards
 from clickweave.spark import build_session, local_session
@@ -57,8 +60,7 @@ def _session(local_cores: int | None) -> SparkSession:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load the core tables from the shards. A stale source or a failed test is reported, but is no error."""
-    given = {field.name: getattr(options, field.name, None) for field in fields(Run)}
-    run = Run(**{name: value for name, value in given.items() if value is not None})
+    run = Run(**_given(options, *(field.name for field in fields(Run))))
     shards = Shards(Folder(spark, options.shards)) if options.shards else None
     _print_tests(run_daily(shards, Warehouse(Folder(spark, options.warehouse)), run).tests)
     return 0
@@ -71,6 +73,17 @@ def _test(spark: SparkSession, options: argparse.Namespace) -> int:
     return int(any(outcome.failures for outcome in outcomes))
 
 
+def _status(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Show the attempts that were not published, and the folder in which each table is published now."""
+    warehouse = Warehouse(_existing(spark, options.warehouse)).snapshot()
+    for attempt in warehouse.attempts():
+        if "reason" in attempt:
+            print(f"attempt {attempt['attempt']} {attempt['outcome']}: {attempt['reason'].splitlines()[0]}")
+    for name in SELECTIONS["all"]:
+        print(f"{name:24} {warehouse.table(name).folder.path if warehouse.built_by(name) else 'not published'}")
+    return 0
+
+
 def _freshness(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check the age of the newest shard. Exits with 1 if it is above the error threshold."""
     shards = Shards(Folder(spark, options.shards))
@@ -106,19 +119,22 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a Spark SQL statement over the stored tables, with the reusable rules as functions."""
     register_functions(spark)
-    Warehouse(_existing(spark, options.warehouse)).create_views()
+    warehouse = Warehouse(_existing(spark, options.warehouse)).snapshot()
+    warehouse.create_views()
+    create_documented_views(warehouse, load_dictionary(options.dictionary))
     if options.shards:
         create_staged_view(Shards(_existing(spark, options.shards)).read(), options.start_date, options.today)
     return _deliver(spark.sql(options.statement), options)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Run a ready-made query over a data folder."""
+    """Run a ready-made query over a data folder, or over the stored tables of a warehouse."""
     query = QUERIES[options.name]
-    given = {name: value for name in ("output_dir", "today", "cutoff") if (value := getattr(options, name))}
+    data = Dataset(options.data_dir, **_given(options, "start_date", "today", "warehouse"))
+    given = _given(options, "output_dir", "cutoff", "dictionary")
     if unknown := given.keys() - inspect.signature(query).parameters.keys():
         raise ValueError(f"{options.name} does not take {', '.join(sorted(unknown))}")
-    return _deliver(query(spark, options.data_dir, **given), options)
+    return _deliver(query(spark, data, **given), options)
 
 
 def _list() -> int:
@@ -128,6 +144,10 @@ def _list() -> int:
     return 0
 
 
+def _given(options: argparse.Namespace, *names: str) -> dict:
+    return {name: value for name in names if (value := getattr(options, name, None)) is not None}
+
+
 def _existing(spark: SparkSession, path: str) -> Folder:
     folder = Folder(spark, path)
     if not folder.exists():
@@ -165,12 +185,13 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    shards, warehouse, selection, span, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    shards, warehouse, selection, span, result, described = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     shards.add_argument("--shards", required=True, help="the folder of the table_suffix=yyyyMMdd folders")
     warehouse.add_argument("--warehouse", required=True, help="the folder of the core tables")
     selection.add_argument("--select", choices=SELECTIONS, default="all")
     span.add_argument("--start-date", type=date.fromisoformat, default=Run.start_date, help="the first shard to use")
     span.add_argument("--today", type=date.fromisoformat, default=now.date())
+    described.add_argument("--dictionary", metavar="FILE", help="a data dictionary to use instead of the built-in one")
     result.add_argument("--rows", type=int, default=20, help="how many rows of the result to print")
     result.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder instead")
 
@@ -180,10 +201,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--execution-date", type=date.fromisoformat, help="the day that a backfill rebuilds")
     run.add_argument("--look-back", action=argparse.BooleanOptionalAction, help="keep sessions whole across shards")
     run.add_argument("--days-per-commit", type=int)
+    run.add_argument("--ignore-future-days", action="store_true", help="start from the newest stored day up to today")
+    run.add_argument("--allow-emptying", action="store_true", help="publish a full refresh even if it empties a table")
     run.add_argument("--checked-at", type=_instant, help="the time of the freshness check")
     run.add_argument("--name", help="give a stopped run's name to resume it")
 
     command("test", _test, warehouse, selection)
+    command("status", _status, warehouse)
 
     freshness = command("freshness", _freshness, shards)
     freshness.add_argument("--checked-at", type=_instant, default=now)
@@ -203,14 +227,16 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="an interval such as '5 minutes'; without one, catch up and stop")
     stream.add_argument("--max-files", type=int, help="the most files to read in one batch")
 
-    sql = command("sql", _sql, warehouse, span, result)
+    sql = command("sql", _sql, warehouse, span, result, described)
     sql.add_argument("statement")
     sql.add_argument("--shards", help="also offer the events of these shards, as the view staged_events")
 
-    query = command("query", _query, result)
+    query = command("query", _query, result, described)
     query.add_argument("name", choices=QUERIES, metavar="name")
-    query.add_argument("--data-dir", required=True, help="the folder of web_events.parquet and the other inputs")
+    query.add_argument("--data-dir", help="the folder of web_events.parquet and the other inputs")
     query.add_argument("--output-dir", help="where a query that stores tables or models keeps them")
+    query.add_argument("--warehouse", help="take sessions and customers from these stored tables, not from events")
+    query.add_argument("--start-date", type=date.fromisoformat)
     query.add_argument("--today", type=date.fromisoformat)
     query.add_argument("--cutoff", type=date.fromisoformat)
 

@@ -3,13 +3,17 @@
 No transformation reads the clock: "today" is always an argument, so that any run can be reproduced.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 START_DATE = date(2021, 1, 1)
 TODAY = date(2021, 5, 1)
 
-# Where history ends and the last month begins: models learn before it and are tested after it.
-CUTOFF = date(2021, 4, 1)
+# History ends this long before today: models learn before that cutoff and are tested after it.
+LAST_MONTH = timedelta(days=30)
+CUTOFF = TODAY - LAST_MONTH
 
-# The day that the backfill queries rebuild.
-BACKFILL_DATE = date(2021, 3, 15)
+# The backfill queries rebuild the day that lies this long before today.
+BACKFILL_AGE = timedelta(days=47)
+
+# The start date and the today of the warehouse that the period report builds if it is given neither.
+REPORT_WINDOW = (date(2021, 2, 1), date(2021, 4, 20))

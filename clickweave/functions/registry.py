@@ -10,6 +10,24 @@ from clickweave.sources.schemas import PARAM_LIST
 _HIT = "struct<event_timestamp: bigint, source: string, medium: string, campaign: string, ignore_referrer: bigint>"
 _PARAM_VALUE = "get(params, int(array_position(params.key, name)) - 1).value"
 
+# A SQL function has fixed types, so the forms for any type take and return variants. These cannot be compared, so each
+# gets a key that puts numbers in their own order and all else in that of its text.
+_KEY = """if({0} IS NULL, NULL, struct(
+    if(schema_of_variant({0}) RLIKE '^(BIGINT|DECIMAL|FLOAT|DOUBLE)', try_cast({0} AS double), NULL) AS number,
+    try_cast({0} AS string) AS text
+))"""
+_KEYED_ENTRIES = f"""transform(entries, (e, place) ->
+    if(e IS NULL, NULL, struct(e.timestamp AS timestamp, {_KEY.format("e.id")} AS id, place))
+)"""
+_DEDUP_ANY = f"""transform(
+    transform(array({_KEYED_ENTRIES}), keyed -> {lists.DEDUP_ARRAY.format("keyed", cap="cap")})[0],
+    kept -> entries[kept.place]
+)"""
+_MOST_FREQUENT_ANY = f"""transform(
+    array(transform(items, item -> {_KEY.format("item")})),
+    keys -> get(items, int(array_position(keys, {lists.MOST_FREQUENT.format("keys")})) - 1)
+)[0]"""
+
 # Each function's parameters and body.
 SQL_FUNCTIONS = {
     "channel_grouping": (
@@ -20,8 +38,13 @@ SQL_FUNCTIONS = {
         f"entries array<struct<timestamp: timestamp, id: string>>, cap int DEFAULT {LIST_CAP}",
         lists.DEDUP_ARRAY.format("entries", cap="cap"),
     ),
+    "dedup_array_any": (
+        f"entries array<struct<timestamp: timestamp, id: variant>>, cap int DEFAULT {LIST_CAP}",
+        _DEDUP_ANY,
+    ),
     "first_channel_session": (f"hits array<{_HIT}>", lists.FIRST_CHANNEL.format("hits")),
     "most_freq_value": ("texts array<string>", lists.MOST_FREQUENT.format("texts")),
+    "most_freq_value_any": ("items array<variant>", _MOST_FREQUENT_ANY),
     "param_string": (f"params {PARAM_LIST}, name string", f"{_PARAM_VALUE}.string_value"),
     "param_int": (f"params {PARAM_LIST}, name string", f"{_PARAM_VALUE}.int_value"),
 }

@@ -59,6 +59,14 @@ def shard_suffix(day: date) -> str:
     return day.strftime("%Y%m%d")
 
 
+def is_shard_day(suffix: str) -> bool:
+    """Whether a shard name is exactly a valid ``yyyyMMdd``."""
+    try:
+        return shard_suffix(date.fromisoformat(suffix)) == suffix
+    except ValueError:
+        return False
+
+
 def shard_date(suffix: Column | str) -> Column:
     """The day that a shard name stands for; null unless the name is exactly a valid ``yyyyMMdd``."""
     digits = F.regexp_substr(suffix, F.lit(r"\A[0-9]{8}\z"))

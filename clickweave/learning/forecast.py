@@ -4,6 +4,7 @@ Channels share the site's trend and weekly rhythm, and depart from the rhythm on
 counts support. That lets a channel with a session or two a day borrow from the large ones.
 """
 
+import logging
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
@@ -16,14 +17,20 @@ from clickweave.functions.times import ONE_DAY
 from clickweave.marts.channels import daily_sessions
 from clickweave.storage.folders import materialize
 
+log = logging.getLogger(__name__)
+
 FORECAST_DAYS = 14
 
-# A day's weight halves with this many days of age, so days beyond the history would hardly count.
+# A day's weight halves with this many days of age.
 HALF_LIFE_DAYS = 28
-HISTORY_DAYS = 6 * HALF_LIFE_DAYS
 
-# A day with less than this share of the site's usual sessions is an outage, and teaches nothing.
-OUTAGE_SHARE = 0.25
+# The forecast goes on from the level of this many last days.
+RECENT_DAYS = 14
+
+# A day counts half if the site's sessions differ by this factor from their median within so many days of it. A lone
+# outage then teaches next to nothing, while a lasting fall soon moves the median and counts in full.
+UNUSUAL_FACTOR = 2
+NEARBY_DAYS = 7
 
 # How many sessions it takes for an effect to count half.
 PRIOR_SESSIONS = 10
@@ -34,24 +41,31 @@ def forecast_sessions(sessions: DataFrame, last_known: date, days: int = FORECAS
 
     ``actual`` is the count that the sessions show for that day, and ``naive`` the last known one on its weekday.
     """
-    counts = daily_sessions(sessions, last_known - HISTORY_DAYS * ONE_DAY, last_known + days * ONE_DAY)
+    counts = daily_sessions(sessions, None, last_known + days * ONE_DAY)
     panel = materialize(
         counts.where(F.col("first_date") <= last_known)
         .withColumn("ahead", F.datediff("date", F.lit(last_known)))
         .withColumn("site_sessions", F.sum("sessions").over(Window.partitionBy("date")))
     )
     last_week = F.max(F.when(F.col("ahead").between(-6, 0), F.col("sessions")))
-    with_naive = panel.withColumn("naive", last_week.over(Window.partitionBy("channel", F.weekday("date"))))
+    same_weekday = Window.partitionBy("channel", F.weekday("date"))
+    with_naive = panel.withColumn("naive", F.zeroifnull(last_week.over(same_weekday)))
     predicted = _predict(_history(panel), with_naive.where("ahead > 0"))
     return predicted.selectExpr("channel", "date", "sessions AS actual", "naive", "prediction AS forecast")
 
 
 def _history(panel: DataFrame) -> DataFrame:
-    """The known days without outages, each with its ``weight``."""
-    known = panel.where("ahead <= 0 AND site_sessions > 0")
-    usual = known.agg(F.zeroifnull(F.median("site_sessions"))).first()[0]
-    normal = known.where(F.col("site_sessions") >= OUTAGE_SHARE * usual)
-    return normal.withColumn("weight", F.pow(2.0, F.col("ahead") / HALF_LIFE_DAYS))
+    """All known days, each with a ``weight`` that falls with its age and with how unusual it was for the site."""
+    known = panel.where("ahead <= 0")
+    site = known.select("date", "site_sessions").distinct()
+    around = site.selectExpr("site_sessions", f"explode(sequence(date - {NEARBY_DAYS}, date + {NEARBY_DAYS})) AS date")
+    usual = around.groupBy("date").agg(F.median("site_sessions").alias("usual"))
+    surprise = f"log({UNUSUAL_FACTOR}, (site_sessions + {PRIOR_SESSIONS}) / (usual + {PRIOR_SESSIONS}))"
+    trusted = known.join(usual, "date").withColumn("trust", F.expr(f"1 / (1 + pow({surprise}, 4))"))
+    history = materialize(trusted.withColumn("weight", F.col("trust") * F.pow(2.0, F.col("ahead") / HALF_LIFE_DAYS)))
+    if unusual := history.where("trust < 0.5").select("date").distinct().collect():
+        log.info("these days are unusual and count less: %s", ", ".join(sorted(str(day) for (day,) in unusual)))
+    return history
 
 
 def _predict(history: DataFrame, future: DataFrame) -> DataFrame:
@@ -66,7 +80,7 @@ def _predict(history: DataFrame, future: DataFrame) -> DataFrame:
 
 
 def _features() -> Column:
-    """Trend, channel, weekday, and channel on weekday. The larger a feature, the less the penalty restrains it."""
+    """Trend, recent level, channel, weekday, and channel on weekday. The penalty restrains a larger feature less."""
     channel, weekday = F.array_position(F.lit(list(CHANNELS)), F.col("channel")) - 1, F.weekday("date")
 
     def one_hot(place: Column, places: int, size: float) -> Column:
@@ -74,7 +88,7 @@ def _features() -> Column:
 
     return array_to_vector(
         F.concat(
-            F.array(F.col("ahead") / HALF_LIFE_DAYS),
+            F.array(F.col("ahead") / HALF_LIFE_DAYS, (F.col("ahead") > -RECENT_DAYS).cast("double")),
             one_hot(channel, len(CHANNELS), 10),
             one_hot(weekday, 7, 1),
             one_hot(channel * 7 + weekday, len(CHANNELS) * 7, 0.5),

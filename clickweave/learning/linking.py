@@ -4,17 +4,16 @@ Every session leaves *clues*: its ad clicks, its place, and the items and catego
 Each clue of an anonymous session points to the known customer who showed it last before, and the one who
 showed it next. So the work is linear in the clues, however many people share a city or a best seller.
 
-To learn what such pointers are worth, the newest device of each customer who has several is treated as if it
-were anonymous. A probability therefore assumes that the device belongs to some known customer at all.
+To learn what such pointers are worth, the newest device of every other customer is put *on trial*: it is treated as
+if it were anonymous. Where it is the customer's only device, nobody known is behind it, as with a true stranger. So
+probabilities allow for strangers, at about the share of customers who have a single device.
 """
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.times import HOUR, micros_between
-from clickweave.learning.outlook import MIN_EXAMPLES
+from clickweave.learning.regression import fit_around
 from clickweave.marts.identity import SESSION_ORDER
 from clickweave.operators.joins import look_up
 from clickweave.operators.ranking import top_per_group
@@ -27,7 +26,9 @@ CLUE_INPUTS = ("gclid", "item_interactions", "country", "city")
 # What a tracker sends when it does not know the city.
 UNKNOWN_CITIES = ("", "(not set)")
 
-PENALTY = 0.001
+# Before any trial, the odds of a customer are its support against that of all others and of a stranger.
+_PRIOR_LOG_ODDS = "ln(support / (device_support - support + 1))"
+PRIOR_TRIALS = 10
 
 _CLUES = {
     "click": "gclid.id",
@@ -35,6 +36,7 @@ _CLUES = {
     "category": "transform(views.item_category, category -> place || '/' || lower(category))",
     "item": "transform(views.item_id, item -> place || '/' || item)",
 }
+_FEATURES = ("ln(support)", "ln(device_support)", "log1p(hours_apart)", *(f"log1p({kind}_pointers)" for kind in _CLUES))
 
 
 def link_devices(attributed: DataFrame) -> DataFrame:
@@ -45,16 +47,11 @@ def link_devices(attributed: DataFrame) -> DataFrame:
     sessions = materialize(attributed.where("fpc_id IS NOT NULL"))
     pairs = materialize(_evidence(_pointers(_sightings(sessions))))
     totals = pairs.groupBy("fpc_id").agg(F.sum("support").alias("device_support"))
-    pairs = look_up(pairs, totals, "fpc_id").withColumn("features", _features())
-
-    trials = pairs.where("owner IS NOT NULL").selectExpr("features", "double(owner = customer_id) AS label")
-    trials = materialize(trials)
-    candidates = pairs.where("owner IS NULL")
-    if min(trials.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()) < MIN_EXAMPLES:
-        scored = candidates.withColumn("probability", F.expr("support / (device_support + 1)"))
-    else:
-        model = GeneralizedLinearRegression(family="binomial", regParam=PENALTY, tol=1e-4, predictionCol="probability")
-        scored = model.fit(trials).transform(candidates)
+    pairs = look_up(pairs, totals, "fpc_id")
+
+    trials, outcome = materialize(pairs.where("owner IS NOT NULL")), "owner = customer_id"
+    model = fit_around(trials, _PRIOR_LOG_ODDS, _FEATURES, outcome, "binomial", prior_examples=PRIOR_TRIALS)
+    scored = model.transform(pairs.where("owner IS NULL")).withColumnRenamed("prediction", "probability")
     best = top_per_group(scored, ["fpc_id"], [F.desc("probability"), "customer_id"], 1)
     return best.select("fpc_id", "customer_id", "probability", *(f"{kind}_pointers" for kind in _CLUES))
 
@@ -69,7 +66,8 @@ def _device_roles(sessions: DataFrame) -> DataFrame:
     newest = (
         devices.where("customer_id IS NOT NULL")
         .groupBy("customer_id")
-        .agg(F.expr("max((first_seen, fpc_id)).fpc_id AS fpc_id"), F.expr("count(*) > 1 AS on_trial"))
+        .agg(F.expr("max((first_seen, fpc_id)).fpc_id AS fpc_id"))
+        .withColumn("on_trial", F.xxhash64("customer_id") % 2 == 0)
     )
     return devices.select("fpc_id").join(newest.drop("customer_id"), "fpc_id", "left").fillna(False)
 
@@ -90,13 +88,18 @@ def _sightings(sessions: DataFrame) -> DataFrame:
 
 
 def _pointers(sightings: DataFrame) -> DataFrame:
-    """For each sighting on an anonymous or trial device, the nearest known customer before it and after it."""
-    is_known = F.isnotnull("owner") & ~F.col("on_trial")
-    known = F.when(is_known, F.struct(F.col("owner").alias("customer_id"), F.col("session_start_at").alias("seen_at")))
+    """For each sighting on an anonymous or trial device, the nearest known customer before it and after it.
+
+    Trial devices are hidden only from each other, so trials cost the anonymous devices no pointer.
+    """
+    owned, on_trial = F.isnotnull("owner"), F.col("on_trial")
+    seen = F.struct(F.col("owner").alias("customer_id"), F.col("session_start_at").alias("seen_at"))
     for side, newest_first in (("before", False), ("after", True)):
         ordering = by_time(["kind", "clue"], *SESSION_ORDER, newest_first=newest_first)
-        sightings = along(sightings, ordering, latest={side: known})
-    return sightings.where(~is_known).selectExpr("*", "inline(array_compact(array(before, after)))")
+        nearest = {side: F.when(owned, seen), f"untried_{side}": F.when(owned & ~on_trial, seen)}
+        sightings = along(sightings, ordering, latest=nearest)
+    neighbours = "if(on_trial, array(untried_before, untried_after), array(before, after))"
+    return sightings.where(on_trial | ~owned).selectExpr("*", f"inline(array_compact({neighbours}))")
 
 
 def _evidence(pointers: DataFrame) -> DataFrame:
@@ -107,8 +110,3 @@ def _evidence(pointers: DataFrame) -> DataFrame:
         (F.min(F.abs(micros_between("seen_at", "session_start_at"))) / HOUR).alias("hours_apart"),
         *(F.count_if(F.col("kind") == kind).alias(f"{kind}_pointers") for kind in _CLUES),
     )
-
-
-def _features() -> Column:
-    counts = (F.log1p(name) for name in ("hours_apart", *(f"{kind}_pointers" for kind in _CLUES)))
-    return array_to_vector(F.array(F.log("support"), F.log("device_support"), *counts))

@@ -4,10 +4,14 @@ A day's revenue is modelled as a baseline with trend and weekly rhythm, plus an
 works on for some days (carry-over), and each further unit buys less than the last (saturation), as in Jin et
 al., "Bayesian Methods for Media Mix Modeling with Carryover and Shape Effects" (2017). The figures are
 associations: they are causal only as far as spend did not itself follow demand.
+
+Among many shapes, one always fits noise a little better than no effect at all. So some weeks take no part in choosing
+the model, and effects are reported only if it clearly beats the model without media on those.
 """
 
 import sys
 from datetime import date
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -17,7 +21,6 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.params import is_real_transaction_id
 from clickweave.functions.times import shard_date, utc_date
-from clickweave.operators.joins import look_up
 from clickweave.operators.ranking import top_per_group
 from clickweave.storage.folders import materialize
 
@@ -28,7 +31,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # the greatest effect is reached, as a multiple of what the campaign spends on an average active day.
 CARRY_OVERS = (0.0, 0.3, 0.5, 0.7, 0.85)
 HALF_SATURATIONS = (0.5, 1.0, 2.0, 4.0)
-CARRY_OVER_DAYS = 28
 
 # The ridge penalties that are tried. The last wins, and every effect is 0, if spend predicts nothing.
 PENALTIES = (0.01, 0.1, 1.0, 10.0, np.inf)
@@ -36,9 +38,17 @@ PENALTIES = (0.01, 0.1, 1.0, 10.0, np.inf)
 # Shapes and penalties are compared on each of this many stretches of days, with a model fitted to the others.
 FOLDS = 5
 
+# One week in this many is kept for the final test, in which the gain must be this many standard errors.
+TEST_WEEK_INTERVAL = 4
+CLEAR_MARGIN = 3
+
+# The chance that any interval misses its effect, shared among all campaigns and shapes.
+ERROR_RATE = 0.05
+
 _FIT = """
-    campaign_id bigint, spend double, incremental_revenue double, marginal_revenue double,
-    carry_over double, half_saturation double, holdout_error double, baseline_error double
+    campaign_id bigint, spend double, incremental_revenue double, revenue_low double, revenue_high double,
+    marginal_revenue double, supported boolean, carry_over double, half_saturation double,
+    selection_error double, holdout_error double, baseline_error double
 """
 
 
@@ -75,33 +85,26 @@ def daily_spend(clicks: DataFrame) -> DataFrame:
 def campaign_effects(spend: DataFrame, revenue: DataFrame) -> DataFrame:
     """Each campaign's spend and ``incremental_revenue`` over the days of ``revenue``, under the best shape.
 
-    ``marginal_return`` is what one more unit of spend would bring. ``holdout_error`` is the root mean square
-    error on unseen days; trust the effects only as far as it is below ``baseline_error``, that without them.
-    Each shape is fitted in a task of its own, on one number per day and campaign.
+    ``holdout_error`` is the root mean square error in the test weeks, and ``baseline_error`` that without media. Unless
+    the gain is clear, no effect is ``supported`` and all are 0. ``revenue_low`` and ``revenue_high`` bound the effects
+    that the data allow; the upper bound is infinite if there are too few days to tell. ``marginal_return`` is what one
+    more unit of spend would bring. Each shape is fitted in a task of its own, on one number per day and campaign.
     """
-    spend = materialize(spend.where("spend > 0"))
-    usual = spend.groupBy("campaign_id").agg(F.avg("spend").alias("usual_spend"))
-    at_work = (
-        look_up(spend, usual, "campaign_id")
-        .withColumn("carry_over", F.explode(F.lit(list(CARRY_OVERS))))
-        .withColumn("lag", F.expr(f"explode(sequence(0, {CARRY_OVER_DAYS}))"))
-        .groupBy("carry_over", "campaign_id", F.date_add("date", "lag").alias("date"))
-        .agg(
-            F.expr("sum(spend / usual_spend * (1 - carry_over) * pow(carry_over, lag)) AS pressure"),
-            F.expr("sum(if(lag = 0, spend, 0)) AS spend"),
-        )
-    )
     fits = (
-        revenue.withColumn("carry_over", F.explode(F.lit(list(CARRY_OVERS))))
-        .join(at_work, ["carry_over", "date"], "left")
-        .withColumns({"day": F.unix_date("date"), "half_saturation": F.explode(F.lit(list(HALF_SATURATIONS)))})
+        spend.where("spend > 0")
+        .unionByName(revenue.withColumn("campaign_id", F.lit(0)), allowMissingColumns=True)
+        .withColumns({"day": F.unix_date("date"), "carry_over": F.explode(F.lit(list(CARRY_OVERS)))})
+        .withColumn("half_saturation", F.explode(F.lit(list(HALF_SATURATIONS))))
         .groupBy("carry_over", "half_saturation")
         .applyInPandas(_fit_shape, _FIT)
     )
-    return top_per_group(fits, ["campaign_id"], ["holdout_error", "carry_over", "half_saturation"], 1).selectExpr(
+    return top_per_group(fits, ["campaign_id"], ["selection_error", "carry_over", "half_saturation"], 1).selectExpr(
         "campaign_id",
         "spend",
         "incremental_revenue",
+        "revenue_low",
+        "revenue_high",
+        "supported",
         "try_divide(incremental_revenue, spend) AS return_on_spend",
         "try_divide(marginal_revenue, spend) AS marginal_return",
         "carry_over",
@@ -113,32 +116,64 @@ def campaign_effects(spend: DataFrame, revenue: DataFrame) -> DataFrame:
 
 def _fit_shape(shape: tuple[float, float], rows: pd.DataFrame) -> pd.DataFrame:
     carry_over, half_saturation = shape
-    revenue = rows.groupby("day").revenue.first()
-    spend = rows.groupby("campaign_id").spend.sum()
-    pressure = rows.pivot(index="day", columns="campaign_id", values="pressure")[spend.index].fillna(0).to_numpy()
-    response = pressure / (pressure + half_saturation)
+    revenue = rows.dropna(subset="revenue").groupby("day").revenue.sum()
+    costs = rows.dropna(subset="spend").groupby(["day", "campaign_id"]).spend.sum().unstack()
+    if revenue.empty or costs.empty:
+        return pd.DataFrame()
     days, target = revenue.index.to_numpy(), revenue.to_numpy()
+    # The day before the first has no spend, so the recurrence starts from nothing.
+    relative = (costs / costs.mean()).reindex(range(rows.day.min() - 1, rows.day.max() + 1)).fillna(0)
+    pressure = relative.ewm(alpha=1 - carry_over, adjust=False).mean().loc[days].to_numpy()
+    response = pressure / (pressure + half_saturation)
     calendar = np.column_stack([days - days.mean(), np.eye(7)[days % 7]])
-
-    def holdout_error(penalty: float) -> float:
-        fold, misses = np.arange(len(days)) * FOLDS // len(days), target.copy()
-        for held in (fold == number for number in np.unique(fold)):
-            baseline, effects = _fit(calendar[~held], response[~held], target[~held], penalty)
-            misses[held] -= calendar[held] @ baseline + response[held] @ effects
-        return float(np.sqrt(np.mean(misses**2)))
-
-    errors = {penalty: holdout_error(penalty) for penalty in reversed(PENALTIES)}
-    _, effects = _fit(calendar, response, target, min(errors, key=errors.get))
-    return spend.reset_index().assign(
-        incremental_revenue=effects * response.sum(axis=0),
-        marginal_revenue=effects * (response * (1 - response)).sum(axis=0),
-        carry_over=carry_over,
-        half_saturation=half_saturation,
-        holdout_error=min(errors.values()),
-        baseline_error=errors[np.inf],
+    weeks = (days - days.min()) // 7
+    tested = weeks % TEST_WEEK_INTERVAL == TEST_WEEK_INTERVAL - 1
+
+    def misses(learned: np.ndarray, judged: np.ndarray, penalty: float) -> np.ndarray:
+        baseline, effects = _fit(calendar[learned], response[learned], target[learned], penalty)
+        return (target - calendar @ baseline - response @ effects)[judged] ** 2
+
+    def selection_error(penalty: float) -> float:
+        folds = (np.arange(len(days)) * FOLDS // len(days) == number for number in range(FOLDS))
+        return sum(misses(~tested & ~fold, ~tested & fold, penalty).sum() for fold in folds)
+
+    errors = {penalty: selection_error(penalty) for penalty in reversed(PENALTIES)}
+    penalty = min(errors, key=errors.get)
+    with_media, without = (misses(~tested, tested, each) for each in (penalty, np.inf))
+    gains = without - with_media
+    supported = len(gains) >= 7 and gains.mean() > CLEAR_MARGIN * gains.std(ddof=1) / np.sqrt(len(gains))
+
+    effects = _fit(calendar, response, target, penalty if supported else np.inf)[1]
+    low, high = _intervals(calendar, response, target, weeks)
+    return pd.DataFrame(
+        {
+            "campaign_id": costs.columns,
+            "spend": costs.reindex(days).sum().to_numpy(),
+            "incremental_revenue": effects * response.sum(axis=0),
+            "revenue_low": np.clip(low, 0, effects * response.sum(axis=0)),
+            "revenue_high": np.maximum(high, effects * response.sum(axis=0)),
+            "marginal_revenue": effects * (response * (1 - response)).sum(axis=0),
+            "supported": supported,
+            "carry_over": carry_over,
+            "half_saturation": half_saturation,
+            "selection_error": errors[penalty],
+            "holdout_error": np.sqrt(with_media.sum() / max(len(gains), 1)),
+            "baseline_error": np.sqrt(without.sum() / max(len(gains), 1)),
+        }
     )
 
 
+def _intervals(calendar: np.ndarray, media: np.ndarray, target: np.ndarray, weeks: np.ndarray) -> np.ndarray:
+    """Bounds on each campaign's revenue, from how its unpenalised estimate moves when one week is left out."""
+    design, campaigns = np.column_stack([media, calendar]), media.shape[1]
+    if len(target) < 2 * design.shape[1]:
+        return np.array([[0], [np.inf]])
+    subsets = [weeks != week for week in np.unique(weeks)]
+    revenues = np.array([np.linalg.lstsq(design[kept], target[kept])[0][:campaigns] for kept in subsets]) * media.sum(0)
+    errors = NormalDist().inv_cdf(1 - ERROR_RATE / 2 / campaigns / len(CARRY_OVERS) / len(HALF_SATURATIONS))
+    return revenues.mean(axis=0) + np.outer([-errors, errors], revenues.std(axis=0) * np.sqrt(len(subsets) - 1))
+
+
 def _fit(calendar: np.ndarray, media: np.ndarray, target: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """Least squares with a free baseline and penalised effects that cannot be negative, by coordinate descent."""
     solver = np.linalg.pinv(calendar)

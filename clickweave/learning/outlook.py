@@ -1,45 +1,60 @@
 """What each customer will do in the next 30 days: buy, stay away, and spend how much.
 
-A model learns from *examples*: customers as they stood on some earlier dates, with what they then did. The
-latest of those dates lies a whole horizon before the cutoff, so nothing from after the cutoff is learned.
+A model learns from *examples*: customers as they stood on some earlier dates, with what they did from then until
+the cutoff, for 30 days at most. It starts from each customer's own past rates and corrects them as far as the examples
+support, so it ranks customers with a week of history as it does with years.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.times import ONE_DAY, utc_date
-from clickweave.storage.folders import Folder
+from clickweave.learning.regression import adding, fit_around
+from clickweave.storage.folders import Folder, materialize
 
 HORIZON_DAYS = 30
 
-# Examples are taken this many days before the cutoff.
-EXAMPLE_AGES = (HORIZON_DAYS, HORIZON_DAYS + 10, HORIZON_DAYS + 20)
+# Examples are taken this many days before the cutoff. Ages beyond the history simply have none.
+EXAMPLE_AGES = (7, 14, 21, 30, 40, 50)
 
-# With fewer examples than this of something happening, or of it not happening, everyone gets the average.
-MIN_EXAMPLES = 10
+# The customers' own past rates weigh like this many examples.
+PRIOR_EXAMPLES = 300
 
-# The ridge penalty has a fixed part, and one that weighs like this many examples and so fades with more data.
-PENALTY = 0.01
-PRIOR_EXAMPLES = 30
-
-# Measures over a customer's days; ``age`` is 1 on the day before the date of the example. Older days fade
-# out rather than add up, so that a measure means the same with two months of history as with twenty.
-_FEATURES = {
+# Measures over a customer's days; ``age`` is 1 on the day before the date of the example.
+_HISTORY = {
     "days_idle": "min(bigint(age))",
     "days_known": "max(least(age, 30))",
     "sessions_30d": "sum(if(age <= 30, sessions, 0))",
     "recent_days": "sum(pow(0.5, age / 7))",
     "active_days": "sum(pow(0.5, age / 30))",
+    "visits": "sum(pow(0.5, age / 30) * sessions)",
     "engaged_sessions": "sum(pow(0.5, age / 30) * engaged)",
     "buying_sessions": "sum(pow(0.5, age / 30) * buying)",
+    "past_value": "sum(value)",
+    "past_sales": "sum(sales)",
+    "past_sales_value": "sum(sales_value)",
 }
-_HISTORY = {**_FEATURES, "past_value": "sum(value)", "past_sales": "sum(sales)", "past_sales_value": "sum(sales_value)"}
+
+# Each measure is scaled up for the days that the site's history lacks, so that it means the same on every date.
+# Logarithms keep a huge shared account from steering the fit.
+_SHARE_SEEN = "(1 - pow(0.5, history / 30))"
+_FEATURES = (
+    "log1p(days_idle)",
+    *(f"log1p({name} * 30 / least(history, 30))" for name in ("days_known", "sessions_30d")),
+    "log1p(recent_days / (1 - pow(0.5, history / 7)))",
+    *(f"log1p({name} / {_SHARE_SEEN})" for name in ("active_days", "engaged_sessions", "buying_sessions")),
+)
+
+# What a customer's own past promises within the horizon. Someone without one is taken to come once a month, and to buy
+# on one visit in five.
+_PRIOR_VISITS = f"horizon * (visits + 0.5) / (30 / ln(2) * {_SHARE_SEEN} + 15)"
+_PRIOR_SALES = f"ln({_PRIOR_VISITS} * (buying_sessions + 1) / (visits + 5))"
+_PRIOR_LOG_ODDS = {"purchased": _PRIOR_SALES, "churned": f"-ln({_PRIOR_VISITS})"}
+
 _OUTCOMES = {
     "purchased": "count_if(ahead AND buying > 0) > 0",
     "churned": "count_if(ahead) = 0",
@@ -51,10 +66,9 @@ _OUTCOMES = {
 def standings(attributed: DataFrame, cutoff: date, example_ages: Sequence[int] = EXAMPLE_AGES) -> DataFrame:
     """Each known customer's history and outcomes as of ``cutoff`` and, marked ``is_example``, of earlier dates.
 
-    ``attributed`` comes from ``identity.attribute_sessions``.
+    ``attributed`` comes from ``identity.attribute_sessions``. ``history`` is the number of days that the site had been
+    observed by then, and ``horizon`` the number that the outcomes cover. An example's never reach the cutoff.
     """
-    if min(example_ages) < HORIZON_DAYS:
-        raise ValueError(f"an example younger than {HORIZON_DAYS} days would show what happens after the cutoff")
     days = attributed.groupBy("customer_id", utc_date("session_start_at").alias("day")).agg(
         F.count("*").alias("sessions"),
         F.expr("count_if(session_engaged = 1) AS engaged"),
@@ -63,45 +77,39 @@ def standings(attributed: DataFrame, cutoff: date, example_ages: Sequence[int] =
         F.expr("sum(greatest(transaction_value, 0)) AS sales_value"),
         F.expr("zeroifnull(sum(transaction_value)) AS value"),
     )
+    days = materialize(days)
+    (first_day,) = days.agg(F.min("day")).first()
+    until_cutoff = F.nullif(F.datediff(F.lit(cutoff), "as_of"), F.lit(0))
     # A customer has one row per day here. Bringing those together first keeps their copies off the network.
     return (
         days.repartition("customer_id")
         .withColumn("as_of", F.explode(F.lit([cutoff - age * ONE_DAY for age in (0, *example_ages)])))
-        .selectExpr("*", "datediff(as_of, day) AS age", f"age BETWEEN {1 - HORIZON_DAYS} AND 0 AS ahead")
-        .groupBy("customer_id", "as_of")
+        .withColumn("horizon", F.least(until_cutoff, F.lit(HORIZON_DAYS)))
+        .selectExpr("*", "datediff(as_of, day) AS age", "age BETWEEN 1 - horizon AND 0 AS ahead")
+        .groupBy("customer_id", "as_of", "horizon")
         .agg(
             *(F.expr(f"{measure} FILTER (WHERE age > 0) AS {name}") for name, measure in _HISTORY.items()),
             *(F.expr(f"{measure} AS {name}") for name, measure in _OUTCOMES.items()),
         )
         .where("days_idle IS NOT NULL")
-        .withColumn("is_example", F.col("as_of") < cutoff)
+        .withColumns({"history": F.datediff("as_of", F.lit(first_day)), "is_example": F.col("as_of") < cutoff})
     )
 
 
 def fit_chance(examples: DataFrame, outcome: str) -> PipelineModel:
     """A logistic model whose ``prediction`` is the chance of ``purchased`` or of ``churned``."""
-    total, happened = examples.selectExpr("count(*)", f"count_if({outcome})").first()
-    if min(happened, total - happened) < MIN_EXAMPLES:
-        return PipelineModel([_adding(f"{(happened + 1) / (total + 2)}D AS prediction")])
-    return PipelineModel(_regression(examples, outcome, "binomial", "prediction"))
+    return _fit(examples, _PRIOR_LOG_ODDS[outcome], outcome, "binomial", "prediction")
 
 
-def fit_value(examples: DataFrame, prior_sales: int = 5) -> PipelineModel:
+def fit_value(examples: DataFrame, current: DataFrame, prior_sales: int = 5) -> PipelineModel:
     """A model whose ``prediction`` is the revenue to expect: a Poisson count of sales times their usual value.
 
-    A customer's usual value starts at everyone's, with the weight of ``prior_sales`` sales.
+    A customer's usual value starts at that of all ``current`` customers, with the weight of ``prior_sales`` sales.
     """
-    buyers, mean_sales, mean_value = examples.selectExpr(
-        "count_if(actual_sales > 0)",
-        "zeroifnull(avg(actual_sales))",
-        "zeroifnull(try_divide(sum(past_sales_value), sum(past_sales)))",
-    ).first()
-    if buyers < MIN_EXAMPLES:
-        counting = [_adding(f"{mean_sales}D AS expected_sales")]
-    else:
-        counting = _regression(examples, "actual_sales", "poisson", "expected_sales")
+    (mean_value,) = current.selectExpr("zeroifnull(try_divide(sum(past_sales_value), sum(past_sales)))").first()
+    counting = _fit(examples, _PRIOR_SALES, "actual_sales", "poisson", "expected_sales")
     usual_value = f"(past_sales_value + {prior_sales * mean_value}D) / (past_sales + {prior_sales})"
-    return PipelineModel([*counting, _adding(f"expected_sales * {usual_value} AS prediction")])
+    return PipelineModel([*counting.stages, adding(f"expected_sales * {usual_value} AS prediction")])
 
 
 def store_model(model: PipelineModel, folder: Folder) -> PipelineModel:
@@ -110,24 +118,6 @@ def store_model(model: PipelineModel, folder: Folder) -> PipelineModel:
     return PipelineModel.load(folder.path)
 
 
-def _adding(*columns: str) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
-
-
-def _regression(examples: DataFrame, outcome: str, family: str, prediction: str) -> list[Transformer]:
-    """The stages of a fitted linear model.
-
-    Logarithms keep a huge shared account from steering the fit, and no measure counts for more than the greatest
-    among the examples, so the model never extrapolates.
-    """
-    count, *greatest = examples.agg(F.count("*"), *map(F.max, _FEATURES)).first()
-    inputs = [
-        _adding(*(f"log1p(least({name}, {top}D)) AS log_{name}" for name, top in zip(_FEATURES, greatest))),
-        VectorAssembler(inputCols=[f"log_{name}" for name in _FEATURES], outputCol="features"),
-    ]
-    # Reweighted least squares needs a handful of passes over the examples, where gradient descent needs dozens.
-    regression = GeneralizedLinearRegression(
-        family=family, regParam=PENALTY + PRIOR_EXAMPLES / count, tol=1e-4, predictionCol=prediction
-    )
-    labelled = PipelineModel(inputs).transform(examples).withColumn("label", F.col(outcome).cast("double"))
-    return [*inputs, regression.fit(labelled)]
+def _fit(examples: DataFrame, prior: str, outcome: str, family: str, prediction: str) -> PipelineModel:
+    options = {"prior_examples": PRIOR_EXAMPLES, "weight": f"horizon / {HORIZON_DAYS}", "prediction": prediction}
+    return fit_around(examples, prior, _FEATURES, outcome, family, **options)

@@ -5,95 +5,99 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.defaults import CUTOFF, START_DATE, TODAY
 from clickweave.functions.times import ONE_DAY, midnight
 from clickweave.learning import forecast, linking, media_mix, outlook, recommendations, segments
 from clickweave.marts import customers
 from clickweave.marts.loading import load_attributed, load_sessions, load_staged
 from clickweave.marts.sessions import INTERACTIONS
 from clickweave.operators.similarity import similar_sets
-from clickweave.sources.inputs import distinct_clicks, read_input
+from clickweave.sources.inputs import Data, Dataset, distinct_clicks, read_input
 from clickweave.storage.folders import materialize, output_folder
 from clickweave.storage.tables import publish
 
 
 def purchase_propensity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession, data: Data, output_dir: str | None = None, cutoff: date | None = None
 ) -> DataFrame:
     """Each customer's chance of buying in the 30 days from ``cutoff``, scored with a stored model."""
-    scored = _score_chance(spark, data_dir, output_dir, cutoff, "purchased")
+    scored = _score_chance(spark, data, output_dir, cutoff, "purchased")
     return scored.selectExpr("customer_id", "sessions_30d", "purchased", "prediction AS score")
 
 
 def customer_churn_risk(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession, data: Data, output_dir: str | None = None, cutoff: date | None = None
 ) -> DataFrame:
     """Each customer's chance of not coming back in the 30 days from ``cutoff``, scored with a stored model."""
-    scored = _score_chance(spark, data_dir, output_dir, cutoff, "churned")
+    scored = _score_chance(spark, data, output_dir, cutoff, "churned")
     return scored.selectExpr("customer_id", "days_idle", "churned", "prediction AS risk")
 
 
-def customer_value_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def customer_value_forecast(spark: SparkSession, data: Data, cutoff: date | None = None) -> DataFrame:
     """The revenue to expect from each customer in the 30 days from ``cutoff``."""
-    examples, current = _standings(spark, data_dir, cutoff)
-    scored = outlook.fit_value(examples).transform(current)
+    examples, current = _standings(spark, data, cutoff)
+    scored = outlook.fit_value(examples, current).transform(current)
     return scored.selectExpr("customer_id", "past_value", "actual_value", "prediction AS predicted_value")
 
 
-def customer_segments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
-) -> DataFrame:
+def customer_segments(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Each customer in one of five behavioural segments, whose sizes and centres are stored."""
-    measures = customers.total_measures() | customers.recency_measures(today)
-    attributed = load_attributed(spark, data_dir, today=today)
+    data = Dataset.of(data)
+    measures = customers.total_measures() | customers.recency_measures(data.today)
+    attributed = load_attributed(spark, data)
     profiles = materialize(customers.per_customer(attributed, {name: measures[name] for name in segments.MEASURES}))
     assigned = segments.assign_segments(profiles)
     publish(segments.describe_segments(assigned), output_folder(spark, output_dir) / "segments")
     return assigned.drop("point")
 
 
-def similar_customers(spark: SparkSession, data_dir: str, min_recall: float = 0.95) -> DataFrame:
+def similar_customers(spark: SparkSession, data: Data) -> DataFrame:
     """Up to five look-alikes per customer with three viewed items or more: those with a Jaccard of at least 0.25."""
-    history = recommendations.item_history(load_attributed(spark, data_dir, INTERACTIONS))
+    history = recommendations.item_history(load_attributed(spark, data, INTERACTIONS))
     members = materialize(history.selectExpr("customer_id AS owner", "item_id AS item"))
-    found = similar_sets(members, threshold=0.25, partners=5, min_size=3, min_recall=min_recall)
+    found = similar_sets(members, threshold=0.25, partners=5, min_size=3)
     return found.toDF("customer_id", "other_customer_id", "shared_items", "jaccard")
 
 
 def item_recommendations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession, data: Data, output_dir: str | None = None, cutoff: date | None = None
 ) -> DataFrame:
     """Store ten new items to recommend to each customer, learned from the sessions before ``cutoff``."""
-    earlier = load_attributed(spark, data_dir, INTERACTIONS).where(F.col("session_start_at") < midnight(cutoff))
+    cutoff = cutoff or Dataset.of(data).cutoff
+    earlier = load_attributed(spark, data, INTERACTIONS).where(F.col("session_start_at") < midnight(cutoff))
     recommended = recommendations.recommend(recommendations.item_history(earlier))
     return publish(recommended, output_folder(spark, output_dir) / "recommendations")
 
 
-def channel_sessions_forecast(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def channel_sessions_forecast(spark: SparkSession, data: Data) -> DataFrame:
     """Each channel's sessions in the last two finished weeks, as forecast from the days before them."""
-    last_known = today - (forecast.FORECAST_DAYS + 1) * ONE_DAY
-    return forecast.forecast_sessions(load_sessions(spark, data_dir, today=today), last_known)
+    data = Dataset.of(data)
+    last_known = data.today - (forecast.FORECAST_DAYS + 1) * ONE_DAY
+    return forecast.forecast_sessions(load_sessions(spark, data), last_known)
 
 
-def anonymous_device_linking(spark: SparkSession, data_dir: str) -> DataFrame:
+def anonymous_device_linking(spark: SparkSession, data: Data) -> DataFrame:
     """The known customer that a device without any sign-in most likely belongs to, and how likely that is."""
-    return linking.link_devices(load_attributed(spark, data_dir, *linking.CLUE_INPUTS, keep_unowned=True))
+    return linking.link_devices(load_attributed(spark, data, *linking.CLUE_INPUTS, keep_unowned=True))
 
 
-def media_mix_model(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def media_mix_model(spark: SparkSession, data: Data) -> DataFrame:
     """The extra revenue of each paid campaign, estimated from daily spend with carry-over and saturation."""
-    spend = media_mix.daily_spend(distinct_clicks(read_input(spark, data_dir, "ad_clicks")))
-    revenue = media_mix.daily_revenue(load_staged(spark, data_dir, today=today), START_DATE, today - ONE_DAY)
+    data = Dataset.of(data)
+    spend = media_mix.daily_spend(distinct_clicks(read_input(spark, data, "ad_clicks")))
+    revenue = media_mix.daily_revenue(load_staged(spark, data), data.start_date, data.today - ONE_DAY)
     return media_mix.campaign_effects(spend, revenue)
 
 
-def _standings(spark: SparkSession, data_dir: str, cutoff: date) -> tuple[DataFrame, DataFrame]:
+def _standings(spark: SparkSession, data: Data, cutoff: date | None) -> tuple[DataFrame, DataFrame]:
     """The examples to learn from, and the customers to score."""
-    standings = materialize(outlook.standings(load_attributed(spark, data_dir, "session_engaged"), cutoff))
+    cutoff = cutoff or Dataset.of(data).cutoff
+    standings = materialize(outlook.standings(load_attributed(spark, data, "session_engaged"), cutoff))
     return standings.where("is_example"), standings.where("NOT is_example")
 
 
-def _score_chance(spark: SparkSession, data_dir: str, output_dir: str | None, cutoff: date, outcome: str) -> DataFrame:
-    examples, current = _standings(spark, data_dir, cutoff)
+def _score_chance(
+    spark: SparkSession, data: Data, output_dir: str | None, cutoff: date | None, outcome: str
+) -> DataFrame:
+    examples, current = _standings(spark, data, cutoff)
     folder = output_folder(spark, output_dir) / f"{outcome}_model"
     return outlook.store_model(outlook.fit_chance(examples, outcome), folder).transform(current)

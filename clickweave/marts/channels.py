@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.channels import channel_grouping
 from clickweave.functions.params import param_string
 from clickweave.functions.times import each_day, utc_date
+from clickweave.storage.folders import materialize
 
 # A session counts as engaged at each of these levels if it has strictly more seconds of engagement.
 ENGAGEMENT_SECONDS = (10, 30)
@@ -41,13 +42,16 @@ def tag_channels(staged: DataFrame) -> DataFrame:
     return used.select(*tags, channel_grouping(*tags).alias("channel"), F.col("count").alias("events"))
 
 
-def daily_sessions(sessions: DataFrame, first: date, last: date) -> DataFrame:
+def daily_sessions(sessions: DataFrame, first: date | None, last: date) -> DataFrame:
     """Sessions per ``channel`` and ``date`` from ``first`` through ``last``, with 0 on days without any.
 
-    ``first_date`` is the day of the channel's first session ever.
+    ``first_date`` is the day of the channel's first session ever. Without ``first``, days start at the site's first.
     """
     channel = F.col("session_channel_grouping").alias("channel")
     counts = sessions.groupBy(channel, utc_date("session_start_at").alias("date")).count()
+    if first is None:
+        counts = materialize(counts)
+        first = counts.agg(F.min("date")).first()[0] or last
     calendars = counts.groupBy("channel").agg(
         F.expr("map_from_entries(collect_list((date, count))) AS counts"), F.min("date").alias("first_date")
     )

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.times import utc_date, utc_wall_clock
 from clickweave.marts import schemas
-from clickweave.marts.identity import SESSION_ORDER
+from clickweave.marts.identity import OUTCOME_COLUMNS, SESSION_ORDER
 from clickweave.operators.ranking import most_frequent, top_per_group
+from clickweave.storage.folders import materialize
 
 # Session ages in days that each recency column counts, both ends included.
 RECENCY_BUCKETS = {"sessions_1d_7d": (0, 7), "sessions_7d_30d": (8, 30), "sessions_30d_90d": (31, 90)}
@@ -35,13 +36,20 @@ TOTAL_INPUTS = (
     "user_channel_grouping",
 )
 
+# The session columns that a profile reads besides ids, start, channel and purchases.
+PROFILE_INPUTS = (*TOTAL_INPUTS, *DEVICE_ATTRIBUTES, "item_interactions")
+
 
 def customer_profiles(attributed: DataFrame, today: date) -> DataFrame:
-    """The ``dim_customer`` table. ``attributed`` is read three times, for different columns."""
-    measures = per_customer(attributed, total_measures() | recency_measures(today) | first_last_measures())
+    """The ``dim_customer`` table. ``attributed`` serves three aggregations, so it is computed once and stored."""
+    sessions = materialize(attributed.select("customer_id", *SESSION_ORDER, *OUTCOME_COLUMNS, *PROFILE_INPUTS))
+    measures = total_measures() | recency_measures(today) | first_last_measures()
+    # Device types are counted for the most frequent one anyway, which spares the shuffle of a distinct count.
+    del measures["devices"]
     return (
-        measures.join(usual_attributes(attributed), "customer_id")
-        .join(top_items(attributed), "customer_id")
+        per_customer(sessions, measures)
+        .join(usual_attributes(sessions, devices="device"), "customer_id")
+        .join(top_items(sessions), "customer_id")
         .select(*schemas.DIM_CUSTOMER)
     )
 
@@ -112,10 +120,10 @@ def first_last_measures() -> dict[str, Column]:
     }
 
 
-def usual_attributes(attributed: DataFrame) -> DataFrame:
+def usual_attributes(attributed: DataFrame, **varieties: str) -> DataFrame:
     """The device type, operating system and browser that most of each customer's sessions have."""
     columns = {f"{name}_most_freq": name for name in DEVICE_ATTRIBUTES}
-    return most_frequent(attributed, ["customer_id"], columns)
+    return most_frequent(attributed, ["customer_id"], columns, varieties)
 
 
 def top_items(attributed: DataFrame, k: int = TOP_ITEMS, sessions: int = ITEM_SESSIONS) -> DataFrame:

@@ -1,42 +1,68 @@
-"""Staged events and sessions computed straight from a data folder: the inputs of the ready-made queries."""
+"""The inputs of the ready-made queries: computed from the events of a data folder, or read from a warehouse."""
 
+import logging
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweave.defaults import START_DATE, TODAY
 from clickweave.marts import identity, sessions, staging
-from clickweave.sources.inputs import read_input
+from clickweave.marts.warehouse import Warehouse
+from clickweave.sources.inputs import Data, Dataset, read_input
 from clickweave.sources.schemas import SESSION_EVENT
-from clickweave.storage.folders import materialize
+from clickweave.storage.folders import Folder, materialize
 
-# The session columns that nearly every customer report reads.
-OUTCOME_COLUMNS = ("session_channel_grouping", "transactions", "transaction_value")
+log = logging.getLogger(__name__)
 
 
-def load_staged(spark: SparkSession, data_dir: str, table: str = "web_events", today: date = TODAY) -> DataFrame:
-    """The staged events of one of the folder's event tables, with all source columns."""
-    return staging.stage(read_input(spark, data_dir, table), START_DATE, today)
+def stored_tables(spark: SparkSession, data: Data, *needed: str) -> Warehouse | None:
+    """A snapshot of the dataset's warehouse, which must hold the ``needed`` tables, or ``None`` if it names none."""
+    path = Dataset.of(data).warehouse
+    if path is None:
+        return None
+    warehouse = Warehouse(Folder(spark, path)).snapshot()
+    if missing := [name for name in needed if not warehouse.table(name).exists()]:
+        raise FileNotFoundError(f"{path} has no published {' or '.join(missing)}")
+    return warehouse
 
 
-def load_sessions(
-    spark: SparkSession, data_dir: str, whole_lists: Sequence[str] = (), today: date = TODAY
-) -> DataFrame:
-    """Session facts in which only ``whole_lists`` are built in full; see ``sessions.summarize``."""
-    staged = staging.stage(read_input(spark, data_dir, "web_events", SESSION_EVENT), START_DATE, today)
-    return sessions.session_facts(sessions.group_sessions(staged, whole_lists))
+def load_staged(spark: SparkSession, data: Data, table: str = "web_events", schema: str | None = None) -> DataFrame:
+    """The staged events of one of the folder's event tables. Warns if the dates leave out the whole export."""
+    data, events = Dataset.of(data), read_input(spark, data, table, schema)
+    if table == "web_events" and events.where(staging.in_shards(data.start_date, data.today)).isEmpty():
+        log.warning("%s has no events in the shards from %s to %s", data.folder, data.start_date, data.today)
+    return staging.stage(events, data.start_date, data.today)
 
 
-def load_attributed(
-    spark: SparkSession, data_dir: str, *columns: str, keep_unowned: bool = False, today: date = TODAY
-) -> DataFrame:
+def load_sessions(spark: SparkSession, data: Data, whole_lists: Sequence[str] = ()) -> DataFrame:
+    """Session facts in which at least ``whole_lists`` are built in full; see ``sessions.summarize``."""
+    if stored := stored_tables(spark, data, "fct_sessions"):
+        return stored.read("fct_sessions")
+    return sessions.session_facts(sessions.group_sessions(load_staged(spark, data, schema=SESSION_EVENT), whole_lists))
+
+
+def load_identities(spark: SparkSession, data: Data, lists: Sequence[str] = ("gclid", "transaction_id")) -> DataFrame:
+    """The identity table, in which the devices and at least these ``lists`` are complete."""
+    if stored := stored_tables(spark, data, "dim_customer_identity"):
+        return stored.read("dim_customer_identity")
+    return identity.customer_identities(load_sessions(spark, data, lists))
+
+
+def load_owners(spark: SparkSession, data: Data) -> DataFrame:
+    """The customer that each device belongs to."""
+    if stored := stored_tables(spark, data, "dim_customer_identity"):
+        return stored.device_owners()
+    return identity.device_owners(identity.links_from_sessions(load_sessions(spark, data)))
+
+
+def load_attributed(spark: SparkSession, data: Data, *columns: str, keep_unowned: bool = False) -> DataFrame:
     """Sessions credited to customers, with their ids, start, channel and purchases, and ``columns``.
 
-    The sessions serve twice, to find the owners and to be credited, so they are built once and stored.
+    Without a warehouse the sessions serve twice, to find the owners and to be credited, so they are stored first.
     """
-    whole_lists = [name for name in columns if name in sessions.LISTS]
-    built = load_sessions(spark, data_dir, whole_lists, today)
-    stored = materialize(built.select("customer_id", *identity.SESSION_ORDER, *OUTCOME_COLUMNS, *columns))
-    owners = identity.device_owners(identity.links_from_sessions(stored))
-    return identity.attribute_sessions(stored, owners, keep_unowned=keep_unowned)
+    built = load_sessions(spark, data, [name for name in columns if name in sessions.LISTS])
+    needed = built.select("customer_id", *identity.SESSION_ORDER, *identity.OUTCOME_COLUMNS, *columns)
+    if Dataset.of(data).warehouse:
+        return identity.attribute_sessions(needed, load_owners(spark, data), keep_unowned=keep_unowned)
+    needed = materialize(needed)
+    owners = identity.device_owners(identity.links_from_sessions(needed))
+    return identity.attribute_sessions(needed, owners, keep_unowned=keep_unowned)

@@ -1,14 +1,12 @@
 """The core model as ready-made queries over a data folder. Each starts from the raw events."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweave.defaults import TODAY
 from clickweave.marts import channels, customers, identity, sessions, staging
-from clickweave.marts.loading import OUTCOME_COLUMNS, load_attributed, load_sessions, load_staged
+from clickweave.marts.loading import load_attributed, load_identities, load_owners, load_sessions, load_staged
 from clickweave.marts.warehouse import Warehouse, with_session_date
 from clickweave.quality import assertions
+from clickweave.sources.inputs import Data, Dataset
 from clickweave.storage.folders import output_folder
 
 STAGED_COLUMNS = (
@@ -22,110 +20,109 @@ STAGED_COLUMNS = (
 )
 
 
-def stage_events(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def stage_events(spark: SparkSession, data: Data) -> DataFrame:
     """Events of the daily shards with device id, session id and traffic type, without staff traffic."""
-    return load_staged(spark, data_dir, today=today).select(*STAGED_COLUMNS)
+    return load_staged(spark, data).select(*STAGED_COLUMNS)
 
 
-def event_param_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_param_lookup(spark: SparkSession, data: Data) -> DataFrame:
     """Staged events with their key-value parameters as typed columns."""
-    return staging.flatten_params(load_staged(spark, data_dir))
+    return staging.flatten_params(load_staged(spark, data))
 
 
-def channel_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_grouping(spark: SparkSession, data: Data) -> DataFrame:
     """Every source, medium and campaign combination in use, and the channel it falls in."""
-    return channels.tag_channels(load_staged(spark, data_dir))
+    return channels.tag_channels(load_staged(spark, data))
 
 
-def session_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_identifiers(spark: SparkSession, data: Data) -> DataFrame:
     """Each session's newest 100 customer, ad click and transaction ids."""
-    return sessions.ranked_identifiers(load_staged(spark, data_dir))
+    return sessions.ranked_identifiers(load_staged(spark, data))
 
 
-def first_channel_session(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_channel_session(spark: SparkSession, data: Data) -> DataFrame:
     """The source, medium and campaign that each session began with."""
-    return sessions.first_channels(load_staged(spark, data_dir))
+    return sessions.first_channels(load_staged(spark, data))
 
 
-def session_item_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_item_interactions(spark: SparkSession, data: Data) -> DataFrame:
     """Each session's newest 100 item views and cart additions."""
-    return sessions.ranked_interactions(load_staged(spark, data_dir))
+    return sessions.ranked_interactions(load_staged(spark, data))
 
 
-def sessions_grouped(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sessions_grouped(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Store one row per session: identifiers, engagement, attributes, first channel, conversions, items."""
-    grouped = sessions.group_sessions(load_staged(spark, data_dir))
+    grouped = sessions.group_sessions(load_staged(spark, data))
     return _store("sessions_grouped", with_session_date(grouped), output_dir)
 
 
-def fct_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fct_sessions(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Store the session fact table, with each session's source, medium, campaign and channel."""
-    return _store("fct_sessions", with_session_date(load_sessions(spark, data_dir, sessions.LISTS)), output_dir)
+    return _store("fct_sessions", with_session_date(load_sessions(spark, data, sessions.LISTS)), output_dir)
 
 
-def fct_channel_performance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fct_channel_performance(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Store users, sessions, engagement, subscriptions and revenue per day, source, medium and channel."""
-    performance = channels.channel_performance(load_sessions(spark, data_dir))
+    performance = channels.channel_performance(load_sessions(spark, data))
     return _store("fct_channel_performance", performance, output_dir)
 
 
-def dim_customer_identity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dim_customer_identity(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Store each customer's devices, ad click ids and transaction ids, with when each was last seen."""
-    identities = identity.customer_identities(load_sessions(spark, data_dir, ["gclid", "transaction_id"]))
-    return _store("dim_customer_identity", identities, output_dir)
+    return _store("dim_customer_identity", load_identities(spark, data), output_dir)
 
 
-def device_customer_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_customer_mapping(spark: SparkSession, data: Data) -> DataFrame:
     """The customer that each device belongs to, leaving out devices shared by more than three."""
-    return identity.device_owners(identity.links_from_sessions(load_sessions(spark, data_dir)))
+    return load_owners(spark, data)
 
 
-def sessions_with_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def sessions_with_customer(spark: SparkSession, data: Data) -> DataFrame:
     """Every session on a known device, anonymous ones too, credited to its customer and numbered."""
-    numbered = identity.number_sessions(load_attributed(spark, data_dir))
-    return numbered.select(
-        *sessions.SESSION_KEY, "customer_id", "session_number", "signed_in", "session_start_at", *OUTCOME_COLUMNS
-    )
+    numbered = identity.number_sessions(load_attributed(spark, data))
+    credit = ("customer_id", "session_number", "signed_in")
+    return numbered.select(*sessions.SESSION_KEY, *credit, "session_start_at", *identity.OUTCOME_COLUMNS)
 
 
-def customer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Each customer's lifetime sessions, engagement, subscriptions, purchases and acquisition."""
-    attributed = load_attributed(spark, data_dir, *customers.TOTAL_INPUTS, "device")
+    attributed = load_attributed(spark, data, *customers.TOTAL_INPUTS, "device")
     return customers.per_customer(attributed, customers.total_measures())
 
 
-def customer_recency(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def customer_recency(spark: SparkSession, data: Data) -> DataFrame:
     """Each customer's sessions of the last 7, 30 and 90 days, and days since the last visit and purchase."""
-    return customers.per_customer(load_attributed(spark, data_dir, today=today), customers.recency_measures(today))
+    data = Dataset.of(data)
+    return customers.per_customer(load_attributed(spark, data), customers.recency_measures(data.today))
 
 
-def customer_first_last(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_first_last(spark: SparkSession, data: Data) -> DataFrame:
     """Each customer's first and last device type and channel, and last system and browser."""
-    attributed = load_attributed(spark, data_dir, *customers.DEVICE_ATTRIBUTES)
+    attributed = load_attributed(spark, data, *customers.DEVICE_ATTRIBUTES)
     return customers.per_customer(attributed, customers.first_last_measures())
 
 
-def most_freq_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_freq_value(spark: SparkSession, data: Data) -> DataFrame:
     """Each customer's most frequent device type, system and browser, null counting as a value."""
-    return customers.usual_attributes(load_attributed(spark, data_dir, *customers.DEVICE_ATTRIBUTES))
+    return customers.usual_attributes(load_attributed(spark, data, *customers.DEVICE_ATTRIBUTES))
 
 
-def customer_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_top_items(spark: SparkSession, data: Data) -> DataFrame:
     """Each customer's five last viewed items, most viewed items and most viewed categories."""
-    return customers.top_items(load_attributed(spark, data_dir, sessions.INTERACTIONS))
+    return customers.top_items(load_attributed(spark, data, sessions.INTERACTIONS))
 
 
-def dim_customer(spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY) -> DataFrame:
+def dim_customer(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Store the customer profile table: visits, recency, value, usual attributes and top items."""
-    inputs = (*customers.TOTAL_INPUTS, *customers.DEVICE_ATTRIBUTES, sessions.INTERACTIONS)
-    profiles = customers.customer_profiles(load_attributed(spark, data_dir, *inputs, today=today), today)
+    data = Dataset.of(data)
+    profiles = customers.customer_profiles(load_attributed(spark, data, *customers.PROFILE_INPUTS), data.today)
     return _store("dim_customer", profiles, output_dir)
 
 
 def _store(table: str, rows: DataFrame, output_dir: str | None) -> DataFrame:
     """Rewrite a core table, run its data tests, and return the stored rows."""
     warehouse = Warehouse(output_folder(rows.sparkSession, output_dir))
-    warehouse.table(table).rewrite(rows)
+    warehouse.replace(table, rows)
     stored = warehouse.read(table)
     assertions.report({table: stored})
     return stored

@@ -1,2 +1,3 @@
-WITH attributed AS (SELECT * FROM @attributed_sessions)
+WITH attributed AS (SELECT * FROM @attributed_sessions),
+clock AS (SELECT DATE '2021-05-01' AS today)
 SELECT * FROM @profile_rules

@@ -1,6 +1,6 @@
--- The profile of each customer of relation attributed.
+-- The profile of each customer of relation attributed, on the day that relation clock holds.
 WITH aged AS (
-    SELECT *, DATE '2021-05-01' - session_start_at::DATE AS age,
+    SELECT *, (SELECT today FROM clock) - session_start_at::DATE AS age,
         count(*) OVER (PARTITION BY customer_id, device) AS device_uses,
         count(*) OVER (PARTITION BY customer_id, os) AS os_uses,
         count(*) OVER (PARTITION BY customer_id, browser) AS browser_uses,

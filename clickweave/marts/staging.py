@@ -5,7 +5,7 @@ Everything here works row by row, so it applies to batch and streaming DataFrame
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.params import param_int, param_string, repeats_key
@@ -36,13 +36,17 @@ def visitor_events(events: DataFrame) -> DataFrame:
     ).where(~F.col("traffic_type").isin(*STAFF_TRAFFIC_TYPES))
 
 
-def stage(events: DataFrame, start_date: date, today: date) -> DataFrame:
-    """``visitor_events`` of the shards from ``start_date`` through ``today``, with all source columns.
+def in_shards(first: date, last: date) -> Column:
+    """Whether an event lies in the shards of these days or between them.
 
     Shard names are compared as text, which prunes shard folders and leaves out unfinished intraday shards.
     """
-    in_range = F.col("table_suffix").between(shard_suffix(start_date), shard_suffix(today))
-    return visitor_events(events.where(in_range))
+    return F.col("table_suffix").between(shard_suffix(first), shard_suffix(last))
+
+
+def stage(events: DataFrame, start_date: date, today: date) -> DataFrame:
+    """``visitor_events`` of the shards from ``start_date`` through ``today``, with all source columns."""
+    return visitor_events(events.where(in_shards(start_date, today)))
 
 
 def create_staged_view(events: DataFrame, start_date: date, today: date, name: str = "staged_events") -> None:

@@ -1,6 +1,6 @@
-"""Where the five core tables are stored."""
+"""Where the five core tables are stored, and which copy of each is published."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,6 +14,9 @@ from clickweave.storage.tables import PartitionedTable, Table, ddl
 
 SESSION_DATE = "session_date"
 
+# The tables that have a folder for each day, and the column that holds the day.
+_DAY_COLUMNS = {"sessions_grouped": SESSION_DATE, "fct_sessions": SESSION_DATE, "fct_channel_performance": "date"}
+
 
 @dataclass(frozen=True)
 class Days:
@@ -45,39 +48,88 @@ def with_session_date(sessions: DataFrame) -> DataFrame:
     return sessions.withColumn(SESSION_DATE, utc_date("session_start_at"))
 
 
+@dataclass(frozen=True)
 class Warehouse:
-    """The core tables, each in a folder of its name under one root."""
-
-    def __init__(self, root: Folder):
-        self.root = root
-        self.sessions_grouped = DailyTable(root / "sessions_grouped", schemas.SESSIONS_GROUPED)
-        self.fct_sessions = DailyTable(root / "fct_sessions", schemas.FCT_SESSIONS)
-        self.dim_customer_identity = Table(root / "dim_customer_identity", ddl(schemas.DIM_CUSTOMER_IDENTITY))
-        self.dim_customer = Table(root / "dim_customer", ddl(schemas.DIM_CUSTOMER))
-        self.fct_channel_performance = DailyTable(
-            root / "fct_channel_performance", schemas.FCT_CHANNEL_PERFORMANCE, "date"
-        )
+    """The core tables under one root. Each has two folders, ``<name>/a`` and ``<name>/b``, of which one is published.
+
+    A table is rebuilt in its other folder. One numbered note in ``_attempts`` then publishes any number of tables at
+    once, so readers get all old tables or all new ones. A ``snapshot`` keeps to the note that is the latest when it is
+    taken; otherwise every call looks at the latest anew.
+    """
+
+    root: Folder
+    _pinned: Mapping | None = None
+
+    sessions_grouped = property(lambda self: self.table("sessions_grouped"))
+    fct_sessions = property(lambda self: self.table("fct_sessions"))
+    dim_customer_identity = property(lambda self: self.table("dim_customer_identity"))
+    dim_customer = property(lambda self: self.table("dim_customer"))
+    fct_channel_performance = property(lambda self: self.table("fct_channel_performance"))
 
     def table(self, name: str) -> Table:
+        """The published copy of a table. One that was never published does not exist, and reads as empty."""
         if name not in schemas.TABLES:
             raise ValueError(f"unknown table '{name}': choose from {', '.join(schemas.TABLES)}")
-        return getattr(self, name)
+        folder, columns = self.root / name / self._copy(name)["folder"], schemas.TABLES[name]
+        return DailyTable(folder, columns, _DAY_COLUMNS[name]) if name in _DAY_COLUMNS else Table(folder, ddl(columns))
 
     def read(self, name: str) -> DataFrame:
         """A stored table with its declared columns in their declared order."""
         return self.table(name).read().selectExpr(*schemas.TABLES[name])
 
+    def snapshot(self) -> "Warehouse":
+        return Warehouse(self.root, self._latest())
+
+    def draft(self, names: Collection[str]) -> "Warehouse":
+        """A snapshot in which these tables lie in their unpublished folders, to be rewritten there."""
+        present = self.snapshot()
+        latest = present._latest()
+        spare = {name: "b" if present._copy(name)["folder"] == "a" else "a" for name in names}
+        drafted = {name: {"folder": folder, "attempt": latest["attempt"] + 1} for name, folder in spare.items()}
+        return Warehouse(self.root, {**latest, "tables": latest["tables"] | drafted})
+
+    def record(self, outcome: str, **details) -> None:
+        """Note an attempt, after which readers find this snapshot's tables. Fails if another was noted meanwhile."""
+        latest = self._latest()
+        note = {"attempt": latest["attempt"] + 1, "outcome": outcome, **details, "tables": latest["tables"]}
+        (self.root / "_attempts").record(str(note["attempt"]), note)
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Rewrite one table aside, and publish it."""
+        draft = self.draft([name])
+        draft.table(name).rewrite(rows)
+        draft.record("published")
+
+    def attempts(self) -> list[dict]:
+        """Every noted attempt to publish tables, oldest first, with its ``outcome`` and any ``reason``."""
+        log = self.root / "_attempts"
+        return [log.note(str(number + 1)) for number in range(log.last_number())]
+
+    def built_by(self, name: str) -> int | None:
+        """The attempt that last built a published table whole."""
+        return self._copy(name)["attempt"]
+
     def device_owners(self) -> DataFrame:
         """The customer that each device belongs to, by the stored identities."""
         return identity.device_owners(identity.links_from_identities(self.dim_customer_identity.read()))
 
-    def attributed_sessions(self, *, keep_unowned: bool = False) -> DataFrame:
+    def attributed_sessions(self, days: Days = Days(), *, keep_unowned: bool = False) -> DataFrame:
         """The stored sessions credited to customers: the input of the customer reports and models."""
-        return identity.attribute_sessions(self.fct_sessions.read(), self.device_owners(), keep_unowned=keep_unowned)
+        tables = self.snapshot()
+        sessions = tables.fct_sessions.read_days(days)
+        return identity.attribute_sessions(sessions, tables.device_owners(), keep_unowned=keep_unowned)
 
     def create_views(self) -> None:
         """Offer SQL users every table, partition column included, and the two steps between them, as views."""
+        tables = self.snapshot()
         for name in schemas.TABLES:
-            self.table(name).read().createOrReplaceTempView(name)
-        self.device_owners().createOrReplaceTempView("device_customer_mapping")
-        self.attributed_sessions().createOrReplaceTempView("sessions_with_customer")
+            tables.table(name).read().createOrReplaceTempView(name)
+        tables.device_owners().createOrReplaceTempView("device_customer_mapping")
+        tables.attributed_sessions().createOrReplaceTempView("sessions_with_customer")
+
+    def _latest(self) -> Mapping:
+        log = self.root / "_attempts"
+        return self._pinned or log.note(str(log.last_number())) or {"attempt": 0, "tables": {}}
+
+    def _copy(self, name: str) -> Mapping:
+        return self._latest()["tables"].get(name, {"folder": "unpublished", "attempt": None})

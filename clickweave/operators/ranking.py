@@ -50,11 +50,14 @@ def merge_id_lists(
     return latest_per_id(sightings, [*keys, "id_type"], cap).groupBy(*keys).agg(*arrays)
 
 
-def most_frequent(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+def most_frequent(
+    rows: DataFrame, keys: Sequence[str], columns: Mapping[str, str], varieties: Mapping[str, str] | None = None
+) -> DataFrame:
     """Each group's most frequent value of several columns, given as ``{result name: column}``.
 
     Null counts as a value, unlike in Spark's ``mode``. Ties go to the smallest value and null loses them.
-    Values are counted as rows, so no task holds a table of all the values of one group.
+    Values are counted as rows, so no task holds a table of all the values of one group. ``varieties`` adds, in
+    the same form, the number of different non-null values of some of those columns.
     """
     sources = list(dict.fromkeys(columns.values()))
     counted_column = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in sources))
@@ -66,4 +69,10 @@ def most_frequent(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, st
         standing = F.struct(-F.col("_rows"), F.isnull(name), F.col(name).alias("value"))
         return F.min(F.when(F.col("_column") == name, standing))["value"]
 
-    return counts.groupBy(*keys).agg(*(winner(name).alias(result) for result, name in columns.items()))
+    def variety(name: str) -> Column:
+        return F.count_if((F.col("_column") == name) & F.isnotnull(name))
+
+    return counts.groupBy(*keys).agg(
+        *(winner(name).alias(result) for result, name in columns.items()),
+        *(variety(name).alias(result) for result, name in (varieties or {}).items()),
+    )

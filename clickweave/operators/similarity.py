@@ -1,85 +1,91 @@
 """A few similar sets for every set, by exact Jaccard similarity, without comparing everyone with everyone.
 
-The sets are dealt into small cells by hash, and each looks for partners in its own cell first. Only those
-still short of partners look again, in cells several times as large, until one cell holds everyone. Popular
-items and groups of copies, which make a plain self-join quadratic, are settled in the first, bounded pass.
-Within a cell, candidates come from prefix and position filtering (Xiao et al., "Efficient Similarity Joins
-for Near Duplicate Detection", 2008), which misses no similar pair.
+With items in order of rarity, the first two that similar sets have in common lie early in both (Xiao et al.,
+"Efficient Similarity Joins for Near Duplicate Detection", 2008). So sets meet on *signatures*: pairs of early items,
+which far fewer share than single ones. The holders of a signature are dealt to small blocks. A set visits a few blocks
+of each of its signatures, and more in every further pass, until it has enough partners or has seen them all.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.operators.joins import look_up
 from clickweave.operators.ranking import top_per_group
-from clickweave.storage.folders import materialize
+from clickweave.storage.folders import LoopState, materialize, materialized
 
-# The first cells hold at least this many sets on average, and each pass makes them this many times as large.
-FIRST_CELL = 256
-CELL_GROWTH = 8
+# A block has about this many holders, and each pass multiplies the blocks that a set has seen by this much.
+BLOCK_SIZE = 16
+GROWTH = 8
 
 # Keeps a rounding error from raising a whole number of shared items to the next.
 _SLACK = 1e-9
 
 
+@materialized
 def similar_sets(
-    members: DataFrame,
-    threshold: float,
-    partners: int,
-    min_size: int = 1,
-    min_recall: float = 1.0,
-    first_cell: int = FIRST_CELL,
+    members: DataFrame, threshold: float, partners: int, min_size: int = 1, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """Up to ``partners`` rows of ``owner``, ``other``, ``shared`` and ``jaccard`` of at least ``threshold`` per set.
+    """Rows of ``owner``, ``other``, ``shared`` and ``jaccard`` of at least ``threshold``.
 
-    ``members`` has one row per ``owner`` and ``item``, and is read twice. The search ends as soon as it has
-    provably found the share ``min_recall`` of the rows that a complete one would.
+    Each set gets ``partners`` rows, or all that it has if those are fewer. ``members`` has one row per ``owner`` and
+    ``item``, and is read twice.
     """
     popularity = members.groupBy("item").agg(F.count("*").alias("owners"))
     # A set is one array, rarest item first. It can be no longer than the number of different items.
-    sets = materialize(
+    all_sets = materialize(
         look_up(members, popularity, "item")
         .groupBy("owner")
         .agg(F.expr("sort_array(collect_list((owners, item))).item AS items"), F.count("*").alias("size"))
         .where(F.col("size") >= min_size)
     )
-    population, cells = sets.count(), 1
-    while cells * CELL_GROWTH * first_cell <= population:
-        cells *= CELL_GROWTH
-
-    def search(seekers: DataFrame) -> DataFrame:
-        matches = _verified(_candidates(seekers, sets, cells, threshold), sets).where(F.col("jaccard") >= threshold)
-        return materialize(top_per_group(matches, ["owner"], [F.desc("jaccard"), "other"], partners))
-
-    found = search(sets)
-    while cells > 1 and found.count() < min_recall * partners * population:
-        cells //= CELL_GROWTH
-        settled = found.where(F.col("position") == partners)
-        found = materialize(
-            found.join(settled, "owner", "left_semi").unionByName(search(sets.join(settled, "owner", "left_anti")))
+    # A few of many equal sets are partners enough for each other, for the rest of them and for anybody else.
+    sets = materialize(top_per_group(all_sets, ["items"], ["owner"], partners + 1))
+    examples = sets.where(F.col("position") <= partners).selectExpr("items", "owner AS other")
+    copies = look_up(all_sets.join(sets, "owner", "left_anti"), examples, "items")
+    found = copies.selectExpr("owner", "other", "size AS shared", "1D AS jaccard")
+
+    sets = sets.drop("position")
+    signatures = _signatures(sets, threshold, min_size)
+    crowds = signatures.groupBy("signature").count().where("count > 1")
+    holders = materialize(
+        look_up(signatures, crowds, "signature").selectExpr(
+            *signatures.columns, f"ceil(count / {block_size}) AS blocks", "pmod(xxhash64(owner), blocks) AS block"
         )
-    return found.drop("position")
-
-
-def _candidates(seekers: DataFrame, sets: DataFrame, cells: int, threshold: float) -> DataFrame:
-    """The pairs of one cell whose first two common items leave enough room for all that they must share."""
-
-    def prefixes(rows: DataFrame) -> DataFrame:
-        cell = F.pmod(F.xxhash64("owner"), F.lit(cells)).alias("cell")
-        entries = rows.select(cell, "owner", "size", F.posexplode("items").alias("place", "item"))
-        # The most that a set can share with another if this item is the first or second that they have in common.
-        room = entries.selectExpr("cell", "item", "owner", "size", "least(size - place + 1, size) AS room")
-        return room.where(F.col("room") >= _round_up(F.col("size") * threshold))
-
-    needed = _round_up((F.col("size") + F.col("other_size")) * threshold / (1 + threshold))
-    return (
-        prefixes(seekers)
-        .join(prefixes(sets).toDF("cell", "item", "other", "other_size", "other_room"), ["cell", "item"])
-        .where((F.col("owner") != F.col("other")) & (F.least("room", "other_room") >= needed))
-        .groupBy("owner", "other")
-        .agg((F.count("*") >= F.least(F.min(needed), F.lit(2))).alias("promising"))
-        .where("promising")
     )
+    seekers, seen, results, remaining = holders, 0, LoopState(), LoopState()
+    while not seekers.isEmpty():
+        reach = max(seen, 1) * GROWTH
+        meetings = _meetings(seekers, holders, seen, reach, threshold)
+        matches = _verified(meetings.distinct(), sets).where(F.col("jaccard") >= threshold)
+        best = top_per_group(found.union(matches).distinct(), ["owner"], [F.desc("jaccard"), "other"], partners)
+        best = results.store(best)
+        settled = best.where(F.col("position") == partners)
+        seekers = remaining.store(seekers.where(F.col("blocks") > reach).join(settled, "owner", "left_anti"))
+        found, seen = best.drop("position"), reach
+    return found
+
+
+def _signatures(sets: DataFrame, threshold: float, min_size: int) -> DataFrame:
+    """Each set's signatures, with the ``room`` for common items if a signature's are the first that are common.
+
+    A set so small that one common item can be enough also has each item alone as a signature.
+    """
+    least_shared = f"ceil(greatest(size, (size + {min_size}) / {1 + threshold}D) * {threshold}D - {_SLACK})"
+    early = sets.selectExpr("owner", "size", f"{least_shared} AS needed", "slice(items, 1, size - needed + 2) AS items")
+    seconds = early.select("*", F.posexplode("items").alias("place", "second"))
+    pairs = seconds.select("*", F.expr("explode(slice(items, 1, place + int(needed <= 1))) AS first"))
+    room = "if(first <=> second, 1, size - place + 1) AS room"
+    return pairs.selectExpr("xxhash64(first, second) AS signature", "owner", "size", room)
+
+
+def _meetings(seekers: DataFrame, holders: DataFrame, seen: int, reach: int, threshold: float) -> DataFrame:
+    """The pairs that meet in the blocks from ``seen`` up to ``reach`` after a seeker's own, and have room enough."""
+    steps = f"sequence({seen}, least({reach}, blocks) - 1)"
+    visits = seekers.withColumn("block", F.expr(f"explode(transform({steps}, step -> (block + step) % blocks))"))
+    hosts = holders.selectExpr("signature", "block", "owner AS other", "size AS other_size", "room AS other_room")
+    needed = (F.col("size") + F.col("other_size")) * threshold / (1 + threshold) - _SLACK
+    met = look_up(visits, hosts, ["signature", "block"])
+    return met.where("owner <> other").where(F.least("room", "other_room") >= needed).select("owner", "other")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -90,7 +96,3 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         "bigint(size(array_intersect(items, other_items))) AS shared",
         "shared / (size + other_size - shared) AS jaccard",
     )
-
-
-def _round_up(items: Column) -> Column:
-    return F.ceil(items - _SLACK)

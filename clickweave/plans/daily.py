@@ -1,20 +1,22 @@
 """The daily load: from event shards to the five stored tables, in full, incrementally or for one day.
 
-Each table is built from the stored table before it, and every step can be repeated safely: it replaces
-whole days or a whole table. What a step must not lose in a crash is the day it started from, since a
-half-written table may already show a later one. So a run records that day before it writes anything.
+Each table is built from the stored table before it, and every step can be repeated safely. A whole table is
+built aside and published when it is complete; a full refresh publishes all its tables together or none. Single days
+are replaced in place. What such a step must not lose in a crash is the day it started from, since a half-written
+table may already show a later one. So a run records that day before it writes anything.
 """
 
-import json
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, time
 from enum import StrEnum
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from clickweave.defaults import START_DATE
 from clickweave.functions.registry import register_functions
@@ -26,7 +28,7 @@ from clickweave.quality import assertions
 from clickweave.quality.freshness import ERROR_AFTER_HOURS, WARN_AFTER_HOURS, freshness
 from clickweave.sources.schemas import SESSION_EVENT
 from clickweave.sources.shards import Shards
-from clickweave.storage.folders import materialize
+from clickweave.storage.folders import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +47,18 @@ BUILT_FROM = {
     "fct_channel_performance": ("fct_sessions",),
 }
 
+# Session facts are made row by row from a table that is laid out alike, so they need no shuffle.
+_WRITE_OPTIONS = {"fct_sessions": {"clustered": True}}
+
+# Where scheduled runs and backfills note the tables that they have begun and stored.
+_JOURNALS = _RUNS, _BACKFILLS = "_runs", "_backfills"
+
+_REASON_LENGTH = 1000
+
+
+class RefreshRejected(ValueError):
+    """A full refresh was not published, because it would have emptied a table."""
+
 
 class Mode(StrEnum):
     FULL = "full"
@@ -64,8 +78,12 @@ class Run:
         Without it, a session that crosses midnight is stored in two pieces, and a few late events replace
         the whole earlier day that they belong to. Turn it off only to reproduce tables built that way.
     days_per_commit: store a long catch-up this many days at a time, oldest first.
+    ignore_future_days: start from the newest stored day up to ``today``. Otherwise one device with a fast clock
+        makes incremental runs start in the future and store nothing; the run's report shows when that is so.
+    allow_emptying: publish a full refresh even if it leaves no rows in a table that has some.
     checked_at: the time of the freshness check; by default the UTC midnight that opens ``today``.
-    name: starting a run again under the same name resumes it, and skips the tables it has finished.
+    name: starting a run again under the same name resumes it, and skips the tables it has finished. A full
+        refresh starts over instead, since nothing is built on what an unpublished attempt left behind.
     """
 
     today: date
@@ -75,6 +93,8 @@ class Run:
     select: str = "all"
     look_back: bool = True
     days_per_commit: int | None = None
+    ignore_future_days: bool = False
+    allow_emptying: bool = False
     checked_at: datetime | None = None
     name: str = field(default_factory=lambda: uuid.uuid4().hex)
 
@@ -93,10 +113,11 @@ class Commit(NamedTuple):
 
 
 class RunReport(NamedTuple):
-    """The checks around a run. Neither a stale source nor a failed test stops it."""
+    """The checks around a run. Neither a stale source, nor a failed test, nor a day after today stops it."""
 
     freshness: Row | None
     tests: list[Row]
+    future_days: dict[str, str]
 
 
 def run_daily(shards: Shards | None, warehouse: Warehouse, run: Run) -> RunReport:
@@ -108,12 +129,24 @@ def run_daily(shards: Shards | None, warehouse: Warehouse, run: Run) -> RunRepor
     source = check_source(shards, run.checked_at or datetime.combine(run.today, time.min, UTC)) if shards else None
     for commit in DailyLoad(shards, warehouse, run).commits():
         log.info("run %s stored %s %s", run.name, "table" if commit.finished else "some days of", commit.table)
-    return RunReport(source, check_tables(warehouse, run.select))
+    return RunReport(source, check_tables(warehouse, run.select), check_days(warehouse, run))
+
+
+def check_days(warehouse: Warehouse, run: Run) -> dict[str, str]:
+    """The newest day of each selected table that has rows dated after the run's ``today``."""
+    stored, found = warehouse.snapshot(), {}
+    for name in SELECTIONS[run.select]:
+        table = stored.table(name)
+        if isinstance(table, DailyTable) and (newest := table.newest(lambda day: day > str(run.today))):
+            log.warning("%s has rows dated %s: incremental runs start there unless told to ignore it", name, newest)
+            found[name] = newest
+    return found
 
 
 def check_tables(warehouse: Warehouse, select: str = "all") -> list[Row]:
     """The outcomes of the declared tests on a selection of the stored tables."""
-    return assertions.report({name: warehouse.read(name) for name in SELECTIONS[select]})
+    stored = warehouse.snapshot()
+    return assertions.report({name: stored.read(name) for name in SELECTIONS[select]})
 
 
 def check_source(
@@ -122,12 +155,10 @@ def check_source(
     warn_after_hours: float = WARN_AFTER_HOURS,
     error_after_hours: float = ERROR_AFTER_HOURS,
 ) -> Row:
-    """The freshness of the shards, judged by their folder names alone."""
-    names = shards.folder.spark.sql(
-        "SELECT explode(from_json(:names, 'array<string>')) AS table_suffix",
-        {"names": json.dumps(shards.partitions())},
-    )
-    outcome = freshness(names, [checked_at], warn_after_hours, error_after_hours).first()
+    """The freshness of the newest shard that is named for a day and has rows."""
+    suffix = F.lit(shards.newest_day()).cast("string")
+    newest = shards.folder.spark.range(1, numPartitions=1).select(suffix.alias("table_suffix"))
+    outcome = freshness(newest, [checked_at], warn_after_hours, error_after_hours).first()
     if outcome.status != "pass":
         log.warning("source freshness is '%s': the newest shard is %s hours old", outcome.status, outcome.age_hours)
     return outcome
@@ -138,20 +169,61 @@ class DailyLoad:
 
     def __init__(self, shards: Shards | None, warehouse: Warehouse, run: Run):
         self.shards, self.warehouse, self.run = shards, warehouse, run
-        self.journal = warehouse.root / ("_backfills" if run.mode == Mode.BACKFILL else "_runs")
+        self.journal = warehouse.root / (_BACKFILLS if run.mode == Mode.BACKFILL else _RUNS)
         self._require_inputs()
 
     def commits(self) -> Iterator[Commit]:
         """Load the selected tables in order, reporting after each write."""
-        newest_days = {name: self._begin(name) for name in SELECTIONS[self.run.select]}
+        selected = SELECTIONS[self.run.select]
+        if self.run.mode == Mode.FULL:
+            self._refresh(selected)
+            yield from (Commit(name, finished=True) for name in selected)
+            return
+        newest_days = {name: self._begin(name) for name in selected}
         for name, newest in newest_days.items():
             if not (self.journal / name).note(f"{self.run.name}.stored"):
                 yield from self._store(name, self._days_to_replace(name, newest))
                 self._finish(name)
                 yield Commit(name, finished=True)
 
+    def build(self, name: str, days: Days, stored: Warehouse) -> DataFrame:
+        """The rows of some days of a table, or of all of it, from the shards or from the ``stored`` tables."""
+        match name:
+            case "sessions_grouped":
+                return self._group_sessions(days)
+            case "fct_sessions":
+                return with_session_date(sessions.session_facts(stored.sessions_grouped.read_days(days)))
+            case "fct_channel_performance":
+                return channels.channel_performance(stored.fct_sessions.read_days(days))
+            case "dim_customer_identity":
+                return identity.customer_identities(stored.fct_sessions.read())
+            case "dim_customer":
+                return customers.customer_profiles(stored.attributed_sessions(), self.run.today)
+
+    def _refresh(self, names: Sequence[str]) -> None:
+        """Build whole tables aside, check them, and publish all or none. Either way the attempt goes on record."""
+        published = self.warehouse.snapshot()
+        draft = published.draft(names)
+        try:
+            for name in names:
+                with scratch_scope():
+                    draft.table(name).rewrite(self.build(name, Days(), draft), **_WRITE_OPTIONS.get(name, {}))
+            if self.run.mode == Mode.FULL and not self.run.allow_emptying:
+                filled = (name for name in names if published.table(name).has_rows())
+                if emptied := [name for name in filled if not draft.table(name).has_rows()]:
+                    raise RefreshRejected(f"the refresh would empty {', '.join(emptied)}")
+        except Exception as error:
+            outcome = "rejected" if isinstance(error, RefreshRejected) else "failed"
+            published.record(outcome, run=self.run.name, reason=f"{type(error).__name__}: {error}"[:_REASON_LENGTH])
+            raise
+        draft.record("published", run=self.run.name)
+        for name, kind in product(names, _JOURNALS):
+            journal = self.warehouse.root / kind / name
+            for run in journal.unfinished("begun", "stored"):
+                journal.record(f"{run}.stored", {"by": self.run.name})
+
     def _require_inputs(self) -> None:
-        """Refuse to start from a missing input, which would read as empty and so wipe the tables built from it."""
+        """Refuse to start from a missing or half-written input, which would wipe rows of the tables built from it."""
         selected = SELECTIONS[self.run.select]
         if "sessions_grouped" in selected:
             if self.shards is None:
@@ -159,9 +231,14 @@ class DailyLoad:
             if not self.shards.partitions() and (self.warehouse.sessions_grouped.newest() or not self.shards.exists()):
                 raise FileNotFoundError(f"there are no shards in {self.shards.folder.path}")
         for name in selected:
-            for source in BUILT_FROM.get(name, ()):
-                if source not in selected and not self.warehouse.table(source).exists():
+            if self.run.mode == Mode.BACKFILL and not self.warehouse.table(name).exists():
+                raise FileNotFoundError(f"{name} has not been loaded, so there is no day of it to rebuild")
+            for source in (source for source in BUILT_FROM.get(name, ()) if source not in selected):
+                if not self.warehouse.table(source).exists():
                     raise FileNotFoundError(f"{name} is built from {source}, which has not been loaded")
+                for kind in _JOURNALS:
+                    if stopped := (self.warehouse.root / kind / source).unfinished("begun", "stored"):
+                        raise ValueError(f"{name} is built from {source}, which run {stopped[0]} has left unfinished")
 
     def _begin(self, name: str) -> date | None:
         """Record, or recall, the newest day of a table that this run takes as stored."""
@@ -172,7 +249,8 @@ class DailyLoad:
             if self.run.mode == Mode.INCREMENTAL and isinstance(table, DailyTable):
                 # A run that was never resumed may have left gaps, so go back to where it started.
                 abandoned = (journal.note(f"{run}.begun") for run in journal.unfinished("begun", "stored"))
-                candidates = [table.newest(), *(earlier["newest_day"] for earlier in abandoned)]
+                last = str(self.run.today if self.run.ignore_future_days else date.max)
+                candidates = [table.newest(lambda day: day <= last), *(earlier["newest_day"] for earlier in abandoned)]
                 newest = None if None in candidates else min(candidates)
             plan = {**vars(self.run), "newest_day": newest}
             journal.record(f"{self.run.name}.begun", plan)
@@ -181,9 +259,9 @@ class DailyLoad:
     def _finish(self, name: str) -> None:
         """Record a table as stored, also for the abandoned runs whose days this one has covered."""
         journal = self.journal / name
-        covered = [self.run.name] if self.run.mode == Mode.BACKFILL else journal.unfinished("begun", "stored")
-        for run in covered:
-            journal.record(f"{run}.stored", {"by": self.run.name})
+        for run in journal.unfinished("begun", "stored"):
+            if journal.note(f"{run}.begun")["execution_date"] in (None, str(self.run.execution_date)):
+                journal.record(f"{run}.stored", {"by": self.run.name})
 
     def _days_to_replace(self, name: str, newest: date | None) -> Days:
         if self.run.mode == Mode.BACKFILL:
@@ -193,37 +271,20 @@ class DailyLoad:
         return Days(newest if name == "sessions_grouped" else newest - ONE_DAY)
 
     def _store(self, name: str, days: Days) -> Iterator[Commit]:
-        table, rows = self.warehouse.table(name), self._build(name, days)
-        size = self.run.days_per_commit
-        row_by_row = name == "fct_sessions"
-        if not isinstance(table, DailyTable):
-            table.rewrite(rows)
-        elif days == Days():
-            table.rewrite(rows, clustered=row_by_row)
+        stored, size = self.warehouse.snapshot(), self.run.days_per_commit
+        table = stored.table(name)
+        if days == Days() or not isinstance(table, DailyTable):
+            self._refresh([name])
         elif size is None:
-            table.replace(rows, clustered=row_by_row)
+            table.replace(self.build(name, days, stored), **_WRITE_OPTIONS.get(name, {}))
         else:
-            rows = materialize(rows)
+            rows = materialize(self.build(name, days, stored))
             new_days = [date.fromisoformat(day) for day in table.partitions_of(rows)]
             for start in range(0, len(new_days), size):
                 some = new_days[start : start + size]
                 table.replace(rows.where(Days(some[0], some[-1]).holds(table.partition)))
                 yield Commit(name, finished=False)
 
-    def _build(self, name: str, days: Days) -> DataFrame:
-        stored = self.warehouse
-        match name:
-            case "sessions_grouped":
-                return self._group_sessions(days)
-            case "fct_sessions":
-                return with_session_date(sessions.session_facts(stored.sessions_grouped.read_days(days)))
-            case "fct_channel_performance":
-                return channels.channel_performance(stored.fct_sessions.read_days(days))
-            case "dim_customer_identity":
-                return identity.customer_identities(stored.fct_sessions.read())
-            case "dim_customer":
-                return customers.customer_profiles(stored.attributed_sessions(), self.run.today)
-
     def _group_sessions(self, days: Days) -> DataFrame:
         run, needed = self.run, self._shard_days(days)
         shards = Shards(self.shards.folder, SESSION_EVENT)

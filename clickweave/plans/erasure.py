@@ -1,11 +1,12 @@
 """Honour requests to be forgotten: erase events from the shards and rebuild what was made from them."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.marts import identity, sessions
+from clickweave.marts import identity, schemas, sessions
 from clickweave.marts.staging import stage
 from clickweave.marts.warehouse import Warehouse
 from clickweave.plans.daily import Mode, Run, run_daily
@@ -49,7 +50,8 @@ def erase(shards: Shards, warehouse: Warehouse, requests: DataFrame, rebuild: Ru
         return events.where("NOT erased").drop("erased"), losing
 
     shards.apply_once(f"erasure-{rebuild.name}", remaining)
-    run_daily(shards, warehouse, rebuild)
+    run_daily(shards, warehouse, replace(rebuild, allow_emptying=True))
+    _refresh_spare_copies(warehouse)
     if left := stored_traces(shards, warehouse, requested).count():
         raise IncompleteErasure(f"{left} requested ids are still stored")
     after = shards.read().fillna("", ["table_suffix"]).groupBy("table_suffix").agg(F.count("*").alias("rows_after"))
@@ -57,15 +59,16 @@ def erase(shards: Shards, warehouse: Warehouse, requests: DataFrame, rebuild: Ru
 
 
 def stored_traces(shards: Shards, warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-    """The requested ids that occur in the shards or in any core table, as ``id_type`` and ``id_value``."""
+    """The requested ids that occur in the shards or in either copy of a core table, as ``id_type`` and ``id_value``."""
     # Each stored table with expressions for the customers and the devices that one of its rows names.
-    places = [
-        (shards.read(), "array(user_id)", "array(user_pseudo_id)"),
-        (warehouse.sessions_grouped.read(), "customer_id.id", "array(fpc_id)"),
-        (warehouse.fct_sessions.read(), "customer_id.id", "array(fpc_id)"),
-        (warehouse.dim_customer_identity.read(), "array(customer_id)", "fpc_id.id"),
-        (warehouse.dim_customer.read(), "array(customer_id)", "array()"),
-    ]
+    places = [(shards.read(), "array(user_id)", "array(user_pseudo_id)")]
+    for copies in (warehouse.snapshot(), warehouse.draft(schemas.TABLES)):
+        places += [
+            (copies.sessions_grouped.read(), "customer_id.id", "array(fpc_id)"),
+            (copies.fct_sessions.read(), "customer_id.id", "array(fpc_id)"),
+            (copies.dim_customer_identity.read(), "array(customer_id)", "fpc_id.id"),
+            (copies.dim_customer.read(), "array(customer_id)", "array()"),
+        ]
     named = (
         table.selectExpr(f"explode(map('customer', {customers}, 'device', {devices})) AS (id_type, ids)")
         for table, customers, devices in places
@@ -74,6 +77,14 @@ def stored_traces(shards: Shards, warehouse: Warehouse, requests: DataFrame) ->
     return stored.join(_requested_ids(requests), ["id_type", "id_value"], "left_semi").distinct()
 
 
+def _refresh_spare_copies(warehouse: Warehouse) -> None:
+    """Write the rebuilt tables over their unpublished copies, which still hold the rows from before."""
+    spare = warehouse.draft(schemas.TABLES)
+    for name in schemas.TABLES:
+        if spare.table(name).exists():
+            spare.table(name).rewrite(warehouse.table(name).read())
+
+
 def _requested_ids(requests: DataFrame) -> DataFrame:
     usable = requests.where("id_type IN ('customer', 'device') AND id_value IS NOT NULL")
     return usable.select("id_type", "id_value").distinct()

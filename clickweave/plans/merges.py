@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.marts import identity, schemas, sessions
-from clickweave.marts.warehouse import DailyTable, with_session_date
+from clickweave.marts.warehouse import SESSION_DATE, DailyTable, with_session_date
 from clickweave.operators.joins import join_matching_nulls
 from clickweave.storage.folders import Folder, materialize
-from clickweave.storage.tables import BucketedTable
+from clickweave.storage.tables import MergingTable, ddl
 
 _PROVENANCE = {"created_by": "string", "changed_by": "string"}
 
+# The index of sessions is sorted into this many blocks, by runs of this many session numbers.
+_INDEX_BLOCKS = 4096
+_NUMBERS_PER_BLOCK = 65_536
+
 
 def merge_action(delivery: str) -> Column:
     """What the latest delivery did to a stored row: ``inserted``, ``updated`` or ``kept``."""
@@ -26,6 +30,40 @@ def merge_action(delivery: str) -> Column:
     )
 
 
+class SessionIndex:
+    """The days on which sessions may be stored, by a hash of their keys. It may name too many days, never too few.
+
+    Trackers number sessions by their start second. Sorted by blocks of those numbers, the index lets a look-up skip
+    all but the Parquet row groups of the delivery's own days. Other numberings give the same answers, only more slowly.
+    """
+
+    def __init__(self, folder: Folder):
+        self._table = MergingTable(folder, f"block int, key bigint, {SESSION_DATE} date", self._sorted)
+
+    def rewrite(self, summaries: DataFrame) -> None:
+        self._table.rewrite(self._entries(summaries))
+
+    def add(self, summaries: DataFrame) -> set[str]:
+        """Enter some sessions, and return the days on which any of them may have been stored before."""
+        entries = materialize(self._entries(summaries))
+        blocks = [block for (block,) in entries.select("block").distinct().collect()]
+        known = self._table.read_unmerged().where(F.col("block").isin(blocks)).join(entries, "key", "left_semi")
+        days = {str(day) for (day,) in known.select(SESSION_DATE).distinct().collect()}
+        self._table.add(entries)
+        return days
+
+    @staticmethod
+    def _entries(summaries: DataFrame) -> DataFrame:
+        number = "zeroifnull(try_cast(substring_index(session_id, '.', -1) AS bigint))"
+        block = F.expr(f"int(pmod({number} div {_NUMBERS_PER_BLOCK}, {_INDEX_BLOCKS})) AS block")
+        entries = with_session_date(summaries).select(block, F.xxhash64(*sessions.SESSION_KEY), SESSION_DATE)
+        return entries.toDF("block", "key", SESSION_DATE).sortWithinPartitions("block")
+
+    @staticmethod
+    def _sorted(entries: DataFrame) -> DataFrame:
+        return entries.repartitionByRange("block", "key").distinct().sortWithinPartitions("block")
+
+
 class SessionStore(DailyTable):
     """``fct_sessions`` by start day, always equal to a full build over all the events merged so far.
 
@@ -41,15 +79,17 @@ class SessionStore(DailyTable):
 
     def __init__(self, folder: Folder):
         super().__init__(folder, self.COLUMNS)
+        self._index = SessionIndex(Folder(folder.spark, f"{folder.path.rstrip('/')}_index"))
 
     def load(self, staged: DataFrame, delivery: str) -> None:
         """Start over with the sessions of these staged events."""
         self.rewrite(self._as_stored(_not_yet_stored(sessions.summarize(staged)), delivery))
+        self._index.rewrite(self.read())
 
     def merge(self, staged: DataFrame, delivery: str) -> list[str]:
         """Add staged events. Only days that hold a touched session, before or after, are rewritten.
 
-        Returns those days.
+        Returns those days. An index beside the table finds the touched sessions, so no other day is even opened.
         """
         return self.apply_once(delivery, lambda: self._merged_days(staged, delivery))
 
@@ -59,8 +99,9 @@ class SessionStore(DailyTable):
         def by_key(stored: DataFrame, how: str) -> DataFrame:
             return join_matching_nulls(stored, arrived.select(*sessions.SESSION_KEY), sessions.SESSION_KEY, how)
 
-        # Finding the touched sessions reads only the key columns; whole rows are read for their days alone.
-        old_days = set(self.partitions_of(by_key(self.read(), "left_semi")))
+        # A merged session starts on its stored day or on that of its new events, and the index now has both.
+        likely_days = self._index.add(arrived)
+        old_days = set(self.partitions_of(by_key(self.read_partitions(lambda day: day in likely_days), "left_semi")))
         merged = arrived
         if old_days:
             touched = by_key(self.read_partitions(lambda day: day in old_days), "left_semi")
@@ -74,30 +115,37 @@ class SessionStore(DailyTable):
         return with_session_date(_stamped(facts, delivery).selectExpr(*self.COLUMNS))
 
 
-class IdentityStore(BucketedTable):
+class IdentityStore(MergingTable):
     """``dim_customer_identity``, always equal to a full build over all the sessions merged so far.
 
     An id that has dropped off a list of the newest can only come back with a newer sighting, so the stored
     lists are all the history that a merge needs. Sessions must be final when they are merged.
     """
 
-    def __init__(self, folder: Folder, buckets: int = 16):
-        super().__init__(folder, {**schemas.DIM_CUSTOMER_IDENTITY, **_PROVENANCE}, "customer_id", buckets)
+    def __init__(self, folder: Folder):
+        columns = {**schemas.DIM_CUSTOMER_IDENTITY, **_PROVENANCE, "version": "bigint"}
+        super().__init__(folder, ddl(columns), self._per_customer)
 
     def load(self, facts: DataFrame, delivery: str) -> None:
         """Start over with the customers of these sessions."""
-        self.rewrite(self.with_bucket(_stamped(_not_yet_stored(identity.customer_identities(facts)), delivery)))
-
-    def merge(self, facts: DataFrame, delivery: str) -> None:
-        """Add new sessions, rewriting only the buckets of their customers."""
-
-        def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            merged = identity.merge_identities(stored.select(*arrived.columns).union(arrived))
-            creators = stored.select("customer_id", "created_by")
-            return self.with_bucket(_stamped(merged.join(creators, "customer_id", "left"), delivery))
-
-        arrivals = materialize(self.with_bucket(identity.customer_identities(facts)))
-        self.upsert(delivery, arrivals, ["customer_id"], combine)
+        self.rewrite(self._as_stored(facts, delivery))
+
+    def upsert(self, facts: DataFrame, delivery: str) -> None:
+        """Add new sessions, at a cost that follows their customers rather than the stored ones."""
+        self.add(materialize(self._as_stored(facts, delivery)), delivery)
+
+    def _as_stored(self, facts: DataFrame, delivery: str) -> DataFrame:
+        customers = _stamped(_not_yet_stored(identity.customer_identities(facts)), delivery)
+        return customers.withColumn("version", F.lit(self.version() + 1).cast("bigint"))
+
+    @staticmethod
+    def _per_customer(rows: DataFrame) -> DataFrame:
+        provenance = rows.groupBy("customer_id").agg(
+            F.min_by("created_by", "version").alias("created_by"),
+            F.max_by("changed_by", "version").alias("changed_by"),
+            F.max("version").alias("version"),
+        )
+        return identity.merge_identities(rows).join(provenance, "customer_id")
 
 
 def _not_yet_stored(rows: DataFrame) -> DataFrame:

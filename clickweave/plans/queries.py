@@ -10,23 +10,31 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.defaults import BACKFILL_DATE, CUTOFF, TODAY
+from clickweave.defaults import BACKFILL_AGE
 from clickweave.functions.times import ONE_DAY, midnight
-from clickweave.marts import channels, schemas, sessions
-from clickweave.marts.loading import load_sessions, load_staged
+from clickweave.marts import channels, customers, schemas, sessions
+from clickweave.marts.loading import load_attributed, load_sessions, load_staged
+from clickweave.marts.staging import in_shards
 from clickweave.marts.warehouse import Warehouse, with_session_date
+from clickweave.plans import changes
 from clickweave.plans.daily import Commit, DailyLoad, Mode, Run, run_daily
+from clickweave.plans.drills import publishing_drill
 from clickweave.plans.erasure import erase
 from clickweave.plans.inventory import day_inventory, table_inventory
 from clickweave.plans.merges import IdentityStore, SessionStore, merge_action
-from clickweave.sources.inputs import read_input
+from clickweave.sources.inputs import Data, Dataset, read_input
 from clickweave.sources.shards import Shards
 from clickweave.storage.folders import materialize, output_folder
+from clickweave.storage.tables import publish
 
 # How many daily runs a replay covers, and how many days a catch-up run has to make up for.
 REPLAYED_RUNS = 3
 CATCH_UP_DAYS = 10
 
+# The change feed compares builds this many days apart, and leaves out the columns that change for everyone every day.
+CHANGE_FEED_DAYS = 7
+_DAY_COUNTERS = ("days_since_last_session", "days_since_last_transaction")
+
 _SESSION_MEASURES = (
     *sessions.SESSION_KEY,
     "session_start_at",
@@ -38,47 +46,39 @@ _SESSION_MEASURES = (
 )
 
 
-def daily_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY) -> DataFrame:
+def daily_run(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """A full refresh of the five tables, with freshness check and data tests, summed up per table."""
-    shards, warehouse = _set_up(spark, data_dir, output_dir)
-    report = run_daily(shards, warehouse, Run(today, Mode.FULL))
+    shards, warehouse = _set_up(spark, data, output_dir)
+    report = run_daily(shards, warehouse, _run(data, mode=Mode.FULL))
     return table_inventory(warehouse, report.tests)
 
 
-def daily_run_incremental(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
-) -> DataFrame:
+def daily_run_incremental(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """A first load and three scheduled daily runs of all tables; returns what is stored per table and day."""
-    return day_inventory(_replay_schedule(spark, data_dir, output_dir, Run(today)))
+    return day_inventory(_replay_schedule(spark, data, output_dir, _run(data)))
 
 
-def sessions_incremental(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
-) -> DataFrame:
+def sessions_incremental(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """The stored sessions after three daily runs that look back one shard to keep sessions whole."""
-    warehouse = _replay_schedule(spark, data_dir, output_dir, Run(today, select="sessions_grouped"))
+    warehouse = _replay_schedule(spark, data, output_dir, _run(data, select="sessions_grouped"))
     return warehouse.sessions_grouped.read().select(*_SESSION_MEASURES)
 
 
-def sessions_incremental_plain(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
-) -> DataFrame:
+def sessions_incremental_plain(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """The stored sessions after three daily runs without look-back, to compare with tables built that way."""
-    warehouse = _replay_schedule(spark, data_dir, output_dir, Run(today, select="sessions_grouped", look_back=False))
+    warehouse = _replay_schedule(spark, data, output_dir, _run(data, select="sessions_grouped", look_back=False))
     return warehouse.sessions_grouped.read().select(*_SESSION_MEASURES)
 
 
-def daily_run_restart(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
-) -> DataFrame:
+def daily_run_restart(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """A recovery drill: a catch-up run is stopped twice and resumed. Returns the stored channel table.
 
     The first stop falls between two commits of new session days, the second between two tables. Each
     attempt is a new load that knows only what the journal and the tables tell it.
     """
-    shards, warehouse = _set_up(spark, data_dir, output_dir)
-    run_daily(shards, warehouse, Run(today - (CATCH_UP_DAYS + 1) * ONE_DAY, Mode.FULL))
-    catch_up = Run(today, days_per_commit=CATCH_UP_DAYS // 2 + 1)
+    shards, warehouse = _set_up(spark, data, output_dir)
+    run_daily(shards, warehouse, _run(data, CATCH_UP_DAYS + 1, mode=Mode.FULL))
+    catch_up = _run(data, days_per_commit=CATCH_UP_DAYS // 2 + 1)
     for stop in (Commit("sessions_grouped", finished=False), Commit("fct_sessions", finished=True)):
         for commit in DailyLoad(shards, warehouse, catch_up).commits():
             if commit == stop:
@@ -87,40 +87,35 @@ def daily_run_restart(
     return warehouse.read("fct_channel_performance")
 
 
-def backfill_day(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, day: date = BACKFILL_DATE
-) -> DataFrame:
+def backfill_day(spark: SparkSession, data: Data, output_dir: str | None = None, day: date | None = None) -> DataFrame:
     """The channel table after late events have joined the shards and one day has been rebuilt whole."""
-    backfill = Run(TODAY, Mode.BACKFILL, execution_date=day)
-    return _replay_backfill(spark, data_dir, output_dir, backfill).read("fct_channel_performance")
+    return _replay_backfill(spark, data, output_dir, day, look_back=True).read("fct_channel_performance")
 
 
 def backfill_day_plain(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, day: date = BACKFILL_DATE
+    spark: SparkSession, data: Data, output_dir: str | None = None, day: date | None = None
 ) -> DataFrame:
     """What is stored per table and day after one day has been rebuilt from its own shard alone."""
-    backfill = Run(TODAY, Mode.BACKFILL, execution_date=day, look_back=False)
-    return day_inventory(_replay_backfill(spark, data_dir, output_dir, backfill))
+    return day_inventory(_replay_backfill(spark, data, output_dir, day, look_back=False))
 
 
-def channel_performance_incremental(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
-) -> DataFrame:
+def channel_performance_incremental(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """A channel table that has fallen behind the session table, after one incremental run of it alone."""
-    warehouse = Warehouse(output_folder(spark, output_dir))
-    behind = load_sessions(spark, data_dir, today=today - (CATCH_UP_DAYS + 1) * ONE_DAY)
-    warehouse.fct_channel_performance.rewrite(channels.channel_performance(behind))
-    staged = load_staged(spark, data_dir, today=today).union(load_staged(spark, data_dir, "late_events", today))
-    warehouse.fct_sessions.rewrite(with_session_date(sessions.session_facts(sessions.group_sessions(staged))))
-    run_daily(None, warehouse, Run(today, select="marketing"))
+    warehouse, earlier = Warehouse(output_folder(spark, output_dir)), _run(data, CATCH_UP_DAYS + 1)
+    daily = load_staged(spark, data)
+    behind = sessions.group_sessions(daily.where(in_shards(earlier.start_date, earlier.today)), whole_lists=())
+    warehouse.replace("fct_channel_performance", channels.channel_performance(sessions.session_facts(behind)))
+    current = sessions.group_sessions(daily.union(load_staged(spark, data, "late_events")))
+    warehouse.replace("fct_sessions", with_session_date(sessions.session_facts(current)))
+    run_daily(None, warehouse, _run(data, select="marketing"))
     return warehouse.read("fct_channel_performance")
 
 
-def late_events_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def late_events_merge(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Merge the late events into a stored session table, and tell what that did to each session."""
     store = SessionStore(output_folder(spark, output_dir) / "merged_sessions")
-    store.load(load_staged(spark, data_dir), "daily")
-    store.merge(load_staged(spark, data_dir, "late_events"), "late")
+    store.load(load_staged(spark, data), "daily")
+    store.merge(load_staged(spark, data, "late_events"), "late")
     return store.read().select(
         *sessions.SESSION_KEY,
         merge_action("late"),
@@ -133,42 +128,81 @@ def late_events_merge(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def customer_identity_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession, data: Data, output_dir: str | None = None, cutoff: date | None = None
 ) -> DataFrame:
     """Merge the sessions from ``cutoff`` on into an identity table that was built from the earlier ones."""
-    facts = load_sessions(spark, data_dir, ["gclid", "transaction_id"])
+    facts = load_sessions(spark, data, ["gclid", "transaction_id"])
     facts = materialize(facts.select("fpc_id", "session_start_at", *sessions.ID_LISTS))
-    is_recent = F.col("session_start_at") >= midnight(cutoff)
+    is_recent = F.col("session_start_at") >= midnight(cutoff or Dataset.of(data).cutoff)
     store = IdentityStore(output_folder(spark, output_dir) / "merged_identities")
     store.load(facts.where(~is_recent), "history")
-    store.merge(facts.where(is_recent), "recent")
+    store.upsert(facts.where(is_recent), "recent")
     return store.read().select(*schemas.DIM_CUSTOMER_IDENTITY, merge_action("recent"))
 
 
-def customer_erasure(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_erasure(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Erase the requested customers and devices from a copy of the shards; returns the counts per shard."""
-    shards, warehouse = _set_up(spark, data_dir, output_dir)
-    requests = read_input(spark, data_dir, "erasure_requests")
-    return erase(shards, warehouse, requests, Run(TODAY, Mode.FULL))
+    shards, warehouse = _set_up(spark, data, output_dir)
+    requests = read_input(spark, data, "erasure_requests")
+    return erase(shards, warehouse, requests, _run(data, mode=Mode.FULL))
+
+
+def warehouse_publish(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
+    """A drill of five full refreshes, three of which go wrong: what readers find after each."""
+    shards, warehouse = _set_up(spark, data, output_dir)
+    earlier, current = (_run(data, days_ago, mode=Mode.FULL) for days_ago in (CATCH_UP_DAYS + 1, 0))
+    return publishing_drill(shards, warehouse, earlier, current)
+
+
+def customer_change_feed(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
+    """Store and verify the feed of customer profiles that were inserted, updated or deleted in the last week."""
+    data, output = replace(Dataset.of(data), warehouse=None), output_folder(spark, output_dir)
+
+    def build(name: str, dates: Dataset) -> DataFrame:
+        attributed = load_attributed(spark, dates, *customers.PROFILE_INPUTS)
+        return publish(customers.customer_profiles(attributed, dates.today), output / name)
+
+    old, new = build("old", replace(data, today=data.today - CHANGE_FEED_DAYS * ONE_DAY)), build("new", data)
+    feed = publish(changes.change_feed(old, new, "customer_id", _DAY_COUNTERS), output / "feed")
+    applied = publish(changes.apply_feed(old, feed, "customer_id"), output / "applied")
+    changes.verify(applied, new, "customer_id", _DAY_COUNTERS)
+    return feed.selectExpr(
+        "customer_id",
+        "change",
+        "changed_columns",
+        "old.sessions AS old_sessions",
+        "new.sessions AS new_sessions",
+        "old.total_transaction_value AS old_value",
+        "new.total_transaction_value AS new_value",
+    )
+
+
+def _run(data: Data, days_ago: int = 0, **details) -> Run:
+    """A run over the dataset's dates, or the one of some days before."""
+    data = Dataset.of(data)
+    return Run(data.today - days_ago * ONE_DAY, start_date=data.start_date, **details)
 
 
-def _set_up(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Shards, Warehouse]:
+def _set_up(spark: SparkSession, data: Data, output_dir: str | None) -> tuple[Shards, Warehouse]:
     output = output_folder(spark, output_dir)
-    return Shards.lay_out(read_input(spark, data_dir, "web_events"), output / "shards"), Warehouse(output)
+    return Shards.lay_out(read_input(spark, data, "web_events"), output / "shards"), Warehouse(output)
 
 
-def _replay_schedule(spark: SparkSession, data_dir: str, output_dir: str | None, last: Run) -> Warehouse:
-    shards, warehouse = _set_up(spark, data_dir, output_dir)
-    run_daily(shards, warehouse, Run(last.today - (REPLAYED_RUNS + 1) * ONE_DAY, Mode.FULL, select=last.select))
+def _replay_schedule(spark: SparkSession, data: Data, output_dir: str | None, last: Run) -> Warehouse:
+    shards, warehouse = _set_up(spark, data, output_dir)
+    run_daily(shards, warehouse, _run(data, REPLAYED_RUNS + 1, mode=Mode.FULL, select=last.select))
     for days_ago in reversed(range(REPLAYED_RUNS)):
         day = last.today - days_ago * ONE_DAY
         run_daily(shards, warehouse, replace(last, today=day, name=f"{last.name}-{day}"))
     return warehouse
 
 
-def _replay_backfill(spark: SparkSession, data_dir: str, output_dir: str | None, backfill: Run) -> Warehouse:
-    shards, warehouse = _set_up(spark, data_dir, output_dir)
-    run_daily(shards, warehouse, Run(backfill.today, Mode.FULL))
-    shards.append(read_input(spark, data_dir, "late_events"))
-    run_daily(shards, warehouse, backfill)
+def _replay_backfill(
+    spark: SparkSession, data: Data, output_dir: str | None, day: date | None, look_back: bool
+) -> Warehouse:
+    shards, warehouse = _set_up(spark, data, output_dir)
+    run_daily(shards, warehouse, _run(data, mode=Mode.FULL))
+    shards.append(read_input(spark, data, "late_events"))
+    day = day or Dataset.of(data).today - BACKFILL_AGE
+    run_daily(shards, warehouse, _run(data, mode=Mode.BACKFILL, execution_date=day, look_back=look_back))
     return warehouse

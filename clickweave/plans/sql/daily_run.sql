@@ -1,15 +1,4 @@
-WITH facts AS (SELECT * FROM @session_facts),
-grouped AS (SELECT * FROM facts),
-stored(table_name) AS (
-    VALUES ('sessions_grouped'), ('fct_sessions'), ('dim_customer_identity'), ('dim_customer'),
-        ('fct_channel_performance')
-),
-totals AS (
-    SELECT table_name, coalesce(sum(row_count), 0)::BIGINT AS row_count,
-        CASE WHEN table_name NOT LIKE 'dim%' THEN count(date) END AS days,
-        CASE WHEN table_name <> 'dim_customer_identity' THEN coalesce(sum(transactions), 0)::BIGINT END AS transactions
-    FROM stored LEFT JOIN @inventory_rules USING (table_name)
-    GROUP BY table_name
-),
+WITH staged AS (SELECT * FROM @staged_events),
+totals AS (SELECT * FROM @table_totals_rules),
 failed AS (SELECT table_name, count(*) AS tests FROM @data_tests WHERE status = 'fail' GROUP BY table_name)
 SELECT totals.*, coalesce(tests, 0) AS failed_tests FROM totals LEFT JOIN failed USING (table_name)

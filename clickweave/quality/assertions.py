@@ -9,6 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from clickweave.quality.dictionary import Dictionary, load_dictionary
+
 log = logging.getLogger(__name__)
 
 UNIQUE, NOT_NULL = "unique", "not_null"
@@ -20,16 +22,17 @@ class DataTest(NamedTuple):
     kind: str
 
 
-CORE_TESTS = (
-    DataTest("fct_sessions", "session_id", UNIQUE),
-    DataTest("fct_sessions", "session_id", NOT_NULL),
-    DataTest("fct_sessions", "fpc_id", NOT_NULL),
-    DataTest("dim_customer_identity", "customer_id", UNIQUE),
-    DataTest("dim_customer_identity", "customer_id", NOT_NULL),
-    DataTest("dim_customer", "customer_id", UNIQUE),
-    DataTest("dim_customer", "customer_id", NOT_NULL),
-    DataTest("fct_channel_performance", "date", NOT_NULL),
-)
+def declared_tests(dictionary: Dictionary) -> tuple[DataTest, ...]:
+    """The tests that a data dictionary lists."""
+    return tuple(
+        DataTest(table, column, kind)
+        for table, entry in dictionary.items()
+        for column, kinds in entry.tests.items()
+        for kind in kinds
+    )
+
+
+CORE_TESTS = declared_tests(load_dictionary())
 
 
 def evaluate(tables: Mapping[str, DataFrame], tests: Iterable[DataTest] = CORE_TESTS) -> DataFrame:

@@ -6,23 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.marts import schemas
+from clickweave.quality.dictionary import Dictionary, TableEntry
 
-# The columns that the data dictionary lists for each published table, as its differences from the schema.
-DOCUMENTED_COLUMNS = {
-    "fct_sessions": (schemas.FCT_SESSIONS.keys() - {"newsletter_subscription"}) | {"newsletter_subscriptions"},
-    "dim_customer_identity": set(schemas.DIM_CUSTOMER_IDENTITY),
-    "dim_customer": (
-        (schemas.DIM_CUSTOMER.keys() - {"last_viewed_items", "most_viewed_items", "most_viewed_categories"})
-        | {"channel_most_freq", "item_interactions"}
-    ),
-    "fct_channel_performance": set(schemas.FCT_CHANNEL_PERFORMANCE),
-}
 
-
-def compare_columns(tables: Mapping[str, DataFrame], documented: Mapping[str, Collection[str]]) -> DataFrame:
+def compare_columns(tables: Mapping[str, DataFrame], dictionary: Dictionary) -> DataFrame:
     """One row per built or documented column: ``ok``, ``missing`` or ``undocumented``, and how often null."""
-    reports = (_compare(name, table, documented.get(name, ())) for name, table in tables.items())
+    reports = (_compare(name, table, dictionary.get(name, TableEntry()).columns) for name, table in tables.items())
     return reduce(DataFrame.unionByName, reports)
 
 

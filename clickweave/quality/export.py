@@ -58,12 +58,15 @@ def distinct_events(events: DataFrame) -> DataFrame:
     """Each event once, in the earliest shard that has it, with its number of ``copies``.
 
     Events have no id, so rows are compared on every other column. The comparison is on the values
-    themselves rather than on a hash, so different events are never taken for copies.
+    themselves rather than on a hash, so different events are never taken for copies. A row that already
+    has a number of ``copies`` stands for that many, so the job can run on its own output.
     """
+    copies = F.sum("copies") if "copies" in events.columns else F.count("*")
+    columns = events.drop("copies").columns
     # Leading with the time lets Spark's sort settle almost every comparison on a single number.
-    content = sorted(set(events.columns) - {"table_suffix"}, key=lambda name: (name != "event_timestamp", name))
-    merged = events.groupBy(*content).agg(F.min("table_suffix").alias("table_suffix"), F.count("*").alias("copies"))
-    return merged.select(*events.columns, "copies")
+    content = sorted(set(columns) - {"table_suffix"}, key=lambda name: (name != "event_timestamp", name))
+    merged = events.groupBy(*content).agg(F.min("table_suffix").alias("table_suffix"), copies.alias("copies"))
+    return merged.select(*columns, "copies")
 
 
 def lateness(deliveries: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,110 +1,129 @@
 """Ready-made checks and audits over a data folder."""
 
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweave.defaults import START_DATE, TODAY
+from clickweave.functions.registry import register_functions
 from clickweave.functions.times import ONE_DAY
 from clickweave.marts import channels, customers, identity, sessions
-from clickweave.marts.loading import load_attributed, load_sessions, load_staged
-from clickweave.quality import assertions, documentation, export, tables, traffic
+from clickweave.marts.loading import load_attributed, load_identities, load_sessions, load_staged, stored_tables
+from clickweave.marts.warehouse import Warehouse, with_session_date
+from clickweave.quality import assertions, documentation, export, fields, tables, traffic
+from clickweave.quality.dictionary import load_dictionary
 from clickweave.quality.freshness import freshness
-from clickweave.sources.inputs import current_orders, read_input
+from clickweave.sources.inputs import Data, Dataset, current_orders, read_input
 from clickweave.storage.folders import materialize, output_folder
 from clickweave.storage.tables import publish
 
 # When the nightly freshness monitor looks at the source, in hours from today's UTC midnight.
 FRESHNESS_CHECK_HOURS = (-1, 0, 1, 6, 7)
 
+_PUBLISHED = ("fct_sessions", "dim_customer_identity", "dim_customer", "fct_channel_performance")
 
-def source_freshness(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+
+def source_freshness(spark: SparkSession, data: Data) -> DataFrame:
     """The age of the newest shard at each check of the night: a warning after 24 hours, an error after 30."""
-    midnight = datetime.combine(today, time.min, UTC)
+    data = Dataset.of(data)
+    midnight = datetime.combine(data.today, time.min, UTC)
     check_times = [midnight + timedelta(hours=hours) for hours in FRESHNESS_CHECK_HOURS]
-    return freshness(read_input(spark, data_dir, "web_events"), check_times)
+    return freshness(read_input(spark, data, "web_events"), check_times)
 
 
-def data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_tests(spark: SparkSession, data: Data, dictionary: str | None = None) -> DataFrame:
     """The outcome of every declared uniqueness and not-null test on the published tables."""
-    return assertions.evaluate(_published_tables(spark, data_dir), assertions.CORE_TESTS)
+    return assertions.evaluate(_published_tables(spark, data), assertions.declared_tests(load_dictionary(dictionary)))
 
 
-def documented_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def documented_columns_check(spark: SparkSession, data: Data, dictionary: str | None = None) -> DataFrame:
     """Where the data dictionary and the published tables disagree, and how full each column is."""
-    return documentation.compare_columns(_published_tables(spark, data_dir), documentation.DOCUMENTED_COLUMNS)
-
-
-def event_param_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return documentation.compare_columns(_published_tables(spark, data), load_dictionary(dictionary))
+
+
+def warehouse_catalog(
+    spark: SparkSession, data: Data, output_dir: str | None = None, dictionary: str | None = None
+) -> DataFrame:
+    """Open the published tables and rules to SQL, and store a catalog of every field's type, meaning and values."""
+    output, entries = output_folder(spark, output_dir), load_dictionary(dictionary)
+    warehouse = stored_tables(spark, data, *_PUBLISHED)
+    if warehouse is None:
+        warehouse = Warehouse(output)
+        for name, rows in _published_tables(spark, data).items():
+            warehouse.replace(name, with_session_date(rows) if name == "fct_sessions" else rows)
+    register_functions(spark)
+    fields.create_documented_views(warehouse, entries)
+    catalog = fields.field_catalog({name: warehouse.read(name) for name in _PUBLISHED}, entries)
+    return publish(catalog, output / "catalog")
+
+
+def event_param_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Which parameters each event name carries, in which type and how often, to catch broken tracking."""
-    return export.param_profile(read_input(spark, data_dir, "web_events"))
+    return export.param_profile(read_input(spark, data, "web_events"))
 
 
-def event_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def event_dedup(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Store each delivered event once, in shards, and list the events with their number of copies."""
-    delivered = read_input(spark, data_dir, "web_events").unionByName(read_input(spark, data_dir, "late_events"))
+    delivered = read_input(spark, data, "web_events").unionByName(read_input(spark, data, "late_events"))
     folder = output_folder(spark, output_dir) / "distinct_events"
     stored = publish(export.distinct_events(delivered), folder, "table_suffix").fillna("", ["table_suffix"])
     return stored.select("table_suffix", "user_pseudo_id", "event_timestamp", "event_name", "copies")
 
 
-def shard_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+def shard_lateness(spark: SparkSession, data: Data) -> DataFrame:
     """How many days late events land in their shard, to choose the look-back of incremental loads."""
     return export.lateness(
-        {"daily": load_staged(spark, data_dir), "late": load_staged(spark, data_dir, "late_events")}
+        {"daily": load_staged(spark, data), "late": load_staged(spark, data, "late_events")}
     )
 
 
-def split_sessions_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_sessions_audit(spark: SparkSession, data: Data) -> DataFrame:
     """The sessions that a shard-by-shard load would cut and store twice."""
-    return export.split_sessions(load_staged(spark, data_dir))
+    return export.split_sessions(load_staged(spark, data))
 
 
-def gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_sessions(spark: SparkSession, data: Data) -> DataFrame:
     """Visits rebuilt from 30 minutes of inactivity per device, as a check on the logged session numbers."""
-    return traffic.visits(load_staged(spark, data_dir))
+    return traffic.visits(load_staged(spark, data))
 
 
-def suspect_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspect_devices(spark: SparkSession, data: Data) -> DataFrame:
     """Robots and shared devices, which distort sessions and identity."""
-    return traffic.suspicious_devices(load_staged(spark, data_dir))
+    return traffic.suspicious_devices(load_staged(spark, data))
 
 
-def transaction_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """Tracked purchases against back-office orders: untracked, doubled and differing amounts."""
-    orders = current_orders(read_input(spark, data_dir, "shop_orders"))
-    return traffic.reconcile_transactions(load_staged(spark, data_dir), orders)
+    orders = current_orders(read_input(spark, data, "shop_orders"))
+    return traffic.reconcile_transactions(load_staged(spark, data), orders)
 
 
-def channel_anomalies(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def channel_anomalies(spark: SparkSession, data: Data) -> DataFrame:
     """The days on which a channel's sessions differ sharply from its previous four weeks."""
-    first = START_DATE + traffic.BASELINE_DAYS * ONE_DAY
-    return traffic.unusual_days(load_sessions(spark, data_dir, today=today), first, today - ONE_DAY)
+    data = Dataset.of(data)
+    first = data.start_date + traffic.BASELINE_DAYS * ONE_DAY
+    return traffic.unusual_days(load_sessions(spark, data), first, data.today - ONE_DAY)
 
 
-def backfill_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_candidates(spark: SparkSession, data: Data) -> DataFrame:
     """The stored session days that late events have made stale, and by how much, to choose which to backfill."""
-    return tables.stale_days(load_staged(spark, data_dir), load_staged(spark, data_dir, "late_events"))
+    return tables.stale_days(load_staged(spark, data), load_staged(spark, data, "late_events"))
 
 
-def identity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def identity_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """How much of each day's traffic and revenue reaches a customer profile, and why the rest does not."""
-    return tables.stitching_coverage(load_attributed(spark, data_dir, keep_unowned=True))
+    return tables.stitching_coverage(load_attributed(spark, data, keep_unowned=True))
 
 
-def identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def identity_conflicts(spark: SparkSession, data: Data) -> DataFrame:
     """The devices, ad clicks and transactions that the identity table gives to more than one customer."""
-    facts = load_sessions(spark, data_dir, ["gclid", "transaction_id"])
-    return tables.contested_ids(identity.customer_identities(facts))
+    return tables.contested_ids(load_identities(spark, data))
 
 
-def _published_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    facts = materialize(load_sessions(spark, data_dir, sessions.LISTS))
+def _published_tables(spark: SparkSession, data: Data) -> dict[str, DataFrame]:
+    if stored := stored_tables(spark, data, *_PUBLISHED):
+        return {name: stored.read(name) for name in _PUBLISHED}
+    facts = materialize(load_sessions(spark, data, sessions.LISTS))
     identities = materialize(identity.customer_identities(facts))
     owners = identity.device_owners(identity.links_from_identities(identities))
-    return {
-        "fct_sessions": facts,
-        "dim_customer_identity": identities,
-        "dim_customer": customers.customer_profiles(identity.attribute_sessions(facts, owners), TODAY),
-        "fct_channel_performance": channels.channel_performance(facts),
-    }
+    profiles = customers.customer_profiles(identity.attribute_sessions(facts, owners), Dataset.of(data).today)
+    return dict(zip(_PUBLISHED, (facts, identities, profiles, channels.channel_performance(facts))))

@@ -4,196 +4,241 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweave.defaults import CUTOFF, START_DATE, TODAY
+from clickweave.defaults import REPORT_WINDOW
 from clickweave.functions.times import ONE_DAY
-from clickweave.marts import customers, identity
-from clickweave.marts.loading import load_attributed, load_sessions, load_staged
-from clickweave.marts.queries import device_customer_mapping
+from clickweave.marts import customers
+from clickweave.marts.loading import (
+    load_attributed,
+    load_identities,
+    load_owners,
+    load_sessions,
+    load_staged,
+    stored_tables,
+)
 from clickweave.marts.sessions import INTERACTIONS
-from clickweave.reports import attribution, campaigns, channels, devices, estimates, lifecycle, pages, products
-from clickweave.sources.inputs import current_orders, distinct_clicks, read_input
+from clickweave.marts.staging import in_shards
+from clickweave.marts.warehouse import Warehouse
+from clickweave.plans.daily import Mode, Run, run_daily
+from clickweave.reports import (
+    attribution,
+    campaigns,
+    channels,
+    devices,
+    estimates,
+    experiments,
+    lifecycle,
+    pages,
+    periods,
+    products,
+)
+from clickweave.sources.inputs import Data, Dataset, current_orders, distinct_clicks, read_input
+from clickweave.sources.schemas import MARKET_TABLES
+from clickweave.sources.shards import Shards
 from clickweave.storage.folders import materialize, output_folder
 from clickweave.storage.tables import publish
 
 
-def channel_performance_with_live(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def channel_performance_with_live(spark: SparkSession, data: Data) -> DataFrame:
     """The daily channel table carried on to the current day from the live feed, counting no day twice."""
-    events, live = (read_input(spark, data_dir, name) for name in ("web_events", "live_events"))
-    return channels.performance_with_live(events, live, START_DATE, today)
+    data = Dataset.of(data)
+    events, live = (read_input(spark, data, name) for name in ("web_events", "live_events"))
+    return channels.performance_with_live(events, live, data.start_date, data.today)
 
 
-def channel_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Exact users, sessions and conversion by month, channel and device type, with all subtotals."""
-    return channels.subtotals(load_sessions(spark, data_dir))
+    return channels.subtotals(load_sessions(spark, data))
 
 
-def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_period_report(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
+    """The last four weeks against the four before, per channel, for new, returning and unknown customers.
+
+    It reads stored tables only: the dataset's warehouse, or else one that it first builds for the dataset's dates. A
+    plain folder stands for the dates of ``REPORT_WINDOW``.
+    """
+    data = data if isinstance(data, Dataset) else Dataset(data, *REPORT_WINDOW)
+    warehouse = stored_tables(spark, data, "fct_sessions", "dim_customer_identity", "dim_customer")
+    if warehouse is None:
+        warehouse = Warehouse(output_folder(spark, output_dir))
+        events = read_input(spark, data, "web_events").where(in_shards(data.start_date, data.today))
+        shards = Shards.lay_out(events, warehouse.root / "shards")
+        run_daily(shards, warehouse, Run(data.today, Mode.FULL, data.start_date))
+    return periods.compare_periods(warehouse, data.today)
+
+
+def purchase_funnel(spark: SparkSession, data: Data) -> DataFrame:
     """The sessions that go from item view to cart, checkout and purchase, per channel and device type."""
-    return channels.funnel(load_staged(spark, data_dir))
+    return channels.funnel(load_staged(spark, data))
 
 
-def last_non_direct_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_non_direct_channel(spark: SparkSession, data: Data) -> DataFrame:
     """Each session with the channel it is credited to: for a direct one, the last other within 90 days."""
-    return attribution.credit_last_non_direct(_touches(spark, data_dir, "session_campaign"))
+    return attribution.credit_last_non_direct(_touches(spark, data, "session_campaign"))
 
 
-def conversion_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_journeys(spark: SparkSession, data: Data) -> DataFrame:
     """Each visitor's sessions, across devices, cut into journeys that end in a purchase or are still open."""
-    return attribution.journeys(_touches(spark, data_dir))
+    return attribution.journeys(_touches(spark, data))
 
 
-def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_paths(spark: SparkSession, data: Data) -> DataFrame:
     """The channel sequences that visitors follow, with how often and how fast each ends in a purchase."""
-    return attribution.path_performance(_touches(spark, data_dir))
+    return attribution.path_performance(_touches(spark, data))
 
 
-def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_touch_attribution(spark: SparkSession, data: Data) -> DataFrame:
     """Conversions and revenue shared among channels under six attribution models."""
-    return attribution.rule_based_credit(_touches(spark, data_dir))
+    return attribution.rule_based_credit(_touches(spark, data))
 
 
-def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def markov_attribution(spark: SparkSession, data: Data) -> DataFrame:
     """Conversions and revenue shared among channels by what would be lost without each."""
-    return attribution.removal_credit(_touches(spark, data_dir))
+    return attribution.removal_credit(_touches(spark, data))
 
 
-def campaign_return_on_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_return_on_spend(spark: SparkSession, data: Data) -> DataFrame:
     """Cost, revenue and return per campaign and click day, with sessions tied to clicks by click id."""
-    clicks = distinct_clicks(read_input(spark, data_dir, "ad_clicks"))
-    return campaigns.return_on_spend(load_sessions(spark, data_dir), clicks)
+    clicks = distinct_clicks(read_input(spark, data, "ad_clicks"))
+    return campaigns.return_on_spend(load_sessions(spark, data), clicks)
 
 
-def offline_conversion_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def campaign_lift_test(spark: SparkSession, data: Data) -> DataFrame:
+    """The extra revenue of each regional campaign, and its uncertainty, from markets in which it was withheld."""
+    return experiments.campaign_lift(*(read_input(spark, data, name) for name in MARKET_TABLES))
+
+
+def offline_conversion_export(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """The last ad click before each back-office order, also written as a CSV upload for the ad network."""
     conversions = materialize(
         campaigns.offline_conversions(
-            current_orders(read_input(spark, data_dir, "shop_orders")),
-            identity.customer_identities(load_sessions(spark, data_dir, ["gclid"])),
-            distinct_clicks(read_input(spark, data_dir, "ad_clicks")),
+            current_orders(read_input(spark, data, "shop_orders")),
+            load_identities(spark, data, ["gclid"]),
+            distinct_clicks(read_input(spark, data, "ad_clicks")),
         )
     )
     campaigns.write_upload(conversions, output_folder(spark, output_dir) / "offline_conversions")
     return conversions
 
 
-def rolling_active_users(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def rolling_active_users(spark: SparkSession, data: Data) -> DataFrame:
     """Exact daily, 7-day and 28-day active devices and customers, and new ones, for every finished day."""
-    attributed = load_attributed(spark, data_dir, keep_unowned=True, today=today)
-    return lifecycle.active_users(attributed, START_DATE, today - ONE_DAY)
+    data = Dataset.of(data)
+    attributed = load_attributed(spark, data, keep_unowned=True)
+    return lifecycle.active_users(attributed, data.start_date, data.today - ONE_DAY)
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, data: Data) -> DataFrame:
     """Weekly cohorts of customers: how many return, and what they have spent so far."""
-    return lifecycle.weekly_cohorts(load_attributed(spark, data_dir))
+    return lifecycle.weekly_cohorts(load_attributed(spark, data))
 
 
-def acquisition_channel_value(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def acquisition_channel_value(spark: SparkSession, data: Data, cutoff: date | None = None) -> DataFrame:
     """Acquisition channels compared by what their customers buy in their first 30 days, and how soon."""
-    return lifecycle.acquisition_value(load_attributed(spark, data_dir), cutoff)
+    return lifecycle.acquisition_value(load_attributed(spark, data), cutoff or Dataset.of(data).cutoff)
 
 
-def newsletter_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def newsletter_conversion(spark: SparkSession, data: Data) -> DataFrame:
     """The channels that bring newsletter subscribers, and how many of those buy in the next 30 days."""
-    return lifecycle.subscriber_outcomes(load_attributed(spark, data_dir, "newsletter_subscription"))
+    return lifecycle.subscriber_outcomes(load_attributed(spark, data, "newsletter_subscription"))
 
 
-def rfm_segments(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def rfm_segments(spark: SparkSession, data: Data) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and monetary value, relative to all buyers."""
-    measures = customers.purchase_measures() | customers.recency_measures(today)
-    return lifecycle.rfm_scores(customers.per_customer(load_attributed(spark, data_dir, today=today), measures))
+    data = Dataset.of(data)
+    measures = customers.purchase_measures() | customers.recency_measures(data.today)
+    return lifecycle.rfm_scores(customers.per_customer(load_attributed(spark, data), measures))
 
 
-def customer_profile_snapshots(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
-) -> DataFrame:
+def customer_profile_snapshots(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Store the main customer measures as they stood on each past Monday."""
-    snapshots = lifecycle.weekly_snapshots(load_attributed(spark, data_dir, today=today), START_DATE, today)
+    data = Dataset.of(data)
+    snapshots = lifecycle.weekly_snapshots(load_attributed(spark, data), data.start_date, data.today)
     return publish(snapshots, output_folder(spark, output_dir) / "customer_snapshots", "snapshot_date")
 
 
-def cross_device_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_device_transitions(spark: SparkSession, data: Data) -> DataFrame:
     """How customers move between devices from one session to the next, and which moves end in a purchase."""
-    return devices.device_switches(load_attributed(spark, data_dir, "device"))
+    return devices.device_switches(load_attributed(spark, data, "device"))
 
 
-def device_owner_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_owner_history(spark: SparkSession, data: Data) -> DataFrame:
     """Who was signed in on each device, as periods with a start and an end."""
-    return devices.owner_periods(load_sessions(spark, data_dir))
+    return devices.owner_periods(load_sessions(spark, data))
 
 
-def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def identity_components(spark: SparkSession, data: Data) -> DataFrame:
     """Households: the customers and devices that shared sign-ins connect, over any number of hops."""
-    return devices.households(load_staged(spark, data_dir))
+    return devices.households(load_staged(spark, data))
 
 
-def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_page_performance(spark: SparkSession, data: Data) -> DataFrame:
     """Sessions, bounces and conversion per landing page and channel."""
-    return pages.landing_pages(load_staged(spark, data_dir))
+    return pages.landing_pages(load_staged(spark, data))
 
 
-def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_flow(spark: SparkSession, data: Data) -> DataFrame:
     """The moves from each page to the next within sessions, with entries and exits."""
-    return pages.flow_shares(pages.page_moves(load_staged(spark, data_dir)))
+    return pages.flow_shares(pages.page_moves(load_staged(spark, data)))
 
 
-def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_rank(spark: SparkSession, data: Data) -> DataFrame:
     """The site's pages ranked by the visitor flow that reaches them."""
-    return pages.ranked_pages(pages.page_moves(load_staged(spark, data_dir)))
+    return pages.ranked_pages(pages.page_moves(load_staged(spark, data)))
 
 
-def site_search_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_search_performance(spark: SparkSession, data: Data) -> DataFrame:
     """The terms that visitors search the site for, and how often an item view or a purchase follows."""
-    return pages.search_terms(load_staged(spark, data_dir))
+    return pages.search_terms(load_staged(spark, data))
 
 
-def item_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_performance(spark: SparkSession, data: Data) -> DataFrame:
     """Impressions, views, cart additions and sales per item, ranked within its catalog category."""
-    return products.item_report(load_staged(spark, data_dir), read_input(spark, data_dir, "product_catalog"))
+    return products.item_report(load_staged(spark, data), read_input(spark, data, "product_catalog"))
 
 
 def cart_abandonment_audience(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date = CUTOFF
+    spark: SparkSession, data: Data, output_dir: str | None = None, since: date | None = None
 ) -> DataFrame:
     """Store the items that customers put in the cart in the last 30 days and have not bought since."""
     audience = products.abandoned_items(
-        load_staged(spark, data_dir),
-        device_customer_mapping(spark, data_dir),
-        read_input(spark, data_dir, "product_catalog"),
-        since,
+        load_staged(spark, data),
+        load_owners(spark, data),
+        read_input(spark, data, "product_catalog"),
+        since or Dataset.of(data).cutoff,
     )
     return publish(audience, output_folder(spark, output_dir) / "cart_abandonment_audience")
 
 
-def item_co_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_co_views(spark: SparkSession, data: Data) -> DataFrame:
     """For each item, the ten items most often viewed in the same session."""
-    return products.co_viewed_items(load_sessions(spark, data_dir, [INTERACTIONS]))
+    return products.co_viewed_items(load_sessions(spark, data, [INTERACTIONS]))
 
 
-def basket_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_itemsets(spark: SparkSession, data: Data) -> DataFrame:
     """The sets of up to four items that are often bought together, with their lift."""
-    return products.bought_together(load_staged(spark, data_dir))
+    return products.bought_together(load_staged(spark, data))
 
 
-def approx_channel_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_channel_users(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Estimated users per channel and day, week or month, answered from stored daily sketches."""
-    sketches = estimates.daily_user_sketches(load_sessions(spark, data_dir))
+    sketches = estimates.daily_user_sketches(load_sessions(spark, data))
     return estimates.users_per_period(publish(sketches, output_folder(spark, output_dir) / "user_sketches", "date"))
 
 
-def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_engagement_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated median and upper quantiles of session engagement time per channel and device type."""
-    return estimates.engagement_quantiles(load_sessions(spark, data_dir))
+    return estimates.engagement_quantiles(load_sessions(spark, data))
 
 
-def approx_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_top_pages(spark: SparkSession, data: Data) -> DataFrame:
     """Each month's most viewed pages, found without keeping a count for every address."""
-    return estimates.heavy_pages(pages.page_views(load_staged(spark, data_dir)))
+    return estimates.heavy_pages(pages.page_views(load_staged(spark, data)))
 
 
-def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_audience_overlap(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated devices that each two channels share, to see which channels reach the same people."""
-    return estimates.audience_overlap(load_sessions(spark, data_dir))
+    return estimates.audience_overlap(load_sessions(spark, data))
 
 
-def _touches(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return attribution.visitor_touches(load_attributed(spark, data_dir, *columns, keep_unowned=True))
+def _touches(spark: SparkSession, data: Data, *columns: str) -> DataFrame:
+    return attribution.visitor_touches(load_attributed(spark, data, *columns, keep_unowned=True))

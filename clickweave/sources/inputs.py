@@ -1,14 +1,52 @@
 """Readers for a data folder that holds each input table as ``<name>.parquet``, a file or a folder."""
 
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickweave.defaults import LAST_MONTH, START_DATE, TODAY
 from clickweave.sources.schemas import INPUT_TABLES
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class Dataset:
+    """What a ready-made query runs on. A plain path stands for that folder with the default dates.
+
+    folder: holds the input tables. Queries that can start from ``warehouse`` need none.
+    start_date, today: the first and the last shard to use. Ages and "the last month" count back from ``today``.
+    warehouse: take sessions, identities and profiles from these stored tables, whole, instead of from the events.
+    """
+
+    folder: str | None = None
+    start_date: date = START_DATE
+    today: date = TODAY
+    warehouse: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.start_date > self.today:
+            raise ValueError(f"the start date {self.start_date} lies after today, {self.today}")
+
+    @classmethod
+    def of(cls, data: "Data") -> "Dataset":
+        return data if isinstance(data, cls) else cls(str(data))
+
+    @property
+    def cutoff(self) -> date:
+        """Where history ends and the last month begins."""
+        return self.today - LAST_MONTH
+
+
+Data = str | Dataset
+
+
+def read_input(spark: SparkSession, data: Data, name: str, schema: str | None = None) -> DataFrame:
     """One of ``INPUT_TABLES``, read with its declared schema or with the given part of it."""
-    return spark.read.schema(schema or INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    folder = Dataset.of(data).folder
+    if folder is None:
+        raise ValueError(f"this query reads {name}, so it needs a data folder")
+    return spark.read.schema(schema or INPUT_TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def current_orders(order_log: DataFrame) -> DataFrame:

@@ -1,24 +1,22 @@
 """Ready-made queries that bring an export into the shard layout."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweave.defaults import START_DATE, TODAY
 from clickweave.sources import json_lines
-from clickweave.sources.inputs import read_input
+from clickweave.sources.inputs import Data, Dataset, read_input
 from clickweave.sources.shards import Shards, daily_volumes
 from clickweave.storage.folders import output_folder
 
 
-def shard_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY) -> DataFrame:
+def shard_scan(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Lay the export out as daily shards and list each day's volume, so that missing shards stand out."""
-    shards = Shards.lay_out(read_input(spark, data_dir, "web_events"), output_folder(spark, output_dir) / "shards")
-    return daily_volumes(shards, START_DATE, today)
+    data = Dataset.of(data)
+    shards = Shards.lay_out(read_input(spark, data, "web_events"), output_folder(spark, output_dir) / "shards")
+    return daily_volumes(shards, data.start_date, data.today)
 
 
-def json_export_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def json_export_load(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Load a JSON-lines export into daily shards, quarantine bad lines, and report on every line."""
     output = output_folder(spark, output_dir)
-    lines = read_input(spark, data_dir, "export_lines")
+    lines = read_input(spark, data, "export_lines")
     return json_lines.load_report(json_lines.load_lines(lines, Shards(output / "shards"), output / "quarantine"))

@@ -40,4 +40,9 @@ INPUT_TABLES = {
     "product_catalog": """
         item_id string, item_name string, item_category string, item_brand string, list_price double
     """,
+    "ad_markets": "market_id bigint, households bigint, twin_id bigint, withheld_campaign_id bigint",
+    "market_spend": "market_id bigint, spend_date date, campaign_id bigint, cost_micros bigint",
+    "market_sales": "market_id bigint, sales_date date, revenue_cents bigint, discount_percent bigint",
 }
+
+MARKET_TABLES = ("ad_markets", "market_spend", "market_sales")

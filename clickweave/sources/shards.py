@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.functions.times import each_day, shard_suffix
+from clickweave.functions.times import each_day, is_shard_day, shard_suffix
 from clickweave.sources.schemas import EVENT, SHARD_EVENT
 from clickweave.storage.folders import Folder
 from clickweave.storage.tables import PartitionedTable
@@ -29,6 +29,13 @@ class Shards(PartitionedTable):
         lowest, highest = shard_suffix(first), shard_suffix(last)
         return self.read_partitions(lambda suffix: lowest <= suffix <= highest)
 
+    def newest_day(self) -> str | None:
+        """The newest shard that is named for a day and has rows that can be read."""
+        reader = self.folder.spark.read.schema(self.schema).option("ignoreCorruptFiles", "true")
+        days = sorted(filter(is_shard_day, self.partitions()), reverse=True)
+        paths = {day: (self.folder / f"{self.partition}={day}").path for day in days}
+        return next((day for day, path in paths.items() if not reader.parquet(path).isEmpty()), None)
+
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The events of every shard file as it arrives, at most ``max_files`` files to a batch."""
         # Spark puts a partition column last, and must find it there even if no shard has arrived yet.

@@ -42,6 +42,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         # Small tasks would otherwise spend their time clearing 64 MB pages, and small files would not be split.
         "spark.buffer.pageSize": "2m",
         "spark.sql.files.openCostInBytes": "512k",
+        # Opening files costs more than filling them when partitions are small, so keep all cores writing.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
         # Listing a few hundred local folders is faster than starting a job to list them.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     }

@@ -1,23 +1,19 @@
-"""Plain Parquet tables, replaced whole or one partition at a time."""
+"""Plain Parquet tables, replaced whole, one partition at a time, or by merging changes."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickweave.operators.joins import join_matching_nulls
-from clickweave.spark import configured
-from clickweave.storage.folders import Folder, TemporaryFolder
+from clickweave.storage.folders import Folder, TemporaryFolder, materialize
 
 # Spark's folder name for a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-# Opening files costs more than filling them when partitions are small, so keep all cores writing.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
-
 
 def ddl(columns: Mapping[str, str]) -> str:
     """A ``{column: type}`` mapping as a schema string."""
@@ -25,9 +21,12 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 
 def publish(rows: DataFrame, folder: Folder, partition: str | None = None) -> DataFrame:
-    """Replace the table in ``folder`` with ``rows``, and return what was stored."""
+    """Replace the table in ``folder`` with ``rows``, and return what was stored.
+
+    An existing table is touched only once the new rows have been computed, so a failing job leaves it as it was.
+    """
     table = PartitionedTable(folder, rows.schema, partition) if partition else Table(folder, rows.schema)
-    table.rewrite(rows)
+    table.rewrite(materialize(rows) if table.exists() else rows)
     return table.read().select(*rows.columns)
 
 
@@ -41,6 +40,9 @@ class Table:
     def exists(self) -> bool:
         return self.folder.exists()
 
+    def has_rows(self) -> bool:
+        return self.exists() and not self.read().isEmpty()
+
     def read(self) -> DataFrame:
         return self._scan([self.folder.path] if self.exists() else [])
 
@@ -70,10 +72,11 @@ class PartitionedTable(Table):
         """The rows of the wanted partitions. The folders of the others are not even listed."""
         return self._scan([folder.path for value, folder in self._folders().items() if wanted(value)])
 
-    def newest(self) -> str | None:
-        """The greatest partition value that has rows."""
-        descending = sorted(self._folders().items(), reverse=True)
-        return next((value for value, folder in descending if not self._scan([folder.path]).isEmpty()), None)
+    def newest(self, wanted: Callable[[str], bool] = lambda value: True) -> str | None:
+        """The greatest of the wanted partition values that has rows."""
+        folders = self._folders()
+        descending = sorted(filter(wanted, folders), reverse=True)
+        return next((value for value in descending if not self._scan([folders[value].path]).isEmpty()), None)
 
     def rewrite(self, rows: DataFrame, *, clustered: bool = False) -> None:
         self._write(rows, "overwrite", clustered, partitionOverwriteMode="static")
@@ -155,20 +158,71 @@ class PartitionedTable(Table):
     def _write(self, rows: DataFrame, mode: str, clustered: bool = False, **options: str) -> None:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         writer = (rows if clustered else rows.hint("rebalance", self.partition)).write.options(**options)
-        with configured(rows.sparkSession, _WRITE_SETTINGS):
-            writer.parquet(self.folder.path, mode, partitionBy=self.partition)
+        writer.parquet(self.folder.path, mode, partitionBy=self.partition)
 
 
-class BucketedTable(PartitionedTable):
-    """A table cut into folders by the hash of one column, so that an upsert rewrites only some of them.
+@dataclass(frozen=True)
+class MergingTable(Table):
+    """A keyed table that takes changes as new segments, and merges the rows of a key when it is read.
 
-    The number of ``buckets`` must stay the same for the life of the table. It does not limit parallelism,
-    as a large bucket is written and read as many files.
+    ``merge`` must reduce any rows of the table to one for each key, and give the same result in steps as at once. A
+    new segment absorbs the ones before it only while they are at most twice its size. So a change costs in proportion
+    to its own rows, times a logarithm on average, and the number of segments is logarithmic too. A numbered note
+    makes each change visible at once and whole; folders that no longer count are used again.
     """
 
-    def __init__(self, folder: Folder, columns: Mapping[str, str], by: str, buckets: int = 16):
-        super().__init__(folder, ddl({**columns, "bucket": "int"}), "bucket")
-        self._bucket = F.pmod(F.xxhash64(by), F.lit(buckets)).cast("int")
+    merge: Callable[[DataFrame], DataFrame]
 
-    def with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", self._bucket)
+    def read(self) -> DataFrame:
+        segments = self._state(self.version())["segments"]
+        return self._rows(segments) if len(segments) < 2 else self.merge(self._rows(segments))
+
+    def read_unmerged(self) -> DataFrame:
+        """The rows of all segments as they are stored, which needs no shuffle."""
+        return self._rows(self._state(self.version())["segments"])
+
+    def version(self) -> int:
+        """How many changes the table has seen."""
+        return self._log.last_number()
+
+    def rewrite(self, rows: DataFrame) -> None:
+        self._commit(self._settled_version(), None, rows, [])
+
+    def add(self, rows: DataFrame, change: str | None = None) -> None:
+        """Merge in stored rows with distinct keys, unless a ``change`` of that name has been added before."""
+        version = self._settled_version()
+        if change and self._log.note(f"{change}.applied"):
+            return
+        kept, absorbed, size = self._state(version)["segments"], [], rows.count()
+        while kept and kept[-1]["rows"] <= 2 * size:
+            absorbed.append(kept.pop())
+            size += absorbed[-1]["rows"]
+        self._commit(version, change, self.merge(self._rows(absorbed).unionByName(rows)) if absorbed else rows, kept)
+
+    @property
+    def _log(self) -> Folder:
+        return self.folder / "_changes"
+
+    def _state(self, version: int) -> dict:
+        return self._log.note(str(version)) or {"change": None, "segments": []}
+
+    def _settled_version(self) -> int:
+        """The version, once the name of its change can be looked up like all earlier ones."""
+        version = self.version()
+        change = self._state(version)["change"]
+        if change and not self._log.note(f"{change}.applied"):
+            self._log.record(f"{change}.applied", version)
+        return version
+
+    def _rows(self, segments: list[dict]) -> DataFrame:
+        paths = ((self.folder / segment["name"]).path for segment in segments)
+        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+
+    def _commit(self, version: int, change: str | None, rows: DataFrame, kept: list[dict]) -> None:
+        # Readers may still be at work on the version before the present one.
+        in_use = {segment["name"] for age in (0, 1) for segment in self._state(version - age)["segments"]}
+        name = next(name for number in count() if (name := f"segment-{number}") not in in_use)
+        segment = Table(self.folder / name, self.schema)
+        segment.rewrite(rows)
+        segments = [*kept, {"name": name, "rows": segment.read().count()}]
+        self._log.record(str(version + 1), {"change": change, "segments": segments})

@@ -11,7 +11,7 @@ from clickweave.marts.warehouse import DailyTable
 from clickweave.quality.traffic import VISIT_GAP
 from clickweave.sources.schemas import LIVE_EVENT
 from clickweave.storage.folders import Folder, materialize
-from clickweave.storage.tables import BucketedTable, Table
+from clickweave.storage.tables import MergingTable, Table, ddl
 from clickweave.streaming.feed import arrives_within, on_arrival_clock
 from clickweave.streaming.jobs import StreamJob, for_each_batch
 
@@ -65,7 +65,7 @@ class DeviceOwners(StreamJob):
     The state has one row per device and customer, so a kiosk's customers are never gathered in one place.
     """
 
-    table: BucketedTable
+    table: MergingTable
 
     COLUMNS = {
         "fpc_id": "string",
@@ -75,8 +75,8 @@ class DeviceOwners(StreamJob):
         "last_seen_at": "timestamp",
     }
 
-    def __init__(self, folder: Folder, max_customers: int = MAX_CUSTOMERS_PER_DEVICE, buckets: int = 16):
-        super().__init__(folder, BucketedTable(folder / "device_owners", self.COLUMNS, "fpc_id", buckets))
+    def __init__(self, folder: Folder, max_customers: int = MAX_CUSTOMERS_PER_DEVICE):
+        super().__init__(folder, MergingTable(folder / "device_owners", ddl(self.COLUMNS), self._per_device))
         self.max_customers = max_customers
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
@@ -95,18 +95,16 @@ class DeviceOwners(StreamJob):
         return for_each_batch(links, self._store)
 
     def _store(self, links: DataFrame, batch: str) -> None:
-        changes = materialize(self._per_device(links))
-        self.table.upsert(batch, changes, ["fpc_id"], lambda stored, new: self._per_device(stored.unionByName(new)))
+        self.table.add(materialize(self._per_device(links)), batch)
 
     def _per_device(self, parts: DataFrame) -> DataFrame:
         latest = F.max(F.struct("last_seen_at", "customer_id"))
-        devices = parts.groupBy("fpc_id").agg(
+        return parts.groupBy("fpc_id").agg(
             F.when(F.sum("customers") <= self.max_customers, latest["customer_id"]).alias("customer_id"),
             F.sum("customers").alias("customers"),
             F.min("first_seen_at").alias("first_seen_at"),
             latest["last_seen_at"].alias("last_seen_at"),
         )
-        return self.table.with_bucket(devices)
 
 
 class ActiveDevices(StreamJob):

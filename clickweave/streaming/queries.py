@@ -2,24 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweave.defaults import START_DATE, TODAY
 from clickweave.marts.queries import STAGED_COLUMNS
-from clickweave.sources.inputs import read_input
+from clickweave.sources.inputs import Data, Dataset, read_input
 from clickweave.storage.folders import output_folder
 from clickweave.streaming import live_jobs, shard_jobs
 from clickweave.streaming.replay import DELIVERIES, by_arrival, by_shard, replay_feed, replay_shards
 
 
-def stream_stage_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_stage_events(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Stage shard files as they arrive, appending each event exactly once across restarts."""
-    job = shard_jobs.StagedEvents(output_folder(spark, output_dir), START_DATE, TODAY)
-    return replay_shards(job, by_shard(read_input(spark, data_dir, "web_events"))).select(*STAGED_COLUMNS)
+    data = Dataset.of(data)
+    job = shard_jobs.StagedEvents(output_folder(spark, output_dir), data.start_date, data.today)
+    deliveries = by_shard(read_input(spark, data, "web_events"), *job.shard_days)
+    return replay_shards(job, deliveries).select(*STAGED_COLUMNS)
 
 
-def stream_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_sessions(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Keep the session table current as shard files arrive, revising the sessions that later files extend."""
-    job = shard_jobs.Sessions(output_folder(spark, output_dir), START_DATE, TODAY)
-    return replay_shards(job, by_shard(read_input(spark, data_dir, "web_events"))).select(
+    data = Dataset.of(data)
+    job = shard_jobs.Sessions(output_folder(spark, output_dir), data.start_date, data.today)
+    return replay_shards(job, by_shard(read_input(spark, data, "web_events"), *job.shard_days)).select(
         "fpc_id",
         "session_id",
         "customer_id",
@@ -35,39 +37,40 @@ def stream_sessions(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def stream_channel_performance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_channel_performance(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Keep the daily channel table current as daily and then late files arrive, correcting published days."""
-    job = shard_jobs.ChannelPerformance(output_folder(spark, output_dir), START_DATE, TODAY)
-    daily = by_shard(read_input(spark, data_dir, "web_events"), DELIVERIES - 1)
-    return replay_shards(job, [*daily, read_input(spark, data_dir, "late_events")])
+    data = Dataset.of(data)
+    job = shard_jobs.ChannelPerformance(output_folder(spark, output_dir), data.start_date, data.today)
+    daily = by_shard(read_input(spark, data, "web_events"), *job.shard_days, DELIVERIES - 1)
+    return replay_shards(job, [*daily, read_input(spark, data, "late_events")])
 
 
-def stream_event_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_event_dedup(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Turn the at-least-once live feed into one row per event, setting aside what is over three days late."""
     job = live_jobs.DistinctEvents(output_folder(spark, output_dir))
-    events = replay_feed(job, by_arrival(read_input(spark, data_dir, "live_events")))
+    events = replay_feed(job, by_arrival(read_input(spark, data, "live_events")))
     return events.select("user_pseudo_id", "user_id", "event_timestamp", "event_name")
 
 
-def stream_device_owner(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_device_owner(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Who last signed in on each device of the live feed; nobody if more than three customers have."""
     job = live_jobs.DeviceOwners(output_folder(spark, output_dir))
-    return replay_feed(job, by_arrival(read_input(spark, data_dir, "live_events"))).drop("bucket")
+    return replay_feed(job, by_arrival(read_input(spark, data, "live_events")))
 
 
-def stream_active_devices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_active_devices(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """The devices active per country in the last 30 minutes, at every full five minutes of the live feed."""
     job = live_jobs.ActiveDevices(output_folder(spark, output_dir))
-    return replay_feed(job, by_arrival(read_input(spark, data_dir, "live_events"))).drop("date")
+    return replay_feed(job, by_arrival(read_input(spark, data, "live_events"))).drop("date")
 
 
-def stream_visit_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_visit_windows(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """The visits of the live feed, each closed by 30 minutes of inactivity on its device."""
     job = live_jobs.Visits(output_folder(spark, output_dir))
-    return replay_feed(job, by_arrival(read_input(spark, data_dir, "live_events"))).drop("date")
+    return replay_feed(job, by_arrival(read_input(spark, data, "live_events"))).drop("date")
 
 
-def stream_cart_to_purchase(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_cart_to_purchase(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Whether each cart addition of the live feed is bought within an hour or abandoned."""
     job = live_jobs.CartOutcomes(output_folder(spark, output_dir))
-    return replay_feed(job, by_arrival(read_input(spark, data_dir, "live_events"))).drop("date")
+    return replay_feed(job, by_arrival(read_input(spark, data, "live_events"))).drop("date")

@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.defaults import START_DATE, TODAY
 from clickweave.functions.times import shard_suffix
 from clickweave.sources.shards import Shards
 from clickweave.storage.folders import Folder, scratch_folder
@@ -39,9 +38,7 @@ def replay_feed(job: StreamJob, deliveries: Sequence[DataFrame]) -> DataFrame:
     return job.read()
 
 
-def by_shard(
-    events: DataFrame, parts: int = DELIVERIES, first: date = START_DATE, last: date = TODAY
-) -> list[DataFrame]:
+def by_shard(events: DataFrame, first: date, last: date, parts: int = DELIVERIES) -> list[DataFrame]:
     """All events in shard order, in parts that cut the days from ``first`` to ``last`` evenly."""
     cuts = [shard_suffix(first + (last - first) * part // parts) for part in range(1, parts)]
     return _cut(events, F.col("table_suffix"), cuts)

@@ -60,6 +60,7 @@ def write_awkward(path, seed=1):
         shop_orders=[_order(random, order, revision) for order in range(80) for revision in range(order % 3 + 1)] * 2,
         erasure_requests=_requests(),
         product_catalog=[_product(random, item) for item in (*ITEMS[1:-3], "never seen")],
+        **_markets(random),
     )
 
 
@@ -135,12 +136,13 @@ def _lines(random, events):
     def variants(row):
         text = json.dumps({name: value for name, value in row.items() if name != "table_suffix"})
         wrong = ({"event_timestamp": "7"}, {"event_timestamp": 1.5}, {"event_name": None}, {"geo": 3}, {"extra": [1]})
+        wrong += ({"user_id": {"a": 1}}, {"items": [{"item_id": []}]})
         damaged = (text[:-3], f"[{text}]", f"{text} x", text + text, "", "null", f" \t{text} ")
         return [text] * 6 + [*damaged, *(json.dumps(json.loads(text) | change) for change in wrong)]
 
     files = ("events_20210301-000.json", "events_20210302-001.json", "old_events_20210301.json")
     return [
-        {"line_id": number, "file_name": random.choice(files), "line": variants(row)[number % 18]}
+        {"line_id": number, "file_name": random.choice(files), "line": variants(row)[number % 20]}
         for number, row in enumerate(events)
     ]
 
@@ -174,3 +176,24 @@ def _requests():
 
 def _product(random, item):
     return {"item_id": item, "item_name": "thing", "item_category": random.choice((None, "", "x")), "list_price": None}
+
+
+def _markets(random):
+    """Markets whose twin may be missing, shared or the market itself, with gaps, nulls and repeats in their days."""
+    days = [(market, (NEW_YEAR + day * DAY).date()) for market in range(14) for day in range(5)]
+    twins = [(7, 1), (8, 1), (8, 1), (9, 2), (4, 3), (99, 4), (10, None), (None, 1)]
+    spend = [
+        {"market_id": market, "spend_date": day, "campaign_id": campaign, "cost_micros": cost}
+        for market, day in days
+        for campaign in (1, 2, 3)
+        if (cost := random.choice((None, 0, 250_000 * market))) != 0
+    ]
+    sales = [
+        {"market_id": market, "sales_date": day, "revenue_cents": random.choice((None, 0, 1999, 5000, 12_345))}
+        for market, day in random.sample(days, 60)
+    ]
+    markets = [
+        {"market_id": market, "households": market * 900 or None, "twin_id": twin, "withheld_campaign_id": campaign}
+        for market, (twin, campaign) in enumerate(twins)
+    ]
+    return {"ad_markets": markets, "market_spend": spend + spend[::3], "market_sales": sales + sales[::3]}

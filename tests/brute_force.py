@@ -32,8 +32,8 @@ def chance_of_converting(journeys, removed=None):
     return converted
 
 
-def check_similar(found, sets, threshold, partners, min_recall):
-    """Assert that rows of (owner, other, shared, jaccard) are all true, and that enough of them are there."""
+def check_similar(found, sets, threshold, partners):
+    """Assert that rows of (owner, other, shared, jaccard) are all true, and that none is missing."""
     similar = {
         (owner, other, shared, shared / len(mine | theirs))
         for owner, mine in sets.items()
@@ -42,7 +42,7 @@ def check_similar(found, sets, threshold, partners, min_recall):
     }
     assert set(found) <= similar and len(set(found)) == len(found)
     assert all(rows <= partners for rows in Counter(row[0] for row in found).values())
-    assert len(found) >= min_recall * sum(min(rows, partners) for rows in Counter(row[0] for row in similar).values())
+    assert len(found) == sum(min(rows, partners) for rows in Counter(row[0] for row in similar).values())
 
 
 def area_under_curve(scores, outcomes):

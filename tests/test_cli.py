@@ -33,6 +33,11 @@ def test_from_json_lines_to_sql(spark, tmp_path, capsys):
     assert main(["sql", warehouse, statement, f"--save={tmp_path}/answer"]) == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/answer"), [("a", "shopping_paid")])
 
+    assert main(["status", warehouse]) == 0
+    assert f"{tmp_path}/warehouse/dim_customer/a" in capsys.readouterr().out
+    assert main(["query", "customer_first_last", warehouse]) == main(["sql", warehouse, "FROM core.dim_customer"]) == 0
+    assert capsys.readouterr().out.count("search_paid") == 4
+
     statement = "SELECT param_string(event_params, 'source') AS source FROM staged_events WHERE fpc_id = 'd1'"
     assert main(["sql", warehouse, shards, statement]) == 0
     assert "Bing" in capsys.readouterr().out
@@ -58,6 +63,8 @@ def test_the_documentation_lists_every_query():
     ("command", "reason"),
     [
         ("query stage_events --data-dir={} --cutoff=2021-03-10", "does not take cutoff"),
+        ("query stage_events --warehouse={}", "needs a data folder"),
+        ("query channel_rollup --warehouse={}", "no published fct_sessions"),
         ("test --warehouse={}", "does not exist"),
         ("run --warehouse={} --mode=backfill", "needs an execution date"),
     ],

@@ -151,3 +151,14 @@ def test_first_channel_of_an_array_skips_ignored_referrers_but_not_untagged_hits
     rows = table(spark, f"hits array<{hit}>", [(hits,) for hits in arrays])
     for rule in (lists.first_channel_session("hits"), F.expr("first_channel_session(hits)")):
         assert values_of(rows.select(rule)) == [(("a", "b", "c"),), ((None, None, None),), (None,), (None,)]
+
+
+def test_the_list_rules_take_values_of_any_type_in_sql(spark):
+    register_functions(spark)
+    results = spark.sql(
+        """SELECT most_freq_value_any(array(10, 9, 10, 9, 1))::int AS a, most_freq_value_any(array('9', '10'))::string,
+            most_freq_value_any(array(DATE '2021-03-10', NULL))::date, most_freq_value_any(array(1, NULL, NULL))::int,
+            dedup_array_any(arrays_zip(array(early, late, late, early), array(9, 9, 10, 7)), 2).id::array<int>
+        FROM VALUES (TIMESTAMP '2021-01-01', TIMESTAMP '2021-01-02') AS times(early, late)"""
+    )
+    assert values_of(results.toDF(*"abcde")) == [(9, "10", NOON.date(), None, (10, 9))]

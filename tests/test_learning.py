@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickweave.defaults import CUTOFF
-from clickweave.learning import linking, media_mix, outlook, queries, segments
-from clickweave.marts.loading import load_attributed
+from clickweave.learning import forecast, linking, media_mix, outlook, queries, segments
+from clickweave.marts.loading import load_attributed, load_staged
+from clickweave.sources.inputs import Dataset, distinct_clicks, read_input
 from tests import brute_force
 from tests.builders import DAY, MINUTE, NOON, attributed_of, event, purchase, staged_of, table, write_data_dir
 from tests.comparison import Expected, assert_same_rows, rows_of, running_together, values_of
@@ -99,6 +100,22 @@ def test_value_forecast_finds_the_big_spenders(answers, shop, large):
         assert sum(actual[: math.ceil(len(actual) / 5)]) >= 0.35 * sum(actual)
 
 
+@pytest.mark.parametrize("days", [30, 5])
+def test_a_short_history_is_enough_even_without_a_single_example(spark, large, days):
+    data = Dataset(large.data_dir, start_date=CUTOFF - days * DAY)
+    models = (queries.purchase_propensity, queries.customer_churn_risk, queries.customer_value_forecast)
+    with running_together(lambda query: values_of(query(spark.newSession(), data)), models) as futures:
+        *chances, values = (futures[query].result() for query in models)
+    for found in chances:
+        _, rule_of_thumb, outcomes, scores = zip(*found)
+        allowance = 0.02 + 0.5 / math.sqrt(min(Counter(outcomes).values()))
+        bar = brute_force.area_under_curve(rule_of_thumb, outcomes) - allowance
+        assert brute_force.area_under_curve(scores, outcomes) > max(bar, 0.55)
+    _, _, actual, predicted = zip(*sorted(values, key=lambda row: (-row[3], row[0])))
+    assert 0.5 <= sum(predicted) / sum(actual) <= 2
+    assert sum(actual[: math.ceil(len(actual) / 5)]) >= 0.35 * sum(actual)
+
+
 def test_examples_show_nothing_from_after_the_cutoff(spark, tables):
     attributed = load_attributed(spark, tables("awkward"), "session_engaged")
     earlier = attributed.where("session_start_at < TIMESTAMP '2021-04-01 00:00:00Z'")
@@ -125,7 +142,7 @@ def test_similar_customers(answers, shop):
     for session in shop.rows("attributed_sessions"):
         sets[session["customer_id"]] |= viewed([session])
     found = answers[queries.similar_customers].result()
-    brute_force.check_similar(found, {owner: items for owner, items in sets.items() if len(items) >= 3}, 0.25, 5, 0.95)
+    brute_force.check_similar(found, {owner: items for owner, items in sets.items() if len(items) >= 3}, 0.25, 5)
 
 
 def test_recommendations_are_new_complete_and_beat_the_best_sellers(answers, shop, large):
@@ -160,9 +177,16 @@ def test_session_forecast_beats_repeating_last_week(answers, shop, large):
     ]
     found = answers[queries.channel_sessions_forecast].result()
     assert_same_rows([row[:4] for row in found], facts)
-    actual, naive, forecast = np.array([row[2:] for row in found]).T
-    assert np.isfinite(forecast).all() and (forecast >= 0).all()
-    assert abs(forecast - actual).sum() < abs(naive - actual).sum() or shop is not large
+    actual, naive, predicted = np.array([row[2:] for row in found]).T
+    assert np.isfinite(predicted).all() and (predicted >= 0).all()
+    assert abs(predicted - actual).sum() < abs(naive - actual).sum() or shop is not large
+
+
+@pytest.mark.parametrize(("low_days", "least", "most"), [([3], 97, 103), (range(25), 0, 30)])
+def test_the_forecast_passes_over_an_outage_but_follows_a_lasting_fall(spark, low_days, least, most):
+    rows = [("email", NOON - age * DAY) for age in range(200) for _ in range(10 if age in low_days else 100)]
+    sessions = table(spark, "session_channel_grouping string, session_start_at timestamp", rows)
+    assert all(least <= row[-1] <= most for row in values_of(forecast.forecast_sessions(sessions, NOON.date())))
 
 
 def test_links_lead_from_devices_without_a_sign_in_to_known_customers(answers, shop):
@@ -174,6 +198,27 @@ def test_links_lead_from_devices_without_a_sign_in_to_known_customers(answers, s
     assert all(0 < chance < 1 for chance in chances)
 
 
+def links_of_hidden(spark, shop, devices):
+    """The links found for devices whose sign-ins are concealed."""
+    shown = ~F.col("fpc_id").isin(*devices)
+    attributed = load_attributed(spark, shop.data_dir, *linking.CLUE_INPUTS, keep_unowned=True).withColumns(
+        {"customer_id": F.when(shown, F.col("customer_id")), "signed_in": shown & F.col("signed_in")}
+    )
+    return [row for row in rows_of(linking.link_devices(attributed)) if row["fpc_id"] in devices]
+
+
+def test_link_probabilities_hold_when_many_hidden_devices_belong_to_strangers(spark, large):
+    owners = {session["fpc_id"]: session["customer_id"] for session in large.rows("attributed_sessions")}
+    hidden = set(sorted(owners)[::4])
+    still_known = {customer for device, customer in owners.items() if device not in hidden}
+    assert np.mean([owners[device] not in still_known for device in hidden]) > 0.25
+    links = links_of_hidden(spark, large, hidden)
+    outcomes = np.array(sorted((row["probability"], row["customer_id"] == owners[row["fpc_id"]]) for row in links))
+    for third in np.array_split(outcomes, 3):
+        claimed, right = third.mean(axis=0)
+        assert claimed == pytest.approx(right, abs=0.1)
+
+
 def test_linking_recovers_hidden_devices_better_than_guessing_by_city(spark, large):
     devices, cities = defaultdict(set), defaultdict(Counter)
     for session in large.rows("attributed_sessions"):
@@ -185,11 +230,7 @@ def test_linking_recovers_hidden_devices_better_than_guessing_by_city(spark, lar
         residents[session["city"]][session["customer_id"]] += session["fpc_id"] not in owners
     by_city = {device: residents[cities[device].most_common(1)[0][0]].most_common(1)[0][0] for device in owners}
 
-    shown = ~F.col("fpc_id").isin(*owners)
-    attributed = load_attributed(spark, large.data_dir, *linking.CLUE_INPUTS, keep_unowned=True).withColumns(
-        {"customer_id": F.when(shown, F.col("customer_id")), "signed_in": shown & F.col("signed_in")}
-    )
-    links = [row for row in rows_of(linking.link_devices(attributed)) if row["fpc_id"] in owners]
+    links = links_of_hidden(spark, large, owners)
     right = [row["customer_id"] == owners[row["fpc_id"]] for row in links]
     assert sum(right) > 2 * len(by_city.items() & owners.items())
     assert brute_force.area_under_curve([row["probability"] for row in links], right) > 0.7
@@ -208,12 +249,26 @@ def test_linking_without_enough_trials_follows_the_clues_and_skips_public_device
     assert_same_rows(links.select("fpc_id", "customer_id", "click_pointers"), [("phone", "a", 1)])
 
 
-def test_media_mix_claims_no_effect_that_predicts_worse_than_none(answers):
+def test_media_mix_claims_an_effect_only_with_a_gain_on_unseen_weeks(answers):
     campaigns = answers[queries.media_mix_model].result()
     assert len({row[0] for row in campaigns}) == len(campaigns) > 0
-    for _, spend, revenue, *_, holdout_error, baseline_error in campaigns:
-        assert spend >= 0 and 0 <= revenue < math.inf
-        assert holdout_error <= baseline_error
+    for _, spend, revenue, low, high, supported, *_, holdout_error, baseline_error in campaigns:
+        assert spend >= 0 and 0 <= low <= revenue <= high
+        assert holdout_error < baseline_error if supported else revenue == 0
+
+
+def test_media_mix_finds_no_effect_in_shuffled_revenue(spark, large):
+    spend = media_mix.daily_spend(distinct_clicks(read_input(spark, large.data_dir, "ad_clicks")))
+    real = media_mix.daily_revenue(load_staged(spark, large.data_dir), date(2021, 1, 1), date(2021, 4, 30))
+    days, amounts = zip(*sorted(values_of(real)))
+
+    def placebo(seed):
+        shuffled = zip(days, np.random.default_rng(seed).permutation(amounts))
+        return rows_of(media_mix.campaign_effects(spend, table(spark, "date date, revenue double", shuffled)))
+
+    with running_together(placebo, range(8)) as futures:
+        found = [row for future in futures.values() for row in future.result()]
+    assert {(row["supported"], row["incremental_revenue"], row["revenue_low"]) for row in found} == {(False, 0, 0)}
 
 
 def test_media_mix_recovers_a_planted_effect(spark):
@@ -232,6 +287,7 @@ def test_media_mix_recovers_a_planted_effect(spark):
     assert (working["carry_over"], working["half_saturation"]) == (0.5, 1.0)
     assert working["spend"] == pytest.approx(spend[0].sum())
     assert working["incremental_revenue"] == pytest.approx(effect.sum(), rel=0.05)
+    assert 0 < working["revenue_low"] < effect.sum() < working["revenue_high"] and idle["revenue_low"] == 0
     assert 0 < working["marginal_return"] < working["return_on_spend"]
     assert idle["incremental_revenue"] < 0.02 * effect.sum()
     assert working["holdout_error"] < working["baseline_error"] / 5

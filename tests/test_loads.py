@@ -1,15 +1,16 @@
 """What the loads read, what they leave alone, and how they recover."""
 
+from datetime import UTC
 from pathlib import Path
 
 import pytest
 
-from clickweave.marts import schemas
+from clickweave.marts import identity, schemas
 from clickweave.marts.sessions import group_sessions
 from clickweave.marts.warehouse import Warehouse
-from clickweave.plans.daily import DailyLoad, Mode, Run, run_daily
+from clickweave.plans.daily import DailyLoad, Mode, RefreshRejected, Run, check_source, run_daily
 from clickweave.plans.erasure import erase
-from clickweave.plans.merges import SessionStore
+from clickweave.plans.merges import IdentityStore, SessionStore
 from clickweave.sources.shards import Shards
 from tests.builders import DAY, HOUR, NOON, event, events_of, facts_of, staged_of, table
 from tests.comparison import assert_same_rows
@@ -96,6 +97,8 @@ def test_a_gap_left_by_a_stopped_run_is_filled_by_the_next(shards, warehouse, mo
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(type(warehouse.sessions_grouped), "replace", store_newest_day_only)
         load_sessions(shards, warehouse, DAYS[5], name="stopped")
+    with pytest.raises(ValueError, match="run stopped has left unfinished"):
+        run_daily(None, warehouse, Run(DAYS[5], select="fct_sessions"))
     load_sessions(shards, warehouse, DAYS[5], name=next_run)
     assert_holds_sessions_of(warehouse, EVENTS)
 
@@ -130,6 +133,79 @@ def test_a_missing_input_stops_the_run_before_it_empties_a_table(shards, warehou
     assert_holds_sessions_of(warehouse, EVENTS)
 
 
+def test_a_failed_or_emptying_refresh_keeps_the_old_rows_and_says_why(shards, warehouse):
+    load_sessions(shards, warehouse, DAYS[5], mode=Mode.FULL)
+    with pytest.raises(RefreshRejected):
+        load_sessions(shards, warehouse, DAYS[5], mode=Mode.FULL, start_date=DAYS[5])
+    spoil(shards, DAYS[0])
+    with pytest.raises(Exception, match="spoilt.parquet"):
+        load_sessions(shards, warehouse, DAYS[5], mode=Mode.FULL)
+    assert_holds_sessions_of(warehouse, EVENTS)
+    published, rejected, failed = warehouse.attempts()
+    assert (published["outcome"], rejected["outcome"], failed["outcome"]) == ("published", "rejected", "failed")
+    assert "would empty sessions_grouped" in rejected["reason"] and "spoilt.parquet" in failed["reason"]
+    load_sessions(shards, warehouse, DAYS[5])
+    assert_holds_sessions_of(warehouse, EVENTS)
+
+
+def test_readers_keep_the_old_tables_throughout_a_refresh(shards, warehouse):
+    def sizes(stored):
+        return [stored.read(name).count() for name in schemas.TABLES]
+
+    class Watched(DailyLoad):
+        def build(self, *arguments):
+            assert sizes(warehouse) == [2, 2, 1, 1, 1]
+            return super().build(*arguments)
+
+    run_daily(shards, warehouse, Run(DAYS[0], Mode.FULL))
+    earlier = warehouse.snapshot()
+    list(Watched(shards, warehouse, Run(DAYS[5], Mode.FULL)).commits())
+    assert (sizes(earlier), sizes(warehouse)) == ([2, 2, 1, 1, 1], [10, 10, 1, 1, 5])
+
+
+def test_a_day_in_the_future_is_reported_and_can_be_ignored(spark, shards, warehouse):
+    fast_clock = event(NOON + 365 * DAY, on="fast") | {"table_suffix": f"{DAYS[0]:%Y%m%d}"}
+    shards.append(events_of(spark, [fast_clock]))
+    load_sessions(shards, warehouse, DAYS[2])
+    assert load_sessions(shards, warehouse, DAYS[5]).future_days == {"sessions_grouped": "2022-03-10"}
+    assert len(warehouse.sessions_grouped.partitions()) == 3
+    load_sessions(shards, warehouse, DAYS[5], ignore_future_days=True)
+    assert_holds_sessions_of(warehouse, [*EVENTS, fast_clock])
+
+
+def test_a_shard_folder_without_rows_is_not_fresh(shards):
+    for name in ("20210320", "20210332", "intraday_20210320"):
+        Path(shards.folder.path, f"table_suffix={name}").mkdir()
+    outcome = check_source(shards, (NOON + 10 * DAY).replace(tzinfo=UTC))
+    assert (outcome.status, outcome.age_hours) == ("error", 156)
+
+
+def test_a_merge_opens_only_the_days_of_the_sessions_that_it_touches(spark, folder):
+    daily = [event(NOON + day * DAY, session=day) for day in range(12)]
+    store = SessionStore(folder / "sessions")
+    store.load(staged_of(spark, daily), "daily")
+    for day in store.partitions()[1:]:
+        Path(store.folder.path, f"session_date={day}", "spoilt.parquet").write_text("made up for the test")
+    for delivery in ("first", "second"):
+        late = staged_of(spark, [event(NOON + 20 * DAY, "purchase", session=0)])
+        assert store.merge(late, delivery) == ["2021-03-10"]
+    assert_same_rows(store.read_partitions(lambda day: day == "2021-03-10").select("transactions"), [(2,)])
+
+
+def test_an_identity_upsert_writes_only_its_own_customers(spark, folder):
+    history = [event(on=f"d{number}", user=f"c{number}") for number in range(30)]
+    deliveries = {"first": event(NOON + DAY, on="phone", user="c1"), "second": event(NOON + DAY, on="tv", user="c1")}
+    store = IdentityStore(folder)
+    store.load(facts_of(spark, history), "history")
+    for name, row in deliveries.items():
+        store.upsert(facts_of(spark, [row]), name)
+        assert store.read_unmerged().count() == 31
+    whole = identity.customer_identities(facts_of(spark, [*history, *deliveries.values()]))
+    assert_same_rows(store.read().select(*whole.columns), whole)
+    changed = store.read().where("changed_by <> 'history'").select("customer_id", "created_by", "changed_by")
+    assert_same_rows(changed, [("c1", "history", "second")])
+
+
 def test_a_late_event_moves_its_session_to_an_earlier_day_once(spark, folder):
     daily, late = [event(NOON + DAY), event(NOON + 3 * DAY, on=None)], [event(NOON, source="bing", medium="cpc")]
     store = SessionStore(folder / "sessions")
@@ -148,7 +224,10 @@ def test_erasure_takes_anonymous_events_of_owned_devices_and_rewrites_no_other_s
     before = files_of(shards)
     ids = [("customer", "gone"), ("customer", "d2"), ("device", None)]
     requests = table(spark, "id_type string, id_value string", ids)
+    run_daily(shards, warehouse, Run(DAYS[5], Mode.FULL))
     counts = erase(shards, warehouse, requests, Run(DAYS[5], Mode.FULL))
     assert_same_rows(counts, [("20210310", 2, 1, 1), ("20210311", 1, 1, 0), ("20210312", 1, 0, 1)])
     assert rewritten(shards, before) == {"20210310", "20210311"}
     assert_same_rows(warehouse.read("dim_customer").select("customer_id"), [("guest",)])
+    both_copies = spark.read.parquet(*map(str, Path(folder.path, "dim_customer_identity").iterdir()))
+    assert_same_rows(both_copies.select("customer_id"), [("guest",)] * 2)

@@ -69,11 +69,12 @@ def test_frequent_itemsets(spark):
     assert_same_rows(frequent_itemsets(contents, 5, 3), [found for found in counts.items() if found[1] >= 5])
 
 
-@pytest.mark.parametrize(("threshold", "min_recall"), [(0.25, 1.0), (0.6, 1.0), (0.25, 0.7)])
-def test_similar_sets_reach_their_recall_from_many_small_cells(spark, threshold, min_recall):
+@pytest.mark.parametrize(("threshold", "min_size"), [(0.25, 1), (0.6, 1), (0.25, 3)])
+def test_similar_sets_miss_no_partner_in_many_small_blocks(spark, threshold, min_size):
     random = Random(5)
     sets = {n: {int(random.paretovariate(0.4)) % 80 for _ in range(random.choice((1, 4, 9, 30)))} for n in range(200)}
     sets |= {copy: {1, 2, 3} for copy in range(200, 300)}
     members = table(spark, "owner int, item int", [(owner, item) for owner, items in sets.items() for item in items])
-    found = similar_sets(members, threshold, partners=3, min_recall=min_recall, first_cell=4)
-    brute_force.check_similar(values_of(found), sets, threshold, 3, min_recall)
+    found = similar_sets(members, threshold, partners=3, min_size=min_size, block_size=1)
+    large_enough = {owner: items for owner, items in sets.items() if len(items) >= min_size}
+    brute_force.check_similar(values_of(found), large_enough, threshold, 3)

@@ -44,8 +44,9 @@ def test_sessions_take_one_scan_and_no_join_and_cut_their_lists_before_the_shuff
 
 
 def test_profiles_cut_each_customers_sessions_before_the_shuffle(spark, data_dir, plan_of):
-    inputs = (*customers.TOTAL_INPUTS, *customers.DEVICE_ATTRIBUTES, sessions.INTERACTIONS)
-    plan = plan_of(customers.customer_profiles(load_attributed(spark, data_dir, *inputs), TODAY), "simple")
+    attributed = load_attributed(spark, data_dir, *customers.PROFILE_INPUTS)
+    plan = plan_of(customers.customer_profiles(attributed, TODAY), "simple")
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (3, 4)
     assert "row_number(), 200, Partial" in plan
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
 

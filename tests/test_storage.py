@@ -1,10 +1,13 @@
 """Tables, notes and scratch space."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from clickweave.spark import configured
-from clickweave.storage.folders import materialize, scratch_folder, scratch_scope
-from clickweave.storage.tables import PartitionedTable
+from clickweave.storage.folders import LoopState, materialize, materialized, scratch_folder, scratch_scope
+from clickweave.storage.tables import MergingTable, PartitionedTable, publish
 from tests.builders import table
 from tests.comparison import assert_same_rows
 
@@ -65,6 +68,31 @@ def test_a_writer_that_was_overtaken_fails_and_changes_nothing(stored):
     assert_same_rows(stored.read(), [(2, "007"), (4, "a/b c")])
 
 
+def test_a_failing_job_leaves_the_published_table(spark, folder):
+    publish(spark.range(3), folder / "table")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        publish(spark.range(3).selectExpr("1 div id AS id"), folder / "table")
+    assert spark.read.parquet((folder / "table").path).count() == 3
+
+
+def test_small_changes_are_merged_once_and_never_rewrite_a_large_table(spark, folder):
+    def summed(rows):
+        return rows.groupBy("key").agg(F.sum("value").alias("value"))
+
+    def files():
+        return set(Path(folder.path).glob("segment-*/*.parquet"))
+
+    totals = MergingTable(folder, "key bigint, value bigint", summed)
+    totals.rewrite(spark.range(10_000).selectExpr("id AS key", "1L AS value"))
+    base = files()
+    for number in (0, 1, 1, 2, 3, 0, 4):
+        before = files()
+        totals.add(table(spark, totals.schema, [(7, 10), (-1 - number, 1)]), f"change-{number}")
+        assert base <= files() and spark.read.schema(totals.schema).parquet(*map(str, files() - before)).count() <= 6
+    assert_same_rows(totals.read().where("key < 0 OR value > 1"), [(7, 51), *((-1 - n, 1) for n in range(5))])
+    assert len({file.parent for file in files()}) <= 5
+
+
 def test_the_last_numbered_note_is_found(folder):
     for number in range(10):
         assert folder.last_number() == number
@@ -78,16 +106,41 @@ def test_a_note_cannot_be_recorded_twice(folder):
     assert (folder.note("day"), folder.note("other")) == ({"newest": None}, None)
 
 
-def test_scratch_lies_in_the_shared_folder_and_goes_with_its_own_scope_only(spark):
+def test_scratch_lies_in_the_shared_folder_and_goes_with_its_own_scope_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", {"spark.checkpoint.dir": str(tmp_path)}.get)
     outer = scratch_folder(spark, "outer")
     with scratch_scope():
         inner = scratch_folder(spark, "inner")
         assert materialize(spark.range(3)).count() == 3
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert inner.path.startswith(shared)
+    assert inner.path.startswith(str(tmp_path))
     assert outer.exists() and not inner.exists()
 
 
+def test_without_a_shared_folder_only_a_single_machine_may_use_its_own(spark, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", {}.get)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", pytest.fail)
+    assert scratch_folder(spark, "local").exists()
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="all executors share"):
+        scratch_folder(spark, "cluster")
+
+
+def test_a_finished_job_or_loop_pass_leaves_only_its_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", {"spark.checkpoint.dir": str(tmp_path)}.get)
+
+    @materialized
+    def add_three(rows):
+        state = LoopState()
+        for _ in range(3):
+            rows = state.store(rows.selectExpr("id + 1 AS id"))
+            assert len(list(tmp_path.glob("pass-*"))) == 1
+        return rows
+
+    result = add_three(spark.range(1))
+    assert len(list(tmp_path.iterdir())) == 1 and result.first().id == 3
+
+
 def test_settings_are_put_back(spark):
     keys = ("spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile")
     before = [spark.conf.get(key, None) for key in keys]

@@ -5,7 +5,7 @@ from datetime import UTC
 import pytest
 
 from clickweave.sources.shards import Shards
-from clickweave.storage.tables import PartitionedTable
+from clickweave.storage.tables import MergingTable
 from clickweave.streaming import live_jobs, shard_jobs
 from clickweave.streaming.feed import LiveFeed
 from clickweave.streaming.replay import replay_shards
@@ -74,18 +74,18 @@ def test_a_purchase_may_arrive_first_and_serves_additions_up_to_an_hour_before(f
 
 
 def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(folder, deliver, monkeypatch):
-    job, upsert = live_jobs.DeviceOwners(folder), PartitionedTable.upsert
+    job, add = live_jobs.DeviceOwners(folder), MergingTable.add
     sign_ins = [arriving(event(NOON + n * MINUTE, user=user)) for n, user in enumerate("abca")]
 
     def store_then_fail(*arguments):
-        upsert(*arguments)
+        add(*arguments)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="InterruptedError"):
-        patch.setattr(PartitionedTable, "upsert", store_then_fail)
+        patch.setattr(MergingTable, "add", store_then_fail)
         deliver(job, *sign_ins[:2])
     deliver(job, *sign_ins[2:])
-    assert_same_rows(job.read().drop("bucket"), [("d1", "a", 3, NOON, NOON + 3 * MINUTE)])
+    assert_same_rows(job.read(), [("d1", "a", 3, NOON, NOON + 3 * MINUTE)])
 
 
 def test_a_published_day_disappears_when_its_only_session_moves_away(spark, folder):
