@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 from clickweave.llm.arrays import Lists, group_starts, text_batches, to_numpy, whole_groups
 from clickweave.llm.frames import one_per_id, release_shuffles
 from clickweave.llm.linking import LINK_SCHEMA, TILE, components, tiles_between_groups
-from clickweave.llm.parity_sketch import Shingler, aligned, block_keys, folded_sketches, greatest_difference
+from clickweave.llm.parity_sketch import aligned, block_keys, folded_sketches, greatest_difference, shingle_sets
 from clickweave.llm.postings import Postings, shared_postings
 from clickweave.operators.joins import look_up
 from clickweave.storage.folders import materialize, materialized
 
 # In a tile, a set weighs its shingles and this many more, which bounds the number of very small sets.
 _SET_WEIGHT = 200
+# The first, linear pass over a heavy bucket uses tiles of this share of a block.
+_FIRST_PASS_SHARE = 0.125
 
 
 @materialized
@@ -85,9 +87,8 @@ def _summaries(texts: DataFrame, shingle_words: int, threshold: Fraction) -> Dat
     """Each set's ``size`` and ``digest``, and for each of its bands how many keys it can ``spare``."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(shingle_words)
         for batch in text_batches(batches):
-            sets = shingler.sets(batch["text"])
+            sets = shingle_sets(batch["text"], shingle_words)
             owner, _, needed, keys = block_keys(sets, threshold)
             spare = Lists.of_lengths(keys.lengths - needed, np.bincount(owner, minlength=len(sets))).to_list()
             digests = pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary())
@@ -99,23 +100,17 @@ def _summaries(texts: DataFrame, shingle_words: int, threshold: Fraction) -> Dat
 @materialized
 def _candidates(texts: DataFrame, originals: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     """Buckets of distinct sets, such that every two similar sets have a bucket in common."""
-    shingler = Shingler(shingle_words)
 
     def keys_of(batch: pa.RecordBatch) -> Postings:
-        owner, lift, _, keys = block_keys(shingler.sets(batch["text"]), threshold)
+        owner, lift, _, keys = block_keys(shingle_sets(batch["text"], shingle_words), threshold)
         docs = to_numpy(batch["id"])[owner]
         return {"key": keys.values, "doc": np.repeat(docs, keys.lengths), "lift": np.repeat(lift, keys.lengths)}
 
-    shared = shared_postings(texts, keys_of, {"lift": np.int8}).withColumnRenamed("doc", "id")
     # Keys with the same least holder form one bucket, so a set is in a few buckets rather than one for each key.
-    holders = shared.groupBy("key").agg(F.count("*").alias("holders"), F.min("id").alias("bucket"))
-    commonest_first = Window.partitionBy("id", "lift").orderBy(F.desc("holders"), "key")
-    offered = (
-        look_up(shared, holders, "key")
-        .join(originals, "id")
-        .withColumn("rank", F.row_number().over(commonest_first))
-        .where("rank > spare[lift]")
-    )
+    shared = shared_postings(texts, keys_of, {"lift": np.int8}).withColumnsRenamed({"doc": "id", "first_doc": "bucket"})
+    commonest_first = Window.partitionBy("id", "lift").orderBy(F.desc("count"), "key")
+    ranked = shared.join(originals, "id").withColumn("rank", F.row_number().over(commonest_first))
+    offered = ranked.where("rank > spare[lift]")
     members = materialize(offered.select("bucket", "id", (F.col("size") + _SET_WEIGHT).alias("weight")).distinct())
     buckets = members.groupBy("bucket").agg(F.sum("weight").alias("bucket_weight"))
     return look_up(members, buckets, "bucket").where("weight < bucket_weight")
@@ -123,9 +118,8 @@ def _candidates(texts: DataFrame, originals: DataFrame, shingle_words: int, thre
 
 def _sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(shingle_words)
         for batch in text_batches(batches):
-            sets = shingler.sets(batch["text"])
+            sets = shingle_sets(batch["text"], shingle_words)
             sketches = folded_sketches(sets).to_binary()
             yield pa.record_batch({"id": batch["id"], "sketch": sketches, "shingles": sets.to_binary()})
 
@@ -138,7 +132,7 @@ def _link(candidates: DataFrame, sets: DataFrame, threshold: Fraction, capacity:
     A light bucket is a single tile. A heavy one is first dealt to overlapping tiles, which connects its copies
     at linear cost. What is still apart after that is compared in full.
     """
-    tiles = f"if(bucket_weight <= {capacity}, 1, ceil(2 * bucket_weight / {capacity}))"
+    tiles = f"if(bucket_weight <= {capacity}, 1, ceil(2 * bucket_weight / {capacity * _FIRST_PASS_SHARE}))"
     two_tiles = f"explode(array_distinct(transform(array(1, 2), draw -> pmod(xxhash64(id, bucket, draw), {tiles}))))"
     dealt = candidates.selectExpr("bucket", "id", "id AS group", f"{two_tiles} AS low_block", "0L AS high_block")
     links = materialize(_spanning_links(dealt, sets, threshold))

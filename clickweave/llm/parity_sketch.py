@@ -17,31 +17,24 @@ import pyarrow.compute as pc
 import xxhash
 
 from clickweave.llm.arrays import Lists, changes, mix, ranges, window_hashes
-from clickweave.llm.words import WordCache
 
 # More blocks than bits that may differ let a set pass over its empty and its most common blocks.
 _BLOCKS_PER_DIFFERENCE = 1.7
 _SPARE_BLOCKS = 32
 _FOLDED_BITS_PER_SHINGLE = 4
+# Words up to this length are hashed all at once, eight bytes at a step.
+_SHORT_WORD_BYTES = 48
 
 
-class Shingler:
-    """Turns texts into sets of hashed word shingles."""
-
-    def __init__(self, words: int):
-        self._words = words
-        self._hashes = WordCache(lambda new: [word and xxhash.xxh3_64_digest(word) for word in new], np.uint64)
-
-    def sets(self, texts: pa.Array) -> Lists:
-        """Each text's distinct shingle hashes in ascending order. A text with too few words is a single shingle."""
-        split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-        words = self._hashes.expand(split.cast(pa.list_(pa.binary())))
-        missing = np.where(words.lengths > 0, np.maximum(self._words - words.lengths, 0), 0)
-        filled = np.insert(words.values, np.repeat(words.offsets[1:], missing), 0)
-        padded = Lists.of_lengths(filled, words.lengths + missing)
-        counts = np.maximum(padded.lengths - self._words + 1, 0)
-        windows = window_hashes(padded.values, range(self._words), len(padded.values) - self._words + 1)
-        return Lists.of_lengths(mix(windows[ranges(padded.offsets[:-1], counts)]), counts).as_sets()
+def shingle_sets(texts: pa.Array, width: int) -> Lists:
+    """The distinct hashes of each text's runs of ``width`` words, in ascending order. A shorter text is one run."""
+    words = _word_hashes(texts)
+    missing = np.where(words.lengths > 0, np.maximum(width - words.lengths, 0), 0)
+    filled = np.insert(words.values, np.repeat(words.offsets[1:], missing), 0)
+    padded = Lists.of_lengths(filled, words.lengths + missing)
+    counts = np.maximum(padded.lengths - width + 1, 0)
+    windows = window_hashes(filled, range(width), len(filled) - width + 1)
+    return Lists.of_lengths(mix(windows[ranges(padded.offsets[:-1], counts)]), counts).as_sets()
 
 
 class BlockKeys(NamedTuple):
@@ -100,6 +93,22 @@ def aligned(sketches: list[np.ndarray]) -> np.ndarray:
     return np.array([np.bitwise_xor.reduce(sketch.reshape(-1, width)) for sketch in sketches])
 
 
+def _word_hashes(texts: pa.Array) -> Lists:
+    """A hash of each word between ASCII white space, with A to Z in lower case."""
+    data = Lists.of_binary(pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), "", " " * 8))
+    inside = (data.values != ord(" ")) & ((data.values < ord("\t")) | (data.values > ord("\r")))
+    starts, stops = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T
+    eights = np.ndarray(max(len(data.values) - 7, 0), "<u8", data.values, strides=(1,))
+    hashes, pending = mix(stops - starts), np.arange(len(starts))
+    for offset in range(0, _SHORT_WORD_BYTES, 8):
+        places = starts[pending] + offset
+        beyond = places + 8 - stops[pending]
+        hashes[pending] = mix(hashes[pending] ^ eights[places] << (8 * np.maximum(beyond, 0)).view(np.uint64))
+        pending = pending[beyond < 0]
+    hashes[pending] = [xxhash.xxh3_64_intdigest(data.values[starts[word] : stops[word]]) for word in pending]
+    return Lists(hashes, np.searchsorted(starts, data.offsets))
+
+
 def _exponent(numbers: np.ndarray) -> np.ndarray:
     """The least e for which 2**e reaches each number."""
     return np.frexp(np.maximum(numbers - 1, 0))[1].astype(np.int64)
