@@ -25,7 +25,7 @@ from clickweave.storage.folders import materialize
 
 # What the empty context sets aside for unseen characters is spread over an alphabet of this size.
 _ALPHABET_SIZE = 1000
-_COUNTS_PER_DISPATCH = 1_000_000
+_COUNTS_PER_DISPATCH = 400_000
 # A gram is stored as its code points, of this many bytes each.
 _CODE_BYTES = 4
 

@@ -15,8 +15,8 @@ from clickweave.storage.folders import materialize, scratch_scope
 
 UNDETERMINED = "und"
 
-# One of this many folds of the training texts is held out to calibrate rejection.
-_FOLDS = 10
+# One in this many training texts is held out, as fold 0, to calibrate rejection.
+_HELD_OUT_INTERVAL = 10
 # The cross-entropy of a text of this many characters is taken to have twice the variance of a very long one's.
 _NOISY_LENGTH = 100
 _VERDICT = "language string, score double, rejected boolean, cross_entropy double, characters long"
@@ -96,7 +96,8 @@ def train(
     if order < 2:
         raise ValueError("Kneser-Ney smoothing needs grams of at least two characters")
     texts = docs.select(F.col(label_column).cast("string").alias("language"), valid_text(text_column).alias("text"))
-    texts = texts.where("language IS NOT NULL").withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
+    fold = (F.xxhash64("text") % _HELD_OUT_INTERVAL != 0).cast("long")
+    texts = texts.where("language IS NOT NULL").withColumn("fold", fold)
     with scratch_scope():
         counts = materialize(count_grams(texts, order))
         trial = LanguageIdentifier(order, estimate(counts.where("fold > 0"), order, max_grams))
