@@ -38,8 +38,9 @@ _WINDOWS_PER_SEGMENT = 64
 # Anchors are found for this many windows at a time, so that the arrays stay in the processor's cache.
 _WINDOWS_PER_STEP = 1 << 15
 _SEGMENTS_PER_DISPATCH = 200_000
-# About how much text is suffix-sorted at a time.
-_SHARD_BYTES = 1 << 19
+# About the most text on one route, and the least that is suffix-sorted at a time.
+_ROUTE_BYTES = 1 << 19
+_SHARD_BYTES = 1 << 16
 
 # A segment without ``content`` is settled: all of it is known to occur in a lesser document.
 _SEGMENTS = "route long, doc long, start int, stop int, content binary"
@@ -71,7 +72,7 @@ def repeated_spans(
 
     shared = shared_postings(texts, lambda batch: _anchors(batch, min_bytes), {"start": np.int32, "windows": np.int8})
     # The more segments an anchor has, in powers of 16, the shorter the stretch of first occurrences in one route.
-    stretch = F.ceil(_SHARD_BYTES / F.pow(16, F.length(F.hex("count"))))
+    stretch = F.ceil(_ROUTE_BYTES / F.pow(16, F.length(F.hex("count"))))
     route = F.when(F.col("count") <= crowd, F.xxhash64("first_doc", stretch, F.floor(F.col("first_start") / stretch)))
     places = shared.select("doc", "start", "windows", route.alias("route")).repartition("doc").groupBy("doc")
     suspects = texts.join(places.agg(F.collect_list(F.struct("start", "windows", "route")).alias("places")), "doc")

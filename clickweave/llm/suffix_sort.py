@@ -1,9 +1,11 @@
 """Suffix sorting by bucket-pointer refinement (Schürmann and Stoye, 2007)."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from clickweave.llm.arrays import changes, over_runs, portions, ranges
+from clickweave.llm.arrays import changes, over_runs, portions, ranges, to_numpy
 
 # The length of the q-grams that form the first buckets: as many bytes as compare as one number.
 _Q = 8
@@ -31,14 +33,8 @@ def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
     starts, sizes = _divide(suffixes, pointers, np.arange(len(data)), grams[suffixes])
     offset = _Q
     while offset < depth and len(starts):
-        remaining = []
-        for step in portions(sizes, _SUFFIXES_PER_STEP):
-            slots = ranges(starts[step], sizes[step])
-            members = suffixes[slots]
-            keys = pointers[members] * len(pointers) + pointers[members + offset]
-            order = np.argsort(keys)
-            suffixes[slots] = members[order]
-            remaining.append(_divide(suffixes, pointers, slots, keys[order]))
+        steps = portions(sizes, _SUFFIXES_PER_STEP)
+        remaining = [_refine(suffixes, pointers, starts[step], sizes[step], offset) for step in steps]
         starts, sizes = map(np.concatenate, zip(*remaining))
         offset *= 2
     return suffixes
@@ -50,12 +46,31 @@ def least_holders(data: np.ndarray, starts: np.ndarray, holders: np.ndarray, len
     numbers[starts] = np.arange(len(starts))
     order = numbers[sort_suffixes(data, length)]
     order = order[order >= 0]
-    strings = sliding_window_view(data, length)[starts[order]].view(f"V{length}").ravel()
+    windows = sliding_window_view(data, length)[starts[order]]
+    strings = pa.Array.from_buffers(pa.binary(length), len(order), [None, pa.py_buffer(windows)])
+    first = np.concatenate(([True], to_numpy(pc.not_equal(strings[1:], strings[:-1]))))
     least = np.empty_like(holders)
-    least[order] = over_runs(np.minimum, holders[order], changes(strings))
+    least[order] = over_runs(np.minimum, holders[order], first)
     return least
 
 
+def _refine(
+    suffixes: np.ndarray, pointers: np.ndarray, starts: np.ndarray, sizes: np.ndarray, offset: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sort some buckets by the pointers ``offset`` later, and return the starts and sizes of those that remain."""
+    slots, firsts = ranges(starts, sizes), np.cumsum(sizes) - sizes
+    later = pointers[offset:].take(suffixes.take(slots))
+    # In copied text most buckets agree there too, and those are left alone.
+    turns = np.cumsum(changes(later))
+    mixed = turns[firsts + sizes - 1] > turns[firsts]
+    rows = ranges(firsts[mixed], sizes[mixed])
+    slots, keys = slots[rows], np.repeat(np.flatnonzero(mixed), sizes[mixed]) * len(pointers) + later[rows]
+    order = np.argsort(keys)
+    suffixes[slots] = suffixes[slots[order]]
+    new_starts, new_sizes = _divide(suffixes, pointers, slots, keys[order])
+    return np.concatenate((starts[~mixed], new_starts)), np.concatenate((sizes[~mixed], new_sizes))
+
+
 def _divide(
     suffixes: np.ndarray, pointers: np.ndarray, slots: np.ndarray, keys: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -75,3 +75,11 @@ def test_refinement_to_full_depth_gives_the_suffix_array(parts):
     data = b"".join(parts)
     order = sort_suffixes(np.frombuffer(data, np.uint8), len(data) + 8)
     assert order.tolist() == sorted(range(len(data)), key=lambda start: data[start:])
+
+
+def test_refinement_in_many_steps_sorts_a_long_text_and_its_edited_copy():
+    prose = Prose(14)
+    text = prose.text(8000)
+    data = (text + prose.edited(text, 60)).encode()
+    prefixes = [data[start : start + 50] for start in sort_suffixes(np.frombuffer(data, np.uint8), 50)]
+    assert prefixes == sorted(data[start : start + 50] for start in range(len(data)))
