@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.llm.arrays import Lists, changes, padded_matrix, portions, ranges, to_numpy, whole_groups
+from clickweave.llm.arrays import Lists, changes, padded_matrix, portions, to_numpy, whole_groups
 from clickweave.llm.cross_polytope import CrossPolytopeHash, meet, unit_rows
 from clickweave.llm.frames import is_finite_vector, one_per_id
 from clickweave.llm.linking import TILE, components, merged, tiles_between_groups
