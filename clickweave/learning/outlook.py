@@ -18,6 +18,9 @@ from clickweave.storage.folders import Folder, materialize
 
 HORIZON_DAYS = 30
 
+# The session columns that ``standings`` reads besides start and purchases.
+INPUTS = ("session_engaged", "item_interactions")
+
 # Examples are taken this many days before the cutoff. Ages beyond the history simply have none.
 EXAMPLE_AGES = (7, 14, 21, 30, 40, 50)
 
@@ -33,6 +36,7 @@ _HISTORY = {
     "active_days": "sum(pow(0.5, age / 30))",
     "visits": "sum(pow(0.5, age / 30) * sessions)",
     "engaged_sessions": "sum(pow(0.5, age / 30) * engaged)",
+    "cart_sessions": "sum(pow(0.5, age / 30) * carting)",
     "buying_sessions": "sum(pow(0.5, age / 30) * buying)",
     "past_value": "sum(value)",
     "past_sales": "sum(sales)",
@@ -46,13 +50,14 @@ _FEATURES = (
     "log1p(days_idle)",
     *(f"log1p({name} * 30 / least(history, 30))" for name in ("days_known", "sessions_30d")),
     "log1p(recent_days / (1 - pow(0.5, history / 7)))",
-    *(f"log1p({name} / {_SHARE_SEEN})" for name in ("active_days", "engaged_sessions", "buying_sessions")),
+    f"log1p(active_days / {_SHARE_SEEN})",
+    *(f"log1p({kind}_sessions / {_SHARE_SEEN})" for kind in ("engaged", "cart", "buying")),
 )
 
-# What a customer's own past promises within the horizon. Someone without one is taken to come once a month, and to buy
-# on one visit in five.
+# What a customer's own past promises within the horizon. Someone without one is taken to come once a month, to fill a
+# cart on two visits in five, and to buy on one.
 _PRIOR_VISITS = f"horizon * (visits + 0.5) / (30 / ln(2) * {_SHARE_SEEN} + 15)"
-_PRIOR_SALES = f"ln({_PRIOR_VISITS} * (buying_sessions + 1) / (visits + 5))"
+_PRIOR_SALES = f"ln({_PRIOR_VISITS} * ((cart_sessions + buying_sessions) / 3 + 1) / (visits + 5))"
 _PRIOR_LOG_ODDS = {"purchased": _PRIOR_SALES, "churned": f"-ln({_PRIOR_VISITS})"}
 
 _OUTCOMES = {
@@ -72,6 +77,7 @@ def standings(attributed: DataFrame, cutoff: date, example_ages: Sequence[int] =
     days = attributed.groupBy("customer_id", utc_date("session_start_at").alias("day")).agg(
         F.count("*").alias("sessions"),
         F.expr("count_if(session_engaged = 1) AS engaged"),
+        F.expr("count_if(array_contains(item_interactions.event_name, 'add_to_cart')) AS carting"),
         F.expr("count_if(transactions > 0) AS buying"),
         F.expr("count_if(transaction_value > 0) AS sales"),
         F.expr("sum(greatest(transaction_value, 0)) AS sales_value"),

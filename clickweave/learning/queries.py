@@ -91,7 +91,7 @@ def media_mix_model(spark: SparkSession, data: Data) -> DataFrame:
 def _standings(spark: SparkSession, data: Data, cutoff: date | None) -> tuple[DataFrame, DataFrame]:
     """The examples to learn from, and the customers to score."""
     cutoff = cutoff or Dataset.of(data).cutoff
-    standings = materialize(outlook.standings(load_attributed(spark, data, "session_engaged"), cutoff))
+    standings = materialize(outlook.standings(load_attributed(spark, data, *outlook.INPUTS), cutoff))
     return standings.where("is_example"), standings.where("NOT is_example")
 
 
