@@ -177,6 +177,7 @@ class DailyLoad:
         selected = SELECTIONS[self.run.select]
         if self.run.mode == Mode.FULL:
             self._refresh(selected)
+            self._close_stopped_runs(selected)
             yield from (Commit(name, finished=True) for name in selected)
             return
         newest_days = {name: self._begin(name) for name in selected}
@@ -217,6 +218,9 @@ class DailyLoad:
             published.record(outcome, run=self.run.name, reason=f"{type(error).__name__}: {error}"[:_REASON_LENGTH])
             raise
         draft.record("published", run=self.run.name)
+
+    def _close_stopped_runs(self, names: Sequence[str]) -> None:
+        """Record that a full refresh has covered whatever stopped runs and backfills left open."""
         for name, kind in product(names, _JOURNALS):
             journal = self.warehouse.root / kind / name
             for run in journal.unfinished("begun", "stored"):

@@ -40,6 +40,9 @@ class SessionIndex:
     def __init__(self, folder: Folder):
         self._table = MergingTable(folder, f"block int, key bigint, {SESSION_DATE} date", self._sorted)
 
+    def exists(self) -> bool:
+        return self._table.version() > 0
+
     def rewrite(self, summaries: DataFrame) -> None:
         self._table.rewrite(self._entries(summaries))
 
@@ -99,6 +102,8 @@ class SessionStore(DailyTable):
         def by_key(stored: DataFrame, how: str) -> DataFrame:
             return join_matching_nulls(stored, arrived.select(*sessions.SESSION_KEY), sessions.SESSION_KEY, how)
 
+        if not self._index.exists() and self.partitions():
+            self._index.rewrite(self.read())
         # A merged session starts on its stored day or on that of its new events, and the index now has both.
         likely_days = self._index.add(arrived)
         old_days = set(self.partitions_of(by_key(self.read_partitions(lambda day: day in likely_days), "left_semi")))
