@@ -2,10 +2,16 @@
 
 import math
 import os
+from collections.abc import Callable
+from functools import wraps
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickweave.spark import configured
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def one_per_id(rows: DataFrame, id_column: str, content_column: str) -> DataFrame:
     """``rows`` without those that have no id, and with one row for each id: the one with the greatest content.
@@ -54,9 +60,19 @@ def parts_needed(amount: int, capacity: int) -> int:
     return max(1, -(-amount // capacity))
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished jobs now. By itself it may keep them for half an hour."""
-    spark.sparkContext._jvm.System.gc()
+def discarding_shuffles(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have Spark delete the shuffle files of each step of a job when the step ends, unless the session says otherwise.
+
+    Steps store their results, so nothing reads those files again. By itself Spark may keep them for half an hour.
+    """
+
+    @wraps(job)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        spark = rows.sparkSession
+        with configured(spark, {} if spark.conf.get(_SHUFFLE_CLEANUP, None) else {_SHUFFLE_CLEANUP: "true"}):
+            return job(rows, *arguments, **options)
+
+    return run
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.llm.arrays import Lists, group_starts, text_batches, to_numpy, whole_groups
-from clickweave.llm.frames import one_per_id, release_shuffles
+from clickweave.llm.frames import discarding_shuffles, one_per_id
 from clickweave.llm.linking import LINK_SCHEMA, TILE, components, tiles_between_groups
 from clickweave.llm.parity_sketch import aligned, block_keys, folded_sketches, greatest_difference, shingle_sets
 from clickweave.llm.postings import Postings, shared_postings
@@ -31,6 +31,7 @@ _SET_WEIGHT = 200
 _FIRST_PASS_SHARE = 0.125
 
 
+@discarding_shuffles
 @materialized
 def jaccard_components(
     docs: DataFrame,
@@ -62,9 +63,7 @@ def jaccard_components(
     originals = summaries.where("size > 0").groupBy("digest").agg(F.min("id").alias("original"))
     summaries = materialize(look_up(summaries, originals, "digest", "left").drop("digest"))
     candidates = _candidates(texts, summaries.where("id = original"), shingle_words, ratio)
-    release_shuffles(docs.sparkSession)
     sets = materialize(_sets(texts.join(candidates, "id", "left_semi"), shingle_words))
-    release_shuffles(docs.sparkSession)
     linked = _link(candidates, sets, ratio, block_shingles).withColumnRenamed("id", "original")
     return look_up(summaries, linked, "original", "left").select(
         F.col("id").alias(id_column),

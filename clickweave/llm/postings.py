@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from clickweave.llm.arrays import changes, gathered, over_runs, text_batches, to_numpy
-from clickweave.llm.frames import parts_needed, release_shuffles, total
+from clickweave.llm.frames import parts_needed, total
 from clickweave.operators.joins import look_up
 from clickweave.storage.folders import materialize
 
@@ -59,7 +59,6 @@ def shared_postings(
 
     packets = texts.mapInArrow(send, "route long, packet binary").groupBy("route")
     found = materialize(packets.applyInArrow(receive, from_arrow_schema(_shared(np.empty(0, record)).schema)))
-    release_shuffles(texts.sparkSession)
     spoken_for = found.where("weight = 0").drop(*of_key)
     answered = look_up(spoken_for, found.where("weight > 1").select("key", *of_key).distinct(), "key")
     return found.where("weight > 0").unionByName(answered).drop("weight")

@@ -29,7 +29,7 @@ from clickweave.llm.arrays import (
     whole_groups,
     window_hashes,
 )
-from clickweave.llm.frames import one_per_id, release_shuffles, unused_name
+from clickweave.llm.frames import discarding_shuffles, one_per_id, unused_name
 from clickweave.llm.postings import Postings, shared_postings
 from clickweave.llm.suffix_sort import leading_words, least_holders
 from clickweave.storage.folders import materialized
@@ -39,13 +39,14 @@ _WINDOWS_PER_SEGMENT = 64
 _WINDOWS_PER_STEP = 1 << 15
 _SEGMENTS_PER_DISPATCH = 200_000
 # About the most text on one route, and the least that is suffix-sorted at a time.
-_ROUTE_BYTES = 1 << 19
+_ROUTE_BYTES = 1 << 17
 _SHARD_BYTES = 1 << 16
 
 # A segment without ``content`` is settled: all of it is known to occur in a lesser document.
 _SEGMENTS = "route long, doc long, start int, stop int, content binary"
 
 
+@discarding_shuffles
 @materialized
 def repeated_spans(
     docs: DataFrame,
@@ -87,7 +88,6 @@ def with_repeated_spans(
 ) -> DataFrame:
     """Every document once, with its ``repeated_spans`` or an empty list. A column of that name is replaced."""
     found = repeated_spans(docs, id_column=id_column, text_column=text_column, **options)
-    release_shuffles(docs.sparkSession)
     docs = one_per_id(docs.drop(spans_column), id_column, text_column)
     owner = unused_name(docs, "owner")
     joined = docs.join(found.toDF(owner, spans_column), F.col(id_column) == F.col(owner), "left")
