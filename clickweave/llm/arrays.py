@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # How much text a task works on at a time. Its working arrays are some tens of times larger.
-_TEXT_BYTES = 1 << 21
+_TEXT_BYTES = 1 << 20
 
 
 class Lists:
@@ -144,12 +144,12 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_portions(texts: pa.Array) -> Iterator[slice]:
-    """Slices of a few megabytes of whole texts."""
+    """Slices of about a megabyte of whole texts."""
     return portions(to_numpy(pc.binary_length(texts).fill_null(0)), _TEXT_BYTES)
 
 
 def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with a few megabytes in their column ``text``."""
+    """The same rows in batches with about a megabyte in their column ``text``."""
     return (batch[rows] for batch in batches for rows in text_portions(batch["text"]))
 
 
