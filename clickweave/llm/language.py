@@ -19,7 +19,7 @@ UNDETERMINED = "und"
 _HELD_OUT_INTERVAL = 10
 # The cross-entropy of a text of this many characters is taken to have twice the variance of a very long one's.
 _NOISY_LENGTH = 100
-_VERDICT = "language string, score double, rejected boolean, cross_entropy double, characters long"
+_GUESS = "language string, score double, rejected boolean, cross_entropy double, characters long"
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class LanguageIdentifier:
         other texts are undetermined too, but not rejected.
         """
 
-        @F.arrow_udf(_VERDICT)
+        @F.arrow_udf(_GUESS)
         def identify_language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
                 yield pa.concat_arrays([self.judge(texts[rows]) for rows in text_portions(texts)])
@@ -64,14 +64,14 @@ class LanguageIdentifier:
         # Characters are far from independent, so evidence is taken to grow with the root of their number.
         scores = np.exp2(-(misfit**2)) / np.exp2((least - entropies) * np.sqrt(lengths)).sum(axis=0)
         unknown = wordless | (not self.models)
-        verdict = {
+        guess = {
             "language": pa.array(np.where(unknown, UNDETERMINED, names[winners]), pa.string()),
             "score": np.where(unknown, 0, scores),
             "rejected": wordless | (misfit > 1),
             "cross_entropy": pa.array(least, mask=unknown),
             "characters": sequence.lengths,
         }
-        return pa.record_batch(verdict).to_struct_array()
+        return pa.record_batch(guess).to_struct_array()
 
 
 def train(
@@ -101,9 +101,9 @@ def train(
     with scratch_scope():
         counts = materialize(count_grams(texts, order))
         trial = LanguageIdentifier(order, estimate(counts.where("fold > 0"), order, max_grams))
-        verdicts = texts.where("fold = 0").select("language", trial.identify("text").alias("verdict"))
-        known = verdicts.where(F.col("language").isin(list(trial.models)))
-        held_out = materialize(known.select("verdict.*")).where("cross_entropy IS NOT NULL")
+        guesses = texts.where("fold = 0").select("language", trial.identify("text").alias("guess"))
+        known = guesses.where(F.col("language").isin(list(trial.models)))
+        held_out = materialize(known.select("guess.*")).where("cross_entropy IS NOT NULL")
         medians = held_out.groupBy("language").agg(F.percentile_approx("cross_entropy", 0.5))
         usual = dict(medians.collect())
         usual_by_name = F.map_from_arrays(F.lit(list(usual)).cast("array<string>"), F.lit(list(usual.values())))

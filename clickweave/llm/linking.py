@@ -49,13 +49,13 @@ def components(links: DataFrame) -> DataFrame:
     Each task first reduces its share of the links to stars, which leaves few passes for the search over all of them.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in gathered(batches, _LINKS_PER_TASK):
             ids, ends = np.unique(np.stack([to_numpy(batch["id"]), to_numpy(batch["other"])]), return_inverse=True)
             yield pa.record_batch({"id": ids, "other": ids[merged(np.arange(len(ids)), *ends.reshape(2, -1))]})
 
     shares = links.select("id", "other").coalesce(parts_needed(links.count(), _LINKS_PER_TASK))
-    return connected_components(shares.mapInArrow(contract, LINK_SCHEMA)).toDF("id", "component")
+    return connected_components(shares.mapInArrow(to_stars, LINK_SCHEMA)).toDF("id", "component")
 
 
 def merged(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

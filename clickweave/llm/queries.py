@@ -74,10 +74,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, by models that have seen no held-out document."""
     docs = read_table(spark, data_dir, "documents")
-    verdict = language_identifier(docs).identify("text")
-    judged = docs.select("doc_id", is_held_out().alias("held_out"), verdict.alias("verdict"))
-    details = ("verdict.score", "verdict.rejected", "verdict.cross_entropy")
-    return judged.select("doc_id", "held_out", F.col("verdict.language").alias("lang_pred"), *details)
+    guess = language_identifier(docs).identify("text")
+    judged = docs.select("doc_id", is_held_out().alias("held_out"), guess.alias("guess"))
+    details = ("guess.score", "guess.rejected", "guess.cross_entropy")
+    return judged.select("doc_id", "held_out", F.col("guess.language").alias("lang_pred"), *details)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

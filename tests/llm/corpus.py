@@ -30,7 +30,7 @@ ODD_TEXTS = [
 
 # Names that the operators use for their own working and result columns.
 CLASHING = """id doc key count size rank digest original bucket group weight start stop spans owner place pool shard
-slot piece length ids offset sequence_id score label language fold verdict component component_id n_shingles vector
+slot piece length ids offset sequence_id score label language fold guess component component_id n_shingles vector
 record fingerprint layout position step cell floor other links""".split()
 
 

@@ -62,18 +62,18 @@ def test_known_languages_are_named_and_others_are_rejected(spark):
     wordless = [("und", text) for text in (None, "", " \n", "12 + 3 😀", "́")]
     foreign = [(None, Prose(13, syllables).text(40)) for syllables in ("qwx jfg hyp", "αβ γδ λο", "ab eb ok il um")]
     docs = corpus.with_clashing_columns(frame(spark, known + wordless + foreign, LABELLED))
-    for expected, verdict in tuples(docs.select("lang", identifier.identify("text"))):
-        assert verdict["language"] in ([expected] if expected else SYLLABLES)
-        assert verdict["rejected"] == (expected not in SYLLABLES) == (verdict["score"] < 0.5)
-        assert 0 <= verdict["score"] <= 1
+    for expected, guess in tuples(docs.select("lang", identifier.identify("text"))):
+        assert guess["language"] in ([expected] if expected else SYLLABLES)
+        assert guess["rejected"] == (expected not in SYLLABLES) == (guess["score"] < 0.5)
+        assert 0 <= guess["score"] <= 1
     assert tuples(language.drop_unidentified(docs, identifier).select("lang", "text")) == sorted(known, key=repr)
 
 
 @pytest.mark.parametrize("rows, expected", [([], "und"), ([("zz", "same text"), ("yy", "same text")], "yy")])
 def test_nothing_to_learn_from_and_ties(spark, rows, expected):
     identifier = language.train(frame(spark, rows, LABELLED))
-    ((verdict,),) = tuples(frame(spark, [(1, "same text")]).select(identifier.identify("text")))
-    assert (verdict["language"], verdict["rejected"]) == (expected, False)
+    ((guess,),) = tuples(frame(spark, [(1, "same text")]).select(identifier.identify("text")))
+    assert (guess["language"], guess["rejected"]) == (expected, False)
 
 
 def test_held_out_documents_get_their_language(spark, tables):
