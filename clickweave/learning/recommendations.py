@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickweave.marts.sessions import INTERACTIONS
 from clickweave.operators.joins import look_up
 from clickweave.operators.ranking import top_per_group
-from clickweave.operators.sequences import along, by_range
+from clickweave.operators.sequences import by_range
 from clickweave.storage.folders import materialize
 
 RECOMMENDATIONS = 10
@@ -63,9 +63,9 @@ def _shelves(history: DataFrame) -> DataFrame:
         )
         .selectExpr("item_id", "viewers", "explode(array_compact(array('', ':' || category))) AS shelf")
     )
-    sliced, ordering = by_range(items, ["shelf"], F.desc("viewers"), "item_id")
-    totals = sliced.groupBy("shelf").agg(F.sum("viewers").alias("shelf_viewers"))
-    return look_up(along(sliced, ordering, totals={"place": F.lit(1)}), totals, "shelf").select(
+    sliced = by_range(items, ["shelf"], F.desc("viewers"), "item_id")
+    totals = sliced.rows.groupBy("shelf").agg(F.sum("viewers").alias("shelf_viewers"))
+    return look_up(sliced.running_total("place", F.lit(1)), totals, "shelf").select(
         "shelf",
         "place",
         "item_id",

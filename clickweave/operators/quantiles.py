@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.operators.joins import look_up
-from clickweave.operators.sequences import along, by_range
+from clickweave.operators.sequences import by_range
 
 
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each group's distinct non-null values, with its rows ``below`` and ``up_to`` them, and in ``total``."""
     counted = rows.where(F.isnotnull(value)).groupBy(*keys, value).count()
-    sliced, ordering = by_range(counted, keys, value)
-    running = along(sliced, ordering, totals={"up_to": F.col("count")})
-    totals = sliced.groupBy(*keys).agg(F.sum("count").alias("total"))
+    sliced = by_range(counted, keys, value)
+    running = sliced.running_total("up_to", F.col("count"))
+    totals = sliced.rows.groupBy(*keys).agg(F.sum("count").alias("total"))
     return look_up(running, totals, keys).select(*keys, value, F.expr("up_to - count AS below"), "up_to", "total")
 
 

@@ -9,6 +9,8 @@ the work of one:
 3. pass that on to the rest of the slice (not needed for neighbours alone).
 
 The largest group that any task sees is one slice, or two rows per slice.
+
+Slices by range are few, whatever the number of keys, so their sums are simply aggregated and joined back.
 """
 
 from collections.abc import Mapping, Sequence
@@ -44,14 +46,43 @@ def by_time(keys: Sequence[str], time: str, *ties: str, newest_first: bool = Fal
     return Ordering(keys, [time, *ties], start)
 
 
-def by_range(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> tuple[DataFrame, Ordering]:
+@dataclass(frozen=True, eq=False)
+class RangeSlices:
+    """Stored ``rows`` with a ``range_slice`` number that never falls along ``keys`` and then ``order``."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[Column | str]
+
+    def running_total(self, name: str, amount: Column) -> DataFrame:
+        """The rows with the sum of ``amount`` up to and including each, null as 0. Tied rows count one by one.
+
+        The rows are shuffled once. Only a slice's first key can have begun earlier, so a slice gets one offset at most.
+        """
+        amount, piece = F.zeroifnull(amount), F.struct(*self.keys, "range_slice").alias("_piece")
+        earlier = Window.partitionBy(*self.keys).orderBy("range_slice").rowsBetween(Window.unboundedPreceding, -1)
+        sums = self.rows.groupBy(*self.keys, "range_slice").agg(F.sum(amount).alias("_sum"))
+        offsets = sums.select(piece, F.sum("_sum").over(earlier).alias("_offset")).where(F.isnotnull("_offset"))
+
+        in_piece = Window.partitionBy("_piece").orderBy(*self.order)
+        so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return (
+            self.rows.select("*", piece)
+            .withColumn(name, F.sum(amount).over(so_far))
+            .join(offsets, "_piece", "left")
+            .withColumn(name, F.col(name) + F.zeroifnull("_offset"))
+            .drop("range_slice", "_piece", "_offset")
+        )
+
+
+def by_range(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> RangeSlices:
     """Cut rows into even slices along any order, for use where there is no time to slice by.
 
     Range boundaries come from a sample, so the rows are stored with their ``range_slice``: a retried
     task must not see other boundaries than the rest.
     """
     ranged = rows.repartitionByRange(*keys, *order).withColumn("range_slice", F.spark_partition_id())
-    return materialize(ranged), Ordering(keys, order, F.col("range_slice"))
+    return RangeSlices(materialize(ranged), keys, order)
 
 
 def along(

@@ -12,7 +12,7 @@ from clickweave.marts.sessions import viewed_items
 from clickweave.operators.itemsets import frequent_itemsets
 from clickweave.operators.joins import look_up
 from clickweave.operators.ranking import top_per_group
-from clickweave.operators.sequences import along, by_range
+from clickweave.operators.sequences import by_range
 from clickweave.storage.folders import materialize
 
 # The columns of the item report, and the event whose item entries each one counts.
@@ -41,8 +41,8 @@ def item_report(staged: DataFrame, catalog: DataFrame) -> DataFrame:
     listed = catalog.selectExpr("item_id", "item_category", "true AS in_catalog")
     items = listed.join(activity, "item_id", "full").fillna(0).fillna(False)
     # All ids that the catalog lacks share the null category, which can outgrow the catalog itself.
-    sliced, ordering = by_range(items, ["item_category"], F.desc("units"), F.desc("views"), "item_id")
-    ranked = along(sliced, ordering, totals={"place": F.lit(1)})
+    sliced = by_range(items, ["item_category"], F.desc("units"), F.desc("views"), "item_id")
+    ranked = sliced.running_total("place", F.lit(1))
     return ranked.selectExpr(*items.columns, "int(place) AS category_rank")
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from clickweave.operators.graphs import connected_components, page_rank
 from clickweave.operators.itemsets import frequent_itemsets
 from clickweave.operators.quantiles import exact_median
-from clickweave.operators.sequences import SLICE_LENGTH, along, by_time
+from clickweave.operators.sequences import SLICE_LENGTH, along, by_range, by_time
 from clickweave.operators.similarity import similar_sets
+from clickweave.spark import configured
 from tests import brute_force
 from tests.builders import MICROSECOND, NOON, table
 from tests.comparison import assert_same_rows, values_of
@@ -35,6 +36,28 @@ def test_sliced_windows_equal_a_plain_window(spark, newest_first):
     )
 
 
+def test_range_totals_spread_a_hot_key_and_shuffle_the_stored_rows_once(spark, capsys):
+    random = Random(2)
+    keys = ["hot"] * 4 + [None] * 3 + [*"abc"]
+    rows = [(random.choice(keys), random.randrange(40), random.choice([None, -2, 5])) for _ in range(400)]
+    rows = table(spark, "key string, place int, value bigint", rows)
+    order, value = [F.desc("place"), "value"], F.col("value")
+    whole_key = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    many_slices = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "12",
+    }
+    with configured(spark, many_slices):
+        sliced = by_range(rows, ["key"], *order)
+        assert sliced.rows.groupBy("range_slice").count().agg(F.max("count")).first()[0] < 60
+        totals = sliced.running_total("total", value)
+        assert_same_rows(totals, rows.withColumn("total", F.sum(F.zeroifnull(value)).over(whole_key)))
+        totals.explain()
+    # One shuffle moves the rows, and three move only the sums of slices.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 4
+
+
 def test_exact_median(spark):
     groups = {"one": [4.0], "even": [1.0, 2.0, 2.0, 3.0, 9.0, 9.0], "many": [float(n * n % 17) for n in range(99)]}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [("nothing", None)]
