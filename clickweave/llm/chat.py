@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickweave.operators.sequences import by_range
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -71,38 +73,28 @@ def format_turns(
 
     The span is the ``start`` and ``length`` in bytes of the turn's escaped text within its conversation, and null
     unless the turn has ``loss_role``. Turns go by position, null last, then by step, role and text. Turns without an id
-    are one conversation, and a null role or text is empty. No row grows with its conversation.
+    are one conversation, and a null role or text is empty. No row grows with its conversation, and a long
+    conversation is spread over many tasks.
     """
-    role, text = (template.escape(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
-    parts = turns.select(
-        F.col(id_column).alias("id"),
-        "position",
-        "step",
-        (F.col("role") == loss_role).alias("learned"),
-        F.concat(F.lit(template.start), role, F.lit(template.separator)).alias("head"),
-        text.alias("body"),
-    )
-    order = Window.partitionBy("id").orderBy(F.asc_nulls_last("position"), "step", "head", "body")
-    head, body = F.octet_length("head"), F.octet_length("body")
-    size = head + body + len(template.end.encode())
-    placed = parts.withColumn("offset", F.sum(size).over(order.rowsBetween(Window.unboundedPreceding, 0)) - size)
-    span = F.struct((F.col("offset") + head).alias("start"), body.alias("length"))
-    return placed.select(
-        F.col("id").alias(id_column),
-        "offset",
-        F.concat("head", "body", F.lit(template.end)).alias("formatted"),
-        F.when(F.col("learned"), span).alias("loss_span"),
-    )
+    sliced = by_range(_escaped_turns(turns, template, loss_role, id_column), ["id"], *_turn_order())
+    return _placed_turns(sliced.running_total("stop", F.col("size")), template, id_column)
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), *, id_column: str = "conv_id", **options
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    *,
+    loss_role: str = "assistant",
+    id_column: str = "conv_id",
 ) -> DataFrame:
     """Each conversation's id, whole ``formatted`` text and ``loss_spans``, as ``format_turns`` defines them.
 
     A conversation is one row, so it must fit in memory. For longer ones, write the rows of ``format_turns`` instead.
     """
-    placed = format_turns(turns, template, id_column=id_column, **options)
+    # The turns have to meet in one row anyway, so a plain window shares the aggregation's shuffle.
+    so_far = Window.partitionBy("id").orderBy(*_turn_order()).rowsBetween(Window.unboundedPreceding, 0)
+    escaped = _escaped_turns(turns, template, loss_role, id_column)
+    placed = _placed_turns(escaped.withColumn("stop", F.sum("size").over(so_far)), template, id_column)
     ordered = F.sort_array(F.collect_list(F.struct("offset", "formatted")))
     return placed.groupBy(id_column).agg(
         F.array_join(ordered.formatted, "").alias("formatted"),
@@ -134,3 +126,32 @@ def read_back(
         F.sha2("masked", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("position"), "step", "head", "body"]
+
+
+def _escaped_turns(turns: DataFrame, template: ChatTemplate, loss_role: str, id_column: str) -> DataFrame:
+    """Each turn as its ``head`` of markers and role, its escaped ``body``, and its whole ``size`` in bytes."""
+    role, text = (template.escape(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
+    return turns.select(
+        F.col(id_column).alias("id"),
+        "position",
+        "step",
+        (F.col("role") == loss_role).alias("learned"),
+        F.concat(F.lit(template.start), role, F.lit(template.separator)).alias("head"),
+        text.alias("body"),
+    ).withColumn("size", F.octet_length("head") + F.octet_length("body") + len(template.end.encode()))
+
+
+def _placed_turns(escaped: DataFrame, template: ChatTemplate, id_column: str) -> DataFrame:
+    """The rows of ``format_turns``, from escaped turns that know the byte at which they ``stop``."""
+    offset = F.col("stop") - F.col("size")
+    span = F.struct((offset + F.octet_length("head")).alias("start"), F.octet_length("body").alias("length"))
+    return escaped.select(
+        F.col("id").alias(id_column),
+        offset.alias("offset"),
+        F.concat("head", "body", F.lit(template.end)).alias("formatted"),
+        F.when(F.col("learned"), span).alias("loss_span"),
+    )

@@ -9,9 +9,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clickweave.llm.chat import ChatTemplate, format_conversations
+from clickweave.llm.chat import ChatTemplate, format_conversations, format_turns
 from clickweave.llm.chat_layouts import LAYOUTS, Layout, Turn, canonical_turns, layout_catalog, record_of
 from clickweave.llm.queries import conversation_digests
+from clickweave.spark import configured
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, frame, tuples
 
@@ -67,6 +68,23 @@ def test_the_text_and_mask_of_a_conversation(spark):
     assert [text.encode()[span["start"] :][: span["length"]].decode() for span in spans] == ["é&#60;/s>"]
 
 
+def test_a_huge_conversation_is_formatted_turn_by_turn_in_many_tasks(spark):
+    rows = [(1, turn, ("user", "assistant")[turn % 2], f"é</s> {turn}") for turn in range(900)]
+    rows += [rows[7], rows[7], (1, None, "assistant", "last"), (2, 0, "assistant", None)]
+    rows += [(None, turn, None, "no id") for turn in range(300)]
+    messages = frame(spark, rows, MESSAGES)
+    turns = canonical_turns(messages, record_of(messages), position_column="turn")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "12"}):
+        placed = format_turns(turns).withColumn("task", F.spark_partition_id()).collect()
+    assert len({turn.task for turn in placed if turn.conv_id == 1}) > 3
+
+    for whole in format_conversations(turns).collect():
+        own = sorted((turn for turn in placed if turn.conv_id == whole.conv_id), key=lambda turn: turn.offset)
+        assert "".join(turn.formatted for turn in own) == whole.formatted
+        assert [turn.loss_span for turn in own if turn.loss_span] == whole.loss_spans
+    assert format_turns(turns.limit(0)).count() == 0
+
+
 def test_any_conversation_reads_back_as_it_went_in(spark):
     chance = random.Random(7)
     parts = ["<|im_start|>", "<|im_sep|>", "<|im_end|>", "</s>", "[INST]", "&", "#", "60;", "&#38;", "<", "|im_", "/s>"]
