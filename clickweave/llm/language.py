@@ -1,7 +1,8 @@
 """Language identification: the character model with the least cross-entropy wins, unless even it fits too badly."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from statistics import median
 
 import numpy as np
 import pyarrow as pa
@@ -86,9 +87,11 @@ def train(
 ) -> LanguageIdentifier:
     """Learn a model of ``order``-grams for each label from all labelled texts, and calibrate rejection.
 
-    For that, a tenth of the texts, with their copies, are scored by models of the rest. A language's usual
-    cross-entropy is the median of the texts that it wins. The tolerance is the excess that only the share
-    ``false_rejection`` of them surpass, and at least ``min_tolerance`` bits. A language that wins none rejects nothing.
+    For that, a tenth of each label's texts, with their copies, are scored by models of the rest. A language's usual
+    cross-entropy is the median of its own texts that it wins. If there is none, as with a label of one text, it is the
+    median over the other languages, or that of all its own texts under the final models if that is more. So every
+    language rejects what fits it badly. The tolerance is the excess that only the share ``false_rejection`` of the
+    scored texts surpass, and at least ``min_tolerance`` bits.
 
     Rows with a null label, a null text or no letter teach nothing, and repeated rows count as often as they occur.
     Other columns are ignored. An empty table gives an identifier without models.
@@ -96,24 +99,46 @@ def train(
     if order < 2:
         raise ValueError("Kneser-Ney smoothing needs grams of at least two characters")
     texts = docs.select(F.col(label_column).cast("string").alias("language"), valid_text(text_column).alias("text"))
-    fold = (F.xxhash64("text") % _HELD_OUT_INTERVAL != 0).cast("long")
-    texts = texts.where("language IS NOT NULL").withColumn("fold", fold)
     with scratch_scope():
+        texts = _with_folds(texts.where("language IS NOT NULL"))
         counts = materialize(count_grams(texts, order))
         trial = LanguageIdentifier(order, estimate(counts.where("fold > 0"), order, max_grams))
-        guesses = texts.where("fold = 0").select("language", trial.identify("text").alias("guess"))
-        known = guesses.where(F.col("language").isin(list(trial.models)))
-        held_out = materialize(known.select("guess.*")).where("cross_entropy IS NOT NULL")
-        medians = held_out.groupBy("language").agg(F.percentile_approx("cross_entropy", 0.5))
-        usual = dict(medians.collect())
+        final = LanguageIdentifier(order, estimate(counts, order, max_grams))
+        held_out = _guesses(texts.where("fold = 0"), trial.models, trial)
+        usual = _medians(held_out.where("language = label"))
+        if uncalibrated := final.models.keys() - usual.keys():
+            pooled = median(usual.values() or [0.0])
+            usual |= {name: max(own, pooled) for name, own in _medians(_guesses(texts, uncalibrated, final)).items()}
         usual_by_name = F.map_from_arrays(F.lit(list(usual)).cast("array<string>"), F.lit(list(usual.values())))
         excess = (F.col("cross_entropy") - usual_by_name[F.col("language")]) / F.sqrt(
             1 + _NOISY_LENGTH / F.col("characters")
         )
         (tolerance,) = held_out.agg(F.percentile_approx(excess, 1 - false_rejection, 100_000)).first()
-        return LanguageIdentifier(order, estimate(counts, order, max_grams), usual, max(tolerance or 0, min_tolerance))
+        return LanguageIdentifier(order, final.models, usual, max(tolerance or 0, min_tolerance))
 
 
 def drop_unidentified(docs: DataFrame, identifier: LanguageIdentifier, *, text_column: str = "text") -> DataFrame:
     """The rows that the identifier does not reject, unchanged. Each row is judged by its text alone."""
     return docs.where(~identifier.identify(text_column).rejected)
+
+
+def _with_folds(texts: DataFrame) -> DataFrame:
+    """The texts with their ``fold``, 0 or 1. A language has a text in fold 1 and, if it has another, one in fold 0."""
+    digest = F.xxhash64("text")
+    draw = F.struct(F.pmod(digest, F.lit(_HELD_OUT_INTERVAL)).alias("part"), digest.alias("digest"))
+    lettered = texts.where(F.col("text").rlike(r"\p{L}"))
+    ends = materialize(lettered.groupBy("language").agg(F.min(draw).alias("first"), F.max(draw).alias("last")))
+    held_out = ((draw["part"] == 0) | (draw == F.col("first"))) & (draw != F.col("last"))
+    fold = F.when(held_out, 0).otherwise(1).cast("long")
+    return texts.join(F.broadcast(ends), "language", "left").select("language", "text", fold.alias("fold"))
+
+
+def _guesses(texts: DataFrame, labels: Iterable[str], identifier: LanguageIdentifier) -> DataFrame:
+    """The ``label`` and the fields of the guess for each text that has a letter and one of these labels."""
+    chosen = texts.where(F.col("language").isin(sorted(labels)))
+    guesses = chosen.select(F.col("language").alias("label"), identifier.identify("text").alias("guess"))
+    return materialize(guesses.select("label", "guess.*")).where("cross_entropy IS NOT NULL")
+
+
+def _medians(guesses: DataFrame) -> dict[str, float]:
+    return dict(guesses.groupBy("label").agg(F.percentile_approx("cross_entropy", 0.5)).collect())

@@ -69,6 +69,25 @@ def test_known_languages_are_named_and_others_are_rejected(spark):
     assert tuples(language.drop_unidentified(docs, identifier).select("lang", "text")) == sorted(known, key=repr)
 
 
+@pytest.mark.parametrize("others", [0, 100])
+def test_a_label_of_one_document_keeps_it_and_rejects_a_foreign_script(spark, others):
+    prose, stray = Prose(17), "the quick brown fox jumps over the lazy dog"
+    rows = [("zz", stray), *(("aa", prose.text(50)) for _ in range(others))]
+    identifier = language.train(frame(spark, rows, LABELLED))
+    own, foreign = identifier.judge(pa.array([stray, Prose(18, "αβ γδ λο").text(40)])).to_pylist()
+    assert (own["language"], own["rejected"]) == ("zz", False)
+    assert (foreign["language"], foreign["rejected"]) == ("zz", True) and foreign["score"] < 0.5
+    assert np.isfinite([identifier.usual[name] for name in identifier.models]).all()
+
+
+def test_a_rare_language_is_judged_by_its_own_texts(spark):
+    common, rare = Prose(19, SYLLABLES["aa"]), Prose(20, " ".join("абвгдежзиклмнопрстуфхцчшщыэюя"))
+    rows = [("aa", common.text(50)) for _ in range(100)] + [("zz", rare.text(200)) for _ in range(3)]
+    identifier = language.train(frame(spark, rows, LABELLED))
+    guesses = identifier.judge(pa.array([rare.text(200), Prose(18, "αβ γδ λο").text(40)]))
+    assert guesses.field("rejected").to_pylist() == [False, True]
+
+
 @pytest.mark.parametrize("rows, expected", [([], "und"), ([("zz", "same text"), ("yy", "same text")], "yy")])
 def test_nothing_to_learn_from_and_ties(spark, rows, expected):
     identifier = language.train(frame(spark, rows, LABELLED))
