@@ -133,8 +133,9 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
 def estimate(counts: DataFrame, order: int, max_grams: int) -> dict[str, CharacterModel]:
     """A model for each language of ``count_grams``. Together they hold at most ``max_grams`` grams.
 
-    Continuation counts, context totals and discounts come from all grams. If the models would be larger, each language
-    and length keeps its most frequent grams, and the weight of the others goes to the shorter context.
+    Continuation counts, context totals and discounts come from all grams, and nothing is pruned while all of them fit.
+    Beyond that, the largest tables of one language and length keep their most frequent grams, in the room that the
+    smaller ones leave, and the weight of the others goes to the shorter context.
     """
     longest = counts.groupBy("language", "gram").agg(F.sum("count").alias("count"))
     suffixes = F.array(*(F.substring("gram", 1 + _CODE_BYTES * cut, _CODE_BYTES * order) for cut in range(order - 1)))
@@ -148,12 +149,13 @@ def estimate(counts: DataFrame, order: int, max_grams: int) -> dict[str, Charact
     levels = grams.groupBy("language", "size", "level").agg(F.count("*").alias("grams"))
     table = Window.partitionBy("language", "size")
     once, twice = (F.zeroifnull(F.sum(F.when(F.col("level") == level, F.col("grams"))).over(table)) for level in (0, 4))
-    share = max_grams // (order * max(counts.select("language").distinct().count(), 1))
     ranked = levels.withColumns(
         {"discount": (once + 1) / (once + 2 * twice + 2), "kept": F.sum("grams").over(table.orderBy(F.desc("level")))}
     )
+    # All tables grow at one pace, so the room that a complete one leaves goes to the others.
+    ranked = ranked.withColumn("used", F.sum("grams").over(Window.orderBy("kept", "size", "language")))
     # Every kept level has a kept gram, so there are at most ``max_grams`` of them.
-    kept = grams.join(F.broadcast(ranked.where(F.col("kept") <= share)), ["language", "size", "level"])
+    kept = grams.join(F.broadcast(ranked.where(F.col("used") <= max_grams)), ["language", "size", "level"])
     weights = kept.selectExpr("language", "gram", "(count - discount) / total AS weight").toArrow()
 
     models = {}

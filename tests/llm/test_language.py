@@ -50,6 +50,19 @@ def test_probabilities_follow_the_definition_and_add_up_even_when_pruned(spark):
         assert chances(pruned, [context + chr(code) for code in range(1, 1001)]).sum() == pytest.approx(1)
 
 
+def test_a_large_language_gets_the_room_that_small_ones_leave(spark):
+    rows = [("aa", Prose(11).text(500)), *((f"z{number}", "ab") for number in range(10))]
+    counts = count_grams(frame(spark, rows, LABELLED).selectExpr("lang AS language", "text", "1L AS fold"), 3)
+
+    def sizes(limit):
+        return {name: len(model.weights.hashes) for name, model in estimate(counts, 3, limit).items()}
+
+    whole = sizes(100_000)
+    assert sizes(sum(whole.values())) == whole
+    pruned = sizes(sum(whole.values()) - 1)
+    assert pruned.pop("aa") < whole.pop("aa") and pruned == whole
+
+
 def test_known_languages_are_named_and_others_are_rejected(spark):
     prose = {name: Prose(12, syllables) for name, syllables in SYLLABLES.items()}
     rows = [(name, writer.text(5 + n)) for name, writer in prose.items() for n in range(60)]
