@@ -91,7 +91,8 @@ def train(
     cross-entropy is the median of its own texts that it wins. If there is none, as with a label of one text, it is the
     median over the other languages, or that of all its own texts under the final models if that is more. So every
     language rejects what fits it badly. The tolerance is the excess that only the share ``false_rejection`` of the
-    scored texts surpass, and at least ``min_tolerance`` bits.
+    scored texts surpass. Fewer than ``1 / false_rejection`` different texts cannot show so rare an excess; only then,
+    or if they show none, is the tolerance raised to ``min_tolerance`` bits.
 
     Rows with a null label, a null text or no letter teach nothing, and repeated rows count as often as they occur.
     Other columns are ignored. An empty table gives an identifier without models.
@@ -113,8 +114,11 @@ def train(
         excess = (F.col("cross_entropy") - usual_by_name[F.col("language")]) / F.sqrt(
             1 + _NOISY_LENGTH / F.col("characters")
         )
-        (tolerance,) = held_out.agg(F.percentile_approx(excess, 1 - false_rejection, 100_000)).first()
-        return LanguageIdentifier(order, final.models, usual, max(tolerance or 0, min_tolerance))
+        different = held_out.select("cross_entropy", "characters").distinct().count()
+        (tolerance,) = held_out.agg(F.zeroifnull(F.percentile_approx(excess, 1 - false_rejection, 100_000))).first()
+    if different * false_rejection < 1 or tolerance <= 0:
+        tolerance = max(tolerance, min_tolerance)
+    return LanguageIdentifier(order, final.models, usual, tolerance)
 
 
 def drop_unidentified(docs: DataFrame, identifier: LanguageIdentifier, *, text_column: str = "text") -> DataFrame:

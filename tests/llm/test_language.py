@@ -101,6 +101,15 @@ def test_a_rare_language_is_judged_by_its_own_texts(spark):
     assert guesses.field("rejected").to_pylist() == [False, True]
 
 
+def test_enough_texts_set_the_tolerance_themselves_and_mixtures_are_rejected(spark):
+    prose, other = Prose(21, SYLLABLES["aa"]), Prose(22, SYLLABLES["bb"])
+    identifier = language.train(frame(spark, [("aa", prose.text(20)) for _ in range(12_000)], LABELLED))
+    clean = identifier.judge(pa.array([prose.text(20) for _ in range(2000)]))
+    mixed = identifier.judge(pa.array([f"{prose.text(200)} {other.text(16)}" for _ in range(20)]))
+    assert all(mixed.field("rejected").to_pylist())
+    assert np.mean(clean.field("rejected").to_pylist()) <= 0.005
+
+
 @pytest.mark.parametrize("rows, expected", [([], "und"), ([("zz", "same text"), ("yy", "same text")], "yy")])
 def test_nothing_to_learn_from_and_ties(spark, rows, expected):
     identifier = language.train(frame(spark, rows, LABELLED))
