@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from clickweave.llm.arrays import Lists, text_batches, text_portions, to_numpy
 from clickweave.llm.factorization import FactorizationMachine, Training
 from clickweave.llm.frames import one_per_id, valid_text
+from clickweave.llm.term_evidence import weigh_terms
 from clickweave.llm.words import WordCache
 from clickweave.storage.folders import materialize, scratch_scope
 
@@ -65,7 +66,8 @@ def train(
     """Learn from the documents that ``labels`` marks with 0 or 1.
 
     The machine is fitted on a sample of at most ``examples_per_class`` documents of each label, drawn by a hash of
-    the id and weighted back to the true shares. Its features are the ``max_terms`` terms that tell most of the label.
+    the id and weighted back to the true shares. Its features are the ``max_terms`` terms that tell most of the label,
+    alone or paired with any other term.
 
     Null ids and null labels teach nothing. A document with both labels is toxic; of rows that share an id, the greatest
     text counts; equal examples count once. With one label or none, all texts get the same score, which is 0.5 without
@@ -82,7 +84,8 @@ def train(
             for label in (0, 1)
         )
         sample = one_per_id(texts, "id", "text").join(F.broadcast(clean.union(toxic)), "id")
-        examples = materialize(sample.drop("id").distinct().mapInArrow(_all_terms, "label int, terms array<long>"))
+        examples = sample.drop("id").distinct().mapInArrow(_all_terms, "label int, terms array<long>")
+        examples = materialize(examples.withColumn("example", F.monotonically_increasing_id()))
         terms, evidence = _telling_terms(examples, max_terms)
         features, outcomes = _collect_examples(examples, terms)
 
@@ -121,14 +124,7 @@ def _all_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _telling_terms(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The terms with the most evidence of going with one label, in ascending order, and that log-likelihood ratio."""
     count, toxic = examples.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()
-
-    def log_likelihood(positive: Column, size: Column) -> Column:
-        return sum(F.when(part > 0, part * F.log(part / size)).otherwise(0) for part in (positive, size - positive))
-
-    holders = examples.select("label", F.explode("terms").alias("term")).groupBy("term")
-    positive, size = F.sum("label"), F.count("*")
-    split = log_likelihood(positive, size) + log_likelihood(toxic - positive, count - size)
-    weighed = holders.agg((split - log_likelihood(F.lit(toxic), F.lit(max(count, 1)))).alias("evidence"))
+    weighed = weigh_terms(examples, count, toxic)
     best = weighed.orderBy(F.desc("evidence"), "term").limit(limit if 0 < toxic < count else 0)
     return tuple(map(to_numpy, best.toArrow().sort_by("term").columns))
 

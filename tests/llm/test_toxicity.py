@@ -1,7 +1,9 @@
+import math
+
 import pyarrow as pa
 import pytest
 
-from clickweave.llm import queries, toxicity
+from clickweave.llm import queries, term_evidence, toxicity
 from clickweave.llm.factorization import Training
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, Prose, frame, tuples
@@ -36,6 +38,26 @@ def test_pairs_are_learned_that_no_sum_of_term_weights_can_tell_apart(spark):
     assert [score >= 0.7 for score in scores(spark, additive, texts)] != [True, False, False, True]
 
 
+def test_pairs_are_learned_among_far_more_terms_than_the_machine_holds(spark):
+    def plant(number):
+        insult, group = number % 3, number // 3 % 2
+        return [INSULTS[insult], GROUPS[group]], insult in (group, 2)
+
+    docs, labels = labelled(spark, Prose(8), plant, count=1800)
+    model = toxicity.train(docs, labels)
+    assert len({word for _, text in tuples(docs) for word in text.split()}) > 3 * len(model.terms)
+    texts = [" ".join(plant(number)[0]) for number in range(6)]
+    assert [score >= 0.7 for score in scores(spark, model, texts)] == [plant(number)[1] for number in range(6)]
+
+
+def test_a_pair_is_found_across_blocks_and_lends_nothing_to_bystanders(spark, monkeypatch):
+    monkeypatch.setattr(term_evidence, "_BLOCK_OCCURRENCES", 300)
+    terms = "array(id % 2, 2 + id div 2 % 2, -1 - id div 4 % 2) AS terms"
+    examples = spark.range(400).selectExpr("id AS example", "int(id % 2 = id div 2 % 2) AS label", terms)
+    expected = dict.fromkeys(range(4), 200 * math.log(2)) | {-1: 0, -2: 0}
+    assert dict(tuples(term_evidence.weigh_terms(examples, 400, 200))) == pytest.approx(expected, abs=1e-9)
+
+
 def test_an_insult_is_toxic_only_with_a_group(spark):
     prose = Prose(9)
 
