@@ -5,6 +5,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +19,9 @@ from clickweave.llm.frames import one_per_id, parts_needed, unused_name, valid_t
 from clickweave.llm.tokenizing import batch_tokenizer
 from clickweave.storage.folders import materialize
 
+# This many pools hand their emptiest sequences to one pool of the next pass.
+_POOLS_PER_MERGE = 8
+
 
 @dataclass(frozen=True)
 class Capacity:
@@ -80,23 +84,40 @@ def pack(
 ) -> DataFrame:
     """Add to each of the ``cut_pieces`` its ``sequence_id`` and its ``offset`` there.
 
-    Pieces are dealt by hash to pools of about ``pool_size``, so each pool has the same mix of lengths and wastes at
-    most part of one sequence by being packed alone. Equal lengths go in the order of their ids, so the result does not
-    depend on how the input is partitioned. A piece that exceeds a limit by itself gets a sequence of its own. Other
-    columns are kept, unless they have one of the two new names.
+    Pieces are dealt by hash to pools of about ``pool_size``, so each pool has the same mix of lengths. The emptiest
+    sequences of several pools are then repacked together, pass after pass, until one pool is left. Equal lengths go in
+    the order of their ids, so the result does not depend on how the input is partitioned. A piece that exceeds a limit
+    by itself gets a sequence of its own. Other columns are kept, unless they have one of the two new names.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
-    pools, pool = parts_needed(pieces.count(), pool_size), unused_name(pieces, "pool")
+    pools = parts_needed(pieces.count(), pool_size)
+    pool, loose = unused_name(pieces, "pool"), unused_name(pieces, "loose")
+    order = [("length", "descending"), (id_column, "ascending"), ("piece", "ascending")]
+    added = ["sequence_id", "offset", loose]
+
+    def with_places(members: pa.Table, sequences: np.ndarray, offsets: np.ndarray) -> pa.Table:
+        handed_on = _underfilled(members["length"].to_numpy(), sequences, capacity, pool_size / _POOLS_PER_MERGE)
+        return pa.table([*members.columns, sequences, offsets, handed_on], names=[*members.column_names, *added])
 
     def pack_pool(members: pa.Table) -> pa.Table:
-        members = members.sort_by([("length", "descending"), (id_column, "ascending"), ("piece", "ascending")])
+        members = members.sort_by(order)
         sequences, offsets = best_fit(members["length"].to_numpy(), capacity)
-        sequence_ids = pa.array(sequences * pools + members[pool][0].as_py())
-        return members.drop(pool).append_column("sequence_id", sequence_ids).append_column("offset", pa.array(offsets))
+        return with_places(members, sequences * pools + members[pool][0].as_py(), offsets)
+
+    def repack_pool(members: pa.Table) -> pa.Table:
+        members = members.sort_by(order)
+        places = _repacked(*(members[name].to_numpy() for name in ("length", "sequence_id", "offset")), capacity)
+        return with_places(members.drop(added), *places)
 
-    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
     dealt = pieces.withColumn(pool, F.pmod(F.xxhash64(id_column, "piece"), F.lit(pools)))
-    return dealt.groupBy(pool).applyInArrow(pack_pool, schema)
+    schema = StructType([*dealt.schema, *StructType.fromDDL(f"sequence_id long, offset long, {loose} boolean")])
+    placed, settled, remaining = dealt.groupBy(pool).applyInArrow(pack_pool, schema), [], pools
+    while remaining > 1:
+        placed, remaining = materialize(placed), parts_needed(remaining, _POOLS_PER_MERGE)
+        settled.append(placed.where(~F.col(loose)))
+        merged = placed.where(F.col(loose)).withColumn(pool, F.col(pool) % remaining)
+        placed = merged.groupBy(pool).applyInArrow(repack_pool, schema)
+    return reduce(DataFrame.union, settled, placed).drop(pool, loose)
 
 
 def assemble(packed: DataFrame, *, id_column: str = "doc_id") -> DataFrame:
@@ -136,3 +157,33 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
         sequences[piece], offsets[piece] = chosen, limits[0] - residuals[0, chosen]
         residuals[:, chosen] -= demand
     return sequences, offsets
+
+
+def _underfilled(lengths: np.ndarray, sequences: np.ndarray, capacity: Capacity, count: float) -> np.ndarray:
+    """Which pieces lie in the emptiest sequences that are not full, taken whole until they make ``count`` pieces."""
+    _, numbers, sizes = np.unique(sequences, return_inverse=True, return_counts=True)
+    fills = np.bincount(numbers, lengths)
+    emptiest = np.argsort(fills, kind="stable")
+    before = np.cumsum(sizes[emptiest]) - sizes[emptiest]
+    return np.isin(numbers, emptiest[(before < count) & (fills[emptiest] < capacity.tokens)])
+
+
+def _repacked(
+    lengths: np.ndarray, sequences: np.ndarray, offsets: np.ndarray, capacity: Capacity
+) -> tuple[np.ndarray, np.ndarray]:
+    """New places for placed pieces, under their sequences' own ids and never in more sequences than before.
+
+    Breaking up well filled sequences can do harm, so best-fit is tried on all, on the emptier half, and so on. The
+    fewest sequences win, and then those whose free room is gathered most.
+    """
+    ids, numbers = np.unique(sequences, return_inverse=True)
+    chosen, trials = np.argsort(np.bincount(numbers, lengths), kind="stable"), [np.stack([numbers, offsets])]
+    while len(chosen) > 1:
+        moved = np.isin(numbers, chosen)
+        new_numbers, new_offsets = best_fit(lengths[moved], capacity)
+        if new_numbers.max() < len(chosen):
+            trials.append(trials[0].copy())
+            trials[-1][:, moved] = np.sort(chosen)[new_numbers], new_offsets
+        chosen = chosen[: (len(chosen) + 1) // 2]
+    best = min(trials, key=lambda trial: (len(np.unique(trial[0])), -(np.bincount(trial[0], lengths) ** 2).sum()))
+    return ids[best[0]], best[1]

@@ -64,6 +64,13 @@ def test_the_query_needs_hardly_more_sequences_than_its_tokens_fill(spark, table
     assert len(sequences_of(found, 4096)) <= sum(piece[3] for piece in expected) // 4096 + 2
 
 
+def test_part_filled_sequences_of_many_pools_are_packed_together(spark):
+    pieces = spark.range(3000).selectExpr("id AS doc_id", "0 AS piece", "0L AS start", "1 + id % 39 AS length")
+    found = tuples(pack(pieces, Capacity(tokens=512), pool_size=150))
+    assert [row[:4] for row in found] == tuples(pieces)
+    assert len(sequences_of(found, 512)) <= sum(row[3] for row in found) // 512 + 2
+
+
 def test_packing_keeps_other_columns_and_an_empty_table_empty(spark):
     pieces = spark.sql("SELECT 1L AS doc_id, 0 AS piece, 3L AS length, 'mine' AS pool, 'stale' AS offset")
     assert tuples(pack(pieces)) == [(1, 0, 3, "mine", 0, 0)]
