@@ -4,6 +4,10 @@ With items in order of rarity, the first two that similar sets have in common li
 "Efficient Similarity Joins for Near Duplicate Detection", 2008). So sets meet on *signatures*: pairs of early items,
 which far fewer share than single ones. The holders of a signature are dealt to small blocks. A set visits a few blocks
 of each of its signatures, and more in every further pass, until it has enough partners or has seen them all.
+Only the pairs whose *bitmaps* of hashed items allow enough overlap are shuffled and compared item by item.
+
+Every join is a merge join. Spark would judge these tables by their compressed size before any explosion, and build
+broadcasts on the driver that are hundreds of times larger than it expects.
 """
 
 from pyspark.sql import DataFrame
@@ -20,6 +24,9 @@ GROWTH = 8
 # Keeps a rounding error from raising a whole number of shared items to the next.
 _SLACK = 1e-9
 
+# The 64-bit words of a set's bitmap.
+_BITMAP = tuple(f"bits_{word}" for word in range(4))
+
 
 @materialized
 def similar_sets(
@@ -31,24 +38,25 @@ def similar_sets(
     ``item``, and is read twice.
     """
     popularity = members.groupBy("item").agg(F.count("*").alias("owners"))
-    # A set is one array, rarest item first. It can be no longer than the number of different items.
+    numbered = materialize(popularity.withColumn("number", F.monotonically_increasing_id()))
+    # A set is one array of item numbers, rarest first. It can be no longer than the number of different items.
     all_sets = materialize(
-        look_up(members, popularity, "item")
+        look_up(members, numbered.hint("merge"), "item")
         .groupBy("owner")
-        .agg(F.expr("sort_array(collect_list((owners, item))).item AS items"), F.count("*").alias("size"))
+        .agg(F.expr("sort_array(collect_list((owners, item, number))).number AS items"), F.count("*").alias("size"))
         .where(F.col("size") >= min_size)
     )
     # A few of many equal sets are partners enough for each other, for the rest of them and for anybody else.
     sets = materialize(top_per_group(all_sets, ["items"], ["owner"], partners + 1))
     examples = sets.where(F.col("position") <= partners).selectExpr("items", "owner AS other")
-    copies = look_up(all_sets.join(sets, "owner", "left_anti"), examples, "items")
+    copies = look_up(all_sets.join(sets.hint("merge"), "owner", "left_anti"), examples.hint("merge"), "items")
     found = copies.selectExpr("owner", "other", "size AS shared", "1D AS jaccard")
 
     sets = sets.drop("position")
     signatures = _signatures(sets, threshold, min_size)
     crowds = signatures.groupBy("signature").count().where("count > 1")
     holders = materialize(
-        look_up(signatures, crowds, "signature").selectExpr(
+        look_up(signatures, crowds.hint("merge"), "signature").selectExpr(
             *signatures.columns, f"ceil(count / {block_size}) AS blocks", "pmod(xxhash64(owner), blocks) AS block"
         )
     )
@@ -57,39 +65,57 @@ def similar_sets(
         reach = max(seen, 1) * GROWTH
         meetings = _meetings(seekers, holders, seen, reach, threshold)
         matches = _verified(meetings.distinct(), sets).where(F.col("jaccard") >= threshold)
-        best = top_per_group(found.union(matches).distinct(), ["owner"], [F.desc("jaccard"), "other"], partners)
-        best = results.store(best)
-        settled = best.where(F.col("position") == partners)
+        best = results.store(_closest(found.union(_closest(matches, partners).drop("position")).distinct(), partners))
+        settled = best.where(F.col("position") == partners).hint("merge")
         seekers = remaining.store(seekers.where(F.col("blocks") > reach).join(settled, "owner", "left_anti"))
         found, seen = best.drop("position"), reach
     return found
 
 
+def _closest(matches: DataFrame, partners: int) -> DataFrame:
+    return top_per_group(matches, ["owner"], [F.desc("jaccard"), "other"], partners)
+
+
+def _with_bitmaps(sets: DataFrame) -> DataFrame:
+    """Add the words of a bitmap in which each of a set's items turns on one bit."""
+    place = f"pmod(hash(item), {64 * len(_BITMAP)})"
+    bits = {name: f"if({place} div 64 = {word}, shiftleft(1L, {place} % 64), 0L)" for word, name in enumerate(_BITMAP)}
+    words = {name: F.expr(f"aggregate(items, 0L, (word, item) -> word | {bit})") for name, bit in bits.items()}
+    return sets.withColumns(words)
+
+
 def _signatures(sets: DataFrame, threshold: float, min_size: int) -> DataFrame:
     """Each set's signatures, with the ``room`` for common items if a signature's are the first that are common.
 
     A set so small that one common item can be enough also has each item alone as a signature.
     """
     least_shared = f"ceil(greatest(size, (size + {min_size}) / {1 + threshold}D) * {threshold}D - {_SLACK})"
-    early = sets.selectExpr("owner", "size", f"{least_shared} AS needed", "slice(items, 1, size - needed + 2) AS items")
+    early = _with_bitmaps(sets).selectExpr(
+        "owner", "size", *_BITMAP, f"{least_shared} AS needed", "slice(items, 1, size - needed + 2) AS items"
+    )
     seconds = early.select("*", F.posexplode("items").alias("place", "second"))
     pairs = seconds.select("*", F.expr("explode(slice(items, 1, place + int(needed <= 1))) AS first"))
     room = "if(first <=> second, 1, size - place + 1) AS room"
-    return pairs.selectExpr("xxhash64(first, second) AS signature", "owner", "size", room)
+    return pairs.selectExpr("xxhash64(first, second) AS signature", "owner", "size", room, *_BITMAP)
 
 
 def _meetings(seekers: DataFrame, holders: DataFrame, seen: int, reach: int, threshold: float) -> DataFrame:
     """The pairs that meet in the blocks from ``seen`` up to ``reach`` after a seeker's own, and have room enough."""
     steps = f"sequence({seen}, least({reach}, blocks) - 1)"
     visits = seekers.withColumn("block", F.expr(f"explode(transform({steps}, step -> (block + step) % blocks))"))
-    hosts = holders.selectExpr("signature", "block", "owner AS other", "size AS other_size", "room AS other_room")
+    described = (f"{name} AS other_{name}" for name in ("size", "room", *_BITMAP))
+    hosts = holders.selectExpr("signature", "block", "owner AS other", *described)
     needed = (F.col("size") + F.col("other_size")) * threshold / (1 + threshold) - _SLACK
-    met = look_up(visits, hosts, ["signature", "block"])
-    return met.where("owner <> other").where(F.least("room", "other_room") >= needed).select("owner", "other")
+    # Each bit in which two bitmaps differ stands for an item that only one of the sets has.
+    unshared = sum(F.expr(f"bit_count({name} ^ other_{name})") for name in _BITMAP)
+    most_shared = F.least("room", "other_room", (F.col("size") + F.col("other_size") - unshared) / 2)
+    met = look_up(visits, hosts.hint("merge"), ["signature", "block"])
+    return met.where(most_shared >= needed).where("owner <> other").select("owner", "other")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    both = look_up(look_up(pairs, sets, "owner"), sets.toDF("other", "other_items", "other_size"), "other")
+    others = sets.toDF("other", "other_items", "other_size")
+    both = look_up(look_up(pairs, others.hint("merge"), "other"), sets.hint("merge"), "owner")
     return both.selectExpr(
         "owner",
         "other",
