@@ -202,7 +202,7 @@ def _replay_backfill(
 ) -> Warehouse:
     shards, warehouse = _set_up(spark, data, output_dir)
     run_daily(shards, warehouse, _run(data, mode=Mode.FULL))
-    shards.append(read_input(spark, data, "late_events"))
+    shards.deliver(read_input(spark, data, "late_events"))
     day = day or Dataset.of(data).today - BACKFILL_AGE
     run_daily(shards, warehouse, _run(data, mode=Mode.BACKFILL, execution_date=day, look_back=look_back))
     return warehouse

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.times import each_day, is_shard_day, shard_suffix
 from clickweave.sources.schemas import EVENT, SHARD_EVENT
 from clickweave.storage.folders import Folder
-from clickweave.storage.tables import PartitionedTable
+from clickweave.storage.tables import PartitionedTable, is_clustered
 
 
 class Shards(PartitionedTable):
@@ -21,9 +21,13 @@ class Shards(PartitionedTable):
     def lay_out(cls, events: DataFrame, folder: Folder) -> "Shards":
         """Store events as one folder per shard, in place of whatever ``folder`` held."""
         shards = cls(folder)
-        shards.rewrite(events)
+        shards.rewrite(events, clustered=is_clustered(events, shards.partition))
         return shards
 
+    def deliver(self, events: DataFrame) -> None:
+        """Add stored events to their shards as new files."""
+        self.append(events, clustered=is_clustered(events, self.partition))
+
     def read_days(self, first: date, last: date) -> DataFrame:
         """The shards from ``first`` through ``last`` as one table. No other shard is opened."""
         lowest, highest = shard_suffix(first), shard_suffix(last)

@@ -6,27 +6,43 @@ from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickweave.operators.joins import join_matching_nulls
+from clickweave.spark import with_settings
 from clickweave.storage.folders import Folder, TemporaryFolder, materialize
 
 # Spark's folder name for a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+# Files with fewer rows than this are worth a shuffle that puts them together.
+_MIN_ROWS_PER_FILE = 5000
+# A task keeps a file open for each of this many partitions. Only beyond that does it sort its rows.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "128"}
+# Small row groups bound the buffer of an open file, and let several tasks read a large one.
+_ROW_GROUPS = {"parquet.block.size": str(16 << 20)}
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """A ``{column: type}`` mapping as a schema string."""
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
-def publish(rows: DataFrame, folder: Folder, partition: str | None = None) -> DataFrame:
+def is_clustered(rows: DataFrame, partition: str) -> bool:
+    """Whether the tasks that read these stored rows can write them to files of a fair size without a shuffle."""
+    files = rows.groupBy(F.spark_partition_id(), partition).count()
+    return files.agg(F.zeroifnull(F.avg("count"))).first()[0] >= _MIN_ROWS_PER_FILE
+
+
+def publish(rows: DataFrame, folder: Folder, partition: str | None = None, **options: bool) -> DataFrame:
     """Replace the table in ``folder`` with ``rows``, and return what was stored.
 
     An existing table is touched only once the new rows have been computed, so a failing job leaves it as it was.
+    ``options`` are those of the table's ``rewrite``.
     """
     table = PartitionedTable(folder, rows.schema, partition) if partition else Table(folder, rows.schema)
-    table.rewrite(materialize(rows) if table.exists() else rows)
+    table.rewrite(materialize(rows) if table.exists() else rows, **options)
     return table.read().select(*rows.columns)
 
 
@@ -59,7 +75,8 @@ class Table:
 class PartitionedTable(Table):
     """A table with one folder per value of column ``partition``. Values are given and returned as text.
 
-    A write shuffles its rows by partition, unless they are ``clustered``: read straight from a table laid out alike.
+    A write shuffles its rows by partition, unless they are ``clustered``: read straight from a table laid out alike,
+    or found so by ``is_clustered``. Such rows go to their files as they come, neither shuffled nor sorted.
     """
 
     partition: str
@@ -81,8 +98,8 @@ class PartitionedTable(Table):
     def rewrite(self, rows: DataFrame, *, clustered: bool = False) -> None:
         self._write(rows, "overwrite", clustered, partitionOverwriteMode="static")
 
-    def append(self, rows: DataFrame) -> None:
-        self._write(rows, "append")
+    def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
+        self._write(rows, "append", clustered)
 
     def replace(self, rows: DataFrame, covering: Collection[str] = (), *, clustered: bool = False) -> None:
         """Replace exactly the partitions that occur in ``rows``, and empty those of ``covering`` that do not."""
@@ -156,9 +173,15 @@ class PartitionedTable(Table):
         return {unquote(name.removeprefix(prefix).replace(_NO_VALUE, "")): self.folder / name for name in names}
 
     def _write(self, rows: DataFrame, mode: str, clustered: bool = False, **options: str) -> None:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        writer = (rows if clustered else rows.hint("rebalance", self.partition)).write.options(**options)
-        writer.parquet(self.folder.path, mode, partitionBy=self.partition)
+        def save(placed: DataFrame) -> None:
+            placed.write.options(**_ROW_GROUPS, **options).parquet(self.folder.path, mode, partitionBy=self.partition)
+
+        if clustered:
+            with with_settings(rows, _OPEN_FILES) as unsorted:
+                save(unsorted)
+        else:
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            save(rows.hint("rebalance", self.partition))
 
 
 @dataclass(frozen=True)
