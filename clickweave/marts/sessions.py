@@ -1,7 +1,7 @@
 """Sessions: one row per device and logged session number.
 
 Null ids form groups too, so a "session" can be enormous: all events without consent share one, and so do
-all events that a server-side relay sends without a session number. Nothing here gathers a session's
+all events that a server-side relay sends without a session number. Nothing here gathers a large session's
 events. A session is described by a *summary* in which every column can be merged: single values by
 minimum, maximum or sum, lists by keeping their newest entries. Spark merges inside each task before it
 shuffles, and stored summaries can absorb later events without the earlier ones being read again.
@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from clickweave.functions.channels import channel_grouping
 from clickweave.functions.params import first_item, param_int, param_string
 from clickweave.marts import schemas
+from clickweave.operators.joins import join_matching_nulls
 from clickweave.operators.ranking import LIST_CAP, latest_per_id, top_per_group
+from clickweave.storage.folders import materialize
 
 SESSION_KEY = ("fpc_id", "session_id")
 
@@ -46,6 +48,9 @@ _INTERACTION_FIELDS = ("event_timestamp", "event_name", *_ITEM_FIELDS)
 _PART_FIELDS = ("time", "id", *_ITEM_FIELDS)
 _SINGLES = "singles"
 
+# The list entries of at most this many events are gathered in one row.
+EVENTS_PER_PIECE = 10_000
+
 # How the single values of several summaries of one session combine.
 _MERGE_BY = {
     **dict.fromkeys(("session_start_at", "first_hit"), "min"),
@@ -60,6 +65,20 @@ def group_sessions(staged: DataFrame, whole_lists: Sequence[str] = LISTS) -> Dat
     return describe(summarize(staged, whole_lists)).selectExpr(*schemas.SESSIONS_GROUPED)
 
 
+def group_stored_sessions(staged: DataFrame, events: DataFrame, piece_size: int = EVENTS_PER_PIECE) -> DataFrame:
+    """The rows of ``group_sessions``, of which most take one shuffle instead of three.
+
+    ``staged`` is made from the stored ``events``, whose device column alone tells which devices have more than
+    ``piece_size`` events. Only their sessions can be large, so only those are summarized in pieces and then merged.
+    """
+    sizes = events.groupBy(F.col("user_pseudo_id").alias("fpc_id")).count()
+    busy = materialize(sizes.where(F.col("count") > piece_size).selectExpr("fpc_id", "true AS busy"))
+    summaries = _piece_summaries(join_matching_nulls(staged, busy, ["fpc_id"], "left"), piece_size)
+    if not busy.isEmpty():
+        summaries = summaries.where("busy IS NULL").unionByName(merge_summaries(summaries.where("busy")))
+    return describe(summaries).selectExpr(*schemas.SESSIONS_GROUPED)
+
+
 def session_facts(grouped: DataFrame) -> DataFrame:
     """The ``fct_sessions`` table: grouped sessions with their first channel spelled out and classified."""
     return classify(grouped).selectExpr(*schemas.FCT_SESSIONS)
@@ -201,6 +220,29 @@ def _as_entry(name: str, time: Column, entry_id: Column, item: Callable[[str], C
     return F.struct(time.alias("event_timestamp"), entry_id.alias("event_name"), *item_fields)
 
 
+def _piece_summaries(staged: DataFrame, piece_size: int) -> DataFrame:
+    """One summary per session, or for a ``busy`` one, per run of ``piece_size`` rows in which it has events.
+
+    Exploding the one piece of each event keeps the generated methods short, as in ``_event_parts``.
+    """
+    singles = {**_single_values(), "busy": F.col("busy")}
+    piece = F.expr(f"if(busy, monotonically_increasing_id() div {piece_size}, NULL)")
+    gathered = (
+        staged.withColumns({**singles, "piece": piece})
+        .withColumn("piece", F.explode(F.array("piece")))
+        .withColumns({name: _list_entry(name) for name in LISTS})
+        .groupBy(*SESSION_KEY, "piece")
+        .agg(*map(_merge, singles), *(F.sort_array(F.collect_list(name), asc=False).alias(name) for name in LISTS))
+    )
+
+    def latest_of_each_id(name: str) -> Column:
+        ids = F.slice(F.array_distinct(f"{name}.id"), 1, LIST_CAP)
+        return F.transform(ids, lambda one: F.get(name, F.array_position(f"{name}.id", one).cast("int") - 1))
+
+    newest = {name: latest_of_each_id(name) for name in ID_LISTS} | {INTERACTIONS: F.slice(INTERACTIONS, 1, LIST_CAP)}
+    return gathered.withColumns(newest).drop("piece")
+
+
 def _event_parts(staged: DataFrame, singles: Mapping[str, Column], lists: Sequence[str]) -> DataFrame:
     """Each event once for its ``singles``, and once more for each entry that it adds to ``lists``.
 

@@ -201,6 +201,10 @@ class DailyLoad:
             case "dim_customer":
                 return customers.customer_profiles(stored.attributed_sessions(), self.run.today)
 
+    def read_events(self, first: date, last: date) -> DataFrame:
+        """What sessions are built from, out of the shards from ``first`` through ``last``."""
+        return Shards(self.shards.folder, SESSION_EVENT).read_days(first, last)
+
     def _refresh(self, names: Sequence[str]) -> None:
         """Build whole tables aside, check them, and publish all or none. Either way the attempt goes on record."""
         published = self.warehouse.snapshot()
@@ -291,9 +295,8 @@ class DailyLoad:
 
     def _group_sessions(self, days: Days) -> DataFrame:
         run, needed = self.run, self._shard_days(days)
-        shards = Shards(self.shards.folder, SESSION_EVENT)
-        events = shards.read_days(max(needed.first, run.start_date), min(needed.last, run.today))
-        grouped = with_session_date(sessions.group_sessions(stage(events, run.start_date, run.today)))
+        events = self.read_events(max(needed.first, run.start_date), min(needed.last, run.today))
+        grouped = with_session_date(sessions.group_stored_sessions(stage(events, run.start_date, run.today), events))
         return grouped.where(days.holds(SESSION_DATE)) if run.look_back else grouped
 
     def _shard_days(self, days: Days) -> Days:
