@@ -2,6 +2,7 @@
 
 from contextlib import suppress
 from dataclasses import replace
+from datetime import date
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
@@ -14,10 +15,21 @@ from clickweave.marts import schemas
 from clickweave.marts.warehouse import Days, Warehouse
 from clickweave.plans.daily import DailyLoad, RefreshRejected, Run, check_tables
 from clickweave.plans.inventory import table_inventory
+from clickweave.sources.schemas import SESSION_EVENT
 from clickweave.sources.shards import Shards
 from clickweave.storage.folders import materialize, scratch_folder
 
 
+class _MeetsUnreadableFile(DailyLoad):
+    """A load whose last shard has one more file, which lies in scratch space and cannot be read."""
+
+    def read_events(self, first: date, last: date) -> DataFrame:
+        spark = self.shards.folder.spark
+        spoilt = Shards(scratch_folder(spark, "spoilt"), SESSION_EVENT)
+        spark.sql("SELECT 'made up for the drill: this is no Parquet file'").write.text(_last_shard(spoilt, self.run))
+        return super().read_events(first, last).unionByName(spoilt.read())
+
+
 class _BreaksInProfiles(DailyLoad):
     """A load whose job fails while it is writing ``dim_customer``."""
 
@@ -36,7 +48,7 @@ def publishing_drill(shards: Shards, warehouse: Warehouse, earlier: Run, current
     """
     attempts = (
         (DailyLoad, shards, earlier),
-        (DailyLoad, _with_unreadable_file(shards, current), current),
+        (_MeetsUnreadableFile, shards, current),
         (_BreaksInProfiles, shards, current),
         (DailyLoad, _without_rows(shards, current), current),
         (DailyLoad, shards, current),
@@ -50,14 +62,6 @@ def publishing_drill(shards: Shards, warehouse: Warehouse, earlier: Run, current
     return reduce(DataFrame.union, findings)
 
 
-def _with_unreadable_file(shards: Shards, run: Run) -> Shards:
-    spoilt = Shards(scratch_folder(shards.folder.spark, "spoilt"))
-    spoilt.rewrite(shards.read(), clustered=True)
-    text = shards.folder.spark.sql("SELECT 'made up for the drill: this is no Parquet file'")
-    text.write.mode("append").format("text").save(_last_shard(spoilt, run))
-    return spoilt
-
-
 def _without_rows(shards: Shards, run: Run) -> Shards:
     hollow = Shards(scratch_folder(shards.folder.spark, "hollow"))
     shards.read().drop(shards.partition).limit(0).write.parquet(_last_shard(hollow, run))

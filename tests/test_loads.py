@@ -8,6 +8,7 @@ import pytest
 from clickweave.marts import identity, schemas
 from clickweave.marts.sessions import group_sessions
 from clickweave.marts.warehouse import Warehouse
+from clickweave.plans import drills
 from clickweave.plans.daily import DailyLoad, Mode, RefreshRejected, Run, check_source, run_daily
 from clickweave.plans.erasure import erase
 from clickweave.plans.merges import IdentityStore, SessionStore
@@ -231,3 +232,11 @@ def test_erasure_takes_anonymous_events_of_owned_devices_and_rewrites_no_other_s
     assert_same_rows(warehouse.read("dim_customer").select("customer_id"), [("guest",)])
     both_copies = spark.read.parquet(*map(str, Path(folder.path, "dim_customer_identity").iterdir()))
     assert_same_rows(both_copies.select("customer_id"), [("guest",)] * 2)
+
+
+def test_the_drill_fails_on_an_unreadable_file_without_copying_the_shards(shards, warehouse, folder, monkeypatch):
+    monkeypatch.setattr(drills, "scratch_folder", lambda spark, purpose: folder / purpose)
+    with pytest.raises(Exception, match="spoilt"):
+        list(drills._MeetsUnreadableFile(shards, warehouse, Run(DAYS[5], Mode.FULL)).commits())
+    assert [attempt["outcome"] for attempt in warehouse.attempts()] == ["failed"]
+    assert not files_of(Shards(folder / "spoilt")) and shards.read().count() == len(EVENTS)
