@@ -10,6 +10,9 @@ from clickweave.functions.times import shard_date, utc_date
 from clickweave.operators.joins import look_up
 from clickweave.storage.folders import materialize
 
+# Events that may have copies are marked in a Bloom filter of this many 64-bit words, whatever their number.
+_FILTER_WORDS = 1 << 19
+
 
 def param_profile(events: DataFrame) -> DataFrame:
     """Which parameters each event name carries, how often, and in which value type."""
@@ -60,13 +63,30 @@ def distinct_events(events: DataFrame) -> DataFrame:
     Events have no id, so rows are compared on every other column. The comparison is on the values
     themselves rather than on a hash, so different events are never taken for copies. A row that already
     has a number of ``copies`` stands for that many, so the job can run on its own output.
+
+    Only rows that may share device, time and name with another are shuffled; the rest stay in their tasks.
+    ``events`` is read three times, so it should be stored.
     """
-    copies = F.sum("copies") if "copies" in events.columns else F.count("*")
+    copies = F.col("copies") if "copies" in events.columns else F.lit(1)
     columns = events.drop("copies").columns
     # Leading with the time lets Spark's sort settle almost every comparison on a single number.
     content = sorted(set(columns) - {"table_suffix"}, key=lambda name: (name != "event_timestamp", name))
-    merged = events.groupBy(*content).agg(F.min("table_suffix").alias("table_suffix"), copies.alias("copies"))
-    return merged.select(*columns, "copies")
+    alone, suspects = _split_off_suspects(events.withColumn("copies", copies))
+    merged = suspects.groupBy(*content).agg(F.min("table_suffix").alias("table_suffix"), F.expr("sum(copies) copies"))
+    return alone.unionByName(merged.hint("rebalance", "table_suffix")).select(*columns, "copies")
+
+
+def _split_off_suspects(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that surely have no copy, and all others. A full filter only makes the second part larger."""
+    digest = F.xxhash64("user_pseudo_id", "event_timestamp", "event_name")
+    word = F.expr(f"pmod(_digest, {_FILTER_WORDS})").alias("_word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_digest, {shift}) & 63))" for shift in (40, 46, 52)))
+    hashed = events.withColumn("_digest", digest)
+    repeated = hashed.groupBy("_digest").count().where("count > 1")
+    marks = materialize(repeated.groupBy(word).agg(F.bit_or(bits).alias("_marks")))
+    marked = hashed.select("*", word).join(F.broadcast(marks), "_word", "left")
+    suspect = F.zeroifnull("_marks").bitwiseAND(bits) == bits
+    return marked.where(~suspect).select(*events.columns), marked.where(suspect).select(*events.columns)
 
 
 def lateness(deliveries: Mapping[str, DataFrame]) -> DataFrame:

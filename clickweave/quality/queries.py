@@ -14,7 +14,7 @@ from clickweave.quality.dictionary import load_dictionary
 from clickweave.quality.freshness import freshness
 from clickweave.sources.inputs import Data, Dataset, current_orders, read_input
 from clickweave.storage.folders import materialize, output_folder
-from clickweave.storage.tables import publish
+from clickweave.storage.tables import is_clustered, publish
 
 # When the nightly freshness monitor looks at the source, in hours from today's UTC midnight.
 FRESHNESS_CHECK_HOURS = (-1, 0, 1, 6, 7)
@@ -65,7 +65,8 @@ def event_dedup(spark: SparkSession, data: Data, output_dir: str | None = None)
     """Store each delivered event once, in shards, and list the events with their number of copies."""
     delivered = read_input(spark, data, "web_events").unionByName(read_input(spark, data, "late_events"))
     folder = output_folder(spark, output_dir) / "distinct_events"
-    stored = publish(export.distinct_events(delivered), folder, "table_suffix").fillna("", ["table_suffix"])
+    distinct, clustered = export.distinct_events(delivered), is_clustered(delivered, "table_suffix")
+    stored = publish(distinct, folder, "table_suffix", clustered=clustered).fillna("", ["table_suffix"])
     return stored.select("table_suffix", "user_pseudo_id", "event_timestamp", "event_name", "copies")
 
 
