@@ -102,7 +102,12 @@ class PartitionedTable(Table):
         self._write(rows, "append", clustered)
 
     def replace(self, rows: DataFrame, covering: Collection[str] = (), *, clustered: bool = False) -> None:
-        """Replace exactly the partitions that occur in ``rows``, and empty those of ``covering`` that do not."""
+        """Replace exactly the partitions that occur in ``rows``, and empty those of ``covering`` that do not.
+
+        With ``covering``, the rows are read several times, so they should be stored.
+        """
+        if covering and not clustered:
+            clustered = is_clustered(rows, self.partition)
         self._write(rows, "overwrite", clustered, partitionOverwriteMode="dynamic")
         emptied = set(covering).difference(self.partitions_of(rows)) if covering else ()
         for value, folder in self._folders().items() if emptied else ():

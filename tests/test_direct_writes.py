@@ -38,3 +38,11 @@ def test_the_settings_of_one_write_stay_out_of_the_shared_session(spark):
     with with_settings(spark.range(3), {key: "77"}) as rows:
         assert (rows.count(), rows.sparkSession.conf.get(key), spark.conf.get(key, None)) == (3, "77", None)
         assert rows.sparkSession.conf.get(zone) == spark.conf.get(zone)
+
+
+def test_a_change_puts_clustered_rows_in_place_without_a_shuffle(spark, folder):
+    shards = Shards.lay_out(stored_events(folder), folder / "shards")
+    remaining = shards.read().where("event_timestamp % 10 <> 0")
+    expected = remaining.count()
+    assert shuffled_bytes(spark, lambda: shards.apply_once("erase", lambda: (remaining, shards.partitions()))) < EVENTS
+    assert shards.read().count() == expected
