@@ -22,7 +22,7 @@ def replay_shards(job: StreamJob, deliveries: Iterable[DataFrame]) -> DataFrame:
     """Deliver events as shard files to a new job, and return what it has stored in the end."""
     shards = Shards(_inbox_of(job))
     for events in deliveries:
-        shards.append(events)
+        shards.deliver(events)
         job.catch_up(shards.stream())
     return job.read()
 

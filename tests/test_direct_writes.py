@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from clickweave.sources.shards import Shards
 from clickweave.spark import with_settings
+from clickweave.streaming.replay import replay_shards
+from clickweave.streaming.shard_jobs import StagedEvents
 from tests.builders import event, events_of
 from tests.comparison import assert_same_rows
 from tests.traffic import shuffled_bytes
@@ -46,3 +48,9 @@ def test_a_change_puts_clustered_rows_in_place_without_a_shuffle(spark, folder):
     expected = remaining.count()
     assert shuffled_bytes(spark, lambda: shards.apply_once("erase", lambda: (remaining, shards.partitions()))) < EVENTS
     assert shards.read().count() == expected
+
+
+def test_a_replay_delivers_clustered_events_without_a_shuffle(spark, folder):
+    events, job = stored_events(folder), StagedEvents(folder)
+    assert shuffled_bytes(spark, lambda: replay_shards(job, [events])) < EVENTS
+    assert job.read().count() == EVENTS
