@@ -110,9 +110,10 @@ def _erase(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a streaming job from where it last stopped."""
-    job, source = STREAM_JOBS[options.job]
-    arriving = source(_existing(spark, options.source)).stream(options.max_files)
-    job(Folder(spark, options.output_dir)).start(arriving, options.every).awaitTermination()
+    kind, source = STREAM_JOBS[options.job]
+    files, job = source(_existing(spark, options.source)), kind(Folder(spark, options.output_dir))
+    limits = {"max_bytes": size} if (size := job.batch_bytes()) else {}
+    job.start(files.stream(options.max_files, **limits), options.every).awaitTermination()
     return 0
 
 

@@ -40,11 +40,15 @@ class Shards(PartitionedTable):
         paths = {day: (self.folder / f"{self.partition}={day}").path for day in days}
         return next((day for day, path in paths.items() if not reader.parquet(path).isEmpty()), None)
 
-    def stream(self, max_files: int | None = None) -> DataFrame:
-        """The events of every shard file as it arrives, at most ``max_files`` files to a batch."""
+    def stream(self, max_files: int | None = None, max_bytes: int | None = None) -> DataFrame:
+        """The events of every shard file as it arrives, in batches of ``max_files`` files or else of ``max_bytes``."""
         # Spark puts a partition column last, and must find it there even if no shard has arrived yet.
         reader = self.folder.spark.readStream.schema(f"{EVENT}, table_suffix string")
-        return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(self.folder.path)
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        elif max_bytes:
+            reader = reader.option("maxBytesPerTrigger", max_bytes)
+        return reader.parquet(self.folder.path)
 
 
 def daily_volumes(shards: Shards, first: date, last: date) -> DataFrame:

@@ -33,6 +33,10 @@ class StreamJob(ABC):
         """Process all that has arrived since the job last ran, and stop."""
         self.start(source).awaitTermination()
 
+    def batch_bytes(self) -> int | None:
+        """How many bytes of files suit one batch of this job, or ``None`` if larger batches are always better."""
+        return None
+
     def has_run(self) -> bool:
         return self._checkpoint.exists()
 

@@ -23,7 +23,7 @@ def replay_shards(job: StreamJob, deliveries: Iterable[DataFrame]) -> DataFrame:
     shards = Shards(_inbox_of(job))
     for events in deliveries:
         shards.deliver(events)
-        job.catch_up(shards.stream())
+        job.catch_up(shards.stream(max_bytes=job.batch_bytes()))
     return job.read()
 
 

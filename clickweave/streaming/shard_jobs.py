@@ -16,6 +16,9 @@ from clickweave.storage.folders import Folder, materialize
 from clickweave.storage.tables import Table
 from clickweave.streaming.jobs import StreamJob, for_each_batch
 
+# The file sink sorts a task's events by shard, and in memory they take some thirty times their stored size.
+_STAGED_BYTES_PER_CORE = 16 << 20
+
 
 class StagedEvents(StreamJob):
     """Append every staged event once, with all its columns, to a table with one folder per shard."""
@@ -25,6 +28,9 @@ class StagedEvents(StreamJob):
         super().__init__(folder, Table(folder / "staged_events", columns))
         self.shard_days = (start_date, last_date)
 
+    def batch_bytes(self) -> int:
+        return _STAGED_BYTES_PER_CORE * self.folder.spark.sparkContext.defaultParallelism
+
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         return self._append(stage(source, *self.shard_days), "table_suffix")
 

@@ -113,3 +113,11 @@ def test_a_running_job_picks_up_shards_that_did_not_exist_when_it_started(spark,
     finally:
         query.stop()
     assert_same_rows(job.read().select("table_suffix", "session_id"), [("20210310", "d1.1"), ("20210311", "d1.2")])
+
+
+def test_a_large_delivery_is_staged_in_several_batches(spark, folder, monkeypatch):
+    monkeypatch.setattr(shard_jobs, "_STAGED_BYTES_PER_CORE", 1)
+    rows = [event(NOON + day * DAY) for day in range(3)]
+    staged = replay_shards(shard_jobs.StagedEvents(folder), [events_of(spark, rows)])
+    assert_same_rows(staged.select("table_suffix"), [(row["table_suffix"],) for row in rows])
+    assert (folder / "checkpoints" / "StagedEvents" / "commits").names() == ["0", "1", "2"]
