@@ -1,5 +1,7 @@
 """NumPy views of Arrow data, and ways to cut a task's input into portions of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -150,7 +152,16 @@ def text_portions(texts: pa.Array) -> Iterator[slice]:
 
 def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about a megabyte in their column ``text``."""
-    return (batch[rows] for batch in batches for rows in text_portions(batch["text"]))
+    release_memory()
+    yield from (batch[rows] for batch in batches for rows in text_portions(batch["text"]))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Workers outlive their tasks, and Arrow and NumPy cannot reuse each other's."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:

@@ -5,12 +5,13 @@ import os
 from collections.abc import Callable
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweave.spark import configured
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def one_per_id(rows: DataFrame, id_column: str, content_column: str) -> DataFrame:
@@ -75,6 +76,15 @@ def discarding_shuffles(job: Callable[..., DataFrame]) -> Callable[..., DataFram
     return run
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, hand Python tasks half a megabyte of rows at a time, unless the session has a size of its own.
+
+    By default a batch is 10,000 texts, which the JVM and the worker each hold outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "512k")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, or else in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

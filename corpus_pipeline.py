@@ -10,32 +10,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.llm import jaccard, language, queries, substrings, toxicity
+from clickweave.llm.frames import use_small_batches
 from clickweave.llm.inputs import read_table
 from clickweave.storage.folders import LoopState
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's ``labels`` finds toxic. A null or empty text scores as one without terms."""
+    use_small_batches(spark)
     return toxicity.drop_toxic(docs, queries.toxicity_model(docs, sf_dir))
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that fit none of the corpus's languages, and those that are null or have no letter."""
+    use_small_batches(spark)
     return language.drop_unidentified(docs, queries.language_identifier(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates. Null and blank texts are in no group."""
+    use_small_batches(spark)
     return jaccard.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what a document with a lesser id has too, and drop a document that loses all its text."""
+    use_small_batches(spark)
     return substrings.remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document in sequences of 4096 tokens. A null or empty text is just the end token."""
+    use_small_batches(spark)
     return queries.packing_manifest(docs)
 
 

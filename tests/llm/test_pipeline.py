@@ -44,3 +44,12 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     write_table(tmp_path, "documents.parquet", DOCUMENTS, [])
     write_table(tmp_path, "labels.parquet", LABELS, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_after_a_stage_python_tasks_get_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    corpus_pipeline.drop_near_duplicates(spark, frame(spark, [], DOCUMENTS), "")
+    texts = spark.range(1000, numPartitions=1).selectExpr("repeat('word ', 2000) AS text")
+    assert max(size for (size,) in texts.mapInArrow(sizes, "size long").collect()) < 1 << 20
