@@ -136,21 +136,25 @@ def top_items(attributed: DataFrame, k: int = TOP_ITEMS, sessions: int = ITEM_SE
     is_view = F.col("event_name") == "view_item"
     viewed = (
         recent.select("customer_id", F.inline_outer("item_interactions"))
-        .select("*", F.explode(F.expr("map('item', item_id, 'category', item_category)")).alias("kind", "value"))
-        .groupBy("customer_id", "kind", "value")
+        .withColumn("is_item", F.explode(F.lit([True, False])))
+        .groupBy("customer_id", "is_item", F.expr("if(is_item, item_id, item_category) AS value"))
         .agg(F.count_if(is_view).alias("views"), F.max(F.when(is_view, F.col("event_timestamp"))).alias("latest"))
     )
 
-    def best(kind: str, measure: str) -> Column:
-        standing = F.struct(-F.col(measure), F.isnull("value"), "value")
-        ranked = F.sort_array(F.collect_list(F.when((F.col("kind") == kind) & (F.col("views") > 0), standing)))
-        return F.array_join(F.slice(ranked, 1, k)["value"], "|")
+    def standing(is_item: bool, measure: str) -> Column:
+        competes = (F.col("is_item") == is_item) & (F.col("views") > 0)
+        return F.when(competes, F.struct(-F.col(measure), F.isnull("value"), "value"))
 
-    return viewed.groupBy("customer_id").agg(
-        best("item", "latest").alias("last_viewed_items"),
-        best("item", "views").alias("most_viewed_items"),
-        best("category", "views").alias("most_viewed_categories"),
-    )
+    def best(name: str) -> Column:
+        return F.array_join(F.slice(F.sort_array(F.collect_list(name)), 1, k)["value"], "|").alias(name)
+
+    # Spark interprets the argument of collect_list row by row, but compiles a column that is made beforehand.
+    standings = {
+        "last_viewed_items": standing(True, "latest"),
+        "most_viewed_items": standing(True, "views"),
+        "most_viewed_categories": standing(False, "views"),
+    }
+    return viewed.withColumns(standings).groupBy("customer_id").agg(*map(best, standings))
 
 
 def _last_purchase() -> Column:

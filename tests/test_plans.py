@@ -51,6 +51,13 @@ def test_profiles_cut_each_customers_sessions_before_the_shuffle(spark, data_dir
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
 
 
+def test_top_items_build_no_map_and_interpret_no_expression_per_view(spark, data_dir, plan_of):
+    plan = plan_of(customers.top_items(load_attributed(spark, data_dir, sessions.INTERACTIONS)))
+    gathered = re.findall(r"partial_collect_list\((.*?), 0, 0\)", plan)
+    assert len(gathered) == 3 and all(re.fullmatch(r"\w+#\d+", argument) for argument in gathered)
+    assert "map(" not in plan
+
+
 def test_the_code_that_runs_per_event_is_short_enough_to_be_compiled(spark, data_dir, plan_of):
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
         for rows in (load_sessions(spark, data_dir, sessions.LISTS), queries.event_param_lookup(spark, data_dir)):
