@@ -71,11 +71,7 @@ def group_stored_sessions(staged: DataFrame, events: DataFrame, piece_size: int
     ``staged`` is made from the stored ``events``, whose device column alone tells which devices have more than
     ``piece_size`` events. Only their sessions can be large, so only those are summarized in pieces and then merged.
     """
-    sizes = events.groupBy(F.col("user_pseudo_id").alias("fpc_id")).count()
-    busy = materialize(sizes.where(F.col("count") > piece_size).selectExpr("fpc_id", "true AS busy"))
-    summaries = _piece_summaries(join_matching_nulls(staged, busy, ["fpc_id"], "left"), piece_size)
-    if not busy.isEmpty():
-        summaries = summaries.where("busy IS NULL").unionByName(merge_summaries(summaries.where("busy")))
+    summaries = _summarize_in_pieces(event_values(staged), events.selectExpr("user_pseudo_id AS fpc_id"), piece_size)
     return describe(summaries).selectExpr(*schemas.SESSIONS_GROUPED)
 
 
@@ -103,6 +99,22 @@ def summarize(
     return merged.withColumns({name: F.coalesce(name, F.array()) for name in newest_only})
 
 
+def event_values(staged: DataFrame) -> DataFrame:
+    """What each event adds to its session: the single values, and at most one entry per list. Works on streams too.
+
+    Exploding a list of one keeps the generated methods short, as in ``_event_parts``.
+    """
+    singles = _single_values()
+    exploded = staged.withColumns(singles).withColumn("once", F.explode(F.lit([1])))
+    return exploded.select(*SESSION_KEY, *singles, *(_list_entry(name).alias(name) for name in LISTS))
+
+
+def summarize_values(values: DataFrame, piece_size: int = EVENTS_PER_PIECE) -> DataFrame:
+    """The rows of ``summarize`` from ``event_values``, which are stored and grouped as in ``group_stored_sessions``."""
+    stored = materialize(values)
+    return _summarize_in_pieces(stored, stored, piece_size)
+
+
 def merge_summaries(summaries: DataFrame) -> DataFrame:
     """Combine all summaries of each session into one. Columns of the caller's own keep their least value."""
     singles = [name for name in summaries.columns if name not in (*SESSION_KEY, *LISTS)]
@@ -220,17 +232,22 @@ def _as_entry(name: str, time: Column, entry_id: Column, item: Callable[[str], C
     return F.struct(time.alias("event_timestamp"), entry_id.alias("event_name"), *item_fields)
 
 
-def _piece_summaries(staged: DataFrame, piece_size: int) -> DataFrame:
-    """One summary per session, or for a ``busy`` one, per run of ``piece_size`` rows in which it has events.
+def _summarize_in_pieces(values: DataFrame, devices: DataFrame, piece_size: int) -> DataFrame:
+    """One summary per session of ``values``. ``devices`` holds the ``fpc_id`` of each of their events."""
+    sizes = devices.groupBy("fpc_id").count()
+    busy = materialize(sizes.where(F.col("count") > piece_size).selectExpr("fpc_id", "true AS busy"))
+    summaries = _piece_summaries(join_matching_nulls(values, busy, ["fpc_id"], "left"), piece_size)
+    if not busy.isEmpty():
+        summaries = summaries.where("busy IS NULL").unionByName(merge_summaries(summaries.where("busy")))
+    return summaries.drop("busy")
 
-    Exploding the one piece of each event keeps the generated methods short, as in ``_event_parts``.
-    """
-    singles = {**_single_values(), "busy": F.col("busy")}
+
+def _piece_summaries(values: DataFrame, piece_size: int) -> DataFrame:
+    """One summary per session, or for a ``busy`` one, per run of ``piece_size`` rows in which it has events."""
+    singles = [name for name in values.columns if name not in (*SESSION_KEY, *LISTS)]
     piece = F.expr(f"if(busy, monotonically_increasing_id() div {piece_size}, NULL)")
     gathered = (
-        staged.withColumns({**singles, "piece": piece})
-        .withColumn("piece", F.explode(F.array("piece")))
-        .withColumns({name: _list_entry(name) for name in LISTS})
+        values.withColumn("piece", piece)
         .groupBy(*SESSION_KEY, "piece")
         .agg(*map(_merge, singles), *(F.sort_array(F.collect_list(name), asc=False).alias(name) for name in LISTS))
     )

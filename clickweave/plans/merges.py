@@ -94,26 +94,32 @@ class SessionStore(DailyTable):
 
         Returns those days. An index beside the table finds the touched sessions, so no other day is even opened.
         """
-        return self.apply_once(delivery, lambda: self._merged_days(staged, delivery))
+        return self.merge_values(sessions.event_values(staged), delivery)
 
-    def _merged_days(self, staged: DataFrame, delivery: str) -> tuple[DataFrame, set[str]]:
-        arrived = _not_yet_stored(materialize(sessions.summarize(staged)))
-
-        def by_key(stored: DataFrame, how: str) -> DataFrame:
-            return join_matching_nulls(stored, arrived.select(*sessions.SESSION_KEY), sessions.SESSION_KEY, how)
+    def merge_values(self, values: DataFrame, delivery: str) -> list[str]:
+        """Like ``merge``, for events that have already been reduced to their ``sessions.event_values``."""
+        return self.apply_once(delivery, lambda: self._merged_days(values, delivery))
 
+    def _merged_days(self, values: DataFrame, delivery: str) -> tuple[DataFrame, set[str]]:
+        arrived = _not_yet_stored(materialize(sessions.summarize_values(values)))
         if not self._index.exists() and self.partitions():
             self._index.rewrite(self.read())
         # A merged session starts on its stored day or on that of its new events, and the index now has both.
         likely_days = self._index.add(arrived)
-        old_days = set(self.partitions_of(by_key(self.read_partitions(lambda day: day in likely_days), "left_semi")))
-        merged = arrived
+        candidates = self.read_partitions(lambda day: day in likely_days).select(*sessions.SESSION_KEY, SESSION_DATE)
+        # Keys alone tell which sessions the delivery extends. No other session needs to be taken apart and merged.
+        extended = materialize(_by_key(candidates, arrived, "left_semi"))
+        old_days = set(self.partitions_of(extended))
+        changed = arrived
         if old_days:
-            touched = by_key(self.read_partitions(lambda day: day in old_days), "left_semi")
-            merged = materialize(sessions.merge_summaries(touched.selectExpr(*arrived.columns).union(arrived)))
-        rows = self._as_stored(merged, delivery)
+            both = self.read_partitions(lambda day: day in old_days).selectExpr(*arrived.columns).union(arrived)
+            merged = materialize(sessions.merge_summaries(_by_key(both, extended, "left_semi")))
+            changed = _by_key(arrived, extended, "left_anti").unionByName(merged)
+        rows = self._as_stored(changed, delivery)
         days = old_days.union(self.partitions_of(rows))
-        return by_key(self.read_partitions(lambda day: day in days), "left_anti").unionByName(rows), days
+        # The kept rows lie together by day. Once the others do too, large days are put in place without a shuffle.
+        kept = _by_key(self.read_partitions(lambda day: day in days), extended, "left_anti")
+        return kept.unionByName(rows.hint("rebalance", SESSION_DATE)), days
 
     def _as_stored(self, summaries: DataFrame, delivery: str) -> DataFrame:
         facts = sessions.classify(sessions.describe(summaries))
@@ -153,6 +159,10 @@ class IdentityStore(MergingTable):
         return identity.merge_identities(rows).join(provenance, "customer_id")
 
 
+def _by_key(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    return join_matching_nulls(rows, others.select(*sessions.SESSION_KEY), sessions.SESSION_KEY, how)
+
+
 def _not_yet_stored(rows: DataFrame) -> DataFrame:
     return rows.withColumn("created_by", F.lit(None).cast("string"))
 

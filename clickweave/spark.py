@@ -67,13 +67,19 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
-@contextmanager
-def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
-    """The same rows in a session of their own with further SQL settings, which no concurrent job gets to see."""
-    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one with further SQL settings, which no concurrent job gets to see."""
     own = spark.newSession()
     for key, value in {**spark.conf.getAll, **settings}.items() - own.conf.getAll.items():
         own.conf.set(key, value)
+    return own
+
+
+@contextmanager
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
+    """The same rows in an ``own_session``."""
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    own = own_session(spark, settings)
     rows.createGlobalTempView(view)
     try:
         yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")

@@ -20,8 +20,8 @@ _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _MIN_ROWS_PER_FILE = 5000
 # A task keeps a file open for each of this many partitions. Only beyond that does it sort its rows.
 _OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "128"}
-# Small row groups bound the buffer of an open file, and let several tasks read a large one.
-_ROW_GROUPS = {"parquet.block.size": str(16 << 20)}
+# Small row groups bound the buffer of an open file, and let many tasks share the few days that a run reads.
+_ROW_GROUPS = {"parquet.block.size": str(4 << 20)}
 
 
 def ddl(columns: Mapping[str, str]) -> str:

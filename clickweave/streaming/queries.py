@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.marts.queries import STAGED_COLUMNS
 from clickweave.sources.inputs import Data, Dataset, read_input
+from clickweave.spark import own_session
 from clickweave.storage.folders import output_folder
 from clickweave.streaming import live_jobs, shard_jobs
 from clickweave.streaming.replay import DELIVERIES, by_arrival, by_shard, replay_feed, replay_shards
@@ -13,15 +14,14 @@ def stream_stage_events(spark: SparkSession, data: Data, output_dir: str | None
     """Stage shard files as they arrive, appending each event exactly once across restarts."""
     data = Dataset.of(data)
     job = shard_jobs.StagedEvents(output_folder(spark, output_dir), data.start_date, data.today)
-    deliveries = by_shard(read_input(spark, data, "web_events"), *job.shard_days)
-    return replay_shards(job, deliveries).select(*STAGED_COLUMNS)
+    return replay_shards(job, _daily_deliveries(spark, data)).select(*STAGED_COLUMNS)
 
 
 def stream_sessions(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Keep the session table current as shard files arrive, revising the sessions that later files extend."""
     data = Dataset.of(data)
     job = shard_jobs.Sessions(output_folder(spark, output_dir), data.start_date, data.today)
-    return replay_shards(job, by_shard(read_input(spark, data, "web_events"), *job.shard_days)).select(
+    return replay_shards(job, _daily_deliveries(spark, data)).select(
         "fpc_id",
         "session_id",
         "customer_id",
@@ -41,7 +41,7 @@ def stream_channel_performance(spark: SparkSession, data: Data, output_dir: str
     """Keep the daily channel table current as daily and then late files arrive, correcting published days."""
     data = Dataset.of(data)
     job = shard_jobs.ChannelPerformance(output_folder(spark, output_dir), data.start_date, data.today)
-    daily = by_shard(read_input(spark, data, "web_events"), *job.shard_days, DELIVERIES - 1)
+    daily = _daily_deliveries(spark, data, DELIVERIES - 1)
     return replay_shards(job, [*daily, read_input(spark, data, "late_events")])
 
 
@@ -74,3 +74,9 @@ def stream_cart_to_purchase(spark: SparkSession, data: Data, output_dir: str | N
     """Whether each cart addition of the live feed is bought within an hour or abandoned."""
     job = live_jobs.CartOutcomes(output_folder(spark, output_dir))
     return replay_feed(job, by_arrival(read_input(spark, data, "live_events"))).drop("date")
+
+
+def _daily_deliveries(spark: SparkSession, data: Dataset, parts: int = DELIVERIES) -> list[DataFrame]:
+    """The export cut ``by_shard``. A part may lie in its own few files, which must still give every core a task."""
+    tasks = {"spark.sql.files.minPartitionNum": str(parts * spark.sparkContext.defaultParallelism)}
+    return by_shard(read_input(own_session(spark, tasks), data, "web_events"), data.start_date, data.today, parts)

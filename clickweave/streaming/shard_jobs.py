@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from clickweave.defaults import START_DATE
 from clickweave.marts import schemas
 from clickweave.marts.channels import channel_performance
+from clickweave.marts.sessions import event_values
 from clickweave.marts.staging import stage
 from clickweave.marts.warehouse import DailyTable
 from clickweave.plans.merges import SessionStore
@@ -48,10 +49,11 @@ class Sessions(StreamJob):
         self.shard_days = (start_date, last_date)
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        return for_each_batch(stage(source, *self.shard_days), self._store)
+        # A batch is handed over with all its columns, needed or not, so the nested events are reduced before that.
+        return for_each_batch(event_values(stage(source, *self.shard_days)), self._store)
 
-    def _store(self, staged: DataFrame, batch: str) -> None:
-        self.table.merge(staged, batch)
+    def _store(self, values: DataFrame, batch: str) -> None:
+        self.table.merge_values(values, batch)
 
 
 class ChannelPerformance(Sessions):
@@ -64,8 +66,8 @@ class ChannelPerformance(Sessions):
     def read(self) -> DataFrame:
         return self.published.read().select(*schemas.FCT_CHANNEL_PERFORMANCE)
 
-    def _store(self, staged: DataFrame, batch: str) -> None:
+    def _store(self, values: DataFrame, batch: str) -> None:
         # A retried merge does nothing but name the same days again, so a stop between the two tables heals.
-        days = set(self.table.merge(staged, batch))
+        days = set(self.table.merge_values(values, batch))
         sessions = self.table.read_partitions(lambda day: day in days)
         self.published.replace(materialize(channel_performance(sessions)), covering=days)

@@ -4,11 +4,13 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from clickweave.sources.inputs import Dataset
 from clickweave.sources.shards import Shards
 from clickweave.spark import with_settings
+from clickweave.streaming import queries
 from clickweave.streaming.replay import replay_shards
 from clickweave.streaming.shard_jobs import StagedEvents
-from tests.builders import event, events_of
+from tests.builders import DAY, NOON, event, events_of
 from tests.comparison import assert_same_rows
 from tests.traffic import shuffled_bytes
 
@@ -54,3 +56,19 @@ def test_a_replay_delivers_clustered_events_without_a_shuffle(spark, folder):
     events, job = stored_events(folder), StagedEvents(folder)
     assert shuffled_bytes(spark, lambda: replay_shards(job, [events])) < EVENTS
     assert job.read().count() == EVENTS
+
+
+def test_each_delivery_of_a_replay_is_spread_over_the_cores(spark, folder, monkeypatch):
+    cores, tasks = spark.sparkContext.defaultParallelism, []
+    days = spark.range(3 * cores, numPartitions=3 * cores).crossJoin(F.broadcast(events_of(spark, [event()])))
+    # Made-up ids of growing length, since Spark gives files of like size to the same task.
+    own = {"table_suffix": F.expr(f"string(20210310 + id div {cores})"), "user_id": F.expr("repeat('x', int(id) * 9)")}
+    days.withColumns(own).drop("id").write.parquet((folder / "web_events.parquet").path)
+
+    def count_tasks(job, deliveries):
+        tasks.extend(part.select(F.spark_partition_id()).distinct().count() for part in deliveries)
+        return job.read()
+
+    monkeypatch.setattr(queries, "replay_shards", count_tasks)
+    queries.stream_sessions(spark, Dataset(folder.path, NOON.date(), NOON.date() + 3 * DAY))
+    assert tasks == [cores] * 3
