@@ -50,6 +50,8 @@ _SINGLES = "singles"
 
 # The list entries of at most this many events are gathered in one row.
 EVENTS_PER_PIECE = 10_000
+# The same bound where the busy devices are not known, so that the sessions of all are cut.
+EVENTS_PER_RUN = 250_000
 
 # How the single values of several summaries of one session combine.
 _MERGE_BY = {
@@ -66,13 +68,8 @@ def group_sessions(staged: DataFrame, whole_lists: Sequence[str] = LISTS) -> Dat
 
 
 def group_stored_sessions(staged: DataFrame, events: DataFrame, piece_size: int = EVENTS_PER_PIECE) -> DataFrame:
-    """The rows of ``group_sessions``, of which most take one shuffle instead of three.
-
-    ``staged`` is made from the stored ``events``, whose device column alone tells which devices have more than
-    ``piece_size`` events. Only their sessions can be large, so only those are summarized in pieces and then merged.
-    """
-    summaries = _summarize_in_pieces(event_values(staged), events.selectExpr("user_pseudo_id AS fpc_id"), piece_size)
-    return describe(summaries).selectExpr(*schemas.SESSIONS_GROUPED)
+    """The rows of ``group_sessions``, by way of ``summarize_stored``."""
+    return describe(summarize_stored(staged, events, piece_size)).selectExpr(*schemas.SESSIONS_GROUPED)
 
 
 def session_facts(grouped: DataFrame) -> DataFrame:
@@ -109,10 +106,33 @@ def event_values(staged: DataFrame) -> DataFrame:
     return exploded.select(*SESSION_KEY, *singles, *(_list_entry(name).alias(name) for name in LISTS))
 
 
-def summarize_values(values: DataFrame, piece_size: int = EVENTS_PER_PIECE) -> DataFrame:
-    """The rows of ``summarize`` from ``event_values``, which are stored and grouped as in ``group_stored_sessions``."""
-    stored = materialize(values)
-    return _summarize_in_pieces(stored, stored, piece_size)
+def summarize_stored(staged: DataFrame, events: DataFrame, piece_size: int = EVENTS_PER_PIECE) -> DataFrame:
+    """The rows of ``summarize``, of which most take one shuffle instead of three.
+
+    ``staged`` is made from the stored ``events``, whose device column alone tells which devices have more than
+    ``piece_size`` events. Only their sessions can be large, so only those are summarized in pieces and then merged.
+    """
+    sizes = events.groupBy(F.col("user_pseudo_id").alias("fpc_id")).count()
+    busy = materialize(sizes.where(F.col("count") > piece_size).selectExpr("fpc_id", "true AS busy"))
+    values = join_matching_nulls(event_values(staged), busy, ["fpc_id"], "left")
+    summaries = _piece_summaries(values, F.when(F.col("busy"), _run_number(piece_size)))
+    if not busy.isEmpty():
+        summaries = summaries.where("busy IS NULL").unionByName(merge_summaries(summaries.where("busy")))
+    return summaries.drop("busy")
+
+
+def summarize_values(values: DataFrame, piece_size: int = EVENTS_PER_RUN) -> DataFrame:
+    """The rows of ``summarize`` from ``event_values``, which are read once. The result is cheap to read again.
+
+    A session gets one stored summary for each run of ``piece_size`` rows in which it has events, and only sessions
+    with several are merged. Any order of events gives the same rows; in time order, few sessions need that merge.
+    """
+    pieces = materialize(_piece_summaries(values, _run_number(piece_size)))
+    cut = materialize(pieces.groupBy(*SESSION_KEY).count().where("count > 1").drop("count"))
+    if cut.isEmpty():
+        return pieces
+    whole, parts = (join_matching_nulls(pieces, cut, SESSION_KEY, how) for how in ("left_anti", "left_semi"))
+    return whole.unionByName(materialize(merge_summaries(parts)))
 
 
 def merge_summaries(summaries: DataFrame) -> DataFrame:
@@ -232,20 +252,14 @@ def _as_entry(name: str, time: Column, entry_id: Column, item: Callable[[str], C
     return F.struct(time.alias("event_timestamp"), entry_id.alias("event_name"), *item_fields)
 
 
-def _summarize_in_pieces(values: DataFrame, devices: DataFrame, piece_size: int) -> DataFrame:
-    """One summary per session of ``values``. ``devices`` holds the ``fpc_id`` of each of their events."""
-    sizes = devices.groupBy("fpc_id").count()
-    busy = materialize(sizes.where(F.col("count") > piece_size).selectExpr("fpc_id", "true AS busy"))
-    summaries = _piece_summaries(join_matching_nulls(values, busy, ["fpc_id"], "left"), piece_size)
-    if not busy.isEmpty():
-        summaries = summaries.where("busy IS NULL").unionByName(merge_summaries(summaries.where("busy")))
-    return summaries.drop("busy")
+def _run_number(size: int) -> Column:
+    """A number that at most ``size`` successive rows of a task share."""
+    return F.expr(f"monotonically_increasing_id() div {size}")
 
 
-def _piece_summaries(values: DataFrame, piece_size: int) -> DataFrame:
-    """One summary per session, or for a ``busy`` one, per run of ``piece_size`` rows in which it has events."""
+def _piece_summaries(values: DataFrame, piece: Column) -> DataFrame:
+    """One summary per session and ``piece``, which must keep the events of a large session apart."""
     singles = [name for name in values.columns if name not in (*SESSION_KEY, *LISTS)]
-    piece = F.expr(f"if(busy, monotonically_increasing_id() div {piece_size}, NULL)")
     gathered = (
         values.withColumn("piece", piece)
         .groupBy(*SESSION_KEY, "piece")

@@ -94,14 +94,16 @@ class SessionStore(DailyTable):
 
         Returns those days. An index beside the table finds the touched sessions, so no other day is even opened.
         """
-        return self.merge_values(sessions.event_values(staged), delivery)
+        return self.apply_once(
+            delivery, lambda: self._merged_days(materialize(sessions.summarize_stored(staged, staged)), delivery)
+        )
 
     def merge_values(self, values: DataFrame, delivery: str) -> list[str]:
-        """Like ``merge``, for events that have already been reduced to their ``sessions.event_values``."""
-        return self.apply_once(delivery, lambda: self._merged_days(values, delivery))
+        """Like ``merge``, for events that have been reduced to their ``sessions.event_values``. Reads them once."""
+        return self.apply_once(delivery, lambda: self._merged_days(sessions.summarize_values(values), delivery))
 
-    def _merged_days(self, values: DataFrame, delivery: str) -> tuple[DataFrame, set[str]]:
-        arrived = _not_yet_stored(materialize(sessions.summarize_values(values)))
+    def _merged_days(self, summaries: DataFrame, delivery: str) -> tuple[DataFrame, set[str]]:
+        arrived = _not_yet_stored(summaries)
         if not self._index.exists() and self.partitions():
             self._index.rewrite(self.read())
         # A merged session starts on its stored day or on that of its new events, and the index now has both.

@@ -1,5 +1,8 @@
 """A delivery takes apart only the sessions that it extends."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from clickweave.marts import schemas, sessions
 from clickweave.plans.merges import SessionStore, merge_action
 from tests.builders import DAY, NOON, SECOND, event, facts_of, purchase, staged_of
@@ -34,3 +37,25 @@ def test_a_delivery_with_busy_devices_gives_the_summaries_of_a_full_build(spark)
     staged = staged_of(spark, rows * 2)
     whole = sessions.summarize(staged)
     assert_same_rows(sessions.summarize_values(sessions.event_values(staged), piece_size=7), whole)
+
+
+@pytest.mark.parametrize("piece_size", [70, 1000])
+def test_the_events_of_a_batch_are_read_once_and_never_stored(spark, monkeypatch, piece_size):
+    rows = [event(NOON + n * SECOND, on=f"d{n // 50}" if n >= 50 else None, user=f"c{n % 3}") for n in range(200)]
+    staged, reads = staged_of(spark, rows).coalesce(1), spark.sparkContext.accumulator(0)
+    materialize, stored_rows = sessions.materialize, []
+
+    def counted(table):
+        stored = materialize(table)
+        stored_rows.append(stored.count())
+        return stored
+
+    def passes():
+        reads.add(1)
+        return True
+
+    monkeypatch.setattr(sessions, "materialize", counted)
+    values = sessions.event_values(staged).where(F.udf(passes, "boolean").asNondeterministic()())
+    assert_same_rows(sessions.summarize_values(values, piece_size), sessions.summarize(staged))
+    assert reads.value == len(rows)
+    assert sum(stored_rows) < len(rows) / 10
