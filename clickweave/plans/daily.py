@@ -28,7 +28,7 @@ from clickweave.quality import assertions
 from clickweave.quality.freshness import ERROR_AFTER_HOURS, WARN_AFTER_HOURS, freshness
 from clickweave.sources.schemas import SESSION_EVENT
 from clickweave.sources.shards import Shards
-from clickweave.spark import own_session
+from clickweave.spark import with_small_tasks
 from clickweave.storage.folders import Folder, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -51,9 +51,6 @@ BUILT_FROM = {
 # Session facts are made row by row from a table that is laid out alike, so they need no shuffle.
 _WRITE_OPTIONS = {"fct_sessions": {"clustered": True}}
 
-# A task sorts its events by session, and in memory they take over ten times their stored size.
-_EVENT_TASKS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "512k"}
-
 # Where scheduled runs and backfills note the tables that they have begun and stored.
 _JOURNALS = _RUNS, _BACKFILLS = "_runs", "_backfills"
 
@@ -207,7 +204,7 @@ class DailyLoad:
 
     def read_events(self, first: date, last: date) -> DataFrame:
         """What sessions are built from, out of the shards from ``first`` through ``last``, in tasks of bounded size."""
-        folder = Folder(own_session(self.shards.folder.spark, _EVENT_TASKS), self.shards.folder.path)
+        folder = Folder(with_small_tasks(self.shards.folder.spark), self.shards.folder.path)
         return Shards(folder, SESSION_EVENT).read_days(first, last)
 
     def _refresh(self, names: Sequence[str]) -> None:

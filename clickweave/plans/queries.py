@@ -24,6 +24,7 @@ from clickweave.plans.inventory import day_inventory, table_inventory
 from clickweave.plans.merges import IdentityStore, SessionStore, merge_action
 from clickweave.sources.inputs import Data, Dataset, read_input
 from clickweave.sources.shards import Shards
+from clickweave.spark import with_small_tasks
 from clickweave.storage.folders import materialize, output_folder
 from clickweave.storage.tables import publish
 
@@ -185,7 +186,8 @@ def _run(data: Data, days_ago: int = 0, **details) -> Run:
 
 def _set_up(spark: SparkSession, data: Data, output_dir: str | None) -> tuple[Shards, Warehouse]:
     output = output_folder(spark, output_dir)
-    return Shards.lay_out(read_input(spark, data, "web_events"), output / "shards"), Warehouse(output)
+    events, in_small_tasks = (read_input(session, data, "web_events") for session in (spark, with_small_tasks(spark)))
+    return Shards.lay_out(events, output / "shards", in_small_tasks), Warehouse(output)
 
 
 def _replay_schedule(spark: SparkSession, data: Data, output_dir: str | None, last: Run) -> Warehouse:

@@ -18,10 +18,17 @@ class Shards(PartitionedTable):
         super().__init__(folder, schema, "table_suffix")
 
     @classmethod
-    def lay_out(cls, events: DataFrame, folder: Folder) -> "Shards":
-        """Store events as one folder per shard, in place of whatever ``folder`` held."""
+    def lay_out(cls, events: DataFrame, folder: Folder, in_small_tasks: DataFrame | None = None) -> "Shards":
+        """Store events as one folder per shard, in place of whatever ``folder`` held.
+
+        ``in_small_tasks`` are the same events, read so that no core waits long for the others. They are written
+        instead, unless such tasks hold too few events of each shard to fill their files.
+        """
         shards = cls(folder)
-        shards.rewrite(events, clustered=is_clustered(events, shards.partition))
+        if in_small_tasks is not None and is_clustered(in_small_tasks, shards.partition):
+            shards.rewrite(in_small_tasks, clustered=True)
+        else:
+            shards.rewrite(events, clustered=is_clustered(events, shards.partition))
         return shards
 
     def deliver(self, events: DataFrame) -> None:

@@ -28,6 +28,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# In memory, events and sessions take over ten times their stored size.
+_SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "512k"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
@@ -75,6 +78,11 @@ def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessio
     return own
 
 
+def with_small_tasks(spark: SparkSession) -> SparkSession:
+    """An ``own_session`` that reads files in tasks small enough to sort in memory and to load all cores evenly."""
+    return own_session(spark, _SMALL_TASKS)
+
+
 @contextmanager
 def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
     """The same rows in an ``own_session``."""

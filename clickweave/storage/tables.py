@@ -1,13 +1,13 @@
 """Plain Parquet tables, replaced whole, one partition at a time, or by merging changes."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from clickweave.operators.joins import join_matching_nulls
 from clickweave.spark import with_settings
@@ -46,6 +46,23 @@ def publish(rows: DataFrame, folder: Folder, partition: str | None = None, **opt
     return table.read().select(*rows.columns)
 
 
+def _without_list_statistics(schema: StructType) -> dict[str, str]:
+    """Writer options that spare the statistics of list entries. They cost time per entry, and no filter uses them."""
+
+    def leaves(path: str, kind: DataType) -> Iterator[str]:
+        if isinstance(kind, ArrayType):
+            yield from leaves(f"{path}.list.element", kind.elementType)
+        elif isinstance(kind, StructType):
+            for member in kind:
+                yield from leaves(f"{path}.{member.name}", member.dataType)
+        else:
+            yield path
+
+    lists = (column for column in schema if isinstance(column.dataType, ArrayType))
+    paths = (path for column in lists for path in leaves(column.name, column.dataType))
+    return {f"parquet.{kind}.statistics.enabled#{path}": "false" for path in paths for kind in ("column", "size")}
+
+
 @dataclass(frozen=True)
 class Table:
     """A table in one folder. It reads as empty until it has been written."""
@@ -178,8 +195,10 @@ class PartitionedTable(Table):
         return {unquote(name.removeprefix(prefix).replace(_NO_VALUE, "")): self.folder / name for name in names}
 
     def _write(self, rows: DataFrame, mode: str, clustered: bool = False, **options: str) -> None:
+        options |= _ROW_GROUPS | _without_list_statistics(rows.schema)
+
         def save(placed: DataFrame) -> None:
-            placed.write.options(**_ROW_GROUPS, **options).parquet(self.folder.path, mode, partitionBy=self.partition)
+            placed.write.options(**options).parquet(self.folder.path, mode, partitionBy=self.partition)
 
         if clustered:
             with with_settings(rows, _OPEN_FILES) as unsorted:

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from clickweave.sources.inputs import Dataset
@@ -37,6 +38,23 @@ def test_scattered_events_are_still_put_together(folder):
     assert len(list(Path(shards.folder.path).glob("*/*.parquet"))) == 4
 
 
+def test_events_too_scattered_for_small_tasks_are_laid_out_by_large_ones_without_a_shuffle(spark, folder):
+    events = stored_events(folder, "id % 4")
+    events.repartition(4).write.parquet((folder / "parts").path)
+    parts = spark.read.parquet((folder / "parts").path)
+    assert shuffled_bytes(spark, lambda: Shards.lay_out(events, folder / "shards", parts)) < EVENTS
+    assert len(list(Path(folder.path).glob("shards/*/*.parquet"))) == 4
+    assert Shards(folder / "shards").read().count() == EVENTS
+
+
+def test_statistics_are_kept_only_for_the_columns_that_a_filter_can_use(spark, folder):
+    Shards.lay_out(events_of(spark, [event(source="Bing", items=["i1"])]), folder)
+    (path,) = Path(folder.path).glob("*/*.parquet")
+    columns = pq.read_metadata(path).row_group(0).to_dict()["columns"]
+    has_statistics = {column["path_in_schema"]: column["is_stats_set"] for column in columns}
+    assert has_statistics == {name: not name.startswith(("event_params.", "items.")) for name in has_statistics}
+
+
 def test_the_settings_of_one_write_stay_out_of_the_shared_session(spark):
     key, zone = "spark.sql.files.maxRecordsPerFile", "spark.sql.session.timeZone"
     with with_settings(spark.range(3), {key: "77"}) as rows:

@@ -1,9 +1,13 @@
 """The tasks that read events for a load stay small, however large a shard is."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from clickweave.marts.warehouse import Warehouse
+from clickweave.plans import queries
 from clickweave.plans.daily import DailyLoad, Run
 from clickweave.sources.shards import Shards
 from clickweave.spark import configured
@@ -40,3 +44,13 @@ def test_a_load_cuts_a_large_shard_into_small_tasks_even_for_one_core(spark, sha
         sizes = task_sizes(DailyLoad(shards, Warehouse(folder), Run(day)).read_events(day, day))
     assert sum(sizes) == EVENTS and max(sizes) < EVENTS / 2
     assert spark.conf.get(key) == before
+
+
+def test_a_replay_lays_out_a_large_export_in_small_tasks_even_for_one_core(spark, shards, folder, monkeypatch):
+    export = shards.read().coalesce(1).write.option("parquet.block.size", 4 << 20)
+    export.parquet((folder / "web_events.parquet").path)
+    monkeypatch.setattr(queries, "run_daily", lambda *arguments: None)
+    with configured(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        queries.sessions_incremental(spark, folder.path, folder.path)
+    sizes = [pq.read_metadata(path).num_rows for path in Path(folder.path).glob("shards/*/*.parquet")]
+    assert sum(sizes) == EVENTS and max(sizes) < EVENTS / 2
