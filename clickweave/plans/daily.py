@@ -9,13 +9,14 @@ table may already show a later one. So a run records that day before it writes a
 import logging
 import uuid
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime, time
 from enum import StrEnum
+from functools import cached_property
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.defaults import START_DATE
@@ -190,6 +191,7 @@ class DailyLoad:
 
     def build(self, name: str, days: Days, stored: Warehouse) -> DataFrame:
         """The rows of some days of a table, or of all of it, from the shards or from the ``stored`` tables."""
+        stored = replace(stored, root=Folder(self._reader, stored.root.path))
         match name:
             case "sessions_grouped":
                 return self._group_sessions(days)
@@ -204,8 +206,12 @@ class DailyLoad:
 
     def read_events(self, first: date, last: date) -> DataFrame:
         """What sessions are built from, out of the shards from ``first`` through ``last``, in tasks of bounded size."""
-        folder = Folder(with_small_tasks(self.shards.folder.spark), self.shards.folder.path)
-        return Shards(folder, SESSION_EVENT).read_days(first, last)
+        return Shards(Folder(self._reader, self.shards.folder.path), SESSION_EVENT).read_days(first, last)
+
+    @cached_property
+    def _reader(self) -> SparkSession:
+        """Reads the input of every table, whose tasks sort events by session, or sessions by customer."""
+        return with_small_tasks(self.warehouse.root.spark)
 
     def _refresh(self, names: Sequence[str]) -> None:
         """Build whole tables aside, check them, and publish all or none. Either way the attempt goes on record."""

@@ -1,4 +1,4 @@
-"""The tasks that read events for a load stay small, however large a shard is."""
+"""The tasks that read events or sessions for a load stay small, however large a day is."""
 
 from pathlib import Path
 
@@ -6,13 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from clickweave.marts.warehouse import Warehouse
+from clickweave.marts import customers, identity
+from clickweave.marts.warehouse import Days, Warehouse, with_session_date
 from clickweave.plans import queries
 from clickweave.plans.daily import DailyLoad, Run
 from clickweave.sources.shards import Shards
 from clickweave.spark import configured
-from clickweave.storage.folders import Folder
-from tests.builders import NOON, event, events_of
+from clickweave.storage.folders import Folder, materialize
+from tests.builders import NOON, event, events_of, facts_of
 
 EVENTS = 50_000
 
@@ -54,3 +55,14 @@ def test_a_replay_lays_out_a_large_export_in_small_tasks_even_for_one_core(spark
         queries.sessions_incremental(spark, folder.path, folder.path)
     sizes = [pq.read_metadata(path).num_rows for path in Path(folder.path).glob("shards/*/*.parquet")]
     assert sum(sizes) == EVENTS and max(sizes) < EVENTS / 2
+
+
+def test_profiles_are_built_from_small_tasks_even_for_one_core(spark, shards, folder, monkeypatch):
+    warehouse, session = Warehouse(folder), facts_of(spark, [event(user="c1")])
+    browsers = shards.read().selectExpr("user_id AS browser")
+    warehouse.replace("fct_sessions", with_session_date(browsers.crossJoin(F.broadcast(session.drop("browser")))))
+    warehouse.replace("dim_customer_identity", identity.customer_identities(session))
+    monkeypatch.setattr(customers, "customer_profiles", lambda attributed, today: materialize(attributed))
+    with configured(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        sizes = task_sizes(DailyLoad(shards, warehouse, Run(NOON.date())).build("dim_customer", Days(), warehouse))
+    assert sum(sizes) == EVENTS and max(sizes) < EVENTS / 2
