@@ -288,17 +288,17 @@ class DailyLoad:
 
     def _store(self, name: str, days: Days) -> Iterator[Commit]:
         stored, size = self.warehouse.snapshot(), self.run.days_per_commit
-        table = stored.table(name)
+        table, options = stored.table(name), _WRITE_OPTIONS.get(name, {})
         if days == Days() or not isinstance(table, DailyTable):
             self._refresh([name])
         elif size is None:
-            table.replace(self.build(name, days, stored), **_WRITE_OPTIONS.get(name, {}))
+            table.replace(self.build(name, days, stored), **options)
         else:
             rows = materialize(self.build(name, days, stored))
             new_days = [date.fromisoformat(day) for day in table.partitions_of(rows)]
             for start in range(0, len(new_days), size):
                 some = new_days[start : start + size]
-                table.replace(rows.where(Days(some[0], some[-1]).holds(table.partition)))
+                table.replace(rows.where(Days(some[0], some[-1]).holds(table.partition)), **options)
                 yield Commit(name, finished=False)
 
     def _group_sessions(self, days: Days) -> DataFrame:

@@ -5,6 +5,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from clickweave.marts.warehouse import Warehouse
+from clickweave.plans.daily import DailyLoad, Mode, Run
 from clickweave.sources.inputs import Dataset
 from clickweave.sources.shards import Shards
 from clickweave.spark import with_settings
@@ -70,6 +72,22 @@ def test_a_change_puts_clustered_rows_in_place_without_a_shuffle(spark, folder):
     assert shards.read().count() == expected
 
 
+def test_a_catch_up_in_several_commits_stores_session_facts_without_a_shuffle(spark, folder):
+    start = F.expr("unix_date(to_date(table_suffix, 'yyyyMMdd')) * 86400000000")
+    own = {"user_pseudo_id": F.col("event_timestamp").cast("string"), "event_timestamp": start}
+    shards = Shards.lay_out(stored_events(folder).withColumns(own), folder / "shards")
+    warehouse, first, second = Warehouse(folder), NOON.date(), NOON.date() + DAY
+
+    def load(table, today, **details):
+        list(DailyLoad(shards, warehouse, Run(today, select=table, **details)).commits())
+
+    for table, today in (("sessions_grouped", first), ("fct_sessions", first), ("sessions_grouped", second)):
+        load(table, today, mode=Mode.FULL)
+    assert shuffled_bytes(spark, lambda: load("fct_sessions", second, days_per_commit=1)) < EVENTS
+    stored = warehouse.fct_sessions.read().groupBy("session_date").count()
+    assert dict(stored.collect()) == {first: EVENTS // 2, second: EVENTS // 2}
+
+
 def test_a_replay_delivers_clustered_events_without_a_shuffle(spark, folder):
     events, job = stored_events(folder), StagedEvents(folder)
     assert shuffled_bytes(spark, lambda: replay_shards(job, [events])) < EVENTS
