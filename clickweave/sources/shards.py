@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.times import each_day, is_shard_day, shard_suffix
 from clickweave.sources.schemas import EVENT, SHARD_EVENT
 from clickweave.storage.folders import Folder
-from clickweave.storage.tables import PartitionedTable, is_clustered
+from clickweave.storage.tables import PartitionedTable, coalesce_for_writing, is_clustered
 
 
 class Shards(PartitionedTable):
@@ -28,12 +28,14 @@ class Shards(PartitionedTable):
         if in_small_tasks is not None and is_clustered(in_small_tasks, shards.partition):
             shards.rewrite(in_small_tasks, clustered=True)
         else:
-            shards.rewrite(events, clustered=is_clustered(events, shards.partition))
+            events, clustered = coalesce_for_writing(events, shards.partition)
+            shards.rewrite(events, clustered=clustered)
         return shards
 
     def deliver(self, events: DataFrame) -> None:
         """Add stored events to their shards as new files."""
-        self.append(events, clustered=is_clustered(events, self.partition))
+        events, clustered = coalesce_for_writing(events, self.partition)
+        self.append(events, clustered=clustered)
 
     def read_days(self, first: date, last: date) -> DataFrame:
         """The shards from ``first`` through ``last`` as one table. No other shard is opened."""

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from itertools import count
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
@@ -31,8 +31,23 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 def is_clustered(rows: DataFrame, partition: str) -> bool:
     """Whether the tasks that read these stored rows can write them to files of a fair size without a shuffle."""
-    files = rows.groupBy(F.spark_partition_id(), partition).count()
-    return files.agg(F.zeroifnull(F.avg("count"))).first()[0] >= _MIN_ROWS_PER_FILE
+    return _mean_sizes(rows, partition).per_file >= _MIN_ROWS_PER_FILE
+
+
+def coalesce_for_writing(rows: DataFrame, partition: str) -> tuple[DataFrame, bool]:
+    """These stored rows in the tasks that should write them, and whether they count as clustered there.
+
+    Rows in any order fill their files once each task has enough of them, so tasks with too few are joined. Where that
+    would leave cores idle, the rows are left for a shuffle, whose size the numbers of cores and partitions then bound.
+    """
+    sizes = _mean_sizes(rows, partition)
+    if sizes.per_file >= _MIN_ROWS_PER_FILE:
+        return rows, True
+    tasks = int(sizes.per_partition // _MIN_ROWS_PER_FILE)
+    if tasks < rows.sparkSession.sparkContext.defaultParallelism:
+        return rows, False
+    # Each small task is sorted by itself, so that the writer need not change files with every row.
+    return rows.sortWithinPartitions(partition).coalesce(tasks), True
 
 
 def publish(rows: DataFrame, folder: Folder, partition: str | None = None, **options: bool) -> DataFrame:
@@ -46,6 +61,14 @@ def publish(rows: DataFrame, folder: Folder, partition: str | None = None, **opt
     return table.read().select(*rows.columns)
 
 
+def _mean_sizes(rows: DataFrame, partition: str) -> Row:
+    """The mean number of rows ``per_partition``, and ``per_file`` if each task wrote the rows that it reads."""
+    files = rows.groupBy(F.spark_partition_id(), partition).count()
+    per_partition = F.try_divide(F.sum("count"), F.size(F.collect_set(F.struct(partition))))
+    means = {"per_file": F.avg("count"), "per_partition": per_partition}
+    return files.agg(*(F.zeroifnull(mean).alias(name) for name, mean in means.items())).first()
+
+
 def _without_list_statistics(schema: StructType) -> dict[str, str]:
     """Writer options that spare the statistics of list entries. They cost time per entry, and no filter uses them."""
 

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from clickweave.marts.warehouse import Warehouse
@@ -49,6 +50,32 @@ def test_events_too_scattered_for_small_tasks_are_laid_out_by_large_ones_without
     assert Shards(folder / "shards").read().count() == EVENTS
 
 
+def unordered_events(spark, count):
+    """Different events in four tasks per core, each of which holds as many of one shard as of the other."""
+    own = {"table_suffix": F.expr("string(20210310 + id % 2)"), "event_timestamp": F.xxhash64("id")}
+    ids = spark.range(count, numPartitions=4 * spark.sparkContext.defaultParallelism)
+    return ids.crossJoin(F.broadcast(events_of(spark, [event()]))).withColumns(own).drop("id")
+
+
+def deliver(events, folder):
+    Shards(folder).deliver(events)
+
+
+@pytest.mark.parametrize("store", [Shards.lay_out, deliver])
+def test_many_unordered_events_fill_their_files_without_a_shuffle(spark, folder, store):
+    cores, key = spark.sparkContext.defaultParallelism, ("table_suffix", "event_timestamp")
+    events = unordered_events(spark, 10_000 * cores)
+    assert shuffled_bytes(spark, lambda: store(events, folder)) < 10_000 * cores
+    assert [pq.read_metadata(path).num_rows for path in Path(folder.path).glob("*/*.parquet")] == [5000] * 2 * cores
+    assert_same_rows(Shards(folder).read().select(*key), events.select(*key))
+
+
+def test_unordered_events_too_few_for_all_cores_are_shuffled_into_one_file_per_shard(spark, folder):
+    count = 8000 * spark.sparkContext.defaultParallelism
+    assert shuffled_bytes(spark, lambda: Shards.lay_out(unordered_events(spark, count), folder)) > count
+    assert [pq.read_metadata(path).num_rows for path in Path(folder.path).glob("*/*.parquet")] == [count // 2] * 2
+
+
 def test_statistics_are_kept_only_for_the_columns_that_a_filter_can_use(spark, folder):
     Shards.lay_out(events_of(spark, [event(source="Bing", items=["i1"])]), folder)
     (path,) = Path(folder.path).glob("*/*.parquet")
